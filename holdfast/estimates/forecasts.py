@@ -17,7 +17,7 @@ from holdfast.operators.coverage import covered_runs
 from holdfast.operators.intervals import overlaps
 from holdfast.operators.sweep import Span, calendar_days, count_open
 from holdfast.operators.totals import add_up
-from holdfast.params import DEFAULTS, EVERYONE, Params, Segment
+from holdfast.params import EVERYONE, Params, Segment
 from holdfast.session import small_frame
 from holdfast.sources.extract import Extract
 from holdfast.warehouse import Source, Warehouse
@@ -62,12 +62,18 @@ def lifecycle_forecast(
     return small_frame(spark, rows, "month date, state string, expected_customers double")
 
 
-def snapshot_tail_nowcast(spark: SparkSession, source: str, params: Params = DEFAULTS) -> DataFrame:
-    """The nowcast of the extract's last active window, beside what the folder's delivery shows."""
-    extract = Extract.read(spark, source)
-    later_spells = as_spells(extract.with_delivery(Extract.read_delivery(spark, source)).activity)
+def snapshot_tail_nowcast(
+    spark: SparkSession, source: Source, delivery: Extract | None = None
+) -> DataFrame:
+    """Estimate daily active customers in the extract's thin tail, beside what a delivery shows.
+
+    The ``delivery``, by default the one in the extract's folder, has no part in the estimate.
+    """
+    warehouse = Warehouse.of(spark, source)
+    extract, params = warehouse.extract, warehouse.params
+    later_spells = as_spells(extract.with_delivery(delivery or extract.next_delivery()).activity)
     later = _live_customers(later_spells, params.window_start, params.snapshot_date, "later_dau")
-    compared = nowcast_tail(as_spells(extract.activity), params).join(later, "day")
+    compared = nowcast_tail(warehouse.spells, params).join(later, "day")
     return compared.select("day", "observed_dau", "later_dau", "estimated_dau").orderBy("day")
 
 

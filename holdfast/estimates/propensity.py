@@ -7,30 +7,34 @@ day after the cut-off can influence a score, and the quarter after it is a true
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.dates import days_inclusive, month_number, month_start
+from holdfast.functions.dates import days_inclusive, last_day_of, month_number
 from holdfast.models.periods import CUSTOMER
-from holdfast.operators.intervals import merge_intervals
+from holdfast.operators.intervals import opens_period, timeline
 from holdfast.operators.totals import union_all
 from holdfast.params import LABELS
-from holdfast.session import materialise, pinned, small_frame
+from holdfast.session import materialise, small_frame
 from holdfast.warehouse import Source, Warehouse
 
+log = logging.getLogger(__name__)
+
 HORIZON_MONTHS = 3
 # How many months before the cut-off the examples are taken. None may be below the horizon.
 TRAINING_LAGS = (3, 6, 9)
 
-FEATURES = ("tenure", "last_period", "idle", "periods", "live_share", *LABELS)
-HASHED_FEATURES = 512
-RIDGE_PENALTY = 0.01
+FEATURES = ("tenure", "last_run", "idle", "spell_length", "spells", "runs", "live", *LABELS)
+HASHED_FEATURES = 4096
+RIDGE_PENALTY = 0.003
 
 
 def churn_risk_model(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,7 +45,7 @@ def churn_risk_model(spark: SparkSession, source: Source) -> DataFrame:
     return _learn_and_score(
         Warehouse.of(spark, source),
         "churn_risk",
-        applies=F.col("idle_days") == 0,
+        applies=F.col("live_spells") > 0,
         happens=F.col("active_months_ahead") < HORIZON_MONTHS,
     ).toDF("customer_id", "churned", "risk")
 
@@ -62,29 +66,39 @@ def winback_model(spark: SparkSession, source: Source) -> DataFrame:
 def customer_histories(spells: DataFrame, months: Sequence[int]) -> DataFrame:
     """Each customer at the end of each of the ``months`` by which they had begun.
 
-    ``active_months_ahead`` counts their active months in the horizon that follows. All other
-    columns depend only on days through the month's end.
+    A *run* is an unbroken stretch of live days, and spells with the same start count as one.
+    ``active_months_ahead`` counts the active months in the horizon that follows; all other columns
+    depend only on days through the month's end.
     """
-    month = F.col("month")
-    as_of = F.last_day(month_start(month))
+    month, as_of = F.col("month"), F.col("as_of")
     start = F.when(F.col("start") <= as_of, F.col("start"))
-    end = F.when(start.isNotNull(), F.least("end", as_of))
-    first_ahead = F.greatest(month_number("start"), month_number("previous_end") + 1, month + 1)
-    last_ahead = F.least(month_number("end"), month + HORIZON_MONTHS)
+    last_day = F.max(F.when(start.isNotNull(), F.least("end", as_of)))
+    run_start = F.when(opens_period(tolerance=1), start)
+    is_over = F.col("end") < as_of
+    first_new_month = F.greatest(month_number("start"), month_number("previous_end") + 1)
+    first_ahead = F.greatest("first_new_month", month + 1)
+    last_ahead = F.least("last_month", month + HORIZON_MONTHS)
+    month_ends = [
+        F.struct(F.lit(number).alias("month"), F.lit(last_day_of(number)).alias("as_of"))
+        for number in months
+    ]
     return (
-        merge_intervals(spells, CUSTOMER, tolerance=1)
-        .withColumn("month", F.explode(F.lit(list(months))))
-        .groupBy("customer_id", "month")
+        timeline(spells, CUSTOMER)
+        .withColumns({"first_new_month": first_new_month, "last_month": month_number("end")})
+        .select("*", F.inline(F.array(*month_ends)))
+        .groupBy("customer_id", "month", "as_of")
         .agg(
-            F.count(start).alias("period_count"),
+            F.count(start).alias("spell_count"),
+            F.count(F.when(~is_over, start)).alias("live_spells"),
+            F.avg(F.when(is_over, days_inclusive("start", "end"))).alias("mean_spell_days"),
+            F.count(run_start).alias("run_count"),
+            days_inclusive(F.max(run_start), last_day).alias("last_run_days"),
             days_inclusive(F.min(start), as_of).alias("tenure_days"),
-            F.sum(days_inclusive(start, end)).alias("active_days"),
-            days_inclusive(F.max(start), F.max(end)).alias("last_period_days"),
-            F.max(end).alias("last_day"),
-            F.datediff(as_of, F.max(end)).alias("idle_days"),
+            last_day.alias("last_day"),
+            F.datediff(as_of, last_day).alias("idle_days"),
             F.sum(F.greatest(last_ahead - first_ahead + 1, F.lit(0))).alias("active_months_ahead"),
         )
-        .where(F.col("period_count") > 0)
+        .where(F.col("spell_count") > 0)
     )
 
 
@@ -96,16 +110,18 @@ def with_features(histories: DataFrame) -> DataFrame:
 
     bands = {
         "tenure": band("tenure_days", 1),
-        "last_period": band("last_period_days", 2),
+        "last_run": band("last_run_days", 2),
         "idle": band("idle_days", 2),
-        "periods": F.least("period_count", F.lit(4)),
-        "live_share": F.floor(3 * F.col("active_days") / F.col("tenure_days")),
+        "spell_length": band("mean_spell_days", 1),
+        "spells": F.floor(F.log2("spell_count")),
+        "runs": F.least("run_count", F.lit(4)),
+        "live": F.least("live_spells", F.lit(4)),
     }
     return histories.withColumns(bands)
 
 
 def train(examples: DataFrame) -> PipelineModel:
-    """Fit a logistic regression of ``outcome`` on the features, scoring into ``probability``.
+    """Fit a logistic regression of ``outcome`` on the features.
 
     Equal examples are first counted into one weighted row. The solver thus iterates over the
     combinations of bands and labels that occur, not over customers.
@@ -121,22 +137,27 @@ def train(examples: DataFrame) -> PipelineModel:
         numFeatures=HASHED_FEATURES,
         outputCol="features",
     )
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=RIDGE_PENALTY, predictionCol="probability"
-    )
-    with pinned(weighted):
-        return Pipeline(stages=[hasher, regression]).fit(weighted)
+    regression = LogisticRegression(weightCol="count", regParam=RIDGE_PENALTY, tol=1e-4)
+    return Pipeline(stages=[hasher, regression]).fit(materialise(weighted))
+
+
+def score(model: PipelineModel, cases: DataFrame) -> DataFrame:
+    """Add the model's probability of the outcome to each case, as ``score``."""
+    scored = model.transform(cases).withColumn("score", vector_to_array("probability")[1])
+    return scored.select(*cases.columns, "score")
 
 
-def _learn_and_score(warehouse: Warehouse, name: str, applies: Column, happens: Column) -> DataFrame:
+def _learn_and_score(
+    warehouse: Warehouse, name: str, applies: Column, happens: Column
+) -> DataFrame:
     cut_off = warehouse.params.last_complete_month - HORIZON_MONTHS
     months = [cut_off, *(cut_off - lag for lag in TRAINING_LAGS)]
+    histories = warehouse.labelled(customer_histories(warehouse.spells, months).where(applies))
     cases = materialise(
-        with_features(customer_histories(warehouse.spells, months).where(applies))
-        .join(warehouse.labels(), "customer_id")
-        .select("customer_id", "month", *FEATURES, happens.alias("outcome"))
+        with_features(histories).select("customer_id", "month", *FEATURES, happens.alias("outcome"))
     )
-    location = f"{warehouse.store.root}/models/{name}/{uuid.uuid4().hex}"
+    location = f"{warehouse.store.root}/models/{name}/{last_day_of(cut_off)}-{uuid.uuid4().hex}"
     train(cases.where(F.col("month") < cut_off)).save(location)
-    scored = PipelineModel.load(location).transform(cases.where(F.col("month") == cut_off))
-    return scored.select("customer_id", "outcome", "probability")
+    log.info("stored the %s model at %s", name, location)
+    scored = score(PipelineModel.load(location), cases.where(F.col("month") == cut_off))
+    return scored.select("customer_id", "outcome", "score")

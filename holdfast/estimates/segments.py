@@ -28,7 +28,7 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5) ->
     """
     warehouse = Warehouse.of(spark, source)
     traits = customer_traits(warehouse.periods, warehouse.params.snapshot_date)
-    traits = materialise(traits.join(warehouse.extract.customers, "customer_id", "left_semi"))
+    traits = materialise(warehouse.labelled(traits).select("customer_id", *TRAITS))
     if traits.isEmpty():
         return traits.withColumn("segment", F.lit(0).cast("long"))
     coordinates = _standardised(traits)
@@ -69,7 +69,9 @@ def _cluster(traits: DataFrame, coordinates: list[Column], segments: int) -> KMe
     cells = cells.orderBy(*TRAITS)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, weightCol="customers", maxIter=50, tol=0.005).fit(cells)
+        # Unlike the block solver, the row solver copes with fewer points than segments.
+        k_means = KMeans(k=segments, weightCol="customers", maxIter=50, tol=0.005, solver="row")
+        return k_means.setSeed(seed).fit(cells)
 
     with pinned(cells):
         cells.count()

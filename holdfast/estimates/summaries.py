@@ -23,7 +23,7 @@ SKETCH_PRECISION = 15
 
 
 def approx_active_users(spark: SparkSession, source: Source) -> DataFrame:
-    """Store a sketch per month, and estimate from these who was active by month, quarter and year."""
+    """Estimate active ids by month, quarter and year from one stored sketch per month."""
     warehouse = Warehouse.of(spark, source)
     sketches = sketch_months(warehouse.spells, warehouse.params.snapshot_date)
     warehouse.store.replace(MONTHLY_SKETCHES, sketches)
@@ -45,7 +45,7 @@ def sketch_months(spells: DataFrame, last_day: date) -> DataFrame:
 
 
 def estimate_active(sketches: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
-    """Unite monthly sketches per calendar range, so that an id counts once however often it recurs."""
+    """Unite monthly sketches per calendar range, so that a recurring id counts once."""
     ranges = [
         F.struct(F.lit(grain).alias("grain"), F.trunc("month", grain).alias("range_start"))
         for grain in grains
@@ -67,7 +67,7 @@ def approx_period_quantiles(
     """
     warehouse = Warehouse.of(spark, source)
     lengths = (
-        warehouse.periods.join(warehouse.labels(), "customer_id")
+        warehouse.labelled(warehouse.periods)
         .select(
             "acq_taxonomy",
             days_inclusive("start", "end").alias("period_days"),
@@ -94,5 +94,5 @@ def sampled_retention_curve(
     """
     warehouse = Warehouse.of(spark, source)
     sample = warehouse.extract.narrowed(lambda rows: rows.where(is_drawn(share, "customer_id")))
-    curve = retention_curve(spark, Warehouse(spark, sample, warehouse.params), max_tenure=max_tenure)
+    curve = retention_curve(spark, warehouse.changed(sample), max_tenure=max_tenure)
     return curve.withColumnRenamed("cohort_size", "sample_size")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import days_between, month_start
-from holdfast.models.periods import in_months
 from holdfast.operators.sweep import Span, count_open
 from holdfast.params import EVERYONE, Segment
 from holdfast.warehouse import Source, Warehouse
@@ -39,7 +38,7 @@ def reactivations_by_month(
     any period but the first, however short the gap, so there are at least as many of those.
     """
     warehouse = Warehouse.of(spark, source)
-    periods = in_months(warehouse.periods).join(warehouse.labels(segment), "customer_id")
+    periods = warehouse.month_periods(segment)
     start = F.col("start")
     is_restart = F.col("period_index") > 1
     is_last_of_month = ~F.col("next_start").eqNullSafe(start)

@@ -88,7 +88,7 @@ def subscription_count_mix(
     """Each month's active customers by subscriptions held, with their churn in the next month."""
     warehouse = Warehouse.of(spark, source)
     last = warehouse.params.last_complete_month
-    levels = warehouse.holding_levels(last).join(warehouse.labels(segment), "customer_id")
+    levels = warehouse.labelled(warehouse.holding_levels(last), segment)
     holds = F.col("subscriptions") > 0
     # A level without subscriptions marks the churn of the level before it.
     held = F.when(holds, F.col("subscriptions")).otherwise(F.col("subscriptions_before"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import days_between, days_inclusive
 from holdfast.models.staging import UNKNOWN_GROUP
 from holdfast.operators.intervals import opens_period
-from holdfast.operators.joins import salted_join
+from holdfast.operators.joins import merge_join, salted_join
 
 
 def label_customers(customers: DataFrame, acquisitions: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def label_customers(customers: DataFrame, acquisitions: DataFrame) -> DataFrame:
     The right side is unique per customer, so Spark drops it, scan included, from any query that
     doesn't use the group.
     """
-    labelled = customers.join(acquisitions, "customer_id", "left")
+    labelled = merge_join(customers, acquisitions, "customer_id", "left")
     return labelled.withColumn("acq_taxonomy", F.coalesce("acq_taxonomy", F.lit(UNKNOWN_GROUP)))
 
 
@@ -31,7 +31,7 @@ def describe_customers(labels: DataFrame, periods: DataFrame) -> DataFrame:
         F.max("end").alias("last_active_date"),
         F.min("end").alias("first_period_end"),
     )
-    described = labels.join(dates, "customer_id", "left")
+    described = merge_join(labels, dates, "customer_id", "left")
     return described.withColumn("is_ever_active", F.col("first_activation_date").isNotNull())
 
 
@@ -72,11 +72,10 @@ def describe_subscriptions(
     frame in which customers are about as frequent as among the summaries.
     """
     start_then_id = F.struct("subscription_start_date", "subscription_id")
-    owners = (
-        summaries.groupBy("customer_id")
-        .agg(F.min(start_then_id)["subscription_id"].alias("first_subscription_id"))
-        .join(labels, "customer_id", "left")
+    firsts = summaries.groupBy("customer_id").agg(
+        F.min(start_then_id)["subscription_id"].alias("first_subscription_id")
     )
+    owners = merge_join(firsts, labels, "customer_id", "left")
     flags = {
         "is_first_subscription": F.col("subscription_id") == F.col("first_subscription_id"),
         "is_live_at_snapshot": F.col("subscription_end_date") >= F.lit(snapshot_date),

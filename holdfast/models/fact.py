@@ -14,6 +14,7 @@ from holdfast.functions.dates import month_number, month_start
 from holdfast.models.periods import CUSTOMER, SUBSCRIPTION, bridges_days, in_months
 from holdfast.operators.coverage import covered_runs
 from holdfast.operators.intervals import merge_intervals
+from holdfast.operators.joins import merge_join
 from holdfast.operators.sweep import Span, open_levels
 from holdfast.operators.totals import union_all
 
@@ -54,7 +55,7 @@ def spell_out_months(levels: DataFrame, customers: DataFrame) -> DataFrame:
     is_new = month == F.col("cohort")
     has_changed = month == F.col("start")
     return (
-        levels.join(customers, "customer_id")
+        merge_join(levels, customers, "customer_id")
         .withColumn("cohort", month_number("cohort_month"))
         .withColumn("first_churn", month_number("first_period_end") + 1)
         .withColumn("month", F.explode(F.sequence("start", "end")))

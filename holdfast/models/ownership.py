@@ -47,7 +47,7 @@ def labelled_holdings(activity: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def count_subscriptions(holdings: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Distinct ``total_subscriptions`` per group; a shared one counts once in each of its groups."""
+    """Distinct ``total_subscriptions`` per group; a shared one counts once in each group."""
     distinct = total("unshared") + F.count_distinct("subscription_id")
     return holdings.groupBy(*by).agg(distinct.alias("total_subscriptions"))
 

@@ -52,31 +52,31 @@ def subscription_periods_tol1(spark: SparkSession, source: Source) -> DataFrame:
 
 def dim_customer(spark: SparkSession, source: Source) -> DataFrame:
     """Store every registered customer with labels, cohort and first churn point."""
-    return build_mart(Warehouse.of(spark, source), "dim_customer")
+    return store_model(Warehouse.of(spark, source), "dim_customer")
 
 
 def dim_subscription(spark: SparkSession, source: Source) -> DataFrame:
     """Store every subscription with its owner, span, live days and lapses."""
-    return build_mart(Warehouse.of(spark, source), "dim_subscription")
+    return store_model(Warehouse.of(spark, source), "dim_subscription")
 
 
 def fct_customer_month(spark: SparkSession, source: Source) -> DataFrame:
     """Store each customer's months with activity, survival, churn and reactivation flags."""
-    return build_mart(Warehouse.of(spark, source), "fct_customer_month")
+    return store_model(Warehouse.of(spark, source), "fct_customer_month")
 
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Store never-churned and total retention by cohort, country, group and tenure."""
-    return build_mart(Warehouse.of(spark, source), "cohort_retention")
+    return store_model(Warehouse.of(spark, source), "cohort_retention")
 
 
 def active_users_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Store live customers, recently active customers and live subscriptions for each day."""
-    return build_mart(Warehouse.of(spark, source), "active_users_daily")
+    return store_model(Warehouse.of(spark, source), "active_users_daily")
 
 
-def build_mart(warehouse: Warehouse, name: str) -> DataFrame:
-    """Write a mart, register it with its descriptions and return the stored table."""
+def store_model(warehouse: Warehouse, name: str) -> DataFrame:
+    """Write a model as a table, and publish it with its descriptions."""
     # The subscription dimension reads its summaries twice: for its rows, and for owners' firsts.
     read_twice = [warehouse.subscription_summaries] if name == "dim_subscription" else []
     with pinned(*read_twice):

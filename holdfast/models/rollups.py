@@ -79,7 +79,9 @@ def count_customers_by_day(
     return days.withColumnRenamed("step", "day")
 
 
-def count_subscriptions_by_day(timelines: DataFrame, by: Sequence[str], params: Params) -> DataFrame:
+def count_subscriptions_by_day(
+    timelines: DataFrame, by: Sequence[str], params: Params
+) -> DataFrame:
     """Subscriptions live on each day, among those whose owner has a country."""
     days = count_open(
         timelines.where(has_country()),

@@ -25,7 +25,6 @@ class Model:
     parents: tuple[str, ...]
     columns: dict[str, tuple[str, str]]
     parameters: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
 
     @property
     def is_mart(self) -> bool:
@@ -164,7 +163,6 @@ _MODELS = (
         key=("customer_id", "calendar_month"),
         parents=("dim_customer",),
         parameters=("gap_tolerance_days", "snapshot_date"),
-        partition_by=("calendar_month",),
         columns={
             "customer_id": ("bigint", "The registered customer."),
             "calendar_month": ("date", "First day of the month observed."),

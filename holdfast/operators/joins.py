@@ -1,4 +1,4 @@
-"""Joins of many rows per key to one row per key that stay balanced when a key is hot."""
+"""Joins to a table with one row per key that neither broadcast blindly nor stall on a hot key."""
 
 from __future__ import annotations
 
@@ -19,6 +19,16 @@ PROBE_SHARE = 0.002
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def merge_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Sort-merge join for two sides that grow with the data but have few rows per key.
+
+    Spark sizes a side by its compressed files and would broadcast some that are far larger in
+    memory. Periods and other per-key results are partitioned and sorted by their key already, so
+    merging them costs no further shuffle.
+    """
+    return rows.join(lookup.hint("merge"), key, how)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import days_inclusive, week_number
+from holdfast.session import materialise
 
 
 def count_overlaps(intervals: DataFrame, key: str) -> DataFrame:
@@ -56,9 +57,10 @@ def list_overlaps(periods: DataFrame, key: str) -> DataFrame:
         (F.max("end").over(earlier) >= F.col("start")).alias("is_reached"),
         F.least("end", F.max("start").over(whole)).alias("horizon"),
     )
+    suspects = materialise(ranked.where("reaches_next OR is_reached"))
     weeks = F.explode(F.sequence(week_number("start"), week_number("horizon")))
-    first = ranked.where("reaches_next").withColumn("week", weeks).alias("a")
-    second = ranked.where("is_reached").withColumn("week", week_number("start")).alias("b")
+    first = suspects.where("reaches_next").withColumn("week", weeks).alias("a")
+    second = suspects.where("is_reached").withColumn("week", week_number("start")).alias("b")
     return (
         first.join(second, [key, "week"])
         .where((F.col("a.position") < F.col("b.position")) & (F.col("b.start") <= F.col("a.end")))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.models.specs import MART_NAMES
+from holdfast.operators.changes import ACTION
 from holdfast.operators.totals import union_all
 from holdfast.params import DEFAULTS, Params
 from holdfast.plans.build import ensure_built
 from holdfast.quality.checks import CheckReport, run_checks
+from holdfast.session import pinned
 from holdfast.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,15 +41,19 @@ def mart_catalog(
 
 
 def write_catalog(warehouse: Warehouse) -> DataFrame:
-    """Describe the marts as the Spark catalog has them, and store that as ``mart_catalog``."""
-    spark = warehouse.spark
-    tables = {name: spark.table(f"`{warehouse.database}`.{name}") for name in MART_NAMES}
-    warehouse.store.replace("mart_catalog", union_all(map(_describe_columns, tables, tables.values())))
+    """Read the marts' types and descriptions from their files, and store ``mart_catalog``."""
+    warehouse.require_stored(*MART_NAMES)
+    columns = [
+        _describe_columns(name, warehouse.spark.read.parquet(warehouse.store.location(name)))
+        for name in MART_NAMES
+    ]
+    warehouse.store.replace("mart_catalog", union_all(columns))
     return warehouse.store.read("mart_catalog")
 
 
 def _checked(warehouse: Warehouse) -> CheckReport:
-    report = run_checks(ensure_built(warehouse))
+    with pinned(warehouse.periods, warehouse.subscription_timelines):
+        report = run_checks(ensure_built(warehouse))
     if report.failed:
         failing = sum(map(bool, report.failures.values()))
         log.error("the run failed: %d of %d checks found bad rows", failing, len(report.failures))
@@ -64,6 +70,6 @@ def _describe_columns(name: str, table: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(field.name)).alias("null_count"),
         )
-        for field in table.schema
+        for field in table.drop(ACTION).schema
     ]
     return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from enum import StrEnum
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.models.publish import build_mart
+from holdfast.models.publish import store_model
 from holdfast.models.specs import MART_NAMES, MODELS, STAGING
+from holdfast.operators.totals import union_all
 from holdfast.params import DEFAULTS, Params
 from holdfast.quality.checks import check_table
 from holdfast.session import pinned, small_frame
@@ -49,6 +51,8 @@ class NodeResult:
 
 @dataclass(frozen=True)
 class BuildReport:
+    """The results of a build's nodes, parents first."""
+
     nodes: list[NodeResult]
 
     @property
@@ -56,6 +60,14 @@ class BuildReport:
         """Whether the run as a whole failed. Warnings alone don't fail it."""
         return any(node.status == "failed" for node in self.nodes)
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per ``node``, with the other fields of its result."""
+        return small_frame(
+            spark,
+            map(astuple, self.nodes),
+            "node string, action string, status string, row_count bigint, failed_checks bigint",
+        )
+
 
 def build_warehouse(
     warehouse: Warehouse,
@@ -75,19 +87,16 @@ def build_warehouse(
         raise ValueError(f"unknown models: {', '.join(unknown)}")
     log.info("building into %s", warehouse.store.root)
     names = [*(SOURCES if gate else ()), *(name for name in MODELS if name in select)]
-    shared_steps = {
-        "customer_periods": warehouse.periods,
-        "subscription_periods": warehouse.subscription_timelines,
-    }
+    pending = {name for name in select if not (resume and warehouse.is_stored(name))}
 
     def run(name: str, ancestors: Sequence[Future[NodeResult]]) -> NodeResult:
         if any(ancestor.result().status == "failed" for ancestor in ancestors):
             return NodeResult(name, "skipped", "skipped")
-        return _assess(warehouse, name, _make(warehouse, name, resume), gate)
+        return _assess(warehouse, name, _make(warehouse, name, name in pending), gate)
 
     running: dict[str, Future[NodeResult]] = {}
     with (
-        pinned(*[step for view, step in shared_steps.items() if view in select]),
+        pinned(*_shared_steps(warehouse, pending, is_checked=gate is not None)),
         ThreadPoolExecutor(max_workers=len(SOURCES) + len(MODELS)) as pool,
     ):
         for name in names:
@@ -108,7 +117,8 @@ def build_marts(
     for node in build_warehouse(Warehouse(spark, source, params, target)).nodes:
         model = MODELS[node.name]
         rows.append((node.name, model.layer, "table" if model.is_mart else "view", node.row_count))
-    return small_frame(spark, rows, "model string, layer string, stored_as string, row_count bigint")
+    columns = "model string, layer string, stored_as string, row_count bigint"
+    return small_frame(spark, rows, columns)
 
 
 def build_gated(
@@ -119,13 +129,12 @@ def build_gated(
     gates: Sequence[Gate] = tuple(Gate),
 ) -> DataFrame:
     """Run one checked build per gate, and show how far each gets."""
-    rows = [
-        (gate.value, node.name, node.status, node.failed_checks, node.row_count)
+    return union_all(
+        build_warehouse(Warehouse(spark, source, params, target), gate=gate)
+        .to_frame(spark)
+        .select(F.lit(gate.value).alias("mode"), "node", "status", "failed_checks", "row_count")
         for gate in gates
-        for node in build_warehouse(Warehouse(spark, source, params, target), gate=gate).nodes
-    ]
-    columns = "mode string, node string, status string, failed_checks bigint, row_count bigint"
-    return small_frame(spark, rows, columns)
+    )
 
 
 def resume_build(
@@ -133,8 +142,7 @@ def resume_build(
 ) -> DataFrame:
     """Finish a stopped build: complete marts are 'kept', the others 'built'."""
     report = build_warehouse(Warehouse(spark, source, params, target), MART_NAMES, resume=True)
-    rows = [(node.name, node.action, node.row_count) for node in report.nodes]
-    return small_frame(spark, rows, "model string, action string, row_count bigint")
+    return report.to_frame(spark).select(F.col("node").alias("model"), "action", "row_count")
 
 
 def rebuild(warehouse: Warehouse, select: Collection[str], **overrides: object) -> Warehouse:
@@ -164,11 +172,22 @@ def _ancestors(name: str) -> set[str]:
     return set(parents).union(*map(_ancestors, parents))
 
 
-def _make(warehouse: Warehouse, name: str, resume: bool) -> str:
+def _shared_steps(warehouse: Warehouse, pending: set[str], is_checked: bool) -> list[DataFrame]:
+    """The interval merges that this build would otherwise compute more than once."""
+    readers = [
+        (warehouse.periods, {"customer_periods", "dim_customer", "cohort_retention"}),
+        (warehouse.subscription_timelines, {"subscription_periods", "dim_subscription"}),
+    ]
+    # Checks read a model again, and the daily mart uses either merge if it is at hand.
+    has_further_reader = is_checked or "active_users_daily" in pending
+    return [step for step, models in readers if len(models & pending) + has_further_reader > 1]
+
+
+def _make(warehouse: Warehouse, name: str, is_pending: bool) -> str:
     if name in SOURCES:
         return "read"
-    if MODELS[name].is_mart and not (resume and warehouse.is_stored(name)):
-        build_mart(warehouse, name)
+    if MODELS[name].is_mart and is_pending:
+        store_model(warehouse, name)
         return "built"
     warehouse.publish(name)
     return "kept" if MODELS[name].is_mart else "published"

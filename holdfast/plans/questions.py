@@ -18,7 +18,7 @@ from holdfast.operators.totals import union_all
 from holdfast.params import DEFAULTS, Params
 from holdfast.plans.build import ensure_built
 from holdfast.session import small_frame
-from holdfast.sources.catalog import publish_view
+from holdfast.sources.catalog import description_of, publish_view
 from holdfast.warehouse import Warehouse
 
 METRIC_VIEWS: dict[str, tuple[Callable[[SparkSession, Warehouse], DataFrame], str]] = {
@@ -104,12 +104,11 @@ def describe_views(warehouse: Warehouse) -> DataFrame:
     """Every view and column that a question may use, with what it means."""
     publish_views(warehouse)
     spark = warehouse.spark
-    purposes = {name: model.description for name, model in MODELS.items()}
-    purposes |= {name: description for name, (_, description) in METRIC_VIEWS.items()}
+    views = {name: spark.table(name) for name in (*MODELS, *METRIC_VIEWS)}
     rows = [
-        (view, purpose, field.name, field.dataType.simpleString(), field.metadata.get("comment"))
-        for view, purpose in purposes.items()
-        for field in spark.table(view).schema
+        (name, description_of(view), column, kind, view.schema[column].metadata.get("comment"))
+        for name, view in views.items()
+        for column, kind in view.dtypes
     ]
     columns = "view string, purpose string, column_name string, data_type string, meaning string"
     return small_frame(spark, rows, columns)

@@ -79,7 +79,8 @@ def run_checks(warehouse: Warehouse, tables: Sequence[str] = CHECKED_TABLES) ->
         verdicts = run_together(
             warehouse.spark, lambda name: check_table(warehouse.table, name), tables
         )
-    return CheckReport(warehouse, {c: n for verdict in verdicts for c, n in verdict.failures.items()})
+    failures = {check: n for verdict in verdicts for check, n in verdict.failures.items()}
+    return CheckReport(warehouse, failures)
 
 
 def check_table(tables: Tables, name: str) -> TableVerdict:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.models.ownership import shared_holders
 from holdfast.models.periods import subscription_owners
 from holdfast.operators.components import connected_components
-from holdfast.operators.joins import salted_join
+from holdfast.operators.joins import merge_join, salted_join
 from holdfast.operators.totals import union_all
 from holdfast.warehouse import Source, Warehouse
 
@@ -27,7 +27,7 @@ def check_orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
         )
         for name, rows in children.items()
     )
-    orphans = used.join(warehouse.extract.customers, "customer_id", "left_anti")
+    orphans = merge_join(used, warehouse.extract.customers, "customer_id", "left_anti")
     return orphans.select("child_table", "customer_id", "row_count")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.measures import total
 from holdfast.models.staging import has_null_date, is_reversed, is_well_formed
-from holdfast.operators.joins import Lookup, salted_join
+from holdfast.operators.joins import Lookup, merge_join, salted_join
 from holdfast.operators.totals import union_all
 from holdfast.warehouse import Source, Warehouse
 
@@ -15,7 +15,8 @@ from holdfast.warehouse import Source, Warehouse
 def source_profile(spark: SparkSession, source: Source) -> DataFrame:
     """One row: sizes, never-active and unattributed customers, malformed spells and date range."""
     warehouse = Warehouse.of(spark, source)
-    halves = union_all([_profile_customers(warehouse), _profile_activity(warehouse.extract.activity)])
+    activity = warehouse.extract.activity
+    halves = union_all([_profile_customers(warehouse), _profile_activity(activity)])
     return halves.agg(*[F.max(name).alias(name) for name in halves.columns])
 
 
@@ -60,7 +61,7 @@ def dropped_spells(spark: SparkSession, source: Source) -> DataFrame:
 
 def _profile_customers(warehouse: Warehouse) -> DataFrame:
     attributed = warehouse.extract.acq_orders.groupBy("customer_id").count()
-    customers = warehouse.customer_dates().join(attributed, "customer_id", "left")
+    customers = merge_join(warehouse.customer_dates(), attributed, "customer_id", "left")
     is_active = F.col("is_ever_active")
     return customers.agg(
         F.count("*").alias("registered"),

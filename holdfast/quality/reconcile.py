@@ -11,6 +11,7 @@ from holdfast.functions.dates import first_day_of, last_day_of, month_of, month_
 from holdfast.models.periods import CUSTOMER, in_months
 from holdfast.operators.coverage import covered_runs
 from holdfast.operators.intervals import overlaps
+from holdfast.operators.joins import merge_join
 from holdfast.operators.overlaps import count_overlaps
 from holdfast.operators.sweep import Span, count_open
 from holdfast.operators.totals import add_up
@@ -52,7 +53,7 @@ def reconcile_mau(spark: SparkSession, source: Source) -> DataFrame:
     registered = warehouse.extract.customers.select("customer_id", F.lit(True).alias("listed"))
     raw_runs = covered_runs(in_months(warehouse.spells), CUSTOMER, last)
     raw = count_open(
-        raw_runs.join(registered, "customer_id", "left"),
+        merge_join(raw_runs, registered, "customer_id", "left"),
         (),
         {
             "raw_mau": Span.whole(),
@@ -79,12 +80,14 @@ def reconcile_mau(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_overlap_customer(spark: SparkSession, source: Source) -> DataFrame:
-    """Each customer's overlapping pairs among distinct spells, and among periods, where none stay."""
+    """Each customer's overlapping pairs of spells, and of periods, where there must be none."""
     warehouse = Warehouse.of(spark, source)
     before = count_overlaps(warehouse.spells.distinct(), "customer_id")
     after = count_overlaps(warehouse.periods, "customer_id")
-    return before.toDF("customer_id", "spells", "overlapping_spell_pairs").join(
-        after.toDF("customer_id", "periods", "overlapping_period_pairs"), "customer_id"
+    return merge_join(
+        before.toDF("customer_id", "spells", "overlapping_spell_pairs"),
+        after.toDF("customer_id", "periods", "overlapping_period_pairs"),
+        "customer_id",
     )
 
 
@@ -98,18 +101,21 @@ def check_retention_laws(spark: SparkSession, source: Source) -> DataFrame:
     def rises(count: str) -> Column:
         return F.col(count) > F.lag(count).over(curve)
 
+    per_cell = {
+        "survival_rose": rises("retained_never_churned"),
+        "total_rose": rises("retained_total"),
+        "won_back": F.col("retained_total") - F.col("retained_never_churned"),
+    }
     return (
         Warehouse.of(spark, source)
         .table("cohort_retention")
-        .withColumns(
-            {"survival_rose": rises("retained_never_churned"), "total_rose": rises("retained_total")}
-        )
+        .withColumns(per_cell)
         .groupBy("cohort_month")
         .agg(
             F.count("*").alias("cells"),
             F.count_if(F.expr(TOTAL_BELOW_SURVIVAL)).alias("below_survival"),
             F.count_if("survival_rose").alias("survival_rises"),
             F.count_if("total_rose").alias("total_rises"),
-            F.sum(F.col("retained_total") - F.col("retained_never_churned")).alias("winback_months"),
+            F.sum("won_back").alias("winback_months"),
         )
     )

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.dates import month_number
 from holdfast.models.periods import as_intervals
 from holdfast.models.specs import MODELS
-from holdfast.operators.joins import salted_join
+from holdfast.operators.joins import Lookup, salted_join
 from holdfast.operators.overlaps import list_overlaps
 
 Tables = Callable[[str], DataFrame]
@@ -39,8 +40,26 @@ class Unique:
     column = ""
 
     def failing_rows(self, tables: Tables) -> DataFrame:
-        keys = tables(self.table).groupBy(*self.key).agg(F.count("*").alias("copies"))
-        return keys.where(F.col("copies") > 1)
+        keys = self.suspects(tables(self.table)).groupBy(*self.key)
+        return keys.agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+
+    def suspects(self, rows: DataFrame) -> DataFrame:
+        """The rows among which repeats must be sought."""
+        return rows
+
+
+class UniquePerMonth(Unique):
+    """The same check for a key of id and month, without shuffling every row of a monthly fact."""
+
+    def suspects(self, rows: DataFrame) -> DataFrame:
+        """Each month sets one bit. An id with as many bits as rows has no repeat."""
+        id_column, month = self.key[0], month_number(self.key[1])
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(month, 64))
+        blocks = rows.groupBy(id_column, F.floor(month / 64)).agg(
+            F.count("*").eqNullSafe(F.bit_count(F.bit_or(bit))).alias("is_sound")
+        )
+        suspect_ids = Lookup.of_keys(blocks.where(~F.col("is_sound")), id_column)
+        return suspect_ids.matching(rows).unionByName(rows.where(F.col(id_column).isNull()))
 
 
 @dataclass(frozen=True)
@@ -134,7 +153,11 @@ CHECKS: tuple[Check, ...] = (
     RowCheck("cohort_retention", "total_ge_survival", "", TOTAL_BELOW_SURVIVAL),
     Unique("customers", ("customer_id",)),
     Unique("acq_orders", ("customer_id",)),
-    *[Unique(model.name, model.key) for model in MODELS.values() if model.key],
+    *[
+        (UniquePerMonth if model.name == "fct_customer_month" else Unique)(model.name, model.key)
+        for model in MODELS.values()
+        if model.key
+    ],
     Relationship("dim_subscription", "customer_id", parent="dim_customer"),
     NoOverlap("customer_periods", "customer_id"),
     NoOverlap("subscription_periods", "subscription_id"),

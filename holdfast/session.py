@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A build generates far more classes than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes wide plans slow to assemble.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,9 +32,12 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def get_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def get_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Cluster size and shuffle width are left to spark-submit."""
-    builder = SparkSession.builder.appName("holdfast").config(map={**SESSION_SETTINGS, **settings})
+    chosen = {**SESSION_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("holdfast").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -5,19 +5,34 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+TABLE_COMMENT = "table_comment"
+
+
+def described(rows: DataFrame, description: str) -> DataFrame:
+    """Attach a description of the whole table to its schema, beside any column comments.
+
+    Session views and Parquet files keep column metadata but have no place for a table comment, so
+    every column carries it.
+    """
+    columns = [
+        F.col(field.name).alias(field.name, metadata=field.metadata | {TABLE_COMMENT: description})
+        for field in rows.schema
+    ]
+    return rows.select(*columns)
+
+
+def description_of(rows: DataFrame) -> str | None:
+    """The description that a view or stored table was :func:`described` with."""
+    return rows.schema[0].metadata.get(TABLE_COMMENT)
+
 
 def publish_view(name: str, rows: DataFrame, description: str) -> DataFrame:
-    """Publish rows as a view of the session. Columns keep the comments in their metadata."""
-    spark = rows.sparkSession
-    # A DataFrame view can't carry a description, so a SQL view on top of it does.
-    rows.createOrReplaceTempView(f"_{name}_rows")
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW {_identifier(name)} COMMENT {_text(description)} "
-        f"AS SELECT * FROM {_identifier(f'_{name}_rows')}"
-    )
-    return spark.table(name)
+    """Publish rows as a described view of the session. Columns keep their comments."""
+    described(rows, description).createOrReplaceTempView(name)
+    return rows.sparkSession.table(name)
 
 
 def register_table(

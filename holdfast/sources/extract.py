@@ -12,6 +12,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from holdfast.sources.files import SharedPath
 
@@ -54,9 +55,15 @@ class Extract:
     from other data is never mistaken for a current one.
     """
 
-    def __init__(self, table: Callable[[str], DataFrame], fingerprint: Callable[[], str]) -> None:
+    def __init__(
+        self,
+        table: Callable[[str], DataFrame],
+        fingerprint: Callable[[], str],
+        folder: str | None = None,
+    ) -> None:
         self.table = cache(table)
         self.fingerprint = cache(fingerprint)
+        self.folder = folder
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Extract:
@@ -65,7 +72,7 @@ class Extract:
 
     @classmethod
     def read_delivery(cls, spark: SparkSession, folder: str) -> Extract:
-        """The ``_delta`` tables in a folder: rows that came after an extract, with ``loaded_at``."""
+        """The ``_delta`` tables in a folder: rows loaded after an extract, with ``loaded_at``."""
         return cls._from_files(spark, folder, "_delta")
 
     @classmethod
@@ -77,8 +84,12 @@ class Extract:
         version: str | None = None,
     ) -> Extract:
         """Tables from anywhere else. Only under the same ``version`` are stored marts reused."""
-        frames = dict(zip(SOURCES, (customers, acq_orders, activity)))
-        return cls(lambda name: frames[name], lambda: version or uuid.uuid4().hex)
+        frames = {
+            name: rows.to(StructType.fromDDL(SCHEMAS[name]))
+            for name, rows in zip(SOURCES, (customers, acq_orders, activity))
+        }
+        identity = version or uuid.uuid4().hex
+        return cls(lambda name: frames[name], lambda: identity)
 
     @classmethod
     def _from_files(cls, spark: SparkSession, folder: str, suffix: str) -> Extract:
@@ -86,7 +97,7 @@ class Extract:
             paths = [SharedPath(spark, f"{folder}/{name}{suffix}.parquet") for name in SOURCES]
             return " ".join(path.fingerprint() for path in paths)
 
-        return cls(lambda name: read_table(spark, folder, name + suffix), fingerprint)
+        return cls(lambda name: read_table(spark, folder, name + suffix), fingerprint, folder)
 
     @property
     def customers(self) -> DataFrame:
@@ -102,7 +113,14 @@ class Extract:
 
     def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> Extract:
         """The extract with the same filter, usually on ``customer_id``, applied to each table."""
-        return Extract(lambda name: keep(self.table(name)), lambda: uuid.uuid4().hex)
+        identity = uuid.uuid4().hex
+        return Extract(lambda name: keep(self.table(name)), lambda: identity)
+
+    def next_delivery(self) -> Extract:
+        """The delivery that lies in the same folder as this extract."""
+        if self.folder is None:
+            raise ValueError("this extract wasn't read from one folder; pass a delivery explicitly")
+        return Extract.read_delivery(self.activity.sparkSession, self.folder)
 
     def with_delivery(self, delivery: Extract) -> Extract:
         """The extract as it stands after a delivery.

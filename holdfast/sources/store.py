@@ -31,6 +31,9 @@ MAX_PATCH_FOLDERS = 32
 
 _WRITTEN_IN = "_written_in"
 
+# Plain JSON values that a writer records with a commit.
+Properties = Mapping[str, Any] | None
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -41,6 +44,7 @@ class Commit:
     schema: dict[str, Any]
     properties: dict[str, Any]
     patch_key: list[str]
+    partition_by: list[str]
 
 
 class TableStore:
@@ -86,19 +90,19 @@ class TableStore:
         self,
         name: str,
         rows: DataFrame,
-        properties: Mapping[str, Any] = {},
+        properties: Properties = None,
         partition_by: Sequence[str] = (),
     ) -> None:
         """Make ``rows`` the whole table. They may be computed from its present contents."""
         self._write(name, self.current(name), rows, properties, partition_by=partition_by)
 
-    def append(self, name: str, rows: DataFrame, properties: Mapping[str, Any] = {}) -> None:
+    def append(self, name: str, rows: DataFrame, properties: Properties = None) -> None:
         """Add ``rows`` to the table."""
         previous = self.current(name)
         self._write(name, previous, rows, properties, kept=previous.folders if previous else ())
 
     def patch(
-        self, name: str, rows: DataFrame, key: Sequence[str], properties: Mapping[str, Any] = {}
+        self, name: str, rows: DataFrame, key: Sequence[str], properties: Properties = None
     ) -> None:
         """Replace all stored rows of the keys that occur in ``rows``, writing only ``rows``."""
         previous = self.current(name)
@@ -113,7 +117,7 @@ class TableStore:
         name: str,
         previous: Commit | None,
         rows: DataFrame,
-        properties: Mapping[str, Any],
+        properties: Properties,
         *,
         kept: Sequence[str] = (),
         patch_key: Sequence[str] = (),
@@ -123,7 +127,12 @@ class TableStore:
         folder = f"v{version:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}/{folder}")
         commit = Commit(
-            version, [*kept, folder], rows.schema.jsonValue(), dict(properties), list(patch_key)
+            version=version,
+            folders=[*kept, folder],
+            schema=rows.schema.jsonValue(),
+            properties=dict(properties or {}),
+            patch_key=list(patch_key),
+            partition_by=list(partition_by),
         )
         record = SharedPath(self.spark, f"{self.root}/{name}/commits/{version:010d}.json")
         record.create_text(json.dumps(asdict(commit), indent=1))

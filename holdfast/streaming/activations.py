@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.models.periods import CUSTOMER
 from holdfast.models.staging import stage_activity
+from holdfast.operators.joins import Lookup, merge_join
 from holdfast.operators.totals import union_all
 from holdfast.session import materialise
 from holdfast.sources.extract import read_table, stream_table
@@ -27,7 +28,8 @@ def stream_new_activations(
         # Spark saves its state as the batch is read, so even a replayed one is read, once.
         registered = materialise(batch.rows).where(F.col("first_seen_day").isNotNull())
         if batch.is_new_to(NEW_ACTIVATIONS):
-            new_customers = registered.join(old_customers, "customer_id", "left_anti")
+            known = Lookup.of_keys(registered, "customer_id").matching(old_customers)
+            new_customers = merge_join(registered, known, "customer_id", "left_anti")
             store.patch(NEW_ACTIVATIONS, new_customers, CUSTOMER, batch.stamp)
 
     sightings = first_sightings(

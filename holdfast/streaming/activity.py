@@ -14,6 +14,7 @@ from holdfast.models.periods import CUSTOMER, extend_customer_periods, in_months
 from holdfast.models.specs import MODELS
 from holdfast.models.staging import as_spells
 from holdfast.operators.coverage import coverage_masks, mask_runs
+from holdfast.operators.joins import merge_join
 from holdfast.operators.sweep import Span, count_open
 from holdfast.operators.totals import add_up
 from holdfast.params import DEFAULTS, LABELS, Params
@@ -37,18 +38,18 @@ def stream_customer_periods(
 ) -> DataFrame:
     """Keep customers' periods equal to the batch merge of all spells seen, in whatever order."""
     store = TableStore(spark, target)
+    tolerance = params.gap_tolerance_days
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(LIVE_PERIODS):
             spells = as_spells(batch.rows)
             stale = batch.stored_for(LIVE_PERIODS, "customer_id", like=spells)
-            fresh = extend_customer_periods(stale, spells, params.gap_tolerance_days)
+            fresh = extend_customer_periods(stale, spells, tolerance)
             rows = MODELS["customer_periods"].conform(fresh)
             store.patch(LIVE_PERIODS, rows, CUSTOMER, batch.stamp)
 
     stream = stream_table(spark, source, "activity", pacing.files_per_batch)
-    settings = {"gap_tolerance_days": params.gap_tolerance_days}
-    return run_stream(stream, store, LIVE_PERIODS, apply, pacing, settings)
+    return run_stream(stream, store, LIVE_PERIODS, apply, pacing, tolerance=tolerance)
 
 
 def stream_monthly_active(
@@ -81,7 +82,7 @@ def stream_monthly_active(
         store.patch(COUNTED_MONTHS, masks.drop("gained"), CUSTOMER, batch.stamp)
 
     stream = stream_table(spark, source, "activity", pacing.files_per_batch)
-    run_stream(stream, store, COUNTED_MONTHS, apply, pacing, {"last_month": last_month})
+    run_stream(stream, store, COUNTED_MONTHS, apply, pacing, last_month=last_month)
     return store.read(MONTHLY_ACTIVE)
 
 
@@ -96,6 +97,6 @@ def _unite_masks(counted: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def _count_gained_months(masks: DataFrame, labels: DataFrame, last_month: int) -> DataFrame:
     runs = mask_runs(masks.where(F.col("gained") != 0).withColumn("mask", F.col("gained")))
-    labelled = runs.join(labels, "customer_id")
+    labelled = merge_join(runs, labels, "customer_id")
     counts = count_open(labelled, LABELS, {"mau": Span.whole()}, last=last_month)
     return counts.where(F.col("mau") > 0).select(month_start("step").alias("month"), *LABELS, "mau")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.measures import total
 from holdfast.models.staging import has_null_date, is_reversed, is_well_formed
-from holdfast.operators.joins import Lookup
+from holdfast.operators.joins import Lookup, merge_join
 from holdfast.operators.totals import union_all
 from holdfast.params import DEFAULTS, Params
 from holdfast.session import materialise
@@ -92,7 +92,8 @@ def stream_load_monitor(
     A spell is late if it arrives a whole active window or more after its last day.
     """
     store = TableStore(spark, target)
-    customers = union_all(read_table(spark, source, name) for name in ("customers", "customers_delta"))
+    registers = ("customers", "customers_delta")
+    customers = union_all(read_table(spark, source, name) for name in registers)
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(DAILY_LOADS):
@@ -115,9 +116,10 @@ def count_loads(delivered: DataFrame, customers: DataFrame, late_after_days: int
         F.count_if(delay >= late_after_days).alias("late_rows"),
         F.max(delay).alias("max_delay_days"),
     )
-    records = customers.groupBy("customer_id").agg(F.count("*").alias("records"))
+    mentioned = Lookup.of_keys(delivered, "customer_id").matching(customers)
+    records = mentioned.groupBy("customer_id").agg(F.count("*").alias("records"))
     orphan_rows = F.when(F.col("records").isNull(), F.col("row_count"))
-    matched = per_customer.join(records, "customer_id", "left")
+    matched = merge_join(per_customer, records, "customer_id", "left")
     return _per_load_day(matched.withColumn("orphan_rows", orphan_rows))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -61,7 +61,7 @@ def run_stream(
     table: str,
     apply: Callable[[Batch], None],
     pacing: Pacing,
-    settings: Mapping[str, int] = {},
+    **settings: int,
 ) -> DataFrame:
     """Feed a stream to ``apply``, which must write ``table`` last, and return that table.
 

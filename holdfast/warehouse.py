@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import cached_property
 from typing import TypeAlias
@@ -16,7 +16,7 @@ from holdfast.models import dimensions, fact, periods, rollups, staging
 from holdfast.models.periods import CUSTOMER, SUBSCRIPTION
 from holdfast.models.specs import MODELS
 from holdfast.operators.intervals import merge_intervals, overlaps, timeline
-from holdfast.operators.joins import salted_join
+from holdfast.operators.joins import merge_join, salted_join
 from holdfast.operators.totals import add_up
 from holdfast.params import DEFAULTS, EVERYONE, LABELS, Params, Segment
 from holdfast.sources import catalog
@@ -34,7 +34,9 @@ class Warehouse:
     skips the mart. Results are the same either way, and a stale mart is never read.
 
     Stored marts are registered in the catalog under ``database``; by default its name is made from
-    the target's location.
+    the target's location. ``partition_by`` maps a mart to the columns that split it into folders.
+    By default none is split: with a customer's months side by side, the fact takes about a fifth of
+    the space that it does in folders by month, which pay off only for single-month queries.
     """
 
     def __init__(
@@ -44,12 +46,14 @@ class Warehouse:
         params: Params = DEFAULTS,
         target: str | None = None,
         database: str | None = None,
+        partition_by: Mapping[str, Sequence[str]] | None = None,
     ) -> None:
         self.spark = spark
         self.extract = extract if isinstance(extract, Extract) else Extract.read(spark, extract)
         self.params = params
         self.target = target
         self._database = database
+        self._partition_by = partition_by or {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Warehouse:
@@ -59,7 +63,12 @@ class Warehouse:
     def changed(self, extract: Extract | None = None, params: Params | None = None) -> Warehouse:
         """A warehouse on the same target with another extract or other parameters."""
         return Warehouse(
-            self.spark, extract or self.extract, params or self.params, self.target, self._database
+            self.spark,
+            extract or self.extract,
+            params or self.params,
+            self.target,
+            self._database,
+            self._partition_by,
         )
 
     # Storing and publishing
@@ -95,7 +104,8 @@ class Warehouse:
     def write(self, name: str, rows: DataFrame | None = None) -> None:
         """Replace a model's stored table by ``rows``, by default its freshly derived ones."""
         rows = self.derive(name) if rows is None else rows
-        self.store.replace(name, rows, self.provenance(name), MODELS[name].partition_by)
+        rows = catalog.described(rows, MODELS[name].description)
+        self.store.replace(name, rows, self.provenance(name), self._partition_by.get(name, ()))
 
     def publish(self, name: str) -> DataFrame:
         """Make a model queryable by its bare name; a stored mart also gets a catalog table."""
@@ -109,7 +119,7 @@ class Warehouse:
                 location=self.store.location(name),
                 schema=rows.schema,
                 description=model.description,
-                partition_by=model.partition_by,
+                partition_by=self.store.current(name).partition_by,
             )
         return catalog.publish_view(name, rows, model.description)
 
@@ -194,6 +204,10 @@ class Warehouse:
             return segment.select(self.table("dim_customer").select("customer_id", *LABELS))
         return segment.select(self._staged_labels())
 
+    def labelled(self, rows: DataFrame, segment: Segment = EVERYONE) -> DataFrame:
+        """Of periods or other rows that are few per customer, the segment's, with their labels."""
+        return merge_join(rows, self.labels(segment), "customer_id")
+
     def customer_dates(self, segment: Segment = EVERYONE) -> DataFrame:
         """``dim_customer`` without ``first_period_end``, which spares merging the spells."""
         if self.is_stored("dim_customer"):
@@ -210,8 +224,11 @@ class Warehouse:
 
     def month_runs(self, last_month: int, segment: Segment = EVERYONE) -> DataFrame:
         """Registered customers' unbroken runs of active months, with their labels."""
-        runs = periods.active_month_runs(self.coverage, last_month)
-        return runs.join(self.labels(segment), "customer_id")
+        return self.labelled(periods.active_month_runs(self.coverage, last_month), segment)
+
+    def month_periods(self, segment: Segment = EVERYONE) -> DataFrame:
+        """Registered customers' periods in month numbers, with their labels."""
+        return self.labelled(periods.in_months(self.periods), segment)
 
     def holding_levels(self, last_month: int) -> DataFrame:
         """Every customer's months, cut where their number of subscriptions changes."""
@@ -237,7 +254,7 @@ class Warehouse:
             F.bool_or(overlaps(first_day_of(month), last_day_of(month))).alias("in_month"),
             F.bool_or(overlaps(params.window_start, params.snapshot_date)).alias("in_window"),
         )
-        customers = self.labels(segment).join(activity, "customer_id", "left")
+        customers = merge_join(self.labels(segment), activity, "customer_id", "left")
         return customers.groupBy(*by).agg(
             F.count("*").alias("registered"),
             F.count("in_month").alias("ever_active"),
@@ -272,7 +289,7 @@ class Warehouse:
                 )
             )
         else:
-            runs = self._month_periods(segment) if with_survival else self.month_runs(last, segment)
+            runs = self.month_periods(segment) if with_survival else self.month_runs(last, segment)
             counts = rollups.count_by_month(runs, by, last)
         return counts if with_survival else counts.drop("mau_survival")
 
@@ -281,7 +298,8 @@ class Warehouse:
         if not self.is_stored("cohort_retention"):
             return self._sweep_cohorts(by, segment)
         counts = ["cohort_size", "retained_never_churned", "retained_total"]
-        return self._sum_stored("cohort_retention", segment, [*by, "cohort_month", "tenure"], counts)
+        cell = [*by, "cohort_month", "tenure"]
+        return self._sum_stored("cohort_retention", segment, cell, counts)
 
     def daily_customers(
         self, by: Sequence[str] = (), segment: Segment = EVERYONE, first_day: date | None = None
@@ -303,16 +321,13 @@ class Warehouse:
     def _staged_labels(self) -> DataFrame:
         return dimensions.label_customers(self.table("stg_customers"), self.table("stg_acq_orders"))
 
-    def _month_periods(self, segment: Segment) -> DataFrame:
-        return periods.in_months(self.periods).join(self.labels(segment), "customer_id")
-
     def _sum_stored(
         self, name: str, segment: Segment, by: Sequence[str], counts: Sequence[str]
     ) -> DataFrame:
         return add_up([segment.select(self.table(name)).select(*by, *counts)], by)
 
     def _sweep_cohorts(self, by: Sequence[str], segment: Segment) -> DataFrame:
-        return rollups.count_by_cohort(self._month_periods(segment), by, self.params.snapshot_month)
+        return rollups.count_by_cohort(self.month_periods(segment), by, self.params.snapshot_month)
 
     def _sweep_customers(self, by: Sequence[str], segment: Segment, first_day: date) -> DataFrame:
         if self.periods.is_cached:
@@ -324,7 +339,7 @@ class Warehouse:
             floor = F.lit(first_day - timedelta(days=reach))
             folded = {name: F.greatest(name, floor) for name in ("start", "end")}
             timelines = timeline(self.spells.withColumns(folded), CUSTOMER)
-        labelled = timelines.join(self.labels(segment), "customer_id")
+        labelled = self.labelled(timelines, segment)
         return rollups.count_customers_by_day(labelled, by, first_day, self.params)
 
     def _sweep_subscriptions(self, by: Sequence[str], segment: Segment) -> DataFrame:
@@ -333,7 +348,7 @@ class Warehouse:
             shared = self.subscription_timelines
             timelines = shared if shared.is_cached else timeline(self.spells, SUBSCRIPTION)
             labels = segment.select(self.table("dim_subscription").select(*SUBSCRIPTION, *LABELS))
-            labelled = timelines.where(is_recent).join(labels, "subscription_id")
+            labelled = merge_join(timelines.where(is_recent), labels, "subscription_id")
         else:
             timelines = periods.owned_timeline(self.spells).where(is_recent)
             labels = self.labels(segment)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager, redirect_stdout
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from holdfast.sources.extract import SCHEMAS
+from holdfast.sources.files import SharedPath
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -64,6 +68,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The text of a frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The rows are equal in any order, floats up to their last few digits."""
     actual, expected = _in_order(actual), _in_order(expected)
@@ -79,6 +90,33 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
     assert_same_rows(rows_of(frame), expected)
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop_before_commit(table: str, version: int = 1) -> AbstractContextManager:
+    """Stop a job when it has written that version's files, but not its commit."""
+    return _stop_at(table, version, commits=False)
+
+
+def stop_after_commit(table: str, version: int = 1) -> AbstractContextManager:
+    """Stop a job right after it has committed that version."""
+    return _stop_at(table, version, commits=True)
+
+
+def _stop_at(table: str, version: int, commits: bool) -> AbstractContextManager:
+    create_text = SharedPath.create_text
+
+    def interrupted(path: SharedPath, text: str) -> None:
+        is_the_one = path.qualified().endswith(f"/{table}/commits/{version:010d}.json")
+        if commits or not is_the_one:
+            create_text(path, text)
+        if is_the_one:
+            raise Stopped(table)
+
+    return mock.patch.object(SharedPath, "create_text", interrupted)
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(value is not None, value) for value in row]
