@@ -87,6 +87,7 @@ def nowcast_tail(spells: DataFrame, params: Params) -> DataFrame:
     first_day = params.window_start - timedelta(days=TREND_DAYS)
     days = _live_customers(spells, first_day, params.snapshot_date, "observed_dau")
     offset, observed = F.datediff("day", F.lit(params.window_start)), F.col("observed_dau")
+    # The unpartitioned window sees one row per day of these few weeks.
     settled, all_days = F.when(offset < 0, observed), Window.partitionBy()
     level = F.regr_intercept(settled, offset).over(all_days)
     slope = F.regr_slope(settled, offset).over(all_days)

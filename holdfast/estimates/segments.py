@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import days_inclusive
 from holdfast.operators.intervals import cut_at
-from holdfast.session import materialise, pinned, run_together
+from holdfast.session import materialise, run_together
 from holdfast.warehouse import Source, Warehouse
 
 TRAITS = ("active_days", "period_count", "idle_days")
@@ -66,14 +66,12 @@ def _cluster(traits: DataFrame, coordinates: list[Column], segments: int) -> KMe
     cell = [F.floor(axis * GRID_RESOLUTION).alias(name) for name, axis in zip(TRAITS, coordinates)]
     centre = array_to_vector(F.array(*map(F.avg, coordinates)))
     cells = traits.groupBy(*cell).agg(centre.alias("features"), F.count("*").alias("customers"))
-    cells = cells.orderBy(*TRAITS)
+    cells = materialise(cells.orderBy(*TRAITS))
 
     def fit(seed: int) -> KMeansModel:
         # Unlike the block solver, the row solver copes with fewer points than segments.
         k_means = KMeans(k=segments, weightCol="customers", maxIter=50, tol=0.005, solver="row")
         return k_means.setSeed(seed).fit(cells)
 
-    with pinned(cells):
-        cells.count()
-        models = run_together(traits.sparkSession, fit, SEEDS)
+    models = run_together(traits.sparkSession, fit, SEEDS)
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -1,10 +1,15 @@
 """Maximum-likelihood Weibull fit to one group's customer counts per whole month of tenure."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 
-MAX_STEPS = 200
-TOLERANCE = 1e-10
+HALVINGS = 56
+# The logarithm of the shape is sought within plus or minus this.
+LOG_SHAPE_RANGE = 20.0
+# Keeps hazards, and their products with customer counts, inside the range of a float.
+MAX_EXPONENT = 600.0
 
 
 def fit_group(counts: pd.DataFrame) -> pd.DataFrame:
@@ -19,40 +24,46 @@ def fit(tenure: np.ndarray, customers: np.ndarray, churned: np.ndarray) -> tuple
     """Shape and scale, given how many customers were last seen at each tenure and how many churned.
 
     With the cumulative hazard H(t) = exp(shape * ln t - level), each customer adds -H(T) to the
-    log-likelihood and each churn ln(1 - exp(H(T) - H(T + 1))). That is concave in (shape, level),
-    so Newton's method with halved steps finds the one maximum.
+    log-likelihood and each churn ln(1 - exp(H(T) - H(T + 1))). That is concave in shape and level,
+    so its maximum lies where both slopes change sign. Bisection finds that place however lopsided
+    the counts are.
     """
-    at_start = np.column_stack([np.log(np.maximum(tenure, 1)), -np.ones_like(tenure)])
-    at_end = np.column_stack([np.log(tenure + 1), -np.ones_like(tenure)])
-
-    def hazards(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.exp(at_start @ point) * (tenure > 0), np.exp(at_end @ point)
-
-    def log_likelihood(point: np.ndarray) -> float:
-        before, after = hazards(point)
-        value = churned @ np.log(-np.expm1(before - after)) - customers @ before
-        return value if np.isfinite(value) else -np.inf
-
-    def newton_step(point: np.ndarray) -> np.ndarray:
-        before, after = hazards(point)
-        odds = 1 / np.expm1(after - before)
-        on_start, on_end = -(customers + churned * odds) * before, churned * odds * after
-        rise = after[:, None] * at_end - before[:, None] * at_start
-        hessian = (
-            (at_start.T * on_start) @ at_start
-            + (at_end.T * on_end) @ at_end
-            - (rise.T * (churned * odds * (1 + odds))) @ rise
-        )
-        return np.linalg.solve(-hessian, on_start @ at_start + on_end @ at_end)
-
-    point = np.array([1.0, np.log(customers @ (tenure + 0.5) / churned.sum())])
-    with np.errstate(all="ignore"):
-        for _ in range(MAX_STEPS):
-            step, reached = newton_step(point), log_likelihood(point)
-            # Near the maximum, gains vanish in floating-point noise; such steps are still taken.
-            while log_likelihood(point + step) < reached - TOLERANCE * abs(reached):
-                step /= 2
-            point += step
-            if np.abs(step).max() < TOLERANCE:
-                return float(point[0]), float(np.exp(point[1] / point[0]))
-    raise ArithmeticError("the survival curve fit did not converge")
+    has_begun = tenure > 0
+    log_start, log_end = np.log(np.maximum(tenure, 1)), np.log(tenure + 1)
+
+    def shape_slope(shape: float) -> tuple[float, float]:
+        """The sign of the slope in shape at the best level for that shape, and this level."""
+        # The part of H(T + 1) that accrues in the month of the churn.
+        accrued = np.where(has_begun, -np.expm1(shape * (log_start - log_end)), 1)
+
+        def pulls(level: float) -> tuple[np.ndarray, np.ndarray]:
+            """Per tenure, how hard churns pull the hazard up, and survived time pulls it down."""
+            rise = np.minimum(accrued * _exp(shape * log_end - level), MAX_EXPONENT)
+            survived = has_begun * _exp(shape * log_start - level)
+            return churned * rise / np.expm1(rise), customers * survived
+
+        def level_slope(level: float) -> float:
+            up, down = pulls(level)
+            return down.sum() - up.sum()
+
+        level = _sign_change(level_slope, -MAX_EXPONENT, shape * log_end.max() + MAX_EXPONENT)
+        up, down = pulls(level)
+        log_churn = log_start + (log_end - log_start) / accrued
+        return np.average(log_churn, weights=up) - np.average(log_start, weights=down), level
+
+    shape = np.exp(
+        _sign_change(lambda log: shape_slope(np.exp(log))[0], -LOG_SHAPE_RANGE, LOG_SHAPE_RANGE)
+    )
+    return float(shape), float(np.exp(shape_slope(shape)[1] / shape))
+
+
+def _sign_change(slope: Callable[[float], float], low: float, high: float) -> float:
+    """Where a function that is positive at ``low`` and negative at ``high`` crosses zero."""
+    for _ in range(HALVINGS):
+        middle = (low + high) / 2
+        low, high = (middle, high) if slope(middle) > 0 else (low, middle)
+    return (low + high) / 2
+
+
+def _exp(exponent: np.ndarray) -> np.ndarray:
+    return np.exp(np.minimum(np.maximum(exponent, -MAX_EXPONENT), MAX_EXPONENT))

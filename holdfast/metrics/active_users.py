@@ -36,6 +36,7 @@ def dau_last_90(spark: SparkSession, source: Source, segment: Segment = EVERYONE
     first_day = warehouse.params.snapshot_date - timedelta(days=89)
     days = warehouse.daily_customers((), segment, first_day)
     dau = F.col("daily_active_customers")
+    # The unpartitioned window sees the 90 rows of the result.
     share = F.try_divide(dau, F.max(dau).over(Window.partitionBy()))
     return days.select("day", dau.alias("dau"), share.alias("share_of_peak")).orderBy("day")
 
@@ -106,6 +107,23 @@ def rolling_active_daily(
     return counts.withColumnRenamed("step", "day")
 
 
+def stickiness_by_month(
+    spark: SparkSession, source: Source, segment: Segment = EVERYONE
+) -> DataFrame:
+    """Mean daily over monthly active customers: the share of a month that they were live."""
+    warehouse = Warehouse.of(spark, source)
+    last_day = dates.last_day_of(warehouse.params.last_complete_month)
+    # A period makes its customer count for MAU through the end of its last month.
+    uncounted = F.greatest("start", F.last_day("previous_end") + 1)
+    spans = {"live": Span.whole(), "in_month": Span(uncounted, F.last_day("end"))}
+    days = count_open(warehouse.labelled(warehouse.periods, segment), (), spans, last=last_day)
+    months = days.groupBy(F.trunc("step", "month").alias("month")).agg(
+        F.max("in_month").alias("mau"),
+        (F.sum("live") / F.dayofmonth(F.max("step"))).alias("mean_dau"),
+    )
+    return months.withColumn("stickiness", F.try_divide("mean_dau", "mau"))
+
+
 def _standard_windows(params: Params) -> dict[str, tuple[date, date]]:
     as_of, month = params.snapshot_date, params.snapshot_month
     monday = as_of - timedelta(days=as_of.weekday())

@@ -105,6 +105,7 @@ def best_group_at_month_12(
     """Acquisition groups ranked by never-churned retention after a year; ties share a rank."""
     cells = Warehouse.of(spark, source).cohort_counts(["acq_taxonomy"], segment)
     groups = pool_retention(cells.where(F.col("tenure") == 12), ["acq_taxonomy"]).drop("tenure")
+    # The unpartitioned window sees one row per acquisition group.
     rank = F.rank().over(Window.orderBy(F.desc("never_churned")))
     return groups.withColumn("retention_rank", rank.cast("long"))
 

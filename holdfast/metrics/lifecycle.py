@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import days_between, month_start
-from holdfast.operators.sweep import Span, count_open
+from holdfast.operators.sweep import Span, count_open, open_levels
 from holdfast.params import EVERYONE, Segment
 from holdfast.warehouse import Source, Warehouse
 
 STATES = ("new", "retained", "reactivated", "churned", "dormant")
 NEW, RETAINED, REACTIVATED, CHURNED, DORMANT = STATES
 
+# More months than the calendar has, so this bound cuts nothing off.
+MAX_TENURE = 12 * 10_000
+
 
 def customer_churn_events(spark: SparkSession, source: Source) -> DataFrame:
     """Every period that ended before the snapshot, with the customer's return by then, if any."""
@@ -54,6 +57,26 @@ def reactivations_by_month(
     return counts.select(month_start("step").alias("month"), *spans)
 
 
+def churn_by_tenure(spark: SparkSession, source: Source, segment: Segment = EVERYONE) -> DataFrame:
+    """The monthly churn rate by months since acquisition, showing when customers tend to leave.
+
+    ``at_risk`` counts customers who were active the month before. Only complete months count.
+    """
+    warehouse = Warehouse.of(spark, source)
+    last = warehouse.params.last_complete_month
+    cohort, month_after = F.col("first_start"), F.col("end") + 1
+    spans = {
+        "at_risk": Span(F.col("start") + 1 - cohort, F.least(month_after, F.lit(last)) - cohort),
+        "churned": Span.at(month_after - cohort).only_if(month_after <= last),
+    }
+    levels = open_levels(warehouse.month_runs(last, segment), (), spans, last=MAX_TENURE)
+    return levels.where(F.col("at_risk") > 0).select(
+        F.explode(F.sequence("start", F.col("end").cast("long"))).alias("tenure"),
+        *spans,
+        (F.col("churned") / F.col("at_risk")).alias("churn_rate"),
+    )
+
+
 def winback_curve(spark: SparkSession, source: Source, segment: Segment = EVERYONE) -> DataFrame:
     """For each month's churned customers, how many have come back after each further month."""
     warehouse = Warehouse.of(spark, source)

@@ -18,6 +18,7 @@ def filter_options(spark: SparkSession, source: Source) -> DataFrame:
     """The dashboard's choices of country and group: 'All', then ever-active customers' values."""
     active = Warehouse.of(spark, source).customer_dates().where("is_ever_active")
     values = active.unpivot([], list(LABELS), "dimension", "value").dropna().distinct()
+    # Only the entries of a drop-down list are ranked, not the customers behind them.
     position = F.row_number().over(Window.partitionBy("dimension").orderBy("value"))
     no_filter = [(label, 0, ALL) for label in LABELS]
     return (

@@ -14,6 +14,7 @@ from holdfast.params import DEFAULTS, Params
 from holdfast.plans.build import ensure_built
 from holdfast.quality.checks import CheckReport, run_checks
 from holdfast.session import pinned
+from holdfast.sources.catalog import publish_view
 from holdfast.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,8 +23,14 @@ log = logging.getLogger(__name__)
 def check_results(
     spark: SparkSession, source: str, target: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
-    """Run all declared checks on the sources and models, and count the failures of each."""
-    return _checked(Warehouse(spark, source, params, target)).results()
+    """Run all declared checks on the sources and models, and count the failures of each.
+
+    The rows behind the counts are published as the view ``failing_rows``, and a failed run is
+    logged as an error.
+    """
+    report = _checked(Warehouse(spark, source, params, target))
+    publish_view("failing_rows", report.all_failing_rows(), "Rows that failed the last check run.")
+    return report.results()
 
 
 def check_failures(

@@ -38,6 +38,19 @@ def profile_by_dimension(spark: SparkSession, source: Source) -> DataFrame:
     return values.withColumn("row_share", F.col("row_count") / table_rows)
 
 
+def label_variants(spark: SparkSession, source: Source) -> DataFrame:
+    """Raw labels that differ from a commoner one only in case or outer spaces.
+
+    The marts compare labels as stored, so each variant splits its ``customers`` off from the
+    ``usual_value`` in every report.
+    """
+    values = profile_by_dimension(spark, source).dropna(subset="value")
+    alike = Window.partitionBy("dimension", F.lower(F.trim("value")))
+    usual = F.first("value").over(alike.orderBy(F.desc("customers"), "value"))
+    variants = values.select("dimension", "value", usual.alias("usual_value"), "customers")
+    return variants.where(F.col("value") != F.col("usual_value"))
+
+
 def dropped_spells(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct malformed rows that staging drops, and whether their subscription goes too."""
     warehouse = Warehouse.of(spark, source)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.sources.files import SharedPath
+from holdfast.sources.files import SharedPath, fingerprint_files
 
 SOURCES = ("customers", "acq_orders", "activity")
 
@@ -31,7 +31,9 @@ SCHEMAS = _EXTRACT_SCHEMAS | {
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    schema = StructType.fromDDL(SCHEMAS[name])
+    # Partition folders would otherwise add columns of their own.
+    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet").select(*schema.names)
 
 
 def stream_table(
@@ -93,11 +95,12 @@ class Extract:
 
     @classmethod
     def _from_files(cls, spark: SparkSession, folder: str, suffix: str) -> Extract:
-        def fingerprint() -> str:
-            paths = [SharedPath(spark, f"{folder}/{name}{suffix}.parquet") for name in SOURCES]
-            return " ".join(path.fingerprint() for path in paths)
-
-        return cls(lambda name: read_table(spark, folder, name + suffix), fingerprint, folder)
+        locations = [f"{folder}/{name}{suffix}.parquet" for name in SOURCES]
+        return cls(
+            lambda name: read_table(spark, folder, name + suffix),
+            lambda: fingerprint_files(spark, locations),
+            folder,
+        )
 
     @property
     def customers(self) -> DataFrame:

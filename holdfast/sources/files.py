@@ -5,6 +5,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+def fingerprint_files(spark: SparkSession, locations: list[str]) -> str:
+    """A digest of the name, size and modification time of every data file. None is opened."""
+    files = spark.read.format("binaryFile").load(locations, recursiveFileLookup=True)
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    count, value = files.agg(F.count("*"), digest).first()
+    return f"{count} files {value}"
 
 
 class SharedPath:
@@ -22,12 +31,6 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._files.getFileStatus(self._path).isDirectory()
 
-    def fingerprint(self) -> str:
-        """Location, size, file count and modification time: these change when data is reloaded."""
-        content = self._files.getContentSummary(self._path)
-        modified = self._files.getFileStatus(self._path).getModificationTime()
-        return f"{self.qualified()}:{content.getLength()}:{content.getFileCount()}:{modified}"
-
     def last_match(self, pattern: str) -> str | None:
         """Location of the folder's last entry, by name, that matches a glob pattern."""
         matches = self._files.globStatus(self._path_class(self._path, pattern))

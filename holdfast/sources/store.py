@@ -26,8 +26,8 @@ from holdfast.operators.changes import ACTION, DELETE
 from holdfast.session import scratch_folder
 from holdfast.sources.files import SharedPath
 
-# A patched table is rewritten as one folder when it would exceed this many.
-MAX_PATCH_FOLDERS = 32
+# A table that appends or patches have spread over this many folders is rewritten as one.
+MAX_FOLDERS = 32
 
 _WRITTEN_IN = "_written_in"
 
@@ -99,7 +99,10 @@ class TableStore:
     def append(self, name: str, rows: DataFrame, properties: Properties = None) -> None:
         """Add ``rows`` to the table."""
         previous = self.current(name)
-        self._write(name, previous, rows, properties, kept=previous.folders if previous else ())
+        kept = previous.folders if previous else []
+        if len(kept) >= MAX_FOLDERS:
+            rows, kept = self.read(name).unionByName(rows), []
+        self._write(name, previous, rows, properties, kept=kept)
 
     def patch(
         self, name: str, rows: DataFrame, key: Sequence[str], properties: Properties = None
@@ -107,7 +110,7 @@ class TableStore:
         """Replace all stored rows of the keys that occur in ``rows``, writing only ``rows``."""
         previous = self.current(name)
         kept = previous.folders if previous else []
-        if len(kept) >= MAX_PATCH_FOLDERS:
+        if len(kept) >= MAX_FOLDERS:
             rows, kept = self.read(name).join(rows, list(key), "left_anti").unionByName(rows), []
         stamped = rows.withColumn(_WRITTEN_IN, F.lit(_next_version(previous)))
         self._write(name, previous, stamped, properties, kept=kept, patch_key=key)

@@ -97,6 +97,27 @@ def test_weibull_fit_recovers_known_parameters(shape, scale):
     assert weibull.fit(tenure, customers, churned) == pytest.approx((shape, scale))
 
 
+@pytest.mark.parametrize(
+    ("tenure", "churned", "still_there"),
+    [
+        ([600, 601, 602], [40, 50, 40], [0, 0, 0]),
+        ([0, 1, 60], [1e9, 1, 1], [0, 0, 5]),
+        ([3, 4, 5, 66], [1, 100, 1, 0], [0, 0, 0, 1e9]),
+    ],
+)
+def test_weibull_fit_finds_the_maximum_of_lopsided_counts(tenure, churned, still_there):
+    tenure, churned, still_there = np.array([tenure, churned, still_there], dtype=float)
+
+    def log_likelihood(shape, scale):
+        now, then = ((tenure + step) ** shape / scale**shape for step in (0, 1))
+        return churned @ np.log(-np.expm1(now - then)) - (churned + still_there) @ now
+
+    shape, scale = weibull.fit(tenure, churned + still_there, churned)
+    nudges = (0.999, 1, 1.001)
+    around = [log_likelihood(shape * a, scale * b) for a in nudges for b in nudges]
+    assert log_likelihood(shape, scale) == max(around)
+
+
 def test_fitted_curves_beat_all_their_neighbours(spark, folder):
     columns, rows = run_sql(definition("first_churn_tenures"), folder)
     groups = {

@@ -35,14 +35,16 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(spark, store
     assert rows_of(earlier) == [(0,), (1,)]
 
 
-def test_appends_accumulate(spark, store):
-    for start in (0, 1):
+def test_appends_accumulate_and_are_compacted(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    for start in (0, 1, 1):
         store.append("t", spark.range(start, 2))
-    assert rows_of(store.read("t")) == [(0,), (1,), (1,)]
+    assert rows_of(store.read("t")) == [(0,), (1,), (1,), (1,)]
+    assert len(store.current("t").folders) == 1
 
 
 def test_patches_replace_whole_keys_and_are_compacted(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCH_FOLDERS", 3)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     expected = {}
     for patch in [{1: "ab", 2: "c"}, {1: "d", 3: "ef"}, {3: "g"}, {2: "hi"}, {}, {1: "j"}]:
         rows = [(key, letter) for key, letters in patch.items() for letter in letters]
