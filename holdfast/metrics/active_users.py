@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions import dates
+from holdfast.metrics.counts import daily_customers, daily_subscriptions
 from holdfast.models.periods import CUSTOMER
 from holdfast.operators.coverage import covered_runs
 from holdfast.operators.intervals import overlaps
@@ -25,7 +26,7 @@ def active_users_daily_total(
 ) -> DataFrame:
     """The daily mart summed over countries and groups."""
     warehouse = Warehouse.of(spark, source)
-    counts = [warehouse.daily_customers((), segment), warehouse.daily_subscriptions((), segment)]
+    counts = [daily_customers(warehouse, (), segment), daily_subscriptions(warehouse, (), segment)]
     names = {"daily_active_customers": "dau", "active_customers_32d": "active_window"}
     return add_up(counts, ["day"]).withColumnsRenamed(names).orderBy("day")
 
@@ -34,7 +35,7 @@ def dau_last_90(spark: SparkSession, source: Source, segment: Segment = EVERYONE
     """Daily active customers of the last 90 days against their peak, showing the thin tail."""
     warehouse = Warehouse.of(spark, source)
     first_day = warehouse.params.snapshot_date - timedelta(days=89)
-    days = warehouse.daily_customers((), segment, first_day)
+    days = daily_customers(warehouse, (), segment, first_day)
     dau = F.col("daily_active_customers")
     # The unpartitioned window sees the 90 rows of the result.
     share = F.try_divide(dau, F.max(dau).over(Window.partitionBy()))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.metrics.cohorts import pool_retention
+from holdfast.metrics.counts import cohort_counts, headcounts, monthly_counts
 from holdfast.metrics.monthly import previous_mau
 from holdfast.metrics.overview import kpi_columns
 from holdfast.models.ownership import count_subscriptions, labelled_holdings
@@ -25,7 +26,7 @@ def kpis_all_filters(spark: SparkSession, source: Source) -> DataFrame:
     holdings = labelled_holdings(warehouse.extract.activity, warehouse.labels())
     per_label = add_up([holdings.drop("customer_id")], [*LABELS, "subscription_id"])
     subscriptions = count_subscriptions(under_each_choice(per_label), LABELS)
-    customers = under_each_choice(warehouse.headcounts(LABELS))
+    customers = under_each_choice(headcounts(warehouse, LABELS))
     totals = materialise(add_up([customers, subscriptions], LABELS))
 
     pairs = totals.agg(*[_offered_choices(label).alias(label) for label in LABELS])
@@ -36,7 +37,7 @@ def kpis_all_filters(spark: SparkSession, source: Source) -> DataFrame:
 
 def monthly_metrics_all_filters(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly customer counts and churn rate for every pair of choices."""
-    counts = Warehouse.of(spark, source).monthly_counts(LABELS)
+    counts = monthly_counts(Warehouse.of(spark, source), LABELS)
     totals = add_up([under_each_choice(counts)], [*LABELS, "month"])
     return totals.withColumn("churn_rate", F.try_divide("churned", previous_mau()))
 
@@ -45,7 +46,7 @@ def cohort_matrix_all_filters(
     spark: SparkSession, source: Source, max_tenure: int = 24
 ) -> DataFrame:
     """Both retention rates by cohort and tenure for every pair of choices."""
-    cells = Warehouse.of(spark, source).cohort_counts(LABELS)
+    cells = cohort_counts(Warehouse.of(spark, source), LABELS)
     return pool_retention(under_each_choice(cells), [*LABELS, "cohort_month"], max_tenure)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import days_inclusive, month_start
+from holdfast.metrics.counts import cohort_counts
 from holdfast.models.periods import in_months
 from holdfast.models.rollups import with_retention_rates
 from holdfast.operators.sweep import Span, count_open
@@ -40,7 +41,7 @@ def retention_curve(
     spark: SparkSession, source: Source, segment: Segment = EVERYONE, max_tenure: int = 12
 ) -> DataFrame:
     """All cohorts pooled into one retention curve."""
-    cells = Warehouse.of(spark, source).cohort_counts((), segment)
+    cells = cohort_counts(Warehouse.of(spark, source), (), segment)
     return pool_retention(cells, (), max_tenure).orderBy("tenure")
 
 
@@ -48,7 +49,7 @@ def retention_curve_by_group(
     spark: SparkSession, source: Source, segment: Segment = EVERYONE, max_tenure: int = 12
 ) -> DataFrame:
     """One pooled retention curve for each acquisition group."""
-    cells = Warehouse.of(spark, source).cohort_counts(["acq_taxonomy"], segment)
+    cells = cohort_counts(Warehouse.of(spark, source), ["acq_taxonomy"], segment)
     return pool_retention(cells, ["acq_taxonomy"], max_tenure).orderBy("acq_taxonomy", "tenure")
 
 
@@ -56,7 +57,7 @@ def retention_curve_by_country(
     spark: SparkSession, source: Source, segment: Segment = EVERYONE, max_tenure: int = 12
 ) -> DataFrame:
     """One pooled retention curve for each country."""
-    cells = Warehouse.of(spark, source).cohort_counts(["country"], segment)
+    cells = cohort_counts(Warehouse.of(spark, source), ["country"], segment)
     return pool_retention(cells, ["country"], max_tenure).orderBy("country", "tenure")
 
 
@@ -64,7 +65,7 @@ def cohort_matrix(
     spark: SparkSession, source: Source, segment: Segment = EVERYONE, max_tenure: int = 24
 ) -> DataFrame:
     """Both retention rates for every cohort and tenure, one row per cell."""
-    cells = Warehouse.of(spark, source).cohort_counts((), segment)
+    cells = cohort_counts(Warehouse.of(spark, source), (), segment)
     return pool_retention(cells, ["cohort_month"], max_tenure)
 
 
@@ -94,7 +95,7 @@ def quarter_cohort_curves(
     spark: SparkSession, source: Source, segment: Segment = EVERYONE
 ) -> DataFrame:
     """Full-length retention curves of each acquisition group's quarterly cohorts."""
-    cells = Warehouse.of(spark, source).cohort_counts(["acq_taxonomy"], segment)
+    cells = cohort_counts(Warehouse.of(spark, source), ["acq_taxonomy"], segment)
     quarterly = cells.withColumn("cohort_quarter", F.trunc("cohort_month", "quarter"))
     return pool_retention(quarterly, ["acq_taxonomy", "cohort_quarter"])
 
@@ -103,7 +104,7 @@ def best_group_at_month_12(
     spark: SparkSession, source: Source, segment: Segment = EVERYONE
 ) -> DataFrame:
     """Acquisition groups ranked by never-churned retention after a year; ties share a rank."""
-    cells = Warehouse.of(spark, source).cohort_counts(["acq_taxonomy"], segment)
+    cells = cohort_counts(Warehouse.of(spark, source), ["acq_taxonomy"], segment)
     groups = pool_retention(cells.where(F.col("tenure") == 12), ["acq_taxonomy"]).drop("tenure")
     # The unpartitioned window sees one row per acquisition group.
     rank = F.rank().over(Window.orderBy(F.desc("never_churned")))
@@ -117,7 +118,7 @@ def cohort_curve_slice(
     country: str = "North Kestria",
 ) -> DataFrame:
     """The retention of one cohort in one country, by tenure and acquisition group."""
-    cells = Warehouse.of(spark, source).cohort_counts(["acq_taxonomy"], Segment(country))
+    cells = cohort_counts(Warehouse.of(spark, source), ["acq_taxonomy"], Segment(country))
     return (
         with_retention_rates(cells.where(F.col("cohort_month") == cohort_month.replace(day=1)))
         .select(
@@ -129,7 +130,7 @@ def cohort_curve_slice(
 
 def median_lifetime(spark: SparkSession, source: Source, segment: Segment = EVERYONE) -> DataFrame:
     """Per cohort and group, the first tenure that fewer than half survive; null if not reached."""
-    cells = Warehouse.of(spark, source).cohort_counts(["acq_taxonomy"], segment)
+    cells = cohort_counts(Warehouse.of(spark, source), ["acq_taxonomy"], segment)
     below_half = 2 * F.col("retained_never_churned") < F.col("cohort_size")
     return cells.groupBy("cohort_month", "acq_taxonomy").agg(
         F.max("cohort_size").alias("cohort_size"),

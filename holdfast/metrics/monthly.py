@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import first_day_of
+from holdfast.metrics.counts import monthly_counts
 from holdfast.params import EVERYONE, Segment
 from holdfast.warehouse import Source, Warehouse
 
@@ -23,7 +24,7 @@ def monthly_metrics(spark: SparkSession, source: Source, segment: Segment = EVER
 
     The counts balance: mau = previous mau + new_customers + reactivated - churned.
     """
-    counts = Warehouse.of(spark, source).monthly_counts((), segment, with_survival=True)
+    counts = monthly_counts(Warehouse.of(spark, source), (), segment, with_survival=True)
     return counts.orderBy("month")
 
 
@@ -46,7 +47,7 @@ def monthly_scorecard(
     series = F.sort_array(F.collect_list(F.struct("month", "value")))["value"]
     current, previous = F.element_at("last_12", -1), F.element_at("last_12", -2)
     return (
-        warehouse.monthly_counts((), segment)
+        monthly_counts(warehouse, (), segment)
         .where(F.col("month") >= year_start)
         .unpivot("month", list(SCORECARD_METRICS), "metric", "value")
         .groupBy("metric")
@@ -72,8 +73,7 @@ def monthly_churn(
     """Of the customers active in the month before, the shares that left and that stayed."""
     retention = F.try_divide(retained_customers(), previous_mau())
     return (
-        Warehouse.of(spark, source)
-        .monthly_counts((), segment)
+        monthly_counts(Warehouse.of(spark, source), (), segment)
         .where((previous_mau() > 0) & ~F.col("month").isin(list(skip_months)))
         .select(
             "month",
@@ -102,7 +102,7 @@ def acquisition_by_month(
 
 def mau_by_country(spark: SparkSession, source: Source, segment: Segment = EVERYONE) -> DataFrame:
     """Monthly active customers by country, with a missing country as one of its own."""
-    counts = Warehouse.of(spark, source).monthly_counts(["country"], segment)
+    counts = monthly_counts(Warehouse.of(spark, source), ["country"], segment)
     return counts.select("month", "country", "mau")
 
 

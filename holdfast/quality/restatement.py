@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.metrics.counts import monthly_counts
 from holdfast.operators.totals import add_up
 from holdfast.sources.extract import Extract
 from holdfast.warehouse import Source, Warehouse
@@ -24,7 +25,7 @@ def snapshot_restatement(
     new = old.changed(old.extract.with_delivery(delivery or old.extract.next_delivery()))
     ages = {"old": old, "new": new}
     versions = [
-        warehouse.monthly_counts(with_partial_month=True).select(
+        monthly_counts(warehouse, with_partial_month=True).select(
             "month", *[F.col(count).alias(f"{name}_{age}") for name, count in _FIGURES.items()]
         )
         for age, warehouse in ages.items()

@@ -31,8 +31,9 @@ def description_of(rows: DataFrame) -> str | None:
 
 def publish_view(name: str, rows: DataFrame, description: str) -> DataFrame:
     """Publish rows as a described view of the session. Columns keep their comments."""
-    described(rows, description).createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    view = described(rows, description)
+    view.createOrReplaceTempView(name)
+    return view
 
 
 def register_table(

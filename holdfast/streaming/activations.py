@@ -15,43 +15,45 @@ from holdfast.sources.store import TableStore
 from holdfast.streaming.runner import CATCH_UP, Batch, Pacing, run_stream
 
 NEW_ACTIVATIONS = "new_activations"
+SIGHTINGS = "newcomer_sightings"
 
 
 def stream_new_activations(
     spark: SparkSession, source: str, target: str | None = None, pacing: Pacing = CATCH_UP
 ) -> DataFrame:
-    """Keep one row per newly registered customer, saying whether and when they activated."""
+    """Keep one row per newly registered customer, saying whether and when they activated.
+
+    A spell can arrive before its registration by any length of time. A stream-to-stream join would
+    have to hold every row for that. Here the two streams are united, and the state is two dates for
+    each id that the extract doesn't know.
+    """
     store = TableStore(spark, target)
     old_customers = read_table(spark, source, "customers")
 
     def apply(batch: Batch) -> None:
-        # Spark saves its state as the batch is read, so even a replayed one is read, once.
-        registered = materialise(batch.rows).where(F.col("first_seen_day").isNotNull())
+        if not batch.is_new_to(SIGHTINGS):
+            return
+        arrived = Lookup(_earliest(batch.rows), "customer_id")
+        known = arrived.matching(old_customers)
+        newcomers = merge_join(arrived.rows, known, "customer_id", "left_anti")
+        earlier = arrived.matching(batch.stored(SIGHTINGS, like=newcomers))
+        sightings = materialise(_earliest(earlier.unionByName(newcomers)))
         if batch.is_new_to(NEW_ACTIVATIONS):
-            known = Lookup.of_keys(registered, "customer_id").matching(old_customers)
-            new_customers = merge_join(registered, known, "customer_id", "left_anti")
-            store.patch(NEW_ACTIVATIONS, new_customers, CUSTOMER, batch.stamp)
-
-    sightings = first_sightings(
-        stream_table(spark, source, "customers_delta", pacing.files_per_batch),
-        stream_table(spark, source, "activity_delta", pacing.files_per_batch),
-    )
-    return run_stream(sightings, store, NEW_ACTIVATIONS, apply, pacing)
-
+            registered = sightings.where(F.col("first_seen_day").isNotNull())
+            rows = registered.withColumn("is_activated", F.col("first_spell_start").isNotNull())
+            store.patch(NEW_ACTIVATIONS, rows, CUSTOMER, batch.stamp)
+        store.patch(SIGHTINGS, sightings, CUSTOMER, batch.stamp)
 
-def first_sightings(registrations: DataFrame, activity: DataFrame) -> DataFrame:
-    """Each customer's earliest registration load and earliest spell start, from batches or streams.
-
-    Either may come first by any length of time. A stream-to-stream join would have to keep every
-    row for that; one aggregate over both streams keeps two dates per customer.
-    """
+    registrations = stream_table(spark, source, "customers_delta", pacing.files_per_batch)
+    spells = stage_activity(stream_table(spark, source, "activity_delta", pacing.files_per_batch))
     events = [
-        registrations.select("customer_id", F.to_date("loaded_at").alias("seen")),
-        stage_activity(activity).select("customer_id", "from_date"),
+        registrations.select("customer_id", F.to_date("loaded_at").alias("first_seen_day")),
+        spells.select("customer_id", F.col("from_date").alias("first_spell_start")),
     ]
-    return (
-        union_all(events)
-        .groupBy("customer_id")
-        .agg(F.min("seen").alias("first_seen_day"), F.min("from_date").alias("first_spell_start"))
-        .withColumn("is_activated", F.col("first_spell_start").isNotNull())
-    )
+    run_stream(union_all(events), store, SIGHTINGS, apply, pacing)
+    return store.read(NEW_ACTIVATIONS)
+
+
+def _earliest(events: DataFrame) -> DataFrame:
+    dates = [F.min(name).alias(name) for name in ("first_seen_day", "first_spell_start")]
+    return events.groupBy("customer_id").agg(*dates)

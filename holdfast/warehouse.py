@@ -11,11 +11,10 @@ from typing import TypeAlias
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.dates import first_day_of, last_day_of
 from holdfast.models import dimensions, fact, periods, rollups, staging
 from holdfast.models.periods import CUSTOMER, SUBSCRIPTION
 from holdfast.models.specs import MODELS
-from holdfast.operators.intervals import merge_intervals, overlaps, timeline
+from holdfast.operators.intervals import merge_intervals, timeline
 from holdfast.operators.joins import merge_join, salted_join
 from holdfast.operators.totals import add_up
 from holdfast.params import DEFAULTS, EVERYONE, LABELS, Params, Segment
@@ -27,11 +26,10 @@ Source: TypeAlias = "str | Warehouse"
 
 
 class Warehouse:
-    """Hands out models, and the summaries that reports start from, as lazy DataFrames.
+    """Hands out the models, and the steps between them, as lazy DataFrames.
 
     A mart is read from ``target`` if it was stored there from this very extract with the same
-    parameters. Otherwise it is derived from the raw tables, and summaries then take a shortcut that
-    skips the mart. Results are the same either way, and a stale mart is never read.
+    parameters. Otherwise it is derived from the raw tables, so a stale mart is never read.
 
     Stored marts are registered in the catalog under ``database``; by default its name is made from
     the target's location. ``partition_by`` maps a mart to the columns that split it into folders.
@@ -82,6 +80,7 @@ class Warehouse:
 
     @property
     def database(self) -> str:
+        """The catalog database that holds the stored marts."""
         digest = hashlib.sha256(self.store.root.encode()).hexdigest()
         return self._database or f"holdfast_{digest[:12]}"
 
@@ -160,10 +159,10 @@ class Warehouse:
                 levels = self.holding_levels(self.params.snapshot_month)
                 rows = fact.spell_out_months(levels, self.table("dim_customer"))
             case "cohort_retention":
-                rows = rollups.with_retention_rates(self._sweep_cohorts(LABELS, EVERYONE))
+                rows = rollups.with_retention_rates(self.sweep_cohorts(LABELS, EVERYONE))
             case "active_users_daily":
-                customers = self._sweep_customers(LABELS, EVERYONE, self.params.daily_start_date)
-                subscriptions = self._sweep_subscriptions(LABELS, EVERYONE)
+                customers = self.sweep_customers(LABELS, EVERYONE, self.params.daily_start_date)
+                subscriptions = self.sweep_subscriptions(LABELS, EVERYONE)
                 rows = add_up([customers, subscriptions], ["day", *LABELS])
             case _:
                 raise KeyError(f"there is no model named {name}")
@@ -183,10 +182,12 @@ class Warehouse:
 
     @cached_property
     def subscription_timelines(self) -> DataFrame:
+        """Every subscription's timeline, with the distinct spells behind each row."""
         return periods.counted_timeline(self.spells)
 
     @cached_property
     def subscription_summaries(self) -> DataFrame:
+        """One row per subscription with all that follows from its own spells."""
         return dimensions.summarise_subscriptions(
             self.subscription_timelines, self.params.gap_tolerance_days
         )
@@ -234,102 +235,14 @@ class Warehouse:
         """Every customer's months, cut where their number of subscriptions changes."""
         return fact.holding_levels(self.spells, last_month, self.params.gap_tolerance_days)
 
-    # Summaries. ``by`` lists the labels to keep apart.
+    # The counts of the two rollups, computed afresh. ``by`` lists the labels to keep apart.
 
-    def headcounts(self, by: Sequence[str] = (), segment: Segment = EVERYONE) -> DataFrame:
-        """Customers ``registered``, ``ever_active``, in ``latest_mau`` and in ``active_window``."""
-        params, month = self.params, self.params.last_complete_month
-        if self.is_stored("dim_customer", "fct_customer_month", "active_users_daily"):
-            customers = self.customer_dates(segment).select(
-                *by,
-                F.lit(1).alias("registered"),
-                F.col("is_ever_active").cast("int").alias("ever_active"),
-            )
-            latest = self.monthly_counts(by, segment).where(F.col("month") == first_day_of(month))
-            recent = self.daily_customers(by, segment, params.snapshot_date)
-            latest = latest.select(*by, F.col("mau").alias("latest_mau"))
-            recent = recent.select(*by, F.col("active_customers_32d").alias("active_window"))
-            return add_up([customers, latest, recent], by)
-        activity = self.coverage.groupBy("customer_id").agg(
-            F.bool_or(overlaps(first_day_of(month), last_day_of(month))).alias("in_month"),
-            F.bool_or(overlaps(params.window_start, params.snapshot_date)).alias("in_window"),
-        )
-        customers = merge_join(self.labels(segment), activity, "customer_id", "left")
-        return customers.groupBy(*by).agg(
-            F.count("*").alias("registered"),
-            F.count("in_month").alias("ever_active"),
-            F.count_if("in_month").alias("latest_mau"),
-            F.count_if(F.col("in_window") & rollups.has_country()).alias("active_window"),
-        )
-
-    def monthly_counts(
-        self,
-        by: Sequence[str] = (),
-        segment: Segment = EVERYONE,
-        *,
-        with_survival: bool = False,
-        with_partial_month: bool = False,
-    ) -> DataFrame:
-        """``mau``, ``new_customers``, ``churned`` and ``reactivated`` per complete ``month``.
-
-        ``mau_survival`` is optional because it alone needs spells merged by day, not by month.
-        """
-        last = self.params.snapshot_month if with_partial_month else self.params.last_complete_month
-        if self.is_stored("fct_customer_month"):
-            counts = (
-                segment.select(self.table("fct_customer_month"))
-                .where(F.col("calendar_month") <= first_day_of(last))
-                .groupBy(*by, F.col("calendar_month").alias("month"))
-                .agg(
-                    F.count_if("has_active_subscription").alias("mau"),
-                    F.count_if("has_continuous_active_subscription").alias("mau_survival"),
-                    F.count_if("is_new_customer").alias("new_customers"),
-                    F.count_if("has_churned_this_month").alias("churned"),
-                    F.count_if("has_reactivated_subscription_this_month").alias("reactivated"),
-                )
-            )
-        else:
-            runs = self.month_periods(segment) if with_survival else self.month_runs(last, segment)
-            counts = rollups.count_by_month(runs, by, last)
-        return counts if with_survival else counts.drop("mau_survival")
-
-    def cohort_counts(self, by: Sequence[str] = (), segment: Segment = EVERYONE) -> DataFrame:
+    def sweep_cohorts(self, by: Sequence[str], segment: Segment) -> DataFrame:
         """Cohort size and both retained counts per ``cohort_month`` and ``tenure``."""
-        if not self.is_stored("cohort_retention"):
-            return self._sweep_cohorts(by, segment)
-        counts = ["cohort_size", "retained_never_churned", "retained_total"]
-        cell = [*by, "cohort_month", "tenure"]
-        return self._sum_stored("cohort_retention", segment, cell, counts)
-
-    def daily_customers(
-        self, by: Sequence[str] = (), segment: Segment = EVERYONE, first_day: date | None = None
-    ) -> DataFrame:
-        """``daily_active_customers`` and ``active_customers_32d`` per ``day``."""
-        first_day = first_day or self.params.daily_start_date
-        if first_day < self.params.daily_start_date or not self.is_stored("active_users_daily"):
-            return self._sweep_customers(by, segment, first_day)
-        counts = ["daily_active_customers", "active_customers_32d"]
-        days = self._sum_stored("active_users_daily", segment, [*by, "day"], counts)
-        return days.where(F.col("day") >= first_day)
-
-    def daily_subscriptions(self, by: Sequence[str] = (), segment: Segment = EVERYONE) -> DataFrame:
-        """``live_subscriptions`` per ``day``; a group without any may have no rows."""
-        if not self.is_stored("active_users_daily"):
-            return self._sweep_subscriptions(by, segment)
-        return self._sum_stored("active_users_daily", segment, [*by, "day"], ["live_subscriptions"])
-
-    def _staged_labels(self) -> DataFrame:
-        return dimensions.label_customers(self.table("stg_customers"), self.table("stg_acq_orders"))
-
-    def _sum_stored(
-        self, name: str, segment: Segment, by: Sequence[str], counts: Sequence[str]
-    ) -> DataFrame:
-        return add_up([segment.select(self.table(name)).select(*by, *counts)], by)
-
-    def _sweep_cohorts(self, by: Sequence[str], segment: Segment) -> DataFrame:
         return rollups.count_by_cohort(self.month_periods(segment), by, self.params.snapshot_month)
 
-    def _sweep_customers(self, by: Sequence[str], segment: Segment, first_day: date) -> DataFrame:
+    def sweep_customers(self, by: Sequence[str], segment: Segment, first_day: date) -> DataFrame:
+        """Live and recently active customers for each ``day`` from ``first_day`` on."""
         if self.periods.is_cached:
             timelines = self.periods
         else:
@@ -342,7 +255,8 @@ class Warehouse:
         labelled = self.labelled(timelines, segment)
         return rollups.count_customers_by_day(labelled, by, first_day, self.params)
 
-    def _sweep_subscriptions(self, by: Sequence[str], segment: Segment) -> DataFrame:
+    def sweep_subscriptions(self, by: Sequence[str], segment: Segment) -> DataFrame:
+        """Live subscriptions for each ``day`` of the daily mart, under their owners' labels."""
         is_recent = F.col("end") >= self.params.daily_start_date
         if self.is_stored("dim_subscription"):
             shared = self.subscription_timelines
@@ -354,3 +268,6 @@ class Warehouse:
             labels = self.labels(segment)
             labelled = salted_join(timelines, labels, "customer_id", sized_by=self.spells)
         return rollups.count_subscriptions_by_day(labelled, by, self.params)
+
+    def _staged_labels(self) -> DataFrame:
+        return dimensions.label_customers(self.table("stg_customers"), self.table("stg_acq_orders"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager, redirect_stdout
 from datetime import date
 from pathlib import Path
@@ -13,8 +13,9 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.session import run_together
 from holdfast.sources.extract import SCHEMAS
 from holdfast.sources.files import SharedPath
 
@@ -90,6 +91,21 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
     assert_same_rows(rows_of(frame), expected)
 
 
+def assert_job_matches_sql(
+    spark: SparkSession, job: Callable[..., DataFrame], statement: str, folders: Sequence[str]
+) -> None:
+    """A job matches the statement on each of several extracts, which are run side by side."""
+
+    def compare(folder: str) -> None:
+        try:
+            assert_matches_sql(job(spark, folder), statement, folder)
+        except AssertionError as error:
+            error.add_note(f"on the extract in {folder}")
+            raise
+
+    run_together(spark, compare, folders)
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

@@ -109,7 +109,8 @@ def test_weibull_fit_finds_the_maximum_of_lopsided_counts(tenure, churned, still
     tenure, churned, still_there = np.array([tenure, churned, still_there], dtype=float)
 
     def log_likelihood(shape, scale):
-        now, then = ((tenure + step) ** shape / scale**shape for step in (0, 1))
+        with np.errstate(divide="ignore"):
+            now, then = np.exp(shape * (np.log([tenure, tenure + 1]) - np.log(scale)))
         return churned @ np.log(-np.expm1(now - then)) - (churned + still_there) @ now
 
     shape, scale = weibull.fit(tenure, churned + still_there, churned)

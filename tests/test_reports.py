@@ -7,7 +7,14 @@ from holdfast.definitions import definition
 from holdfast.metrics import cohorts, monthly, overview
 from holdfast.reports import REPORTS
 from tests.odd_extract import odd_tables
-from tests.support import assert_matches_sql, day, rows_of, spell, write_extract
+from tests.support import (
+    assert_job_matches_sql,
+    assert_matches_sql,
+    day,
+    rows_of,
+    spell,
+    write_extract,
+)
 
 ESTIMATES = {
     "approx_active_users",
@@ -41,10 +48,8 @@ FROM_STORED_MARTS = [
 
 
 @pytest.mark.parametrize("name", EXACT)
-@pytest.mark.parametrize("extract", ["odd", "small", "empty"])
-def test_report_matches_its_definition(spark, request, extract, name):
-    folder = request.getfixturevalue(extract)
-    assert_matches_sql(REPORTS[name](spark, folder), definition(name), folder)
+def test_report_matches_its_definition(spark, odd, small, empty, name):
+    assert_job_matches_sql(spark, REPORTS[name], definition(name), [odd, small, empty])
 
 
 @pytest.mark.parametrize("name", FROM_STORED_MARTS)

@@ -62,7 +62,7 @@ def test_one_file_gives_the_batch_result_in_any_time_zone(spark, small, spark_se
         ("stream_load_monitor", ingest.DAILY_LOADS),
         ("stream_customer_periods", activity.LIVE_PERIODS),
         ("stream_monthly_active", activity.COUNTED_MONTHS),
-        ("stream_new_activations", activations.NEW_ACTIVATIONS),
+        ("stream_new_activations", activations.SIGHTINGS),
     ],
 )
 def test_stops_and_replays_lose_and_double_nothing(spark, tmp_path, name, stopped_table):
