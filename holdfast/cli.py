@@ -1,4 +1,4 @@
-"""The command line. A command ends with status 1 if data checks failed it."""
+"""The command line. A command's function returns True if data checks failed it."""
 
 from __future__ import annotations
 
@@ -16,13 +16,21 @@ from holdfast.params import ALL, EVERYONE, Params, Segment
 from holdfast.plans import audit, build, dashboard, questions, upsert
 from holdfast.quality.checks import CHECKED_TABLES, run_checks
 from holdfast.reports import REPORTS, STREAMS, summary
-from holdfast.session import get_session
+from holdfast.session import fit_shuffle_width, get_session
 from holdfast.sources.extract import Extract
+from holdfast.sources.files import SharedPath
+from holdfast.sources.store import MissingTable
 from holdfast.streaming.runner import Pacing
 from holdfast.warehouse import Warehouse
 
+log = logging.getLogger("holdfast")
+
 Arguments = argparse.Namespace
 
+# Exit statuses that a scheduler can tell from a crash (1) and from wrong usage (2).
+CHECKS_FAILED = 3
+NOT_BUILT = 4
+
 SHOWN_ROWS = 100
 
 
@@ -30,8 +38,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("holdfast").setLevel(logging.INFO)
-    return int(bool(args.run(args)))
+    log.setLevel(logging.INFO)
+    try:
+        return CHECKS_FAILED if args.run(args) else 0
+    except MissingTable as error:
+        log.error("%s", error)
+        return NOT_BUILT
 
 
 def _build(args: Arguments) -> bool:
@@ -182,6 +194,7 @@ def _params(args: Arguments) -> Params:
 
 def _warehouse(args: Arguments) -> Warehouse:
     spark = get_session()
+    fit_shuffle_width(spark, SharedPath(spark, f"{args.source}/activity.parquet").size())
     extract = Extract.read(spark, args.source)
     for folder in args.applied:
         extract = extract.with_delivery(Extract.read_delivery(spark, folder))

@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models.publish import store_model
+from holdfast.models.publish import build_mart
 from holdfast.models.specs import MART_NAMES, MODELS, STAGING
 from holdfast.operators.totals import union_all
 from holdfast.params import DEFAULTS, Params
@@ -146,7 +146,7 @@ def resume_build(
 
 
 def rebuild(warehouse: Warehouse, select: Collection[str], **overrides: object) -> Warehouse:
-    """Replace only the selected models, with some parameters overridden, and return that view."""
+    """Replace only the selected models, with parameters overridden; returns their warehouse."""
     overridden = warehouse.changed(params=replace(warehouse.params, **overrides))
     build_warehouse(overridden, select)
     return overridden
@@ -186,11 +186,14 @@ def _shared_steps(warehouse: Warehouse, pending: set[str], is_checked: bool) ->
 def _make(warehouse: Warehouse, name: str, is_pending: bool) -> str:
     if name in SOURCES:
         return "read"
-    if MODELS[name].is_mart and is_pending:
-        store_model(warehouse, name)
-        return "built"
-    warehouse.publish(name)
-    return "kept" if MODELS[name].is_mart else "published"
+    if not MODELS[name].is_mart:
+        warehouse.publish(name)
+        return "published"
+    if not is_pending:
+        warehouse.register(name)
+        return "kept"
+    build_mart(warehouse, name)
+    return "built"
 
 
 def _assess(warehouse: Warehouse, name: str, action: str, gate: Gate | None) -> NodeResult:

@@ -27,7 +27,9 @@ def check_orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
         )
         for name, rows in children.items()
     )
-    orphans = merge_join(used, warehouse.extract.customers, "customer_id", "left_anti")
+    # Spark may push an anti-join below the aggregates, where a hot id still has all its rows.
+    registered = warehouse.extract.customers.select("customer_id", F.lit(True).alias("listed"))
+    orphans = merge_join(used, registered, "customer_id", "left").where(F.col("listed").isNull())
     return orphans.select("child_table", "customer_id", "row_count")
 
 

@@ -16,6 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# About five million spells as Parquet, which one task sorts or aggregates in a few hundred MB.
+BYTES_PER_PARTITION = 48 * 2**20
 
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -35,12 +38,23 @@ Result = TypeVar("Result")
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Cluster size and shuffle width are left to spark-submit."""
+    """Start or reuse a session. The cluster's size and memory are left to spark-submit."""
     chosen = {**SESSION_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("holdfast").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def fit_shuffle_width(spark: SparkSession, input_bytes: int) -> None:
+    """Widen shuffles so that a partition of the input fits a task, unless a width has been chosen.
+
+    Adaptive execution merges the partitions again in stages that hold less data.
+    """
+    needed = input_bytes // BYTES_PER_PARTITION
+    is_chosen = spark.conf.get(SHUFFLE_WIDTH, None) is not None
+    if not is_chosen and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(SHUFFLE_WIDTH, needed)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh folder below the shared directory that ``spark.checkpoint.dir`` names.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 
 TABLE_COMMENT = "table_comment"
 
+_SHAPE_PROPERTY = "holdfast.shape"
+
 
 def described(rows: DataFrame, description: str) -> DataFrame:
     """Attach a description of the whole table to its schema, beside any column comments.
@@ -46,21 +49,23 @@ def register_table(
     description: str,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Point a catalog table at a Parquet folder. Only the catalog entry is replaced, no files."""
+    """Point a catalog table at a Parquet folder. Only the catalog entry changes, no files.
+
+    An unpartitioned table of unchanged shape switches in one step, so readers never miss it.
+    """
     table = f"{_identifier(database)}.{_identifier(name)}"
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and owns its data; choose another database")
-        spark.sql(f"DROP TABLE {table}")
-    columns = ", ".join(
-        f"{_identifier(field.name)} {field.dataType.simpleString()} "
-        f"COMMENT {_text(field.metadata['comment'])}"
-        for field in schema
-    )
-    layout = f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})" if partition_by else ""
+    exists = spark.catalog.tableExists(table)
+    if exists and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} exists and owns its data; choose another database")
+    shape = _shape(schema, description, partition_by)
+    digest = hashlib.sha256(shape.encode()).hexdigest()
+    if exists and not partition_by and _shape_digest(spark, table) == digest:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(location)}")
+        return
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
-        f"CREATE TABLE {table} ({columns}) USING parquet {layout} "
-        f"COMMENT {_text(description)} LOCATION {_text(location)}"
+        f"CREATE TABLE {table} {shape} LOCATION {_text(location)} "
+        f"TBLPROPERTIES ('{_SHAPE_PROPERTY}' = '{digest}')"
     )
     if partition_by:
         spark.catalog.recoverPartitions(table)
@@ -71,6 +76,21 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_text(location)}")
 
 
+def _shape(schema: StructType, description: str, partition_by: Sequence[str]) -> str:
+    """The part of a table's definition that doesn't change from one version to the next."""
+    columns = ", ".join(
+        f"{_identifier(field.name)} {field.dataType.simpleString()} "
+        f"COMMENT {_text(field.metadata['comment'])}"
+        for field in schema
+    )
+    layout = f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})" if partition_by else ""
+    return f"({columns}) USING parquet {layout} COMMENT {_text(description)}"
+
+
+def _shape_digest(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"SHOW TBLPROPERTIES {table} ('{_SHAPE_PROPERTY}')").first().value
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -31,6 +31,10 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._files.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        """Bytes in the file, or in all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def last_match(self, pattern: str) -> str | None:
         """Location of the folder's last entry, by name, that matches a glob pattern."""
         matches = self._files.globStatus(self._path_class(self._path, pattern))

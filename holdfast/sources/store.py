@@ -35,6 +35,10 @@ _WRITTEN_IN = "_written_in"
 Properties = Mapping[str, Any] | None
 
 
+class MissingTable(LookupError):
+    """A job needs a stored table that is absent, or that was made from other data."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """One finished write: the folders that now make up the table, and what they were made from."""
@@ -147,7 +151,7 @@ class TableStore:
     def _required(self, name: str) -> Commit:
         commit = self.current(name)
         if commit is None:
-            raise LookupError(f"{self.root} holds no complete table named {name}")
+            raise MissingTable(f"{self.root} holds no complete table named {name}")
         return commit
 
 

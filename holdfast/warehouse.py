@@ -20,7 +20,7 @@ from holdfast.operators.totals import add_up
 from holdfast.params import DEFAULTS, EVERYONE, LABELS, Params, Segment
 from holdfast.sources import catalog
 from holdfast.sources.extract import SOURCES, Extract
-from holdfast.sources.store import TableStore
+from holdfast.sources.store import MissingTable, TableStore
 
 Source: TypeAlias = "str | Warehouse"
 
@@ -98,7 +98,7 @@ class Warehouse:
     def require_stored(self, *names: str) -> None:
         """Fail unless the marts have been built from this extract with these parameters."""
         if missing := [name for name in names if not self.is_stored(name)]:
-            raise LookupError(f"not built for this extract and parameters: {', '.join(missing)}")
+            raise MissingTable(f"not built for this extract and parameters: {', '.join(missing)}")
 
     def write(self, name: str, rows: DataFrame | None = None) -> None:
         """Replace a model's stored table by ``rows``, by default its freshly derived ones."""
@@ -107,20 +107,24 @@ class Warehouse:
         self.store.replace(name, rows, self.provenance(name), self._partition_by.get(name, ()))
 
     def publish(self, name: str) -> DataFrame:
-        """Make a model queryable by its bare name; a stored mart also gets a catalog table."""
-        model, rows = MODELS[name], self.table(name)
-        if self.is_stored(name):
-            catalog.ensure_database(self.spark, self.database, self.store.root)
-            catalog.register_table(
-                self.spark,
-                self.database,
-                name,
-                location=self.store.location(name),
-                schema=rows.schema,
-                description=model.description,
-                partition_by=self.store.current(name).partition_by,
-            )
-        return catalog.publish_view(name, rows, model.description)
+        """Make a model queryable by its bare name in this session, as a described view."""
+        return catalog.publish_view(name, self.table(name), MODELS[name].description)
+
+    def register(self, name: str) -> DataFrame:
+        """Publish a stored mart, and point its described catalog table at the latest version."""
+        self.require_stored(name)
+        rows = self.publish(name)
+        catalog.ensure_database(self.spark, self.database, self.store.root)
+        catalog.register_table(
+            self.spark,
+            self.database,
+            name,
+            location=self.store.location(name),
+            schema=rows.schema,
+            description=MODELS[name].description,
+            partition_by=self.store.current(name).partition_by,
+        )
+        return rows
 
     # Models
 
@@ -257,10 +261,12 @@ class Warehouse:
 
     def sweep_subscriptions(self, by: Sequence[str], segment: Segment) -> DataFrame:
         """Live subscriptions for each ``day`` of the daily mart, under their owners' labels."""
-        is_recent = F.col("end") >= self.params.daily_start_date
+        reach = timedelta(days=self.params.gap_tolerance_days)
+        is_recent = F.col("end") >= self.params.daily_start_date - reach
         if self.is_stored("dim_subscription"):
-            shared = self.subscription_timelines
-            timelines = shared if shared.is_cached else timeline(self.spells, SUBSCRIPTION)
+            timelines = self.subscription_timelines
+            if not timelines.is_cached:
+                timelines = timeline(self.spells.where(is_recent), SUBSCRIPTION)
             labels = segment.select(self.table("dim_subscription").select(*SUBSCRIPTION, *LABELS))
             labelled = merge_join(timelines.where(is_recent), labels, "subscription_id")
         else:

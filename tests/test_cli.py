@@ -2,7 +2,7 @@
 
 import pytest
 
-from holdfast.cli import main
+from holdfast.cli import CHECKS_FAILED, NOT_BUILT, main
 from holdfast.definitions import definition
 from holdfast.reports import REPORTS, STREAMS
 from tests.support import assert_matches_sql
@@ -10,10 +10,11 @@ from tests.support import assert_matches_sql
 
 def test_build_check_upsert_and_report(spark, odd, tmp_path, capsys):
     place = ["--source", odd, "--target", str(tmp_path / "marts"), "--database", "from_cli"]
-    assert main(["build", *place, "--gate", "strict"]) == 1
+    assert main(["build", *place, "--gate", "strict"]) == CHECKS_FAILED
+    assert main(["dashboard", *place]) == NOT_BUILT
     assert main(["build", *place]) == 0
     assert main(["check", *place, "--select", "cohort_retention"]) == 0
-    assert main(["check", *place, "--select", "activity", "--rows"]) == 1
+    assert main(["check", *place, "--select", "activity", "--rows"]) == CHECKS_FAILED
     assert '"from_date":null' in capsys.readouterr().out
 
     assert main(["upsert", *place, "--delivery", odd, "--next-snapshot-date", "2024-09-16"]) == 0

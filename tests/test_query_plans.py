@@ -10,6 +10,7 @@ from holdfast.reports import REPORTS
 from tests.support import plan_of
 
 METRICS = [name for name, report in REPORTS.items() if ".metrics." in report.__module__]
+AUDITS = [name for name, report in REPORTS.items() if ".quality." in report.__module__]
 FORBIDDEN = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
 
@@ -21,6 +22,28 @@ def assert_scales(frame):
         assert "TakeOrderedAndProject" in "".join(broadcast.splitlines()[:4])
 
 
+def steps_to_first_exchange(plan):
+    """For each scan of activity, the operators from it up to the exchange that moves its rows."""
+    path = []
+    for line in plan.splitlines():
+        operator = line.lstrip(" :+-")
+        depth = len(line) - len(operator)
+        path = [step for step in path if step[0] < depth] + [(depth, operator)]
+        if operator.startswith("FileScan") and "activity" in operator:
+            upwards = [text for _, text in reversed(path)]
+            moves = [i for i, text in enumerate(upwards) if text.startswith("Exchange")]
+            if moves:
+                yield "\n".join(upwards[: moves[0] + 1])
+
+
+@pytest.mark.parametrize("name", [*MODELS, *METRICS, *AUDITS])
+def test_activity_is_combined_or_salted_before_it_is_shuffled(spark, small, spark_setting, name):
+    spark_setting("spark.sql.maxMetadataStringLength", "1000")
+    rows = Warehouse(spark, small).derive(name) if name in MODELS else REPORTS[name](spark, small)
+    for steps in steps_to_first_exchange(plan_of(rows)):
+        assert "Aggregate" in steps or "_slice" in steps.splitlines()[-1]
+
+
 @pytest.fixture
 def as_if_large(spark_setting):
     """Plan as for tables that Spark doesn't take to be small."""

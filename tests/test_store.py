@@ -5,7 +5,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.session import scratch_folder, small_frame
+from holdfast.session import (
+    BYTES_PER_PARTITION,
+    SHUFFLE_WIDTH,
+    fit_shuffle_width,
+    scratch_folder,
+    small_frame,
+)
 from holdfast.sources import store as store_module
 from holdfast.sources.catalog import ensure_database, register_table
 from holdfast.sources.files import SharedPath
@@ -77,6 +83,15 @@ def test_a_catalog_table_that_owns_its_data_is_never_dropped(spark, tmp_path):
     assert spark.table("someone_elses.t").count() == 2
 
 
+def test_shuffles_widen_with_the_input_unless_a_width_is_chosen(spark):
+    session = spark.newSession()
+    fit_shuffle_width(session, BYTES_PER_PARTITION)
+    assert session.conf.get(SHUFFLE_WIDTH, None) is None
+    for partitions in (5000, 9000):
+        fit_shuffle_width(session, partitions * BYTES_PER_PARTITION)
+        assert session.conf.get(SHUFFLE_WIDTH) == "5000"
+
+
 def session_like(master, settings):
     """Just enough of a session to choose a scratch folder."""
     chosen = []
