@@ -13,7 +13,7 @@ from holdfast.metrics.cohorts import pool_retention
 from holdfast.metrics.counts import cohort_counts, headcounts, monthly_counts
 from holdfast.metrics.monthly import previous_mau
 from holdfast.metrics.overview import kpi_columns
-from holdfast.models.ownership import count_subscriptions, labelled_holdings
+from holdfast.models.ownership import count_subscriptions
 from holdfast.operators.totals import add_up
 from holdfast.params import ALL, LABELS, NO_FILTER
 from holdfast.session import materialise
@@ -23,8 +23,7 @@ from holdfast.warehouse import Source, Warehouse
 def kpis_all_filters(spark: SparkSession, source: Source) -> DataFrame:
     """The headline figures for every pair of offered choices; pairs without customers are 0."""
     warehouse = Warehouse.of(spark, source)
-    holdings = labelled_holdings(warehouse.extract.activity, warehouse.labels())
-    per_label = add_up([holdings.drop("customer_id")], [*LABELS, "subscription_id"])
+    per_label = add_up([warehouse.holdings().drop("customer_id")], [*LABELS, "subscription_id"])
     subscriptions = count_subscriptions(under_each_choice(per_label), LABELS)
     customers = under_each_choice(headcounts(warehouse, LABELS))
     totals = materialise(add_up([customers, subscriptions], LABELS))

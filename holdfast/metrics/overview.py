@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.metrics.counts import headcounts
-from holdfast.models.ownership import count_subscriptions, labelled_holdings
+from holdfast.models.ownership import count_subscriptions
 from holdfast.operators.totals import add_up
 from holdfast.params import ALL, EVERYONE, LABELS, Segment
 from holdfast.session import small_frame
@@ -82,5 +82,5 @@ def kpi_columns() -> list[Column | str]:
 
 
 def _totals(warehouse: Warehouse, by: Sequence[str], segment: Segment) -> DataFrame:
-    holdings = labelled_holdings(warehouse.extract.activity, warehouse.labels(segment))
-    return add_up([headcounts(warehouse, by, segment), count_subscriptions(holdings, by)], by)
+    subscriptions = count_subscriptions(warehouse.holdings(segment), by)
+    return add_up([headcounts(warehouse, by, segment), subscriptions], by)

@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import days_inclusive, month_start
 from holdfast.functions.measures import total
 from holdfast.models.periods import CUSTOMER, SUBSCRIPTION, subscription_owners
-from holdfast.operators.intervals import (
-    cut_at,
-    first_period_end,
-    opens_period,
-    timeline,
-    whole_history,
-)
+from holdfast.operators.intervals import cut_at, first_period_end, opens_period, timeline
 from holdfast.operators.sweep import Span, calendar_days, count_open, open_levels
 from holdfast.operators.totals import add_up, exact_median, ranked_histogram, union_all
 from holdfast.params import EVERYONE, Segment
@@ -76,7 +70,7 @@ def span_overcount_daily(spark: SparkSession, source: Source) -> DataFrame:
         "live_subscriptions": Span.newly_covered(tolerance=params.gap_tolerance_days),
     }
     first, last = params.daily_start_date, params.snapshot_date
-    counts = count_open(timeline(warehouse.spells, SUBSCRIPTION), (), spans, first=first, last=last)
+    counts = count_open(warehouse.subscription_timelines, (), spans, first=first, last=last)
     days = [counts.withColumnRenamed("step", "day"), calendar_days(spark, first, last)]
     lapsed = F.col("span_subscriptions") - F.col("live_subscriptions")
     return add_up(days, ["day"]).withColumn("lapsed_subscriptions", lapsed)
@@ -113,12 +107,13 @@ def peak_concurrent_subscriptions(spark: SparkSession, source: Source) -> DataFr
     """The most subscriptions each customer held at once, and their days with one or several."""
     warehouse = Warehouse.of(spark, source)
     snapshot = warehouse.params.snapshot_date
-    timelines = timeline(cut_at(warehouse.spells, snapshot), CUSTOMER + SUBSCRIPTION)
+    spells = cut_at(warehouse.spells, snapshot)
+    timelines = timeline(spells, SUBSCRIPTION + CUSTOMER, is_skewed=warehouse.has_hot_subscription)
     levels = open_levels(timelines, CUSTOMER, {"held": Span.newly_covered()}, last=snapshot)
     held, days = F.col("held"), days_inclusive("start", "end")
     return (
         levels.where(held > 0)
-        .withColumn("peak", F.max(held).over(whole_history(CUSTOMER)))
+        .withColumn("peak", F.max(held).over(Window.partitionBy(*CUSTOMER)))
         .groupBy("customer_id")
         .agg(
             F.max(held).alias("peak_subscriptions"),
@@ -133,17 +128,15 @@ def gap_tolerance_sweep(
     spark: SparkSession, source: Source, tolerances: Sequence[int] = (0, 1, 7, 30)
 ) -> DataFrame:
     """How each gap tolerance would change the periods of customers and of subscriptions."""
-    spells = Warehouse.of(spark, source).spells
-    grains = {"customer": CUSTOMER, "subscription": SUBSCRIPTION}
-    return union_all(
-        _compare_tolerances(spells, keys, tolerances).select(F.lit(grain).alias("grain"), "*")
-        for grain, keys in grains.items()
-    )
+    warehouse = Warehouse.of(spark, source)
+    timelines = {
+        "customer": timeline(warehouse.spells, CUSTOMER),
+        "subscription": warehouse.subscription_timelines,
+    }
+    return union_all(_sweep_grain(grain, rows, tolerances) for grain, rows in timelines.items())
 
 
-def _compare_tolerances(
-    spells: DataFrame, keys: Sequence[str], tolerances: Sequence[int]
-) -> DataFrame:
+def _sweep_grain(grain: str, timelines: DataFrame, tolerances: Sequence[int]) -> DataFrame:
     """One row per tolerance. A timeline doesn't depend on the tolerance, so one sort serves all."""
     per_entity, per_tolerance = [], []
     for days in dict.fromkeys(tolerances):
@@ -154,6 +147,7 @@ def _compare_tolerances(
         ]
         per_tolerance.append(
             F.struct(
+                F.lit(grain).alias("grain"),
                 F.lit(days).cast("long").alias("tolerance_days"),
                 F.count("*").alias("entities"),
                 total(periods).alias("periods"),
@@ -161,5 +155,5 @@ def _compare_tolerances(
                 total(first_days).alias("first_period_days"),
             )
         )
-    entities = timeline(spells, keys).groupBy(*keys).agg(*per_entity)
+    entities = timelines.groupBy(f"{grain}_id").agg(*per_entity)
     return entities.agg(F.array(*per_tolerance).alias("rows")).select(F.inline("rows"))

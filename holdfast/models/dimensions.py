@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import days_between, days_inclusive
@@ -35,12 +35,13 @@ def describe_customers(labels: DataFrame, periods: DataFrame) -> DataFrame:
     return described.withColumn("is_ever_active", F.col("first_activation_date").isNotNull())
 
 
-def measure_subscriptions(timelines: DataFrame, tolerance: int, *extra: Column) -> DataFrame:
-    """One row per subscription with its span, live days, lapses and any ``extra`` aggregates."""
+def summarise_subscriptions(counted: DataFrame, tolerance: int) -> DataFrame:
+    """The columns of ``dim_subscription`` that follow from a subscription's own timeline."""
     resumes = opens_period(tolerance) & F.col("previous_end").isNotNull()
     lapse = F.when(resumes, days_between("previous_end", "start")).otherwise(0)
     lifespan = days_inclusive(F.min("start"), F.max("end"))
-    return timelines.groupBy("subscription_id").agg(
+    return counted.groupBy("subscription_id").agg(
+        F.min("customer_id").alias("customer_id"),
         F.min("start").alias("subscription_start_date"),
         F.max("end").alias("subscription_end_date"),
         lifespan.alias("lifespan_days"),
@@ -48,16 +49,6 @@ def measure_subscriptions(timelines: DataFrame, tolerance: int, *extra: Column)
         F.sum(lapse).alias("gap_days"),
         F.max(lapse).alias("longest_gap_days"),
         F.count_if(opens_period(tolerance)).alias("active_period_count"),
-        *extra,
-    )
-
-
-def summarise_subscriptions(counted: DataFrame, tolerance: int) -> DataFrame:
-    """The columns of ``dim_subscription`` that depend on a subscription's own spells alone."""
-    return measure_subscriptions(
-        counted,
-        tolerance,
-        F.min("customer_id").alias("customer_id"),
         F.sum("spell_count").alias("spell_count"),
     )
 

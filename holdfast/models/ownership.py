@@ -1,64 +1,51 @@
 """Who holds which subscription according to the raw activity rows, whatever their dates.
 
-A subscription should have one customer, and nearly all do. Telling the two kinds apart takes one
-fixed-width aggregate, after which only the shared few need distinct counts.
+A subscription should have one customer, and nearly all do. These can simply be added up per
+customer, so only the shared few need distinct counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.measures import total
 from holdfast.operators.joins import salted_join
-from holdfast.operators.totals import union_all
 
 
-def shared_holders(activity: DataFrame) -> DataFrame:
-    """One row per holder of a subscription that has several.
+def list_holders(activity: DataFrame, *, is_skewed: bool) -> DataFrame:
+    """One row per subscription and customer, with the ``row_count`` of their activity rows.
 
-    ``row_count`` counts the holder's activity rows for it; ``lowest_holder`` is the smallest id
-    among all its holders.
+    ``lowest_holder`` and ``is_shared`` describe the subscription as a whole. They come from a
+    window, or from an aggregate and a salted join if a subscription is hot.
     """
-    shared = _holder_range(activity).where("lowest_holder < highest_holder")
-    return (
-        salted_join(activity, shared, "subscription_id")
-        .groupBy("subscription_id", "customer_id", "lowest_holder")
-        .agg(F.count("*").alias("row_count"))
-    )
-
-
-def labelled_holdings(activity: DataFrame, labels: DataFrame) -> DataFrame:
-    """What the labelled customers hold, ready for :func:`count_subscriptions`.
+    rows = activity if is_skewed else activity.repartition("subscription_id")
+    pairs = rows.groupBy("subscription_id", "customer_id").agg(F.count("*").alias("row_count"))
+    ends = {"lowest_holder": F.min("customer_id"), "highest_holder": F.max("customer_id")}
+    if is_skewed:
+        ranges = activity.groupBy("subscription_id").agg(*[ends[end].alias(end) for end in ends])
+        holders = salted_join(pairs, ranges, "subscription_id", sized_by=activity)
+    else:
+        subscription = Window.partitionBy("subscription_id")
+        holders = pairs.withColumns({end: ends[end].over(subscription) for end in ends})
+    is_shared = F.col("lowest_holder") < F.col("highest_holder")
+    return holders.withColumn("is_shared", is_shared).drop("highest_holder")
+
+
+def sum_holdings(holders: DataFrame) -> DataFrame:
+    """What each customer holds, ready to be labelled for :func:`count_subscriptions`.
 
     A customer has one row with their number of ``unshared`` subscriptions, and one row with the
     ``subscription_id`` for each that they share.
     """
-    unshared = (
-        _holder_range(activity)
-        .where("lowest_holder = highest_holder")
-        .groupBy(F.col("lowest_holder").alias("customer_id"))
-        .agg(F.count("*").alias("unshared"))
-    )
-    shared = shared_holders(activity).select("customer_id", "subscription_id")
-    return salted_join(union_all([unshared, shared]), labels, "customer_id", sized_by=activity)
+    shared_id = F.when(F.col("is_shared"), F.col("subscription_id")).alias("subscription_id")
+    unshared = F.count_if(~F.col("is_shared")).alias("unshared")
+    return holders.groupBy("customer_id", shared_id).agg(unshared)
 
 
 def count_subscriptions(holdings: DataFrame, by: Sequence[str]) -> DataFrame:
     """Distinct ``total_subscriptions`` per group; a shared one counts once in each group."""
     distinct = total("unshared") + F.count_distinct("subscription_id")
     return holdings.groupBy(*by).agg(distinct.alias("total_subscriptions"))
-
-
-def _holder_range(activity: DataFrame) -> DataFrame:
-    # Spark adds this filter below a join anyway; stating it lets all readers share one shuffle.
-    return (
-        activity.where(F.col("subscription_id").isNotNull())
-        .groupBy("subscription_id")
-        .agg(
-            F.min("customer_id").alias("lowest_holder"),
-            F.max("customer_id").alias("highest_holder"),
-        )
-    )

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_number
+from holdfast.functions.windows import all_rows, rows_before
 from holdfast.operators.coverage import covered_runs
 from holdfast.operators.intervals import (
     chain_intervals,
+    in_time_order,
     longest_per_start,
     merge_intervals,
     period_index,
     previous_end,
-    whole_history,
 )
 from holdfast.operators.totals import union_all
 
@@ -76,24 +77,39 @@ def subscription_owners(spells: DataFrame) -> DataFrame:
     return spells.groupBy(*SUBSCRIPTION).agg(F.min("customer_id").alias("customer_id"))
 
 
-def counted_timeline(spells: DataFrame) -> DataFrame:
-    """Subscription timelines with each row's distinct ``spell_count`` and smallest customer."""
-    per_start = longest_per_start(
-        spells.distinct(),
-        SUBSCRIPTION,
-        F.min("customer_id").alias("customer_id"),
-        F.count("*").alias("spell_count"),
+def counted_timeline(spells: DataFrame, *, is_skewed: bool) -> DataFrame:
+    """Subscription timelines with each row's smallest customer and distinct ``spell_count``.
+
+    Normally one shuffle and sort do, with repeats counting 0. If a subscription is hot, repeats and
+    equal starts are first combined in aggregates, which spread it over the cluster.
+    """
+    if is_skewed:
+        per_start = longest_per_start(
+            spells.distinct(),
+            SUBSCRIPTION,
+            F.min("customer_id").alias("customer_id"),
+            F.count("*").alias("spell_count"),
+        )
+        return per_start.withColumn("previous_end", previous_end(SUBSCRIPTION))
+    identity = ("start", "end", "customer_id")
+    ordered = Window.partitionBy(*SUBSCRIPTION).orderBy(*identity)
+    row_before = F.struct(*[F.lag(name).over(ordered).alias(name) for name in identity])
+    return spells.withColumns(
+        {
+            "spell_count": F.when(F.struct(*identity) == row_before, 0).otherwise(1),
+            "previous_end": F.max("end").over(rows_before(ordered)),
+        }
     )
-    return per_start.withColumn("previous_end", previous_end(SUBSCRIPTION))
 
 
-def owned_timeline(spells: DataFrame) -> DataFrame:
+def owned_timeline(spells: DataFrame, *, is_skewed: bool) -> DataFrame:
     """Subscription timelines with the owner as ``customer_id`` on every row."""
-    per_start = longest_per_start(spells, SUBSCRIPTION, F.min("customer_id").alias("customer_id"))
-    return per_start.withColumns(
+    if is_skewed:
+        spells = longest_per_start(spells, SUBSCRIPTION, F.min("customer_id").alias("customer_id"))
+    return spells.withColumns(
         {
             "previous_end": previous_end(SUBSCRIPTION),
-            "customer_id": F.min("customer_id").over(whole_history(SUBSCRIPTION)),
+            "customer_id": F.min("customer_id").over(all_rows(in_time_order(SUBSCRIPTION))),
         }
     )
 

@@ -6,5 +6,5 @@ is called a *step*.
 
 Any key may hold a large share of all rows. Operators therefore aggregate on the key together with
 a step before they bring a key's rows into one task, which then sees at most one row per step of
-the calendar.
+the calendar. A caller may skip this only after probing that no key is hot.
 """

@@ -35,7 +35,7 @@ def coverage_masks(intervals: DataFrame, keys: Sequence[str], last: int) -> Data
         cut_at(intervals, last)
         .withColumn("block", blocks)
         .groupBy(*keys, "block")
-        .agg(F.bit_or(_bit(past_bit) - _bit(first_bit)).alias("mask"))
+        .agg(F.bit_or(single_bit(past_bit) - single_bit(first_bit)).alias("mask"))
     )
 
 
@@ -59,7 +59,8 @@ def covered_runs(intervals: DataFrame, keys: Sequence[str], last: int) -> DataFr
     return mask_runs(coverage_masks(intervals, keys, last))
 
 
-def _bit(position: Column) -> Column:
+def single_bit(position: Column) -> Column:
+    """The 64-bit mask in which only this position is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), position)
 
 

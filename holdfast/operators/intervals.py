@@ -8,15 +8,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-
-def in_time_order(keys: Sequence[str]) -> WindowSpec:
-    """Window over a key's intervals by start."""
-    return Window.partitionBy(*keys).orderBy("start")
+from holdfast.functions.windows import all_rows, rows_before, rows_so_far
 
 
-def whole_history(keys: Sequence[str]) -> WindowSpec:
-    """Window over all of a key's intervals that shares its sort with :func:`in_time_order`."""
-    return in_time_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def in_time_order(keys: Sequence[str]) -> WindowSpec:
+    """Window over a key's intervals. Ends break ties, so a retried task sees the same order."""
+    return Window.partitionBy(*keys).orderBy("start", "end")
 
 
 def overlaps(first: date, last: date) -> Column:
@@ -41,16 +38,18 @@ def longest_per_start(intervals: DataFrame, keys: Sequence[str], *extra: Column)
 
 def previous_end(keys: Sequence[str]) -> Column:
     """The latest end among the key's earlier intervals; null for its first one."""
-    return F.max("end").over(in_time_order(keys).rowsBetween(Window.unboundedPreceding, -1))
+    return F.max("end").over(rows_before(in_time_order(keys)))
 
 
-def timeline(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One interval per key and start, with ``previous_end``.
+def timeline(intervals: DataFrame, keys: Sequence[str], *, is_skewed: bool = True) -> DataFrame:
+    """Each key's intervals with their ``previous_end``.
 
     Gaps, period counts and newly covered steps can all be read off single rows of a timeline, so
-    summaries and sweeps need not merge it into periods first.
+    summaries and sweeps need not merge it into periods first. Where no key is hot, pass
+    ``is_skewed=False`` to save the shuffle that keeps only the longest interval per start.
     """
-    return longest_per_start(intervals, keys).withColumn("previous_end", previous_end(keys))
+    rows = longest_per_start(intervals, keys) if is_skewed else intervals
+    return rows.select(*keys, "start", "end", previous_end(keys).alias("previous_end"))
 
 
 def opens_period(tolerance: int = 0) -> Column:
@@ -66,8 +65,8 @@ def first_period_end(tolerance: int = 0) -> Column:
 
 def period_index(keys: Sequence[str], tolerance: int = 0) -> Column:
     """Number, from 1, of the period that a timeline row belongs to."""
-    so_far = in_time_order(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.count_if(opens_period(tolerance)).over(so_far)
+    # The default frame takes in all rows equal to the current one, whichever of them is the opener.
+    return F.count_if(opens_period(tolerance)).over(in_time_order(keys))
 
 
 def merge_intervals(intervals: DataFrame, keys: Sequence[str], tolerance: int = 0) -> DataFrame:
@@ -84,13 +83,13 @@ def chain_intervals(intervals: DataFrame, keys: Sequence[str], tolerance: int =
     Only the intervals that open a period are kept. Each of them knows where the period before it
     ended, so a period takes its end from its successor and no regrouping is needed.
     """
-    ordered = in_time_order(keys)
     openers = intervals.select(
         *keys,
         "start",
         previous_end(keys).alias("previous_end"),
-        F.max("end").over(whole_history(keys)).alias("final_end"),
+        F.max("end").over(all_rows(in_time_order(keys))).alias("final_end"),
     ).where(opens_period(tolerance))
+    ordered = Window.partitionBy(*keys).orderBy("start")
     return openers.select(
         *keys,
         F.row_number().over(ordered).cast("long").alias("period_index"),
@@ -98,7 +97,5 @@ def chain_intervals(intervals: DataFrame, keys: Sequence[str], tolerance: int =
         F.coalesce(F.lead("previous_end").over(ordered), "final_end").alias("end"),
         "previous_end",
         F.lead("start").over(ordered).alias("next_start"),
-        F.first("start")
-        .over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .alias("first_start"),
+        F.first("start").over(rows_so_far(ordered)).alias("first_start"),
     )

@@ -5,16 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.measures import is_drawn
+from holdfast.operators.skew import slices_per_hot_key
 from holdfast.session import materialise
 
-# A key with more rows than this is spread over several slices.
-ROWS_PER_SLICE = 20_000
-MAX_SLICES = 20_000
-# Bounds the broadcast list of hot keys. Any further ones are left to adaptive skew splitting.
-MAX_HOT_KEYS = 1_000
-# Share of the rows from which key sizes are estimated. The join itself reads every row.
-PROBE_SHARE = 0.002
 # Lookups are a few fixed-width columns wide, so this many rows take about 100 MB as a hash table.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -47,7 +40,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    hot = F.broadcast(_hot_keys(rows if sized_by is None else sized_by, key))
+    hot = F.broadcast(slices_per_hot_key(rows if sized_by is None else sized_by, key))
     slices = F.coalesce("_slices", F.lit(1))
     dealt = rows.join(hot, key, "left").select(
         *rows.columns, F.pmod(F.hash(*rows.columns), slices).alias("_slice")
@@ -58,19 +51,6 @@ def salted_join(
     return dealt.join(repeated, [key, "_slice"], how).drop("_slice")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The heaviest keys that need several slices, with the number of ``_slices`` for each."""
-    slices = F.ceil(F.count("*") / (PROBE_SHARE * ROWS_PER_SLICE))
-    return (
-        rows.where(is_drawn(PROBE_SHARE, *rows.columns))
-        .groupBy(key)
-        .agg(F.least(slices, F.lit(MAX_SLICES)).cast("int").alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), key)
-        .limit(MAX_HOT_KEYS)
-    )
-
-
 class Lookup:
     """A narrow table with one row per key, computed once and measured before it is joined.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import days_inclusive, week_number
+from holdfast.functions.windows import all_rows, rows_before, rows_so_far
 from holdfast.session import materialise
 
 
@@ -26,7 +27,7 @@ def count_overlaps(intervals: DataFrame, key: str) -> DataFrame:
             F.count_if(F.col("edge") == 1).alias("closed"),
         )
     )
-    so_far = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = rows_so_far(Window.partitionBy(key).orderBy("day"))
     still_open = F.sum(starting - closed).over(so_far) - starting
     among_starters = F.shiftright(starting * (starting - 1), 1)
     return (
@@ -45,8 +46,6 @@ def list_overlaps(periods: DataFrame, key: str) -> DataFrame:
     spreads a busy key over the calendar.
     """
     ordered = Window.partitionBy(key).orderBy("start", "end", "period_index")
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = periods.select(
         key,
         "period_index",
@@ -54,8 +53,8 @@ def list_overlaps(periods: DataFrame, key: str) -> DataFrame:
         "end",
         F.row_number().over(ordered).alias("position"),
         (F.lead("start").over(ordered) <= F.col("end")).alias("reaches_next"),
-        (F.max("end").over(earlier) >= F.col("start")).alias("is_reached"),
-        F.least("end", F.max("start").over(whole)).alias("horizon"),
+        (F.max("end").over(rows_before(ordered)) >= F.col("start")).alias("is_reached"),
+        F.least("end", F.max("start").over(all_rows(ordered))).alias("horizon"),
     )
     suspects = materialise(ranked.where("reaches_next OR is_reached"))
     weeks = F.explode(F.sequence(week_number("start"), week_number("horizon")))

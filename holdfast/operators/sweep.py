@@ -15,7 +15,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.operators.intervals import in_time_order, opens_period
+from holdfast.functions.windows import rows_so_far
+from holdfast.operators.intervals import opens_period
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ class Span:
     @classmethod
     def since(cls, step: Column) -> Span:
         """A step and all later ones."""
-        return cls(step, F.when(F.lit(False), step))
+        null_of_same_type = F.when(F.lit(False), step)
+        return cls(step, null_of_same_type)
 
     @classmethod
     def newly_covered(cls, window: int = 1, tolerance: int = 0) -> Span:
@@ -73,22 +75,24 @@ def open_levels(
     at its earliest span, or at ``first`` if that is given; then every group appears, even one
     without any span in range. A row counts once, or as often as its ``weight`` column says.
     """
+    # Edge 2i opens span i and edge 2i + 1 closes it. A further edge at ``first`` changes nothing,
+    # but makes the row's group appear there.
     edges = [edge for span in spans.values() for edge in _edges(span, first, last)]
     if first is not None:
         edges.append(F.lit(first))
-    amount = F.col(weight) if weight else F.lit(1)
+    edge, amount = F.col("_edge"), F.col(weight) if weight else F.lit(1)
     changes = [
-        F.sum(F.when(F.col("edge") == 2 * i, amount).when(F.col("edge") == 2 * i + 1, -amount))
+        F.sum(F.when(edge == 2 * i, amount).when(edge == 2 * i + 1, -amount).otherwise(0))
         for i in range(len(spans))
     ]
     per_step = (
-        rows.select(*by, *filter(None, [weight]), F.posexplode(F.array(*edges)).alias("edge", "at"))
-        .where(F.col("at") <= F.lit(last))
-        .groupBy(*by, F.col("at").alias("start"))
-        .agg(*[F.coalesce(change, F.lit(0)).alias(name) for name, change in zip(spans, changes)])
+        rows.select("*", F.posexplode(F.array(*edges)).alias("_edge", "_step"))
+        .where(F.col("_step") <= F.lit(last))
+        .groupBy(*by, F.col("_step").alias("start"))
+        .agg(*[change.alias(name) for name, change in zip(spans, changes)])
     )
-    ordered = in_time_order(by)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = Window.partitionBy(*by).orderBy("start")
+    so_far = rows_so_far(ordered)
     return per_step.select(
         *by,
         "start",

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.measures import total
+from holdfast.functions.windows import all_rows, rows_so_far
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -34,8 +35,7 @@ def ranked_histogram(rows: DataFrame, by: Sequence[str], value: str) -> DataFram
     sorted, so this suits whole numbers of limited range, such as days or counts.
     """
     ordered = Window.partitionBy(*by).orderBy(value)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far, whole = rows_so_far(ordered), all_rows(ordered)
     histogram = rows.groupBy(*by, value).agg(F.count("*").alias("frequency"))
     return histogram.withColumns(
         {"rank": F.sum("frequency").over(so_far), "observations": F.sum("frequency").over(whole)}

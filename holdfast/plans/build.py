@@ -174,13 +174,18 @@ def _ancestors(name: str) -> set[str]:
 
 def _shared_steps(warehouse: Warehouse, pending: set[str], is_checked: bool) -> list[DataFrame]:
     """The interval merges that this build would otherwise compute more than once."""
-    readers = [
-        (warehouse.periods, {"customer_periods", "dim_customer", "cohort_retention"}),
-        (warehouse.subscription_timelines, {"subscription_periods", "dim_subscription"}),
-    ]
-    # Checks read a model again, and the daily mart uses either merge if it is at hand.
+    # Checks read a model again, and the daily mart can use both merges.
     has_further_reader = is_checked or "active_users_daily" in pending
-    return [step for step, models in readers if len(models & pending) + has_further_reader > 1]
+
+    def is_shared(*readers: str) -> bool:
+        return len(pending.intersection(readers)) + has_further_reader > 1
+
+    steps = []
+    if is_shared("customer_periods", "dim_customer", "cohort_retention"):
+        steps.append(warehouse.periods)
+    if is_shared("subscription_periods", "dim_subscription"):
+        steps.append(warehouse.subscription_timelines)
+    return steps
 
 
 def _make(warehouse: Warehouse, name: str, is_pending: bool) -> str:

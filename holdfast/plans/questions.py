@@ -137,6 +137,9 @@ def adhoc_mart_questions(
 
 
 def _read_only(warehouse: Warehouse, sql: str, values: Mapping[str, object]) -> DataFrame:
-    """Run the text as a subquery, in which Spark accepts no statement that changes anything."""
+    """Run the text as a subquery, where Spark rejects DDL and DML.
+
+    This guards against mistakes. It is no substitute for access rights on the storage.
+    """
     bound = {"snapshot_date": warehouse.params.snapshot_date, **values}
     return warehouse.spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)", args=bound)

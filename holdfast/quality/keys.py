@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models.ownership import shared_holders
 from holdfast.models.periods import subscription_owners
 from holdfast.operators.components import connected_components
 from holdfast.operators.joins import merge_join, salted_join
@@ -35,7 +34,7 @@ def check_orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_subscription_owner(spark: SparkSession, source: Source) -> DataFrame:
     """Subscriptions that appear under several customers, with the list of these."""
-    holders = shared_holders(Warehouse.of(spark, source).extract.activity)
+    holders = Warehouse.of(spark, source).holders().where("is_shared")
     return holders.groupBy("subscription_id").agg(
         F.count("*").alias("customer_count"),
         F.sort_array(F.collect_list("customer_id")).alias("customer_ids"),
@@ -48,7 +47,7 @@ def linked_accounts(spark: SparkSession, source: Source) -> DataFrame:
 
     ``account_id`` is the smallest id of the linked group.
     """
-    holders = shared_holders(Warehouse.of(spark, source).extract.activity)
+    holders = Warehouse.of(spark, source).holders().where("is_shared")
     members = connected_components(holders.select("customer_id", "lowest_holder"))
     members = members.toDF("customer_id", "account_id")
     sizes = members.groupBy("account_id").agg(F.count("*").alias("account_size"))

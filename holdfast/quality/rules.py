@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import month_number
 from holdfast.models.periods import as_intervals
 from holdfast.models.specs import MODELS
+from holdfast.operators.coverage import single_bit
 from holdfast.operators.joins import Lookup, salted_join
 from holdfast.operators.overlaps import list_overlaps
 
@@ -54,7 +55,7 @@ class UniquePerMonth(Unique):
     def suspects(self, rows: DataFrame) -> DataFrame:
         """Each month sets one bit. An id with as many bits as rows has no repeat."""
         id_column, month = self.key[0], month_number(self.key[1])
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(month, 64))
+        bit = single_bit(F.pmod(month, 64))
         blocks = rows.groupBy(id_column, F.floor(month / 64)).agg(
             F.count("*").eqNullSafe(F.bit_count(F.bit_or(bit))).alias("is_sound")
         )

@@ -19,6 +19,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # About five million spells as Parquet, which one task sorts or aggregates in a few hundred MB.
 BYTES_PER_PARTITION = 48 * 2**20
+# Beyond this, tracking the shuffle's blocks costs more than letting tasks spill.
+MAX_SHUFFLE_WIDTH = 200_000
 
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -49,7 +51,7 @@ def fit_shuffle_width(spark: SparkSession, input_bytes: int) -> None:
 
     Adaptive execution merges the partitions again in stages that hold less data.
     """
-    needed = input_bytes // BYTES_PER_PARTITION
+    needed = min(input_bytes // BYTES_PER_PARTITION, MAX_SHUFFLE_WIDTH)
     is_chosen = spark.conf.get(SHUFFLE_WIDTH, None) is not None
     if not is_chosen and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
         spark.conf.set(SHUFFLE_WIDTH, needed)

@@ -11,11 +11,12 @@ from typing import TypeAlias
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models import dimensions, fact, periods, rollups, staging
+from holdfast.models import dimensions, fact, ownership, periods, rollups, staging
 from holdfast.models.periods import CUSTOMER, SUBSCRIPTION
 from holdfast.models.specs import MODELS
 from holdfast.operators.intervals import merge_intervals, timeline
 from holdfast.operators.joins import merge_join, salted_join
+from holdfast.operators.skew import has_hot_key
 from holdfast.operators.totals import add_up
 from holdfast.params import DEFAULTS, EVERYONE, LABELS, Params, Segment
 from holdfast.sources import catalog
@@ -184,10 +185,15 @@ class Warehouse:
         """Every customer's periods as an interval frame, each with its neighbours' dates."""
         return merge_intervals(self.spells, CUSTOMER, self.params.gap_tolerance_days)
 
+    @cached_property
+    def has_hot_subscription(self) -> bool:
+        """Probed on first use. Hot customers are always provided for, but these are rare."""
+        return has_hot_key(self.extract.activity, "subscription_id")
+
     @cached_property
     def subscription_timelines(self) -> DataFrame:
         """Every subscription's timeline, with the distinct spells behind each row."""
-        return periods.counted_timeline(self.spells)
+        return periods.counted_timeline(self.spells, is_skewed=self.has_hot_subscription)
 
     @cached_property
     def subscription_summaries(self) -> DataFrame:
@@ -224,8 +230,16 @@ class Warehouse:
         """The columns of ``dim_subscription`` that describe span, live days and lapses."""
         if self.is_stored("dim_subscription"):
             return self.table("dim_subscription")
-        timelines = timeline(self.spells, SUBSCRIPTION)
-        return dimensions.measure_subscriptions(timelines, self.params.gap_tolerance_days)
+        return self.subscription_summaries
+
+    def holders(self) -> DataFrame:
+        """Every pair of subscription and customer in the raw rows, malformed ones included."""
+        return ownership.list_holders(self.extract.activity, is_skewed=self.has_hot_subscription)
+
+    def holdings(self, segment: Segment = EVERYONE) -> DataFrame:
+        """The subscriptions that registered customers have ever held, with their labels."""
+        held, activity = ownership.sum_holdings(self.holders()), self.extract.activity
+        return salted_join(held, self.labels(segment), "customer_id", sized_by=activity)
 
     def month_runs(self, last_month: int, segment: Segment = EVERYONE) -> DataFrame:
         """Registered customers' unbroken runs of active months, with their labels."""
@@ -261,18 +275,15 @@ class Warehouse:
 
     def sweep_subscriptions(self, by: Sequence[str], segment: Segment) -> DataFrame:
         """Live subscriptions for each ``day`` of the daily mart, under their owners' labels."""
-        reach = timedelta(days=self.params.gap_tolerance_days)
-        is_recent = F.col("end") >= self.params.daily_start_date - reach
+        is_recent = F.col("end") >= self.params.daily_start_date
         if self.is_stored("dim_subscription"):
             timelines = self.subscription_timelines
-            if not timelines.is_cached:
-                timelines = timeline(self.spells.where(is_recent), SUBSCRIPTION)
             labels = segment.select(self.table("dim_subscription").select(*SUBSCRIPTION, *LABELS))
             labelled = merge_join(timelines.where(is_recent), labels, "subscription_id")
         else:
-            timelines = periods.owned_timeline(self.spells).where(is_recent)
-            labels = self.labels(segment)
-            labelled = salted_join(timelines, labels, "customer_id", sized_by=self.spells)
+            timelines = periods.owned_timeline(self.spells, is_skewed=self.has_hot_subscription)
+            recent, labels = timelines.where(is_recent), self.labels(segment)
+            labelled = salted_join(recent, labels, "customer_id", sized_by=self.spells)
         return rollups.count_subscriptions_by_day(labelled, by, self.params)
 
     def _staged_labels(self) -> DataFrame:

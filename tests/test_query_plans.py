@@ -37,7 +37,10 @@ def steps_to_first_exchange(plan):
 
 
 @pytest.mark.parametrize("name", [*MODELS, *METRICS, *AUDITS])
-def test_activity_is_combined_or_salted_before_it_is_shuffled(spark, small, spark_setting, name):
+def test_with_hot_keys_activity_is_combined_or_salted_before_it_is_shuffled(
+    spark, small, spark_setting, monkeypatch, name
+):
+    monkeypatch.setattr(Warehouse, "has_hot_subscription", True)
     spark_setting("spark.sql.maxMetadataStringLength", "1000")
     rows = Warehouse(spark, small).derive(name) if name in MODELS else REPORTS[name](spark, small)
     for steps in steps_to_first_exchange(plan_of(rows)):
@@ -65,7 +68,7 @@ def test_metric_plan_scales(spark, small, as_if_large, name):
     [
         ("stg_activity", 0),
         ("customer_periods", 2),
-        ("subscription_periods", 3),
+        ("subscription_periods", 1),
         ("dim_customer", 4),
         ("fct_customer_month", 7),
     ],

@@ -2,7 +2,7 @@
 
 import pytest
 
-from holdfast import Segment
+from holdfast import Segment, Warehouse
 from holdfast.definitions import definition
 from holdfast.metrics import cohorts, monthly, overview
 from holdfast.reports import REPORTS
@@ -47,6 +47,14 @@ FROM_STORED_MARTS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def hot(tmp_path_factory):
+    """The odd extract plus one subscription with many copies of spells of many customers."""
+    tables = odd_tables()
+    tables["activity"] += [(who, 5, *days) for who, _, *days in tables["activity"][:30]] * 3000
+    return write_extract(tmp_path_factory.mktemp("hot"), **tables)
+
+
 @pytest.mark.parametrize("name", EXACT)
 def test_report_matches_its_definition(spark, odd, small, empty, name):
     assert_job_matches_sql(spark, REPORTS[name], definition(name), [odd, small, empty])
@@ -57,6 +65,23 @@ def test_stored_marts_give_the_same_report(spark, built, odd, name):
     assert_matches_sql(REPORTS[name](spark, built), definition(name), odd)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "subscription_periods",
+        "dim_subscription",
+        "active_users_daily_total",
+        "peak_concurrent_subscriptions",
+        "check_subscription_owner",
+        "kpis",
+    ],
+)
+def test_a_hot_subscription_takes_another_way_to_the_same_result(spark, odd, hot, name):
+    assert Warehouse(spark, hot).has_hot_subscription
+    assert not Warehouse(spark, odd).has_hot_subscription
+    assert_matches_sql(REPORTS[name](spark, hot), definition(name), hot)
+
+
 @pytest.mark.parametrize("name", ["kpis", "retention_curve", "active_users_daily_total"])
 def test_a_segment_counts_as_if_no_one_else_were_registered(spark, odd, built, tmp_path, name):
     tables = odd_tables()

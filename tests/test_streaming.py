@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the order of arrival, the batches and the restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -86,6 +88,27 @@ def test_a_stream_without_files_has_an_empty_table(spark, tmp_path, name):
     assert rows_of(STREAMS[name](spark, source)) == []
 
 
+def test_a_polling_stream_picks_up_later_files_until_it_is_stopped(spark, tmp_path):
+    name = "stream_customer_periods"
+    source = deliver(tmp_path, STREAMED[name], range(1))
+    later = deliver(tmp_path / "later", STREAMED[name], range(1, FILES))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(STREAMS[name], spark, source, None, Pacing(poll_interval="1 second"))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            for file in Path(later, "activity.parquet").iterdir():
+                (tmp_path / "activity.parquet" / file.name).hardlink_to(file)
+            # The first wait can end with a poll that began before the files came.
+            for _ in range(2):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_matches_sql(job.result(), expected_sql(name), source)
+
+
 def test_rejected_rows_go_to_the_quarantine_and_nowhere_else(spark, odd, tmp_path):
     ingest.stream_spell_ingest(spark, odd, str(tmp_path))
     store = TableStore(spark, str(tmp_path))
