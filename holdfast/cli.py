@@ -33,6 +33,9 @@ NOT_BUILT = 4
 
 SHOWN_ROWS = 100
 
+# How a value is read from text, by the type of its default.
+_READERS = {int: int, float: float, str: str, date: date.fromisoformat}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -90,9 +93,15 @@ def _stream(args: Arguments) -> None:
 def _report(args: Arguments) -> None:
     """Run one report, from stored marts where the target has them."""
     report, segment = REPORTS[args.name], Segment(args.country, args.group)
+    defaults = {name: part.default for name, part in inspect.signature(report).parameters.items()}
     options = {} if segment == EVERYONE else {"segment": segment}
-    if options and "segment" not in inspect.signature(report).parameters:
+    if options and "segment" not in defaults:
         raise SystemExit(f"{args.name} can't be filtered by country or group")
+    settable = {name: _READERS[type(v)] for name, v in defaults.items() if type(v) in _READERS}
+    for name, text in args.set:
+        if name not in settable:
+            raise SystemExit(f"{args.name} has no option {name}; it has {sorted(settable)}")
+        options[name] = settable[name](text)
     warehouse = _warehouse(args)
     _emit(report(warehouse.spark, warehouse, **options), args)
 
@@ -156,6 +165,14 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("report", _report, needs_target=False)
     options.add_argument("name", choices=REPORTS, metavar="NAME", help="see the list command")
+    options.add_argument(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("OPTION", "VALUE"),
+        help="an option of the report, such as max_tenure 24",
+    )
     _add_segment(options)
 
     command("ask", _ask, needs_target=False).add_argument("sql", nargs="?")
@@ -167,7 +184,7 @@ def _add_params(options: argparse.ArgumentParser) -> None:
     for field in fields(Params):
         options.add_argument(
             "--" + field.name.replace("_", "-"),
-            type=date.fromisoformat if isinstance(field.default, date) else int,
+            type=_READERS[type(field.default)],
             default=field.default,
             help="default: %(default)s",
         )

@@ -1,42 +1,33 @@
 """Finding keys that hold too many rows for one task.
 
-Sizes are estimated from a small probe of the rows. They only steer how work is spread; results
-always cover every row and don't depend on the estimate.
+Sizes are estimated from a small probe of the key column. They only steer how work is spread;
+results always cover every row and don't depend on the estimate.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.measures import is_drawn
-
 # A key is hot from this many rows on. That is far below what strains a task, so the probe, which
 # sees about 20 rows of such a key, can't miss one that matters.
 HOT_KEY_ROWS = 10_000
 PROBE_SHARE = 0.002
-# Bounds the broadcast list of hot keys. Any further ones are left to adaptive skew splitting.
 MAX_HOT_KEYS = 1_000
 MAX_SLICES = 1_000_000
 
 
-def has_hot_key(rows: DataFrame, key: str) -> bool:
-    """Whether any key is hot, be it through exact copies. This reads the key column once."""
-    sizes = rows.select(key).sample(PROBE_SHARE, seed=0).groupBy(key).count()
-    return not sizes.where(F.col("count") > PROBE_SHARE * HOT_KEY_ROWS).isEmpty()
-
-
-def slices_per_hot_key(rows: DataFrame, key: str) -> DataFrame:
-    """The heaviest hot keys, each with the number of ``_slices`` to deal its rows into.
+def find_hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
+    """The hot keys, each with a number of slices that would cool it. This runs a Spark job.
 
-    The probe is drawn by row content, so every evaluation of this frame gives the same answer.
+    At most the ``MAX_HOT_KEYS`` heaviest are returned.
     """
-    slices = F.ceil(F.count("*") / (PROBE_SHARE * HOT_KEY_ROWS))
-    return (
-        rows.where(is_drawn(PROBE_SHARE, *rows.columns))
-        .groupBy(key)
-        .agg(F.least(slices, F.lit(MAX_SLICES)).cast("int").alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), key)
-        .limit(MAX_HOT_KEYS)
-    )
+    seen_per_slice = PROBE_SHARE * HOT_KEY_ROWS
+    sizes = rows.select(key).sample(PROBE_SHARE, seed=0).groupBy(key).count()
+    heaviest = sizes.where(F.col("count") > seen_per_slice).orderBy(F.desc("count"))
+    return {
+        value: min(math.ceil(seen / seen_per_slice), MAX_SLICES)
+        for value, seen in heaviest.take(MAX_HOT_KEYS)
+    }

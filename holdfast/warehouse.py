@@ -16,7 +16,7 @@ from holdfast.models.periods import CUSTOMER, SUBSCRIPTION
 from holdfast.models.specs import MODELS
 from holdfast.operators.intervals import merge_intervals, timeline
 from holdfast.operators.joins import merge_join, salted_join
-from holdfast.operators.skew import has_hot_key
+from holdfast.operators.skew import find_hot_keys
 from holdfast.operators.totals import add_up
 from holdfast.params import DEFAULTS, EVERYONE, LABELS, Params, Segment
 from holdfast.sources import catalog
@@ -27,7 +27,7 @@ Source: TypeAlias = "str | Warehouse"
 
 
 class Warehouse:
-    """Hands out the models, and the steps between them, as lazy DataFrames.
+    """Hands out the models, and the steps between them, as DataFrames.
 
     A mart is read from ``target`` if it was stored there from this very extract with the same
     parameters. Otherwise it is derived from the raw tables, so a stale mart is never read.
@@ -158,7 +158,7 @@ class Warehouse:
                     self.subscription_summaries,
                     self.labels(),
                     self.params.snapshot_date,
-                    sized_by=self.spells,
+                    sized_by=self.extract.activity,
                 )
             case "fct_customer_month":
                 levels = self.holding_levels(self.params.snapshot_month)
@@ -188,7 +188,7 @@ class Warehouse:
     @cached_property
     def has_hot_subscription(self) -> bool:
         """Probed on first use. Hot customers are always provided for, but these are rare."""
-        return has_hot_key(self.extract.activity, "subscription_id")
+        return bool(find_hot_keys(self.extract.activity, "subscription_id"))
 
     @cached_property
     def subscription_timelines(self) -> DataFrame:
@@ -283,7 +283,7 @@ class Warehouse:
         else:
             timelines = periods.owned_timeline(self.spells, is_skewed=self.has_hot_subscription)
             recent, labels = timelines.where(is_recent), self.labels(segment)
-            labelled = salted_join(recent, labels, "customer_id", sized_by=self.spells)
+            labelled = salted_join(recent, labels, "customer_id", sized_by=self.extract.activity)
         return rollups.count_subscriptions_by_day(labelled, by, self.params)
 
     def _staged_labels(self) -> DataFrame:

@@ -41,6 +41,15 @@ def test_a_report_takes_a_segment_only_if_it_can_use_one(spark, odd, tmp_path):
         main(["report", "lapse_stats", *choice])
 
 
+def test_report_options_are_read_by_the_type_of_their_default(spark, odd, tmp_path):
+    command = ["report", "cohort_heatmap", "--source", odd, "--output", str(tmp_path / "report")]
+    assert main([*command, "--set", "max_tenure", "2", "--set", "first_cohort", "1960-01-01"]) == 0
+    heatmap = spark.read.parquet(str(tmp_path / "report"))
+    assert heatmap.columns[-1] == "m2" and heatmap.where("year(cohort_month) = 1968").count() == 2
+    with pytest.raises(SystemExit, match="max_tenure"):
+        main([*command, "--set", "tenure", "2"])
+
+
 def test_stream_command(spark, odd, tmp_path, capsys):
     assert main(["stream", "stream_load_monitor", "--source", odd, "--target", str(tmp_path)]) == 0
     assert "2024-08-17" in capsys.readouterr().out

@@ -132,7 +132,7 @@ def skewed(spark):
     third = F.col("id") % 3
     key = F.when(third < 2, third).when(F.col("id") % 50 != 0, F.col("id") % 40)
     lookup = spark.range(1, 30).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    return spark.range(300_000).withColumn("key", key), lookup
+    return spark.range(300_000, numPartitions=32).withColumn("key", key), lookup
 
 
 def digest(rows):
@@ -147,13 +147,15 @@ def test_salted_join_equals_the_plain_join(skewed, how):
     )
 
 
-def test_salted_join_spreads_a_hot_key_over_tasks(skewed, spark_setting):
-    spark_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["distinct rows", "copies"])
+def test_salted_join_spreads_a_hot_key_over_tasks(skewed, spark_setting, columns):
     spark_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    joined = joins.salted_join(*skewed, "key").withColumn("task", F.spark_partition_id())
-    per_task = joined.groupBy("task").agg(F.count_if(F.col("key") == 1).alias("hot_rows"))
+    rows, lookup = skewed
+    joined = joins.salted_join(rows.select(*columns), lookup, "key")
+    tasks = joined.withColumn("task", F.spark_partition_id())
+    per_task = tasks.groupBy("task").agg(F.count_if(F.col("key") == 1).alias("hot_rows"))
     hot_rows = [count for (count,) in rows_of(per_task, "hot_rows")]
-    assert max(hot_rows) <= 0.6 * sum(hot_rows)
+    assert max(hot_rows) <= 0.5 * sum(hot_rows)
 
 
 def test_salted_join_refuses_joins_that_keep_the_lookup_side(skewed):

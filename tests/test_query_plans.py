@@ -19,7 +19,7 @@ def assert_scales(frame):
     plan = plan_of(frame)
     assert not FORBIDDEN.search(plan)
     for broadcast in plan.split("BroadcastExchange")[1:]:
-        assert "TakeOrderedAndProject" in "".join(broadcast.splitlines()[:4])
+        assert "LocalTableScan" in broadcast.splitlines()[1]
 
 
 def steps_to_first_exchange(plan):
@@ -36,11 +36,17 @@ def steps_to_first_exchange(plan):
                 yield "\n".join(upwards[: moves[0] + 1])
 
 
+@pytest.fixture
+def as_if_skewed(monkeypatch):
+    """Plan as if every probe found a hot key."""
+    for module in ("holdfast.warehouse", "holdfast.operators.joins"):
+        monkeypatch.setattr(f"{module}.find_hot_keys", lambda rows, key: {1: 50})
+
+
 @pytest.mark.parametrize("name", [*MODELS, *METRICS, *AUDITS])
 def test_with_hot_keys_activity_is_combined_or_salted_before_it_is_shuffled(
-    spark, small, spark_setting, monkeypatch, name
+    spark, small, spark_setting, as_if_skewed, name
 ):
-    monkeypatch.setattr(Warehouse, "has_hot_subscription", True)
     spark_setting("spark.sql.maxMetadataStringLength", "1000")
     rows = Warehouse(spark, small).derive(name) if name in MODELS else REPORTS[name](spark, small)
     for steps in steps_to_first_exchange(plan_of(rows)):
@@ -54,12 +60,12 @@ def as_if_large(spark_setting):
 
 
 @pytest.mark.parametrize("name", MODELS)
-def test_model_plan_scales(spark, small, as_if_large, name):
+def test_model_plan_scales(spark, small, as_if_large, as_if_skewed, name):
     assert_scales(Warehouse(spark, small).derive(name))
 
 
 @pytest.mark.parametrize("name", METRICS)
-def test_metric_plan_scales(spark, small, as_if_large, name):
+def test_metric_plan_scales(spark, small, as_if_large, as_if_skewed, name):
     assert_scales(REPORTS[name](spark, small))
 
 
