@@ -108,7 +108,7 @@ def peak_concurrent_subscriptions(spark: SparkSession, source: Source) -> DataFr
     warehouse = Warehouse.of(spark, source)
     snapshot = warehouse.params.snapshot_date
     spells = cut_at(warehouse.spells, snapshot)
-    timelines = timeline(spells, SUBSCRIPTION + CUSTOMER, is_skewed=warehouse.has_hot_subscription)
+    timelines = timeline(spells, SUBSCRIPTION + CUSTOMER, warehouse.hot_subscriptions)
     levels = open_levels(timelines, CUSTOMER, {"held": Span.newly_covered()}, last=snapshot)
     held, days = F.col("held"), days_inclusive("start", "end")
     return (
@@ -130,7 +130,7 @@ def gap_tolerance_sweep(
     """How each gap tolerance would change the periods of customers and of subscriptions."""
     warehouse = Warehouse.of(spark, source)
     timelines = {
-        "customer": timeline(warehouse.spells, CUSTOMER),
+        "customer": timeline(warehouse.spells, CUSTOMER, warehouse.hot_customers),
         "subscription": warehouse.subscription_timelines,
     }
     return union_all(_sweep_grain(grain, rows, tolerances) for grain, rows in timelines.items())

@@ -11,6 +11,7 @@ from holdfast.functions.dates import days_between, days_inclusive
 from holdfast.models.staging import UNKNOWN_GROUP
 from holdfast.operators.intervals import opens_period
 from holdfast.operators.joins import merge_join, salted_join
+from holdfast.operators.skew import HotKeys
 
 
 def label_customers(customers: DataFrame, acquisitions: DataFrame) -> DataFrame:
@@ -54,13 +55,12 @@ def summarise_subscriptions(counted: DataFrame, tolerance: int) -> DataFrame:
 
 
 def describe_subscriptions(
-    summaries: DataFrame, labels: DataFrame, snapshot_date: date, sized_by: DataFrame
+    summaries: DataFrame, labels: DataFrame, snapshot_date: date, hot_customers: HotKeys
 ) -> DataFrame:
     """The ``dim_subscription`` model: summaries plus what depends on the owner and the snapshot.
 
     One account can own a large share of all subscriptions. Its first subscription is therefore
-    found by an aggregate, not by ranking them, and joined back with salt. ``sized_by`` is any cheap
-    frame in which customers are about as frequent as among the summaries.
+    found by an aggregate, not by ranking them, and joined back with salt.
     """
     start_then_id = F.struct("subscription_start_date", "subscription_id")
     firsts = summaries.groupBy("customer_id").agg(
@@ -71,5 +71,5 @@ def describe_subscriptions(
         "is_first_subscription": F.col("subscription_id") == F.col("first_subscription_id"),
         "is_live_at_snapshot": F.col("subscription_end_date") >= F.lit(snapshot_date),
     }
-    owned = salted_join(summaries, owners, "customer_id", "left", sized_by=sized_by)
+    owned = salted_join(summaries, owners, "customer_id", "left", hot_customers)
     return owned.withColumns(flags).drop("first_subscription_id")

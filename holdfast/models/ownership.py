@@ -13,20 +13,21 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.measures import total
 from holdfast.operators.joins import salted_join
+from holdfast.operators.skew import HotKeys
 
 
-def list_holders(activity: DataFrame, *, is_skewed: bool) -> DataFrame:
+def list_holders(activity: DataFrame, hot: HotKeys) -> DataFrame:
     """One row per subscription and customer, with the ``row_count`` of their activity rows.
 
     ``lowest_holder`` and ``is_shared`` describe the subscription as a whole. They come from a
     window, or from an aggregate and a salted join if a subscription is hot.
     """
-    rows = activity if is_skewed else activity.repartition("subscription_id")
+    rows = activity if hot.slices else activity.repartition("subscription_id")
     pairs = rows.groupBy("subscription_id", "customer_id").agg(F.count("*").alias("row_count"))
     ends = {"lowest_holder": F.min("customer_id"), "highest_holder": F.max("customer_id")}
-    if is_skewed:
+    if hot.slices:
         ranges = activity.groupBy("subscription_id").agg(*[ends[end].alias(end) for end in ends])
-        holders = salted_join(pairs, ranges, "subscription_id", sized_by=activity)
+        holders = salted_join(pairs, ranges, "subscription_id", hot=hot)
     else:
         subscription = Window.partitionBy("subscription_id")
         holders = pairs.withColumns({end: ends[end].over(subscription) for end in ends})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_number
@@ -16,6 +16,7 @@ from holdfast.operators.intervals import (
     period_index,
     previous_end,
 )
+from holdfast.operators.skew import HotKeys
 from holdfast.operators.totals import union_all
 
 CUSTOMER = ("customer_id",)
@@ -74,39 +75,35 @@ def active_month_runs(intervals: DataFrame, last_month: int) -> DataFrame:
 
 def subscription_owners(spells: DataFrame) -> DataFrame:
     """Each subscription's owner: the smallest customer id in its spells."""
-    return spells.groupBy(*SUBSCRIPTION).agg(F.min("customer_id").alias("customer_id"))
+    return spells.groupBy(*SUBSCRIPTION).agg(_lowest_customer())
 
 
-def counted_timeline(spells: DataFrame, *, is_skewed: bool) -> DataFrame:
-    """Subscription timelines with each row's smallest customer and distinct ``spell_count``.
+def counted_timeline(spells: DataFrame, hot: HotKeys) -> DataFrame:
+    """Subscription timelines with each row's smallest customer and distinct ``spell_count``."""
+
+    def per_start(rows: DataFrame) -> DataFrame:
+        counted = F.count("*").alias("spell_count")
+        return longest_per_start(rows.distinct(), SUBSCRIPTION, _lowest_customer(), counted)
 
-    Normally one shuffle and sort do, with repeats counting 0. If a subscription is hot, repeats and
-    equal starts are first combined in aggregates, which spread it over the cluster.
-    """
-    if is_skewed:
-        per_start = longest_per_start(
-            spells.distinct(),
-            SUBSCRIPTION,
-            F.min("customer_id").alias("customer_id"),
-            F.count("*").alias("spell_count"),
-        )
-        return per_start.withColumn("previous_end", previous_end(SUBSCRIPTION))
     identity = ("start", "end", "customer_id")
     ordered = Window.partitionBy(*SUBSCRIPTION).orderBy(*identity)
     row_before = F.struct(*[F.lag(name).over(ordered).alias(name) for name in identity])
-    return spells.withColumns(
+    is_repeat = F.struct(*identity) == row_before
+    return hot.combine(spells.withColumn("spell_count", F.lit(1)), per_start).withColumns(
         {
-            "spell_count": F.when(F.struct(*identity) == row_before, 0).otherwise(1),
+            "spell_count": F.when(is_repeat, 0).otherwise(F.col("spell_count")),
             "previous_end": F.max("end").over(rows_before(ordered)),
         }
     )
 
 
-def owned_timeline(spells: DataFrame, *, is_skewed: bool) -> DataFrame:
+def owned_timeline(spells: DataFrame, hot: HotKeys) -> DataFrame:
     """Subscription timelines with the owner as ``customer_id`` on every row."""
-    if is_skewed:
-        spells = longest_per_start(spells, SUBSCRIPTION, F.min("customer_id").alias("customer_id"))
-    return spells.withColumns(
+
+    def per_start(rows: DataFrame) -> DataFrame:
+        return longest_per_start(rows, SUBSCRIPTION, _lowest_customer())
+
+    return hot.combine(spells, per_start).withColumns(
         {
             "previous_end": previous_end(SUBSCRIPTION),
             "customer_id": F.min("customer_id").over(all_rows(in_time_order(SUBSCRIPTION))),
@@ -120,10 +117,14 @@ def merge_subscription_spells(counted: DataFrame, tolerance: int) -> DataFrame:
         counted.withColumn("period_index", period_index(SUBSCRIPTION, tolerance))
         .groupBy(*SUBSCRIPTION, "period_index")
         .agg(
-            F.min("customer_id").alias("customer_id"),
+            _lowest_customer(),
             F.min("start").alias("active_period_start"),
             F.max("end").alias("active_period_end"),
             F.sum("spell_count").alias("spell_count"),
         )
         .withColumn("is_first_active_period", F.col("period_index") == 1)
     )
+
+
+def _lowest_customer() -> Column:
+    return F.min("customer_id").alias("customer_id")

@@ -4,7 +4,7 @@ An *interval frame* has the columns ``start`` and ``end``, both included and wit
 ``start <= end``. They hold dates, or whole numbers such as month numbers; a single date or number
 is called a *step*.
 
-Any key may hold a large share of all rows. Operators therefore aggregate on the key together with
-a step before they bring a key's rows into one task, which then sees at most one row per step of
-the calendar. A caller may skip this only after probing that no key is hot.
+Any key may hold a large share of all rows. Before operators bring such a key's rows into one task,
+they aggregate them on the key together with a step, so that the task sees at most one row per step
+of the calendar. Given the hot keys they do this for those alone, and otherwise for all keys.
 """

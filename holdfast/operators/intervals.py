@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.windows import all_rows, rows_before, rows_so_far
+from holdfast.operators.skew import HotKeys
 
 
 def in_time_order(keys: Sequence[str]) -> WindowSpec:
@@ -41,15 +43,13 @@ def previous_end(keys: Sequence[str]) -> Column:
     return F.max("end").over(rows_before(in_time_order(keys)))
 
 
-def timeline(intervals: DataFrame, keys: Sequence[str], *, is_skewed: bool = True) -> DataFrame:
+def timeline(intervals: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """Each key's intervals with their ``previous_end``.
 
     Gaps, period counts and newly covered steps can all be read off single rows of a timeline, so
-    summaries and sweeps need not merge it into periods first. Where no key is hot, pass
-    ``is_skewed=False`` to save the shuffle that keeps only the longest interval per start.
+    summaries and sweeps need not merge it into periods first.
     """
-    rows = longest_per_start(intervals, keys) if is_skewed else intervals
-    return rows.select(*keys, "start", "end", previous_end(keys).alias("previous_end"))
+    return _few_per_key(intervals, keys, hot).withColumn("previous_end", previous_end(keys))
 
 
 def opens_period(tolerance: int = 0) -> Column:
@@ -69,13 +69,15 @@ def period_index(keys: Sequence[str], tolerance: int = 0) -> Column:
     return F.count_if(opens_period(tolerance)).over(in_time_order(keys))
 
 
-def merge_intervals(intervals: DataFrame, keys: Sequence[str], tolerance: int = 0) -> DataFrame:
+def merge_intervals(
+    intervals: DataFrame, keys: Sequence[str], tolerance: int = 0, hot: HotKeys | None = None
+) -> DataFrame:
     """Merge each key's intervals into periods; see :func:`chain_intervals` for the result."""
-    return chain_intervals(longest_per_start(intervals, keys), keys, tolerance)
+    return chain_intervals(_few_per_key(intervals, keys, hot), keys, tolerance)
 
 
 def chain_intervals(intervals: DataFrame, keys: Sequence[str], tolerance: int = 0) -> DataFrame:
-    """Merge intervals that already have distinct starts per key.
+    """Merge intervals of which no key has too many for one task.
 
     Returns the keys, ``period_index``, ``start`` and ``end``, and for context ``previous_end``,
     ``next_start`` and the key's ``first_start``.
@@ -99,3 +101,10 @@ def chain_intervals(intervals: DataFrame, keys: Sequence[str], tolerance: int =
         F.lead("start").over(ordered).alias("next_start"),
         F.first("start").over(rows_so_far(ordered)).alias("first_start"),
     )
+
+
+def _few_per_key(intervals: DataFrame, keys: Sequence[str], hot: HotKeys | None) -> DataFrame:
+    """Keep only the longest interval per start for the ``hot`` keys or, if unknown, for all."""
+    rows = intervals.select(*keys, "start", "end")
+    thin = partial(longest_per_start, keys=keys)
+    return hot.combine(rows, thin) if hot else thin(rows)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.skew import find_hot_keys
+from holdfast.operators.skew import HotKeys
 from holdfast.session import materialise, small_frame
 
 # Lookups are a few fixed-width columns wide, so this many rows take about 100 MB as a hash table.
@@ -23,33 +23,30 @@ def merge_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner")
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "inner",
-    *,
-    sized_by: DataFrame | None = None,
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key, spreading hot keys over many tasks.
 
     A hot key's rows are dealt into slices, and its lookup row is repeated once per slice. The
-    result equals that of the plain join for ``how`` in inner, left, left_semi and left_anti. Hot
-    keys are sought in ``sized_by`` if given, which saves computing expensive ``rows`` twice. Should
-    there be more than are listed, adaptive execution splits the partitions of the rest.
+    result equals that of the plain join for ``how`` in inner, left, left_semi and left_anti.
+    Passing the ``hot`` keys saves computing ``rows`` once more to probe them. Should there be more
+    than are listed, adaptive execution splits the partitions of the rest.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    hot_keys = find_hot_keys(rows if sized_by is None else sized_by, key)
-    if not hot_keys:
+    hot = hot or HotKeys.probe(rows, key)
+    if not hot.slices:
         return merge_join(rows, lookup, key, how)
 
     columns = f"{key} {rows.schema[key].dataType.simpleString()}, _slices int"
-    hot = F.broadcast(small_frame(rows.sparkSession, hot_keys.items(), columns))
+    listed = F.broadcast(small_frame(rows.sparkSession, hot.slices.items(), columns))
     slices = F.coalesce("_slices", F.lit(1))
     # The partition number separates exact copies. Unlike a random salt, it is the same on a retry.
     salt = F.hash(*rows.columns, F.spark_partition_id())
-    dealt = rows.join(hot, key, "left").select(*rows.columns, F.pmod(salt, slices).alias("_slice"))
-    repeated = lookup.join(hot, key, "left").select(
+    dealt = rows.join(listed, key, "left").select(
+        *rows.columns, F.pmod(salt, slices).alias("_slice")
+    )
+    repeated = lookup.join(listed, key, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
     return dealt.join(repeated.hint("merge"), [key, "_slice"], how).drop("_slice")

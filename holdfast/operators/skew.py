@@ -1,4 +1,4 @@
-"""Finding keys that hold too many rows for one task.
+"""Finding keys that hold too many rows for one task, and giving them a path of their own.
 
 Sizes are estimated from a small probe of the key column. They only steer how work is spread;
 results always cover every row and don't depend on the estimate.
@@ -7,6 +7,8 @@ results always cover every row and don't depend on the estimate.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +21,34 @@ MAX_HOT_KEYS = 1_000
 MAX_SLICES = 1_000_000
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
-    """The hot keys, each with a number of slices that would cool it. This runs a Spark job.
-
-    At most the ``MAX_HOT_KEYS`` heaviest are returned.
-    """
-    seen_per_slice = PROBE_SHARE * HOT_KEY_ROWS
-    sizes = rows.select(key).sample(PROBE_SHARE, seed=0).groupBy(key).count()
-    heaviest = sizes.where(F.col("count") > seen_per_slice).orderBy(F.desc("count"))
-    return {
-        value: min(math.ceil(seen / seen_per_slice), MAX_SLICES)
-        for value, seen in heaviest.take(MAX_HOT_KEYS)
-    }
+@dataclass(frozen=True)
+class HotKeys:
+    """The heaviest hot values of a ``key`` column, each with enough ``slices`` to cool it."""
+
+    key: str
+    slices: dict[object, int]
+
+    @classmethod
+    def probe(cls, rows: DataFrame, key: str) -> HotKeys:
+        """Find them with one Spark job, which returns at most ``MAX_HOT_KEYS`` rows."""
+        seen_per_slice = PROBE_SHARE * HOT_KEY_ROWS
+        sizes = rows.select(key).dropna().sample(PROBE_SHARE, seed=0).groupBy(key).count()
+        heaviest = sizes.where(F.col("count") > seen_per_slice).orderBy(F.desc("count"), key)
+        slices = {
+            value: min(math.ceil(seen / seen_per_slice), MAX_SLICES)
+            for value, seen in heaviest.take(MAX_HOT_KEYS)
+        }
+        return cls(key, slices)
+
+    def combine(self, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Pass the rows of hot keys through an ``aggregate`` that leaves each key only a few.
+
+        The other rows skip that extra shuffle. If the list of hot keys is full, there may be more
+        of them, so all rows are aggregated.
+        """
+        if not self.slices:
+            return rows
+        if len(self.slices) >= MAX_HOT_KEYS:
+            return aggregate(rows)
+        is_hot = F.col(self.key).isin(list(self.slices)) & F.col(self.key).isNotNull()
+        return rows.where(~is_hot).unionByName(aggregate(rows.where(is_hot)))

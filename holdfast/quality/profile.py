@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.measures import total
 from holdfast.models.staging import has_null_date, is_reversed, is_well_formed
 from holdfast.operators.joins import Lookup, merge_join, salted_join
+from holdfast.operators.skew import HotKeys
 from holdfast.operators.totals import union_all
 from holdfast.warehouse import Source, Warehouse
 
@@ -64,7 +65,8 @@ def dropped_spells(spark: SparkSession, source: Source) -> DataFrame:
     dropped = malformed.groupBy(*activity.columns).agg(F.count("*").alias("copies"))
     affected = Lookup.of_keys(malformed, "subscription_id")
     surviving = affected.matching(warehouse.spells).groupBy("subscription_id").count()
-    return salted_join(dropped, surviving, "subscription_id", "left", sized_by=malformed).select(
+    hot = HotKeys.probe(malformed, "subscription_id")
+    return salted_join(dropped, surviving, "subscription_id", "left", hot).select(
         *activity.columns,
         reason.alias("reason"),
         "copies",

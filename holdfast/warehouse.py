@@ -16,7 +16,7 @@ from holdfast.models.periods import CUSTOMER, SUBSCRIPTION
 from holdfast.models.specs import MODELS
 from holdfast.operators.intervals import merge_intervals, timeline
 from holdfast.operators.joins import merge_join, salted_join
-from holdfast.operators.skew import find_hot_keys
+from holdfast.operators.skew import HotKeys
 from holdfast.operators.totals import add_up
 from holdfast.params import DEFAULTS, EVERYONE, LABELS, Params, Segment
 from holdfast.sources import catalog
@@ -158,7 +158,7 @@ class Warehouse:
                     self.subscription_summaries,
                     self.labels(),
                     self.params.snapshot_date,
-                    sized_by=self.extract.activity,
+                    self.hot_customers,
                 )
             case "fct_customer_month":
                 levels = self.holding_levels(self.params.snapshot_month)
@@ -173,6 +173,16 @@ class Warehouse:
                 raise KeyError(f"there is no model named {name}")
         return MODELS[name].conform(rows)
 
+    # Keys with very many activity rows. Each list is probed once, when a plan first needs it.
+
+    @cached_property
+    def hot_customers(self) -> HotKeys:
+        return HotKeys.probe(self.extract.activity, "customer_id")
+
+    @cached_property
+    def hot_subscriptions(self) -> HotKeys:
+        return HotKeys.probe(self.extract.activity, "subscription_id")
+
     # Steps that several models share. A job pins them when it needs them more than once.
 
     @cached_property
@@ -183,17 +193,13 @@ class Warehouse:
     @cached_property
     def periods(self) -> DataFrame:
         """Every customer's periods as an interval frame, each with its neighbours' dates."""
-        return merge_intervals(self.spells, CUSTOMER, self.params.gap_tolerance_days)
-
-    @cached_property
-    def has_hot_subscription(self) -> bool:
-        """Probed on first use. Hot customers are always provided for, but these are rare."""
-        return bool(find_hot_keys(self.extract.activity, "subscription_id"))
+        tolerance = self.params.gap_tolerance_days
+        return merge_intervals(self.spells, CUSTOMER, tolerance, self.hot_customers)
 
     @cached_property
     def subscription_timelines(self) -> DataFrame:
         """Every subscription's timeline, with the distinct spells behind each row."""
-        return periods.counted_timeline(self.spells, is_skewed=self.has_hot_subscription)
+        return periods.counted_timeline(self.spells, self.hot_subscriptions)
 
     @cached_property
     def subscription_summaries(self) -> DataFrame:
@@ -234,12 +240,12 @@ class Warehouse:
 
     def holders(self) -> DataFrame:
         """Every pair of subscription and customer in the raw rows, malformed ones included."""
-        return ownership.list_holders(self.extract.activity, is_skewed=self.has_hot_subscription)
+        return ownership.list_holders(self.extract.activity, self.hot_subscriptions)
 
     def holdings(self, segment: Segment = EVERYONE) -> DataFrame:
         """The subscriptions that registered customers have ever held, with their labels."""
-        held, activity = ownership.sum_holdings(self.holders()), self.extract.activity
-        return salted_join(held, self.labels(segment), "customer_id", sized_by=activity)
+        held = ownership.sum_holdings(self.holders())
+        return salted_join(held, self.labels(segment), "customer_id", hot=self.hot_customers)
 
     def month_runs(self, last_month: int, segment: Segment = EVERYONE) -> DataFrame:
         """Registered customers' unbroken runs of active months, with their labels."""
@@ -281,9 +287,9 @@ class Warehouse:
             labels = segment.select(self.table("dim_subscription").select(*SUBSCRIPTION, *LABELS))
             labelled = merge_join(timelines.where(is_recent), labels, "subscription_id")
         else:
-            timelines = periods.owned_timeline(self.spells, is_skewed=self.has_hot_subscription)
+            timelines = periods.owned_timeline(self.spells, self.hot_subscriptions)
             recent, labels = timelines.where(is_recent), self.labels(segment)
-            labelled = salted_join(recent, labels, "customer_id", sized_by=self.extract.activity)
+            labelled = salted_join(recent, labels, "customer_id", hot=self.hot_customers)
         return rollups.count_subscriptions_by_day(labelled, by, self.params)
 
     def _staged_labels(self) -> DataFrame:

@@ -15,6 +15,7 @@ from holdfast.operators.components import connected_components
 from holdfast.operators.coverage import BLOCK_STEPS, covered_runs
 from holdfast.operators.intervals import longest_per_start, merge_intervals, timeline
 from holdfast.operators.overlaps import count_overlaps, list_overlaps
+from holdfast.operators.skew import HotKeys
 from holdfast.operators.sweep import Span, count_open
 from holdfast.operators.totals import add_up, exact_median, ranked_histogram
 from holdfast.session import small_frame
@@ -54,8 +55,9 @@ def fused(intervals, tolerance):
     return sorted(periods)
 
 
+@pytest.mark.parametrize("hot", [None, HotKeys("key", {}), HotKeys("key", {3: 2, 8: 2})])
 @pytest.mark.parametrize("tolerance", [0, 1, 7])
-def test_merge_finds_periods_and_their_neighbours(spark, intervals, tolerance):
+def test_merge_finds_periods_and_their_neighbours(spark, intervals, tolerance, hot):
     by_key, expected = defaultdict(list), []
     for key, start, end in fused(intervals, tolerance):
         by_key[key].append((start, end))
@@ -64,7 +66,8 @@ def test_merge_finds_periods_and_their_neighbours(spark, intervals, tolerance):
         for index, (start, end) in enumerate(periods, 1):
             neighbours = padded[index - 1][1], padded[index + 1][0], periods[0][0]
             expected.append((key, index, start, end, *neighbours))
-    assert rows_of(merge_intervals(as_frame(spark, intervals), ["key"], tolerance)) == expected
+    merged = merge_intervals(as_frame(spark, intervals), ["key"], tolerance, hot)
+    assert rows_of(merged) == expected
 
 
 def test_a_hot_key_shrinks_to_one_row_per_start(spark):
@@ -135,6 +138,22 @@ def skewed(spark):
     return spark.range(300_000, numPartitions=32).withColumn("key", key), lookup
 
 
+def test_the_probe_finds_just_the_hot_keys(skewed):
+    assert set(HotKeys.probe(skewed[0], "key").slices) == {0, 1}
+
+
+def test_only_hot_keys_are_combined_unless_their_list_is_full(spark, monkeypatch):
+    rows = small_frame(spark, [(None,), (1,), (2,)] * 2, "key int")
+    hot = HotKeys("key", {1: 2})
+
+    def combined_keys():
+        return [key for (key,) in rows_of(hot.combine(rows, lambda some: some.distinct()))]
+
+    assert combined_keys() == [None, None, 1, 2, 2]
+    monkeypatch.setattr("holdfast.operators.skew.MAX_HOT_KEYS", 1)
+    assert combined_keys() == [None, 1, 2]
+
+
 def digest(rows):
     return rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*sorted(rows.columns)))).first()
 

@@ -6,11 +6,13 @@ import pytest
 
 from holdfast import Warehouse
 from holdfast.models.specs import MODELS
+from holdfast.operators.skew import HotKeys
 from holdfast.reports import REPORTS
 from tests.support import plan_of
 
 METRICS = [name for name, report in REPORTS.items() if ".metrics." in report.__module__]
 AUDITS = [name for name, report in REPORTS.items() if ".quality." in report.__module__]
+HOT_ID = 77
 FORBIDDEN = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
 
@@ -39,18 +41,18 @@ def steps_to_first_exchange(plan):
 @pytest.fixture
 def as_if_skewed(monkeypatch):
     """Plan as if every probe found a hot key."""
-    for module in ("holdfast.warehouse", "holdfast.operators.joins"):
-        monkeypatch.setattr(f"{module}.find_hot_keys", lambda rows, key: {1: 50})
+    monkeypatch.setattr(HotKeys, "probe", lambda rows, key: HotKeys(key, {HOT_ID: 50}))
 
 
 @pytest.mark.parametrize("name", [*MODELS, *METRICS, *AUDITS])
-def test_with_hot_keys_activity_is_combined_or_salted_before_it_is_shuffled(
+def test_rows_of_hot_keys_are_combined_or_salted_before_they_are_shuffled(
     spark, small, spark_setting, as_if_skewed, name
 ):
     spark_setting("spark.sql.maxMetadataStringLength", "1000")
     rows = Warehouse(spark, small).derive(name) if name in MODELS else REPORTS[name](spark, small)
     for steps in steps_to_first_exchange(plan_of(rows)):
-        assert "Aggregate" in steps or "_slice" in steps.splitlines()[-1]
+        lacks_hot_rows = re.search(rf"NOT \(\w+#\d+L = {HOT_ID}\)", steps)
+        assert lacks_hot_rows or "Aggregate" in steps or "_slice" in steps.splitlines()[-1]
 
 
 @pytest.fixture
@@ -73,10 +75,10 @@ def test_metric_plan_scales(spark, small, as_if_large, as_if_skewed, name):
     ("name", "shuffles"),
     [
         ("stg_activity", 0),
-        ("customer_periods", 2),
+        ("customer_periods", 1),
         ("subscription_periods", 1),
-        ("dim_customer", 4),
-        ("fct_customer_month", 7),
+        ("dim_customer", 3),
+        ("fct_customer_month", 6),
     ],
 )
 def test_models_reuse_their_partitioning(spark, small, name, shuffles):

@@ -68,7 +68,9 @@ def test_stored_marts_give_the_same_report(spark, built, odd, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "customer_periods",
         "subscription_periods",
+        "gap_tolerance_sweep",
         "dim_subscription",
         "active_users_daily_total",
         "peak_concurrent_subscriptions",
@@ -76,10 +78,10 @@ def test_stored_marts_give_the_same_report(spark, built, odd, name):
         "kpis",
     ],
 )
-def test_a_hot_subscription_takes_another_way_to_the_same_result(spark, odd, hot, name):
-    assert Warehouse(spark, hot).has_hot_subscription
-    assert not Warehouse(spark, odd).has_hot_subscription
-    assert_matches_sql(REPORTS[name](spark, hot), definition(name), hot)
+def test_hot_keys_take_another_way_to_the_same_result(spark, hot, name):
+    warehouse = Warehouse(spark, hot)
+    assert warehouse.hot_subscriptions.slices and warehouse.hot_customers.slices
+    assert_matches_sql(REPORTS[name](spark, warehouse), definition(name), hot)
 
 
 @pytest.mark.parametrize("name", ["kpis", "retention_curve", "active_users_daily_total"])
