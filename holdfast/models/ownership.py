@@ -22,10 +22,9 @@ def list_holders(activity: DataFrame, hot: HotKeys) -> DataFrame:
     ``lowest_holder`` and ``is_shared`` describe the subscription as a whole. They come from a
     window, or from an aggregate and a salted join if a subscription is hot.
     """
-    rows = activity if hot.slices else activity.repartition("subscription_id")
-    pairs = rows.groupBy("subscription_id", "customer_id").agg(F.count("*").alias("row_count"))
+    pairs = activity.groupBy("subscription_id", "customer_id").agg(F.count("*").alias("row_count"))
     ends = {"lowest_holder": F.min("customer_id"), "highest_holder": F.max("customer_id")}
-    if hot.slices:
+    if hot.exist:
         ranges = activity.groupBy("subscription_id").agg(*[ends[end].alias(end) for end in ends])
         holders = salted_join(pairs, ranges, "subscription_id", hot=hot)
     else:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType
 
-from holdfast.operators.skew import HotKeys
-from holdfast.session import materialise, small_frame
+from holdfast.operators.skew import SLICES, HotKeys
+from holdfast.session import materialise
 
 # Lookups are a few fixed-width columns wide, so this many rows take about 100 MB as a hash table.
 MAX_BROADCAST_ROWS = 2_000_000
 
+_SLICE = "_hot_key_slice"
+
 
 def merge_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Sort-merge join for two sides that grow with the data but have few rows per key.
@@ -25,31 +28,29 @@ def merge_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner")
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key, spreading hot keys over many tasks.
+    """Join ``rows`` to a ``lookup`` with few rows per key, spreading hot keys over many tasks.
 
-    A hot key's rows are dealt into slices, and its lookup row is repeated once per slice. The
+    A hot key's rows are dealt into slices, and its lookup rows are repeated once per slice. The
     result equals that of the plain join for ``how`` in inner, left, left_semi and left_anti.
-    Passing the ``hot`` keys saves computing ``rows`` once more to probe them. Should there be more
-    than are listed, adaptive execution splits the partitions of the rest.
+    Passing the ``hot`` keys saves computing ``rows`` once more to probe them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     hot = hot or HotKeys.probe(rows, key)
-    if not hot.slices:
+    if not hot.exist:
         return merge_join(rows, lookup, key, how)
 
-    columns = f"{key} {rows.schema[key].dataType.simpleString()}, _slices int"
-    listed = F.broadcast(small_frame(rows.sparkSession, hot.slices.items(), columns))
-    slices = F.coalesce("_slices", F.lit(1))
     # The partition number separates exact copies. Unlike a random salt, it is the same on a retry.
-    salt = F.hash(*rows.columns, F.spark_partition_id())
-    dealt = rows.join(listed, key, "left").select(
-        *rows.columns, F.pmod(salt, slices).alias("_slice")
-    )
-    repeated = lookup.join(listed, key, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
-    )
-    return dealt.join(repeated.hint("merge"), [key, "_slice"], how).drop("_slice")
+    plain = [
+        F.col(f"`{field.name}`")
+        for field in rows.schema
+        if isinstance(field.dataType, NumericType | DateType)
+    ]
+    salt = F.hash(*plain, F.spark_partition_id())
+    dealt = hot.with_slices(rows).withColumn(_SLICE, F.pmod(salt, F.col(SLICES)))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1))
+    repeated = hot.with_slices(lookup).withColumn(_SLICE, every_slice)
+    return dealt.join(repeated.hint("merge"), [key, _SLICE], how).drop(_SLICE, SLICES)
 
 
 class Lookup:

@@ -6,49 +6,81 @@ results always cover every row and don't depend on the estimate.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this many rows on. That is far below what strains a task, so the probe, which
+from holdfast.session import shuffle_width
+
+# No key is hot below this many rows. That is far below what strains a task, so the probe, which
 # sees about 20 rows of such a key, can't miss one that matters.
 HOT_KEY_ROWS = 10_000
 PROBE_SHARE = 0.002
-MAX_HOT_KEYS = 1_000
-MAX_SLICES = 1_000_000
+# A slice is this fraction of what an average task of a shuffle gets.
+SLICES_PER_TASK = 8
+
+SLICES = "_hot_key_slices"
+_VALUE = "_hot_key_value"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest hot values of a ``key`` column, each with enough ``slices`` to cool it."""
+    """All values of a ``key`` column, null included, that hold more rows than one slice.
+
+    ``listed`` has two columns, the value and its number of slices, and is None if nothing is hot.
+    The rows of a table fill ``SLICES_PER_TASK`` slices per task, so however large it is, it can't
+    have more hot keys than that many times the shuffle's width. The list is safe to broadcast.
+    """
 
     key: str
-    slices: dict[object, int]
+    listed: DataFrame | None = None
 
     @classmethod
     def probe(cls, rows: DataFrame, key: str) -> HotKeys:
-        """Find them with one Spark job, which returns at most ``MAX_HOT_KEYS`` rows."""
-        seen_per_slice = PROBE_SHARE * HOT_KEY_ROWS
-        sizes = rows.select(key).dropna().sample(PROBE_SHARE, seed=0).groupBy(key).count()
-        heaviest = sizes.where(F.col("count") > seen_per_slice).orderBy(F.desc("count"), key)
-        slices = {
-            value: min(math.ceil(seen / seen_per_slice), MAX_SLICES)
-            for value, seen in heaviest.take(MAX_HOT_KEYS)
+        """Find the hot values of one column."""
+        return cls.probe_each(rows, [key])[key]
+
+    @classmethod
+    def probe_each(cls, rows: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
+        """Find the hot values of several columns of the same type, in one scan."""
+        spark, seen = rows.sparkSession, F.col("count")
+        probed = rows.select(*keys).sample(PROBE_SHARE, seed=0)
+        values = probed.select(F.posexplode(F.array(*keys)).alias("column", "value"))
+        sizes = values.groupBy("column", "value").count()
+        all_slices = len(keys) * SLICES_PER_TASK * shuffle_width(spark)
+        slices = F.ceil(seen * all_slices / sizes.agg(F.sum(seen)).scalar()).cast("int")
+        hot = sizes.where(seen > PROBE_SHARE * HOT_KEY_ROWS).withColumn("slices", slices)
+        found = hot.where(F.col("slices") > 1).toArrow()
+        lists = {
+            key: found.filter(pc.field("column") == column).select(["value", "slices"])
+            for column, key in enumerate(keys)
         }
-        return cls(key, slices)
+        return {
+            key: cls(key, spark.createDataFrame(listed) if len(listed) else None)
+            for key, listed in lists.items()
+        }
+
+    @property
+    def exist(self) -> bool:
+        return self.listed is not None
+
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``SLICES``, which is 1 for a key that isn't hot."""
+        marked = self._join(rows, "left").drop(_VALUE)
+        return marked.withColumn(SLICES, F.coalesce(SLICES, F.lit(1)))
 
     def combine(self, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Pass the rows of hot keys through an ``aggregate`` that leaves each key only a few.
 
-        The other rows skip that extra shuffle. If the list of hot keys is full, there may be more
-        of them, so all rows are aggregated.
+        The other rows skip that extra shuffle.
         """
-        if not self.slices:
+        if not self.exist:
             return rows
-        if len(self.slices) >= MAX_HOT_KEYS:
-            return aggregate(rows)
-        is_hot = F.col(self.key).isin(list(self.slices)) & F.col(self.key).isNotNull()
-        return rows.where(~is_hot).unionByName(aggregate(rows.where(is_hot)))
+        return self._join(rows, "left_anti").unionByName(aggregate(self._join(rows, "left_semi")))
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        is_listed = F.col(self.key).eqNullSafe(F.col(_VALUE))
+        return rows.join(F.broadcast(self.listed.toDF(_VALUE, SLICES)), is_listed, how)

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,8 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from holdfast.sources.files import SharedPath
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Tells a width that was fitted to an input, and may grow with the next, from one that a user set.
+FITTED_WIDTH = "spark.holdfast.fittedShuffleWidth"
 # About five million spells as Parquet, which one task sorts or aggregates in a few hundred MB.
 BYTES_PER_PARTITION = 48 * 2**20
 # Beyond this, tracking the shuffle's blocks costs more than letting tasks spill.
@@ -36,6 +41,8 @@ SESSION_SETTINGS = {
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_passing_steps: ContextVar[list[SharedPath] | None] = ContextVar("passing_steps", default=None)
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -46,15 +53,22 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    setting = spark.conf.get
+    return int(setting(SHUFFLE_WIDTH, None) or setting("spark.sql.shuffle.partitions"))
+
+
 def fit_shuffle_width(spark: SparkSession, input_bytes: int) -> None:
     """Widen shuffles so that a partition of the input fits a task, unless a width has been chosen.
 
     Adaptive execution merges the partitions again in stages that hold less data.
     """
     needed = min(input_bytes // BYTES_PER_PARTITION, MAX_SHUFFLE_WIDTH)
-    is_chosen = spark.conf.get(SHUFFLE_WIDTH, None) is not None
-    if not is_chosen and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+    is_chosen = spark.conf.get(SHUFFLE_WIDTH, None) != spark.conf.get(FITTED_WIDTH, None)
+    if not is_chosen and needed > shuffle_width(spark):
         spark.conf.set(SHUFFLE_WIDTH, needed)
+        spark.conf.set(FITTED_WIDTH, needed)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -79,10 +93,28 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
+    if (passing := _passing_steps.get()) is not None:
+        passing.append(SharedPath(spark, folder))
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def passing_scratch() -> Iterator[None]:
+    """Remove the folders that :func:`materialise` makes in this block and thread when it ends.
+
+    Frames that read them must not outlive the block.
+    """
+    made: list[SharedPath] = []
+    outer = _passing_steps.set(made)
+    try:
+        yield
+    finally:
+        _passing_steps.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 @contextmanager
 def pinned(*frames: DataFrame) -> Iterator[None]:
     """Cache frames while several actions read them. Lost blocks are recomputed from lineage."""

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.operators.skew import HotKeys
+from holdfast.session import fit_shuffle_width
 from holdfast.sources.files import SharedPath, fingerprint_files
 
 SOURCES = ("customers", "acq_orders", "activity")
@@ -30,10 +32,12 @@ SCHEMAS = _EXTRACT_SCHEMAS | {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
-    schema = StructType.fromDDL(SCHEMAS[name])
+    """Read one raw table with its declared schema, and widen the session's shuffles to fit it."""
+    schema, location = StructType.fromDDL(SCHEMAS[name]), f"{folder}/{name}.parquet"
     # Partition folders would otherwise add columns of their own.
-    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet").select(*schema.names)
+    rows = spark.read.schema(schema).parquet(location).select(*schema.names)
+    fit_shuffle_width(spark, SharedPath(spark, location).size())
+    return rows
 
 
 def stream_table(
@@ -44,6 +48,7 @@ def stream_table(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     location = f"{folder}/{name}.parquet"
+    fit_shuffle_width(spark, SharedPath(spark, location).size())
     if not SharedPath(spark, location).is_folder():
         # File streams take a folder or a pattern. This pattern matches just the one file.
         location = f"{folder}/{{{name}}}.parquet"
@@ -114,6 +119,11 @@ class Extract:
     def activity(self) -> DataFrame:
         return self.table("activity")
 
+    @cached_property
+    def hot_keys(self) -> dict[str, HotKeys]:
+        """The customers and subscriptions with very many activity rows, probed once for both."""
+        return HotKeys.probe_each(self.activity, ["customer_id", "subscription_id"])
+
     def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> Extract:
         """The extract with the same filter, usually on ``customer_id``, applied to each table."""
         identity = uuid.uuid4().hex

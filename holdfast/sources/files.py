@@ -40,6 +40,10 @@ class SharedPath:
         matches = self._files.globStatus(self._path_class(self._path, pattern))
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def remove(self) -> None:
+        """Delete the folder with all that it holds. Only for scratch space made in this run."""
+        self._files.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

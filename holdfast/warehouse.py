@@ -173,15 +173,15 @@ class Warehouse:
                 raise KeyError(f"there is no model named {name}")
         return MODELS[name].conform(rows)
 
-    # Keys with very many activity rows. Each list is probed once, when a plan first needs it.
+    # Keys with very many activity rows
 
-    @cached_property
+    @property
     def hot_customers(self) -> HotKeys:
-        return HotKeys.probe(self.extract.activity, "customer_id")
+        return self.extract.hot_keys["customer_id"]
 
-    @cached_property
+    @property
     def hot_subscriptions(self) -> HotKeys:
-        return HotKeys.probe(self.extract.activity, "subscription_id")
+        return self.extract.hot_keys["subscription_id"]
 
     # Steps that several models share. A job pins them when it needs them more than once.
 

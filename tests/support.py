@@ -15,7 +15,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.session import run_together
+from holdfast.operators.skew import HotKeys
+from holdfast.session import run_together, small_frame
 from holdfast.sources.extract import SCHEMAS
 from holdfast.sources.files import SharedPath
 
@@ -69,6 +70,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def hot_keys(spark: SparkSession, key: str, values: Sequence[int]) -> HotKeys:
+    """Declare some values of a key column hot."""
+    listed = small_frame(spark, [(value, 50) for value in values], "value bigint, slices int")
+    return HotKeys(key, listed if values else None)
+
+
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The text of a frame's physical plan."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -19,7 +19,7 @@ from holdfast.operators.skew import HotKeys
 from holdfast.operators.sweep import Span, count_open
 from holdfast.operators.totals import add_up, exact_median, ranked_histogram
 from holdfast.session import small_frame
-from tests.support import plan_of, rows_of
+from tests.support import hot_keys, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +55,7 @@ def fused(intervals, tolerance):
     return sorted(periods)
 
 
-@pytest.mark.parametrize("hot", [None, HotKeys("key", {}), HotKeys("key", {3: 2, 8: 2})])
+@pytest.mark.parametrize("hot", [None, [], [3, 8]])
 @pytest.mark.parametrize("tolerance", [0, 1, 7])
 def test_merge_finds_periods_and_their_neighbours(spark, intervals, tolerance, hot):
     by_key, expected = defaultdict(list), []
@@ -66,7 +66,8 @@ def test_merge_finds_periods_and_their_neighbours(spark, intervals, tolerance, h
         for index, (start, end) in enumerate(periods, 1):
             neighbours = padded[index - 1][1], padded[index + 1][0], periods[0][0]
             expected.append((key, index, start, end, *neighbours))
-    merged = merge_intervals(as_frame(spark, intervals), ["key"], tolerance, hot)
+    known = None if hot is None else hot_keys(spark, "key", hot)
+    merged = merge_intervals(as_frame(spark, intervals), ["key"], tolerance, known)
     assert rows_of(merged) == expected
 
 
@@ -138,20 +139,26 @@ def skewed(spark):
     return spark.range(300_000, numPartitions=32).withColumn("key", key), lookup
 
 
-def test_the_probe_finds_just_the_hot_keys(skewed):
-    assert set(HotKeys.probe(skewed[0], "key").slices) == {0, 1}
+def test_the_probe_finds_just_the_hot_keys_of_each_column(skewed):
+    rows = skewed[0].withColumn("mostly_null", F.when(F.col("id") % 9 == 0, F.col("id")))
+    hot = HotKeys.probe_each(rows, ["key", "id", "mostly_null"])
+    assert rows_of(hot["key"].listed, "value") == [(0,), (1,)]
+    assert rows_of(hot["mostly_null"].listed, "value") == [(None,)]
+    assert not hot["id"].exist
 
 
-def test_only_hot_keys_are_combined_unless_their_list_is_full(spark, monkeypatch):
-    rows = small_frame(spark, [(None,), (1,), (2,)] * 2, "key int")
-    hot = HotKeys("key", {1: 2})
+def test_every_hot_key_is_listed_and_sliced_however_many_there_are(spark, spark_setting):
+    spark_setting("spark.sql.shuffle.partitions", "1000")
+    rows = spark.range(1500 * 40_000).select((F.col("id") % 1500).alias("key"))
+    keys = spark.range(1500).toDF("key")
+    slices = dict(rows_of(HotKeys.probe(rows, "key").with_slices(keys)))
+    assert len(slices) == 1500 and min(slices.values()) > 1
 
-    def combined_keys():
-        return [key for (key,) in rows_of(hot.combine(rows, lambda some: some.distinct()))]
 
-    assert combined_keys() == [None, None, 1, 2, 2]
-    monkeypatch.setattr("holdfast.operators.skew.MAX_HOT_KEYS", 1)
-    assert combined_keys() == [None, 1, 2]
+def test_only_hot_keys_are_combined(spark):
+    rows = small_frame(spark, [(None,), (1,), (2,)] * 2, "key int")
+    combined = hot_keys(spark, "key", [1]).combine(rows, lambda some: some.distinct())
+    assert [key for (key,) in rows_of(combined)] == [None, None, 1, 2, 2]
 
 
 def digest(rows):

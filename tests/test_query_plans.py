@@ -8,7 +8,7 @@ from holdfast import Warehouse
 from holdfast.models.specs import MODELS
 from holdfast.operators.skew import HotKeys
 from holdfast.reports import REPORTS
-from tests.support import plan_of
+from tests.support import hot_keys, plan_of
 
 METRICS = [name for name, report in REPORTS.items() if ".metrics." in report.__module__]
 AUDITS = [name for name, report in REPORTS.items() if ".quality." in report.__module__]
@@ -17,7 +17,7 @@ FORBIDDEN = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
 
 def assert_scales(frame):
-    """No pairing of all rows, no per-row Python, and no broadcast but the capped hot-key list."""
+    """No pairing of all rows, no per-row Python, and no broadcast but the list of hot keys."""
     plan = plan_of(frame)
     assert not FORBIDDEN.search(plan)
     for broadcast in plan.split("BroadcastExchange")[1:]:
@@ -40,8 +40,15 @@ def steps_to_first_exchange(plan):
 
 @pytest.fixture
 def as_if_skewed(monkeypatch):
-    """Plan as if every probe found a hot key."""
-    monkeypatch.setattr(HotKeys, "probe", lambda rows, key: HotKeys(key, {HOT_ID: 50}))
+    """Plan as if every probe found a hot key, and list the probes."""
+
+    def probe_each(rows, keys):
+        probes.append(keys)
+        return {key: hot_keys(rows.sparkSession, key, [HOT_ID]) for key in keys}
+
+    probes = []
+    monkeypatch.setattr(HotKeys, "probe_each", probe_each)
+    return probes
 
 
 @pytest.mark.parametrize("name", [*MODELS, *METRICS, *AUDITS])
@@ -51,7 +58,7 @@ def test_rows_of_hot_keys_are_combined_or_salted_before_they_are_shuffled(
     spark_setting("spark.sql.maxMetadataStringLength", "1000")
     rows = Warehouse(spark, small).derive(name) if name in MODELS else REPORTS[name](spark, small)
     for steps in steps_to_first_exchange(plan_of(rows)):
-        lacks_hot_rows = re.search(rf"NOT \(\w+#\d+L = {HOT_ID}\)", steps)
+        lacks_hot_rows = re.search("BroadcastHashJoin.*_hot_key_value.*LeftAnti", steps)
         assert lacks_hot_rows or "Aggregate" in steps or "_slice" in steps.splitlines()[-1]
 
 
@@ -85,6 +92,21 @@ def test_models_reuse_their_partitioning(spark, small, name, shuffles):
     assert plan_of(Warehouse(spark, small).derive(name)).count("Exchange ") == shuffles
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles"), [("customer_periods", 2), ("dim_customer", 4), ("fct_customer_month", 7)]
+)
+def test_hot_keys_cost_one_more_shuffle(spark, small, as_if_skewed, name, shuffles):
+    plan = plan_of(Warehouse(spark, small).derive(name))
+    assert plan.count("Exchange hashpartitioning") == shuffles
+
+
+def test_an_extract_is_probed_once_for_all_models_and_parameters(spark, small, as_if_skewed):
+    warehouse = Warehouse(spark, small)
+    for name in MODELS:
+        warehouse.changed().derive(name)
+    assert as_if_skewed == [["customer_id", "subscription_id"]]
+
+
 def test_the_fact_is_spelled_out_only_after_its_last_shuffle(spark, small):
     plan = plan_of(Warehouse(spark, small).derive("fct_customer_month"))
     assert plan.index("Generate explode") < plan.index("SortMergeJoin") < plan.index("Exchange")

@@ -80,7 +80,7 @@ def test_stored_marts_give_the_same_report(spark, built, odd, name):
 )
 def test_hot_keys_take_another_way_to_the_same_result(spark, hot, name):
     warehouse = Warehouse(spark, hot)
-    assert warehouse.hot_subscriptions.slices and warehouse.hot_customers.slices
+    assert warehouse.hot_subscriptions.exist and warehouse.hot_customers.exist
     assert_matches_sql(REPORTS[name](spark, warehouse), definition(name), hot)
 
 

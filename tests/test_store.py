@@ -1,6 +1,8 @@
 """Stored tables, catalog entries and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,11 +11,15 @@ from holdfast.session import (
     BYTES_PER_PARTITION,
     SHUFFLE_WIDTH,
     fit_shuffle_width,
+    materialise,
+    passing_scratch,
     scratch_folder,
+    shuffle_width,
     small_frame,
 )
 from holdfast.sources import store as store_module
 from holdfast.sources.catalog import ensure_database, register_table
+from holdfast.sources.extract import read_table, stream_table
 from holdfast.sources.files import SharedPath
 from holdfast.sources.store import TableStore
 from tests.support import rows_of
@@ -87,9 +93,31 @@ def test_shuffles_widen_with_the_input_unless_a_width_is_chosen(spark):
     session = spark.newSession()
     fit_shuffle_width(session, BYTES_PER_PARTITION)
     assert session.conf.get(SHUFFLE_WIDTH, None) is None
-    for partitions in (5000, 9000):
+    for partitions, width in [(5000, 5000), (9000, 9000), (7000, 9000)]:
         fit_shuffle_width(session, partitions * BYTES_PER_PARTITION)
-        assert session.conf.get(SHUFFLE_WIDTH) == "5000"
+        assert shuffle_width(session) == width
+    session.conf.set(SHUFFLE_WIDTH, 300)
+    fit_shuffle_width(session, 9500 * BYTES_PER_PARTITION)
+    assert shuffle_width(session) == 300
+
+
+@pytest.mark.parametrize("open_table", [read_table, stream_table])
+def test_opening_a_table_fits_the_shuffles_to_it(spark, small, monkeypatch, open_table):
+    monkeypatch.setattr("holdfast.session.BYTES_PER_PARTITION", 1000)
+    session = spark.newSession()
+    open_table(session, small, "activity")
+    assert shuffle_width(session) == Path(small, "activity.parquet").stat().st_size // 1000
+
+
+def test_passing_scratch_removes_its_own_steps_and_no_others(spark):
+    def files(rows):
+        return [Path(urlparse(file).path) for file in rows.inputFiles()]
+
+    lasting = files(materialise(spark.range(3)))
+    with passing_scratch():
+        passing = files(materialise(spark.range(3)))
+        assert all(map(Path.exists, passing))
+    assert all(map(Path.exists, lasting)) and not any(map(Path.exists, passing))
 
 
 def session_like(master, settings):
