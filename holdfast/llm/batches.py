@@ -39,20 +39,22 @@ def map_texts(
     """
     added = StructType.fromDDL(columns)
     types = [to_arrow_type(field.dataType) for field in added]
-    utf8 = unused_name(rows, "utf8")
-    given = rows.withColumn(utf8, whole_text().cast("binary")).drop(*added.names)
-    given = given if keep_text else given.drop("text")
-    schema = StructType([*given.drop(utf8).schema, *added])
+    given = rows.select("*", whole_text().cast("binary").alias(unused_name(rows, "utf8")))
+    given = given.drop(*added.names) if keep_text else given.drop(*added.names, "text")
+    # Columns travel under their positions, since not every name survives the way to a task.
+    positions = [f"_{at}" for at in range(len(given.columns) - 1)]
+    sent = given.toDF(*positions, "text")
+    schema = StructType([*sent.schema[:-1], *added])
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, utf8):
-                made = zip(describe(part[utf8].to_pylist()), types, strict=True)
+            for part in slices(batch, "text"):
+                made = zip(describe(part["text"].to_pylist()), types, strict=True)
                 arrays = [pa.array(values, kind) for values, kind in made]
                 yield pa.record_batch([*part.columns[:-1], *arrays], names=names)
 
-    return given.mapInArrow(run, schema)
+    return sent.mapInArrow(run, schema).toDF(*given.columns[:-1], *added.names)
 
 
 def list_array(parts: Sequence[np.ndarray]) -> pa.ListArray:
