@@ -38,7 +38,7 @@ _SHAPES = [
         ("ip", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])"),
         ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
         ("secret", r"""[:=] ?["']?([^\s"',;]{6,})"""),
-        ("secret", r"(?<![\w+/-])(?![A-Za-z][a-z-]*+(?![\w+/]))([A-Za-z0-9_+/-]{16,}+)(?!\w)"),
+        ("secret", r"(?<![\w+/-])(?![A-Z]?[a-z-]*+(?![\w+/]))([A-Za-z0-9_+/-]{16,}+)(?!\w)"),
     ]
 ]
 _DIGIT_RUN = re.compile(r"[+(]?[0-9][0-9 ().-]*")

@@ -110,8 +110,6 @@ LOOK_ALIKES = [
     "password: {a6-10}",
     "password=********",
     "https://{a4-9}.{a3}/{a4-9}/{w8-16}",
-    "{a4-9}@{d1}.{d1-2}.{d1}",
-    "{a4-9}@{n1}x.png",
     "{x2}:{x2}:{x2}",
 ]
 

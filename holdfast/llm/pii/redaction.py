@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from itertools import islice
 
@@ -21,6 +22,8 @@ CANDIDATES_AT_ONCE = 10_000
 CALIBRATION_EVERY = 4
 THRESHOLDS = (0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99)
 
+_UNCOVERED = re.compile(b"\0+")
+
 
 @dataclass(frozen=True)
 class SpanModel:
@@ -33,24 +36,34 @@ class SpanModel:
     def find(self, text: str) -> dict[Span, bool]:
         """A text's spans by kind and start, each with whether it is a base span.
 
-        Accepted candidates are added from the likeliest on, unless they overlap an earlier span.
+        Accepted candidates are added from the likeliest on, unless they cut into an earlier span.
+        One that encloses earlier spans adds just the characters that these have left out.
         """
-        found, taken = dict.fromkeys(base_spans(text), True), np.zeros(len(text), dtype=bool)
-        for span in found:
-            taken[span.start : span.end] = True
-
-        def is_free(span: Span) -> bool:
-            return not taken[span.start : span.end].any()
-
-        accepted, candidates = [], filter(is_free, propose(text))
+        found: dict[Span, bool] = {}
+        covered, inside = bytearray(len(text)), bytearray(len(text) + 1)
+
+        def add(span: Span, is_base: bool) -> None:
+            found[span] = is_base
+            covered[span.start : span.end] = b"\1" * (span.end - span.start)
+            inside[span.start + 1 : span.end] = b"\1" * (span.end - span.start - 1)
+
+        def new_parts(span: Span) -> list[Span]:
+            if inside[span.start] or inside[span.end]:
+                return []
+            gaps = _UNCOVERED.finditer(covered, span.start, span.end)
+            return [Span(span.kind, *gap.span()) for gap in gaps]
+
+        for span in base_spans(text):
+            add(span, is_base=True)
+        accepted, candidates = [], filter(new_parts, propose(text))
         while some := list(islice(candidates, CANDIDATES_AT_ONCE)):
             margins = self.trees(np.array([features(text, span) for span in some], dtype=float))
             for span, margin, chance in zip(some, margins, self.curve(margins), strict=True):
                 if chance >= self.thresholds[span.kind]:
                     accepted.append((-margin, span))
         for _, span in sorted(accepted):
-            if is_free(span):
-                found[span], taken[span.start : span.end] = False, True
+            for part in new_parts(span):
+                add(part, is_base=False)
         in_order = sorted(found, key=lambda span: (KINDS.index(span.kind), span.start))
         return {span: found[span] for span in in_order}
 
@@ -106,14 +119,14 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     """The documents with each span of ``text`` replaced by its kind, such as ``[EMAIL]``.
 
-    Overlapping spans become one mark, that of the first. A null text becomes empty.
+    Spans that touch become one mark, that of the first. A null text becomes empty.
     """
 
     def redacted(data: bytes) -> str:
         text, pieces, done = data.decode(errors="replace"), [], 0
         found = {} if is_plain_prose(data) else model.find(text)
         for span in sorted(found, key=lambda span: span.start):
-            if span.start >= done:
+            if span.start > done or not pieces:
                 pieces += [text[done : span.start], f"[{span.kind.upper()}]"]
             done = max(done, span.end)
         return "".join([*pieces, text[done:]])
