@@ -137,6 +137,8 @@ def _best_matches(
     passages = listed.select("file", "path", F.posexplode("passages").alias("number", "passage"))
     counted = _term_frequencies(passages.repartition("file"))
     weighed = counted.join(F.broadcast(terms), "term", "left").fillna({"holders": 0})
+    # A foreign word counts against a match once, not again in each pair that it forms.
+    weighed = weighed.where((F.col("holders") > 0) | ~F.col("term").contains(" "))
     # A row without a template stands for the passage itself, and so yields its squared length.
     products = weighed.select(
         "file",
