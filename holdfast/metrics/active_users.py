@@ -1,4 +1,8 @@
-"""Exact active-customer counts by day and week, and as of the snapshot date."""
+"""Exact active-customer counts by day and week, and as of the snapshot date.
+
+Reports that count customers "registered or not" do so without a filter. A country or group narrows
+them to the registered customers who have it.
+"""
 
 from __future__ import annotations
 
@@ -19,6 +23,8 @@ from holdfast.params import EVERYONE, Params, Segment
 from holdfast.warehouse import Source, Warehouse
 
 TRAILING_DAYS = (7, 30, 90)
+# What the dashboard calls the daily mart's counts.
+DAILY_NAMES = {"daily_active_customers": "dau", "active_customers_32d": "active_window"}
 
 
 def active_users_daily_total(
@@ -27,8 +33,7 @@ def active_users_daily_total(
     """The daily mart summed over countries and groups."""
     warehouse = Warehouse.of(spark, source)
     counts = [daily_customers(warehouse, (), segment), daily_subscriptions(warehouse, (), segment)]
-    names = {"daily_active_customers": "dau", "active_customers_32d": "active_window"}
-    return add_up(counts, ["day"]).withColumnsRenamed(names).orderBy("day")
+    return add_up(counts, ["day"]).withColumnsRenamed(DAILY_NAMES).orderBy("day")
 
 
 def dau_last_90(spark: SparkSession, source: Source, segment: Segment = EVERYONE) -> DataFrame:
@@ -42,19 +47,23 @@ def dau_last_90(spark: SparkSession, source: Source, segment: Segment = EVERYONE
     return days.select("day", dau.alias("dau"), share.alias("share_of_peak")).orderBy("day")
 
 
-def active_strict_asof(spark: SparkSession, source: Source) -> DataFrame:
+def active_strict_asof(
+    spark: SparkSession, source: Source, segment: Segment = EVERYONE
+) -> DataFrame:
     """Customers, registered or not, who are live on the snapshot date and active in its window.
 
     The window ends on that date, so being live implies the second condition.
     """
-    warehouse = Warehouse.of(spark, source)
+    warehouse = Warehouse.of(spark, source).of_members(segment)
     as_of = warehouse.params.snapshot_date
     return warehouse.spells.where(overlaps(as_of, as_of)).select("customer_id").distinct()
 
 
-def active_window_asof(spark: SparkSession, source: Source) -> DataFrame:
+def active_window_asof(
+    spark: SparkSession, source: Source, segment: Segment = EVERYONE
+) -> DataFrame:
     """Customers, registered or not, with a live day in the active window, and their last one."""
-    warehouse = Warehouse.of(spark, source)
+    warehouse = Warehouse.of(spark, source).of_members(segment)
     as_of = warehouse.params.snapshot_date
     return (
         warehouse.spells.where(overlaps(warehouse.params.window_start, as_of))
@@ -63,9 +72,11 @@ def active_window_asof(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def active_reference_windows(spark: SparkSession, source: Source) -> DataFrame:
+def active_reference_windows(
+    spark: SparkSession, source: Source, segment: Segment = EVERYONE
+) -> DataFrame:
     """Active customers in the snapshot's day, week, month and trailing windows, and ever."""
-    warehouse = Warehouse.of(spark, source)
+    warehouse = Warehouse.of(spark, source).of_members(segment)
     windows = _standard_windows(warehouse.params)
     customers = warehouse.coverage.groupBy("customer_id").agg(
         *[F.bool_or(overlaps(*days)).alias(name) for name, days in windows.items()]
@@ -85,9 +96,11 @@ def active_reference_windows(spark: SparkSession, source: Source) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
-def weekly_active_users(spark: SparkSession, source: Source) -> DataFrame:
+def weekly_active_users(
+    spark: SparkSession, source: Source, segment: Segment = EVERYONE
+) -> DataFrame:
     """Active customers, registered or not, in every complete Monday-to-Sunday week."""
-    warehouse = Warehouse.of(spark, source)
+    warehouse = Warehouse.of(spark, source).of_members(segment)
     last_week = dates.week_of(warehouse.params.snapshot_date) - 1
     weeks = warehouse.coverage.withColumns(
         {name: dates.week_number(name) for name in ("start", "end")}
@@ -98,10 +111,13 @@ def weekly_active_users(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def rolling_active_daily(
-    spark: SparkSession, source: Source, windows: Sequence[int] = TRAILING_DAYS
+    spark: SparkSession,
+    source: Source,
+    segment: Segment = EVERYONE,
+    windows: Sequence[int] = TRAILING_DAYS,
 ) -> DataFrame:
     """Customers, registered or not, active on each day of history and in its trailing windows."""
-    warehouse = Warehouse.of(spark, source)
+    warehouse = Warehouse.of(spark, source).of_members(segment)
     spans = {"dau": Span.newly_covered()}
     spans |= {f"active_{days}d": Span.newly_covered(days) for days in windows}
     counts = count_open(warehouse.periods, (), spans, last=warehouse.params.snapshot_date)

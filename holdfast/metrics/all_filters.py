@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.metrics.active_users import DAILY_NAMES
 from holdfast.metrics.cohorts import pool_retention
 from holdfast.metrics.counts import cohort_counts, headcounts, monthly_counts
 from holdfast.metrics.monthly import previous_mau
@@ -49,6 +50,17 @@ def cohort_matrix_all_filters(
     return pool_retention(under_each_choice(cells), [*LABELS, "cohort_month"], max_tenure)
 
 
+def active_users_daily_all_filters(spark: SparkSession, source: Source) -> DataFrame:
+    """Store the daily trend for every pair of choices, beside the snapshot's dashboard panels."""
+    warehouse, name = Warehouse.of(spark, source), "active_users_daily_all_filters"
+    store, made_from = warehouse.dashboard_store("all"), warehouse.provenance("active_users_daily")
+    if not store.holds(name, made_from):
+        days = under_each_choice(warehouse.table("active_users_daily"))
+        totals = add_up([days], [*LABELS, "day"]).withColumnsRenamed(DAILY_NAMES)
+        store.replace(name, totals, made_from)
+    return store.read(name)
+
+
 def under_each_choice(rows: DataFrame) -> DataFrame:
     """Repeat each row under the up to four pairs of choices that select it.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import first_day_of, last_day_of
+from holdfast.models.fact import COUNTED_FLAGS
 from holdfast.models.rollups import count_by_month, has_country
 from holdfast.operators.intervals import overlaps
 from holdfast.operators.joins import merge_join
@@ -20,16 +21,6 @@ from holdfast.operators.totals import add_up
 from holdfast.params import EVERYONE, Segment
 from holdfast.warehouse import Warehouse
 
-# The flag of the fact behind each monthly count. The fact has one row per customer and month, so
-# counting flags counts distinct customers.
-_MONTHLY_FLAGS = {
-    "mau": "has_active_subscription",
-    "mau_survival": "has_continuous_active_subscription",
-    "new_customers": "is_new_customer",
-    "churned": "has_churned_this_month",
-    "reactivated": "has_reactivated_subscription_this_month",
-}
-
 
 def headcounts(
     warehouse: Warehouse, by: Sequence[str] = (), segment: Segment = EVERYONE
@@ -66,12 +57,8 @@ def monthly_counts(
     params = warehouse.params
     last = params.snapshot_month if with_partial_month else params.last_complete_month
     if warehouse.is_stored("fct_customer_month"):
-        counts = (
-            segment.select(warehouse.table("fct_customer_month"))
-            .where(F.col("calendar_month") <= first_day_of(last))
-            .groupBy(*by, F.col("calendar_month").alias("month"))
-            .agg(*[F.count_if(flag).alias(name) for name, flag in _MONTHLY_FLAGS.items()])
-        )
+        flags = warehouse.monthly_flags(segment).where(F.col("month") <= first_day_of(last))
+        counts = _sum(flags, [*by, "month"], *COUNTED_FLAGS)
     elif with_survival:
         counts = count_by_month(warehouse.month_periods(segment), by, last)
     else:

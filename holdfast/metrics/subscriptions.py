@@ -1,4 +1,7 @@
-"""Reports at the grain of subscriptions: how many customers hold, and how they lapse."""
+"""Reports at the grain of subscriptions: how many customers hold, and how they lapse.
+
+A segment selects subscriptions by their owner. Without a filter, unregistered owners count too.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import days_inclusive, month_start
 from holdfast.functions.measures import total
-from holdfast.models.periods import CUSTOMER, SUBSCRIPTION, subscription_owners
+from holdfast.models.periods import CUSTOMER, SUBSCRIPTION
 from holdfast.operators.intervals import cut_at, first_period_end, opens_period, timeline
 from holdfast.operators.sweep import Span, calendar_days, count_open, open_levels
 from holdfast.operators.totals import add_up, exact_median, ranked_histogram, union_all
@@ -17,9 +20,11 @@ from holdfast.params import EVERYONE, Segment
 from holdfast.warehouse import Source, Warehouse
 
 
-def subscriptions_per_customer(spark: SparkSession, source: Source) -> DataFrame:
+def subscriptions_per_customer(
+    spark: SparkSession, source: Source, segment: Segment = EVERYONE
+) -> DataFrame:
     """The mean, exact median and largest number of subscriptions that an owner has held."""
-    owners = subscription_owners(Warehouse.of(spark, source).spells)
+    owners = Warehouse.of(spark, source).subscription_owners(segment)
     held = owners.groupBy("customer_id").agg(F.count("*").alias("held"))
     customers, subscriptions = total("frequency"), total(F.col("frequency") * F.col("held"))
     return ranked_histogram(held, (), "held").agg(
@@ -31,11 +36,13 @@ def subscriptions_per_customer(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
-def subscription_coverage(spark: SparkSession, source: Source) -> DataFrame:
+def subscription_coverage(
+    spark: SparkSession, source: Source, segment: Segment = EVERYONE
+) -> DataFrame:
     """Subscriptions by the whole tenths of their lifespan that they were live; 10 never lapsed."""
     return (
         Warehouse.of(spark, source)
-        .subscription_lapses()
+        .subscription_lapses(segment)
         .groupBy(F.expr("10 * active_days div lifespan_days").alias("band"))
         .agg(
             F.count("*").alias("subscriptions"),
@@ -46,10 +53,10 @@ def subscription_coverage(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def lapse_stats(spark: SparkSession, source: Source) -> DataFrame:
+def lapse_stats(spark: SparkSession, source: Source, segment: Segment = EVERYONE) -> DataFrame:
     """How many subscriptions lapse and for how long, apart from mere back-to-back renewals."""
     has_lapsed = F.col("gap_days") > 0
-    subscriptions = Warehouse.of(spark, source).subscription_lapses()
+    subscriptions = Warehouse.of(spark, source).subscription_lapses(segment)
     return subscriptions.agg(
         F.count("*").alias("subscriptions"),
         F.count_if(has_lapsed).alias("lapsed"),

@@ -7,7 +7,7 @@ same, and months are spelled out only in the very last step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_number, month_start
@@ -18,6 +18,16 @@ from holdfast.operators.joins import merge_join
 from holdfast.operators.sweep import Span, open_levels
 from holdfast.operators.totals import union_all
 
+# The flag behind each monthly count. The fact has one row per customer and month, so counting flags
+# counts distinct customers.
+COUNTED_FLAGS = {
+    "mau": "has_active_subscription",
+    "mau_survival": "has_continuous_active_subscription",
+    "new_customers": "is_new_customer",
+    "churned": "has_churned_this_month",
+    "reactivated": "has_reactivated_subscription_this_month",
+}
+
 
 def holding_levels(spells: DataFrame, last_month: int, tolerance: int) -> DataFrame:
     """Each customer's months, from their first active one, cut where their holding changes.
@@ -49,16 +59,23 @@ def holding_levels(spells: DataFrame, last_month: int, tolerance: int) -> DataFr
     )
 
 
-def spell_out_months(levels: DataFrame, customers: DataFrame) -> DataFrame:
-    """The ``fct_customer_month`` model, from holding levels and rows of ``dim_customer``."""
+def spell_out_months(
+    levels: DataFrame, customers: DataFrame, since: Column | None = None
+) -> DataFrame:
+    """The ``fct_customer_month`` model, from holding levels and rows of ``dim_customer``.
+
+    With ``since``, only each customer's months from that one on.
+    """
+    rows, first = merge_join(levels, customers, "customer_id"), F.col("start")
+    if since is not None:
+        rows, first = rows.where(F.col("end") >= since), F.greatest("start", since)
     month, is_active, was_active = F.col("month"), F.col("is_active"), F.col("was_active")
     is_new = month == F.col("cohort")
     has_changed = month == F.col("start")
     return (
-        merge_join(levels, customers, "customer_id")
-        .withColumn("cohort", month_number("cohort_month"))
+        rows.withColumn("cohort", month_number("cohort_month"))
         .withColumn("first_churn", month_number("first_period_end") + 1)
-        .withColumn("month", F.explode(F.sequence("start", "end")))
+        .withColumn("month", F.explode(F.sequence(first, "end")))
         .withColumns(
             {
                 "calendar_month": month_start(month),

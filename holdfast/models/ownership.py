@@ -25,7 +25,7 @@ def list_holders(activity: DataFrame, hot: HotKeys) -> DataFrame:
     pairs = activity.groupBy("subscription_id", "customer_id").agg(F.count("*").alias("row_count"))
     ends = {"lowest_holder": F.min("customer_id"), "highest_holder": F.max("customer_id")}
     if hot.exist:
-        ranges = activity.groupBy("subscription_id").agg(*[ends[end].alias(end) for end in ends])
+        ranges = pairs.groupBy("subscription_id").agg(*[ends[end].alias(end) for end in ends])
         holders = salted_join(pairs, ranges, "subscription_id", hot=hot)
     else:
         subscription = Window.partitionBy("subscription_id")

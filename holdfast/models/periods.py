@@ -13,6 +13,7 @@ from holdfast.operators.intervals import (
     in_time_order,
     longest_per_start,
     merge_intervals,
+    opens_period,
     period_index,
     previous_end,
 )
@@ -112,19 +113,25 @@ def owned_timeline(spells: DataFrame, hot: HotKeys) -> DataFrame:
 
 
 def merge_subscription_spells(counted: DataFrame, tolerance: int) -> DataFrame:
-    """The ``subscription_periods`` model, from a :func:`counted_timeline`."""
+    """Merge a :func:`counted_timeline` into periods, which form such a timeline themselves."""
     return (
         counted.withColumn("period_index", period_index(SUBSCRIPTION, tolerance))
         .groupBy(*SUBSCRIPTION, "period_index")
         .agg(
             _lowest_customer(),
-            F.min("start").alias("active_period_start"),
-            F.max("end").alias("active_period_end"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.max(F.when(opens_period(tolerance), F.col("previous_end"))).alias("previous_end"),
             F.sum("spell_count").alias("spell_count"),
         )
-        .withColumn("is_first_active_period", F.col("period_index") == 1)
     )
 
 
+def name_subscription_periods(periods: DataFrame) -> DataFrame:
+    """Merged subscription intervals under the columns of the ``subscription_periods`` model."""
+    named = periods.withColumnsRenamed({"start": "active_period_start", "end": "active_period_end"})
+    return named.withColumn("is_first_active_period", F.col("period_index") == 1)
+
+
 def _lowest_customer() -> Column:
     return F.min("customer_id").alias("customer_id")

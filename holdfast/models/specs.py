@@ -30,6 +30,11 @@ class Model:
     def is_mart(self) -> bool:
         return self.layer == MARTS
 
+    @property
+    def merge_key(self) -> str | None:
+        """The id by which deliveries are merged into the table; rollups have none."""
+        return next((name for name in self.key if name.endswith("_id")), None)
+
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Select the model's columns with their types and descriptions, then any ``extra`` ones."""
         described = [

@@ -79,7 +79,3 @@ class Lookup:
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in this table."""
         return self.join(rows, "left_semi").select(*rows.columns)
-
-    def others(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key isn't in this table."""
-        return self.join(rows, "left_anti").select(*rows.columns)

@@ -6,6 +6,7 @@ results always cover every row and don't depend on the estimate.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -49,8 +50,9 @@ class HotKeys:
         spark, seen = rows.sparkSession, F.col("count")
         probed = rows.select(*keys).sample(PROBE_SHARE, seed=0)
         values = probed.select(F.posexplode(F.array(*keys)).alias("column", "value"))
-        sizes = values.groupBy("column", "value").count()
         all_slices = len(keys) * SLICES_PER_TASK * shuffle_width(spark)
+        tasks = math.ceil(all_slices * PROBE_SHARE)
+        sizes = values.groupBy("column", "value").count().coalesce(tasks)
         slices = F.ceil(seen * all_slices / sizes.agg(F.sum(seen)).scalar()).cast("int")
         hot = sizes.where(seen > PROBE_SHARE * HOT_KEY_ROWS).withColumn("slices", slices)
         found = hot.where(F.col("slices") > 1).toArrow()

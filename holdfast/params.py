@@ -65,6 +65,10 @@ class Segment:
     country: str = ALL
     group: str = ALL
 
+    @property
+    def is_everyone(self) -> bool:
+        return self.country in NO_FILTER and self.group in NO_FILTER
+
     def select(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of this segment. Values are bound as literals, so quotes are harmless."""
         for label, value in zip(LABELS, (self.country, self.group)):

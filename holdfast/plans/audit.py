@@ -1,4 +1,8 @@
-"""Checking and cataloguing a built warehouse. Marts that the target lacks are built first."""
+"""Checking and cataloguing a built warehouse.
+
+Marts that the target lacks are built first, but none is ever replaced. To check marts that have
+taken a delivery, pass their :class:`~holdfast.warehouse.Warehouse` as ``source``.
+"""
 
 from __future__ import annotations
 
@@ -8,43 +12,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.models.specs import MART_NAMES
-from holdfast.operators.changes import ACTION
 from holdfast.operators.totals import union_all
 from holdfast.params import DEFAULTS, Params
 from holdfast.plans.build import ensure_built
 from holdfast.quality.checks import CheckReport, run_checks
 from holdfast.session import pinned
 from holdfast.sources.catalog import publish_view
-from holdfast.warehouse import Warehouse
+from holdfast.warehouse import Source, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def check_results(
-    spark: SparkSession, source: str, target: str | None = None, params: Params = DEFAULTS
+    spark: SparkSession, source: Source, target: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
     """Run all declared checks on the sources and models, and count the failures of each.
 
     The rows behind the counts are published as the view ``failing_rows``, and a failed run is
     logged as an error.
     """
-    report = _checked(Warehouse(spark, source, params, target))
+    report = _checked(Warehouse.of(spark, source, params, target))
     publish_view("failing_rows", report.all_failing_rows(), "Rows that failed the last check run.")
     return report.results()
 
 
 def check_failures(
-    spark: SparkSession, source: str, target: str | None = None, params: Params = DEFAULTS
+    spark: SparkSession, source: Source, target: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
     """Run all declared checks and list every failing row, for whoever has to repair the data."""
-    return _checked(Warehouse(spark, source, params, target)).all_failing_rows()
+    return _checked(Warehouse.of(spark, source, params, target)).all_failing_rows()
 
 
 def mart_catalog(
-    spark: SparkSession, source: str, target: str | None = None, params: Params = DEFAULTS
+    spark: SparkSession, source: Source, target: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
     """Publish every mart column with its stored type, description and number of nulls."""
-    return write_catalog(ensure_built(Warehouse(spark, source, params, target)))
+    return write_catalog(ensure_built(Warehouse.of(spark, source, params, target)))
 
 
 def write_catalog(warehouse: Warehouse) -> DataFrame:
@@ -59,7 +62,7 @@ def write_catalog(warehouse: Warehouse) -> DataFrame:
 
 
 def _checked(warehouse: Warehouse) -> CheckReport:
-    with pinned(warehouse.periods, warehouse.subscription_timelines):
+    with pinned(warehouse.periods):
         report = run_checks(ensure_built(warehouse))
     if report.failed:
         failing = sum(map(bool, report.failures.values()))
@@ -77,6 +80,6 @@ def _describe_columns(name: str, table: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(field.name)).alias("null_count"),
         )
-        for field in table.drop(ACTION).schema
+        for field in table.schema
     ]
     return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

@@ -7,6 +7,7 @@ from collections.abc import Collection, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import astuple, dataclass, replace
 from enum import StrEnum
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,14 @@ from holdfast.params import DEFAULTS, Params
 from holdfast.quality.checks import check_table
 from holdfast.session import pinned, small_frame
 from holdfast.sources.extract import SOURCES
-from holdfast.warehouse import Warehouse
+from holdfast.warehouse import Source, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The models that start from each of the two interval merges.
+_CUSTOMER_MERGE = ("customer_periods", "dim_customer", "cohort_retention", "active_users_daily")
+_SUBSCRIPTION_MERGE = ("subscription_periods", "dim_subscription", "active_users_daily")
+
 
 class Gate(StrEnum):
     """Which failing checks stop a node's descendants: all, or only those past staging."""
@@ -89,14 +94,22 @@ def build_warehouse(
     names = [*(SOURCES if gate else ()), *(name for name in MODELS if name in select)]
     pending = {name for name in select if not (resume and warehouse.is_stored(name))}
 
+    def is_shared(readers: Sequence[str]) -> bool:
+        """Whether a merge would be computed more than once. Checks read a model again."""
+        return len(pending.intersection(readers)) + (gate is not None) > 1
+
+    by_subscription = cache(warehouse.sharing_subscription_periods)
+
     def run(name: str, ancestors: Sequence[Future[NodeResult]]) -> NodeResult:
         if any(ancestor.result().status == "failed" for ancestor in ancestors):
             return NodeResult(name, "skipped", "skipped")
-        return _assess(warehouse, name, _make(warehouse, name, name in pending), gate)
+        shares = name in _SUBSCRIPTION_MERGE and is_shared(_SUBSCRIPTION_MERGE)
+        own = by_subscription() if shares else warehouse
+        return _assess(own, name, _make(own, name, name in pending), gate)
 
     running: dict[str, Future[NodeResult]] = {}
     with (
-        pinned(*_shared_steps(warehouse, pending, is_checked=gate is not None)),
+        pinned(*([warehouse.periods] if is_shared(_CUSTOMER_MERGE) else [])),
         ThreadPoolExecutor(max_workers=len(SOURCES) + len(MODELS)) as pool,
     ):
         for name in names:
@@ -153,17 +166,30 @@ def rebuild(warehouse: Warehouse, select: Collection[str], **overrides: object)
 
 
 def rebuild_daily_window_60(
-    spark: SparkSession, source: str, target: str | None = None, params: Params = DEFAULTS
+    spark: SparkSession, source: Source, target: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
     """Switch a built warehouse's daily mart to a two-month active window, and return that mart."""
-    warehouse = ensure_built(Warehouse(spark, source, params, target))
-    name = "active_users_daily"
+    warehouse, name = Warehouse.of(spark, source, params, target), "active_users_daily"
+    ensure_built(warehouse, [other for other in MART_NAMES if other != name])
     return rebuild(warehouse, [name], active_window_days=60).table(name)
 
 
+def build_missing(warehouse: Warehouse, marts: Collection[str]) -> None:
+    """Build those of the marts that the target has never held."""
+    build_warehouse(warehouse, [name for name in marts if not warehouse.store.current(name)])
+
+
 def ensure_built(warehouse: Warehouse, marts: Collection[str] = MART_NAMES) -> Warehouse:
-    """Build those of the marts that the target lacks or holds from other data."""
-    build_warehouse(warehouse, marts, resume=True)
+    """Make the marts available to a job that reads them, without ever replacing one.
+
+    If one is stored from another extract or with other parameters, this raises ``MissingTable`` and
+    writes nothing.
+    """
+    present = [name for name in marts if warehouse.store.current(name)]
+    warehouse.require_stored(*present)
+    for name in present:
+        warehouse.register(name)
+    build_missing(warehouse, marts)
     return warehouse
 
 
@@ -172,22 +198,6 @@ def _ancestors(name: str) -> set[str]:
     return set(parents).union(*map(_ancestors, parents))
 
 
-def _shared_steps(warehouse: Warehouse, pending: set[str], is_checked: bool) -> list[DataFrame]:
-    """The interval merges that this build would otherwise compute more than once."""
-    # Checks read a model again, and the daily mart can use both merges.
-    has_further_reader = is_checked or "active_users_daily" in pending
-
-    def is_shared(*readers: str) -> bool:
-        return len(pending.intersection(readers)) + has_further_reader > 1
-
-    steps = []
-    if is_shared("customer_periods", "dim_customer", "cohort_retention"):
-        steps.append(warehouse.periods)
-    if is_shared("subscription_periods", "dim_subscription"):
-        steps.append(warehouse.subscription_timelines)
-    return steps
-
-
 def _make(warehouse: Warehouse, name: str, is_pending: bool) -> str:
     if name in SOURCES:
         return "read"

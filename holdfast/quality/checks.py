@@ -75,7 +75,9 @@ class CheckReport:
 def run_checks(warehouse: Warehouse, tables: Sequence[str] = CHECKED_TABLES) -> CheckReport:
     """Run every check of the given tables on a built warehouse, whatever the others find."""
     warehouse.require_stored(*[name for name in tables if name in MODELS and MODELS[name].is_mart])
-    with pinned(warehouse.periods, warehouse.subscription_timelines):
+    if "subscription_periods" in tables:
+        warehouse = warehouse.sharing_subscription_periods()
+    with pinned(warehouse.periods):
         verdicts = run_together(
             warehouse.spark, lambda name: check_table(warehouse.table, name), tables
         )

@@ -12,6 +12,7 @@ from holdfast.estimates import forecasts, lifetime, propensity, segments, summar
 from holdfast.metrics import (
     active_users,
     all_filters,
+    by_segment,
     cohorts,
     lifecycle,
     monthly,
@@ -43,6 +44,7 @@ REPORTS = _jobs_in(
     lifecycle,
     subscriptions,
     all_filters,
+    by_segment,
     profile,
     keys,
     reconcile,

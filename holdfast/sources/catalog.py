@@ -60,11 +60,11 @@ def register_table(
     shape = _shape(schema, description, partition_by)
     digest = hashlib.sha256(shape.encode()).hexdigest()
     if exists and not partition_by and _shape_digest(spark, table) == digest:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(location)}")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(location)}")
         return
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
-        f"CREATE TABLE {table} {shape} LOCATION {_text(location)} "
+        f"CREATE TABLE {table} {shape} LOCATION {sql_text(location)} "
         f"TBLPROPERTIES ('{_SHAPE_PROPERTY}' = '{digest}')"
     )
     if partition_by:
@@ -73,18 +73,19 @@ def register_table(
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_text(location)}")
+    name = _identifier(database)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(location)}")
 
 
 def _shape(schema: StructType, description: str, partition_by: Sequence[str]) -> str:
     """The part of a table's definition that doesn't change from one version to the next."""
     columns = ", ".join(
         f"{_identifier(field.name)} {field.dataType.simpleString()} "
-        f"COMMENT {_text(field.metadata['comment'])}"
+        f"COMMENT {sql_text(field.metadata['comment'])}"
         for field in schema
     )
     layout = f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})" if partition_by else ""
-    return f"({columns}) USING parquet {layout} COMMENT {_text(description)}"
+    return f"({columns}) USING parquet {layout} COMMENT {sql_text(description)}"
 
 
 def _shape_digest(spark: SparkSession, table: str) -> str:
@@ -95,5 +96,6 @@ def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _text(value: str) -> str:
+def sql_text(value: str) -> str:
+    """A string as a literal of Spark SQL."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

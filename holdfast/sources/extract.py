@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.operators.skew import HotKeys
+from holdfast.operators.totals import union_all
 from holdfast.session import fit_shuffle_width
 from holdfast.sources.files import SharedPath, fingerprint_files
 
@@ -129,6 +130,15 @@ class Extract:
         identity = uuid.uuid4().hex
         return Extract(lambda name: keep(self.table(name)), lambda: identity)
 
+    def with_activity(self, some: DataFrame) -> Extract:
+        """The extract with only some of its activity rows. It isn't probed for hot keys again."""
+        identity = uuid.uuid4().hex
+        part = Extract(
+            lambda name: some if name == "activity" else self.table(name), lambda: identity
+        )
+        part.hot_keys = self.hot_keys
+        return part
+
     def next_delivery(self) -> Extract:
         """The delivery that lies in the same folder as this extract."""
         if self.folder is None:
@@ -138,16 +148,29 @@ class Extract:
     def with_delivery(self, delivery: Extract) -> Extract:
         """The extract as it stands after a delivery.
 
-        Spells and acquisition rows are added. A delivered customer record replaces the old one:
-        the latest load wins, then the greatest country, a null country losing ties.
+        Spells and acquisition rows are added. A delivered customer record replaces the extract's.
+        Among all deliveries so far the latest load wins, then the greatest country, a null country
+        losing ties. So neither their order nor where they are cut matters.
         """
+        return _Delivered(self, [delivery])
 
-        def table(name: str) -> DataFrame:
-            old, new = self.table(name), delivery.table(name)
-            if name != "customers":
-                return old.unionByName(new.select(*old.columns))
-            latest = F.max(F.struct("loaded_at", "customer_country"))["customer_country"]
-            records = new.groupBy("customer_id").agg(latest.alias("customer_country"))
-            return old.join(records, "customer_id", "left_anti").unionByName(records)
 
-        return Extract(table, lambda: f"{self.fingerprint()} + {delivery.fingerprint()}")
+class _Delivered(Extract):
+    """A full extract and the deliveries that have followed it."""
+
+    def __init__(self, extract: Extract, deliveries: list[Extract]) -> None:
+        self._extract, self._deliveries = extract, deliveries
+        parts = [extract, *deliveries]
+        super().__init__(self._merge, lambda: " + ".join(part.fingerprint() for part in parts))
+
+    def with_delivery(self, delivery: Extract) -> Extract:
+        return _Delivered(self._extract, [*self._deliveries, delivery])
+
+    def _merge(self, name: str) -> DataFrame:
+        old = self._extract.table(name)
+        new = union_all(delivery.table(name) for delivery in self._deliveries)
+        if name != "customers":
+            return old.unionByName(new.select(*old.columns))
+        latest = F.max(F.struct("loaded_at", "customer_country"))["customer_country"]
+        records = new.groupBy("customer_id").agg(latest.alias("customer_country"))
+        return old.join(records, "customer_id", "left_anti").unionByName(records)

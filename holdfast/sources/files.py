@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +36,17 @@ class SharedPath:
         """Bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def last_match(self, pattern: str) -> str | None:
-        """Location of the folder's last entry, by name, that matches a glob pattern."""
-        matches = self._files.globStatus(self._path_class(self._path, pattern))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def names(self, pattern: str) -> list[str]:
+        """The names of the folder's entries that match a glob pattern, in order."""
+        return [match.getPath().getName() for match in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of :meth:`names`, without fetching the others."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def remove(self) -> None:
         """Delete the folder with all that it holds. Only for scratch space made in this run."""
@@ -59,5 +67,8 @@ class SharedPath:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._files.exists(self._path) or not self._files.rename(draft, self._path):
+        if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"another job has created {self.qualified()}")
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._path_class(self._path, pattern)) or []

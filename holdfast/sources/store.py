@@ -2,37 +2,40 @@
 
 Spark's overwrite deletes a table before it writes the new one, so a stopped job leaves nothing to
 read. Here each write goes to a new folder and then adds a small commit file. Readers follow the
-latest commit and never see a folder that lacks one::
+latest commit and never see a folder that lacks one. Commits of several tables that belong together
+name one seal, and count from the moment that file exists::
 
     <root>/<table>/v0000000002-<token>/part-*.parquet
     <root>/<table>/commits/0000000002.json
+    <root>/_seals/<token>
 
-Nothing is ever deleted. A table has one writer at a time.
+No table is ever deleted from. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.operators.changes import ACTION, DELETE
 from holdfast.session import scratch_folder
+from holdfast.sources.buckets import Buckets
 from holdfast.sources.files import SharedPath
 
-# A table that appends or patches have spread over this many folders is rewritten as one.
-MAX_FOLDERS = 32
+# So many folders of appends or patches are combined into one.
+FAN_IN = 8
 
 _WRITTEN_IN = "_written_in"
 
 # Plain JSON values that a writer records with a commit.
 Properties = Mapping[str, Any] | None
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 class MissingTable(LookupError):
@@ -47,8 +50,15 @@ class Commit:
     folders: list[str]
     schema: dict[str, Any]
     properties: dict[str, Any]
-    patch_key: list[str]
-    partition_by: list[str]
+    patch_key: Sequence[str] = field(default_factory=list)
+    partition_by: Sequence[str] = field(default_factory=list)
+    buckets: Buckets | None = None
+    seal: str | None = None
+
+    @classmethod
+    def parse(cls, text: str) -> Commit:
+        commit = cls(**json.loads(text))
+        return replace(commit, buckets=commit.buckets and Buckets(**commit.buckets))
 
 
 class TableStore:
@@ -59,9 +69,12 @@ class TableStore:
         self.root = SharedPath(spark, root or scratch_folder(spark, "tables")).qualified()
 
     def current(self, name: str) -> Commit | None:
-        """The table's latest commit, if it has one."""
-        latest = SharedPath(self.spark, f"{self.root}/{name}/commits").last_match("*.json")
-        return Commit(**json.loads(SharedPath(self.spark, latest).read_text())) if latest else None
+        """The table's latest commit that counts, if it has one."""
+        for version in range(self._last_version(name), 0, -1):
+            commit = Commit.parse(self._record(name, version).read_text())
+            if commit.seal is None or self._path("_seals", commit.seal).exists():
+                return commit
+        return None
 
     def holds(self, name: str, properties: Mapping[str, Any]) -> bool:
         """True if the table is complete and was last written with exactly these properties."""
@@ -70,90 +83,129 @@ class TableStore:
 
     def location(self, name: str) -> str:
         """The one folder that holds a table written by :meth:`replace`."""
-        (folder,) = self._required(name).folders
+        (folder,) = self.required(name).folders
         return f"{self.root}/{name}/{folder}"
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows as of now. Later writes don't affect the returned frame."""
-        rows = self.read_with_actions(name)
-        return rows.where(F.col(ACTION) != DELETE).drop(ACTION) if ACTION in rows.columns else rows
+    def required(self, name: str) -> Commit:
+        """Like :meth:`current`, for a table that must exist."""
+        commit = self.current(name)
+        if commit is None:
+            raise MissingTable(f"{self.root} holds no complete table named {name}")
+        return commit
+
+    def read(
+        self, name: str, commit: Commit | None = None, keep: Narrowing = lambda rows: rows
+    ) -> DataFrame:
+        """The table's rows as of now, or of a staged ``commit``. Later writes don't affect them.
 
-    def read_with_actions(self, name: str) -> DataFrame:
-        """The rows as written. After a merge they have an ``action`` and include deleted keys."""
-        commit = self._required(name)
-        rows = self._scan(name, commit, commit.folders)
+        ``keep`` narrows a patched table to some keys before its patches are resolved.
+        """
+        commit = commit or self.required(name)
+        rows = keep(self._scan(name, commit, commit.folders))
         if commit.patch_key and len(commit.folders) > 1:
-            patches = self._scan(name, commit, commit.folders[1:])
+            patches = keep(self._scan(name, commit, commit.folders[1:]))
             latest = patches.groupBy(*commit.patch_key).agg(F.max(_WRITTEN_IN).alias("_latest"))
-            rows = rows.join(latest, commit.patch_key, "left").where(
+            rows = rows.join(latest, list(commit.patch_key), "left").where(
                 F.col(_WRITTEN_IN) == F.coalesce("_latest", _WRITTEN_IN)
             )
         return rows.drop(_WRITTEN_IN, "_latest")
 
     def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        properties: Properties = None,
-        partition_by: Sequence[str] = (),
+        self, name: str, rows: DataFrame, properties: Properties = None, **layout: Any
     ) -> None:
         """Make ``rows`` the whole table. They may be computed from its present contents."""
-        self._write(name, self.current(name), rows, properties, partition_by=partition_by)
+        self.commit({name: self.stage(name, rows, properties, **layout)})
 
     def append(self, name: str, rows: DataFrame, properties: Properties = None) -> None:
-        """Add ``rows`` to the table."""
-        previous = self.current(name)
-        kept = previous.folders if previous else []
-        if len(kept) >= MAX_FOLDERS:
-            rows, kept = self.read(name).unionByName(rows), []
-        self._write(name, previous, rows, properties, kept=kept)
+        """Add ``rows``. They are rewritten at most once, together with the appends next to them."""
+        kept, recent = self._due_for_combining(name, levels=1)
+        rows = rows if recent is None else recent.unionByName(rows)
+        self.replace(name, rows, properties, kept=kept)
 
     def patch(
         self, name: str, rows: DataFrame, key: Sequence[str], properties: Properties = None
     ) -> None:
-        """Replace all stored rows of the keys that occur in ``rows``, writing only ``rows``."""
-        previous = self.current(name)
-        kept = previous.folders if previous else []
-        if len(kept) >= MAX_FOLDERS:
-            rows, kept = self.read(name).join(rows, list(key), "left_anti").unionByName(rows), []
-        stamped = rows.withColumn(_WRITTEN_IN, F.lit(_next_version(previous)))
-        self._write(name, previous, stamped, properties, kept=kept, patch_key=key)
-
-    def _write(
+        """Replace all stored rows of the keys that occur in ``rows``, writing only ``rows``.
+
+        Combined folders are combined in their turn, so after n patches there are O(log n) folders,
+        and a row has been rewritten O(log n) times.
+        """
+        kept, recent = self._due_for_combining(name)
+        if recent is not None:
+            rows = recent.join(rows, list(key), "left_anti").unionByName(rows)
+        stamped = rows.withColumn(_WRITTEN_IN, F.lit(self._last_version(name) + 1))
+        self.replace(name, stamped, properties, kept=kept, patch_key=key)
+
+    def stage(
         self,
         name: str,
-        previous: Commit | None,
         rows: DataFrame,
-        properties: Properties,
-        *,
+        properties: Properties = None,
         kept: Sequence[str] = (),
-        patch_key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> None:
-        version = _next_version(previous)
+        **layout: Any,
+    ) -> Commit:
+        """Write a table's next version, which readers don't see until it is committed.
+
+        ``layout`` takes the fields ``patch_key``, ``partition_by`` and ``buckets`` of a commit.
+        """
+        version = self._last_version(name) + 1
         folder = f"v{version:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}/{folder}")
-        commit = Commit(
-            version=version,
-            folders=[*kept, folder],
-            schema=rows.schema.jsonValue(),
-            properties=dict(properties or {}),
-            patch_key=list(patch_key),
-            partition_by=list(partition_by),
-        )
-        record = SharedPath(self.spark, f"{self.root}/{name}/commits/{version:010d}.json")
-        record.create_text(json.dumps(asdict(commit), indent=1))
+        schema, location = rows.schema.jsonValue(), f"{self.root}/{name}/{folder}"
+        commit = Commit(version, [*kept, folder], schema, dict(properties or {}), **layout)
+        if commit.buckets:
+            commit.buckets.write(rows, location)
+        else:
+            rows.write.partitionBy(*commit.partition_by).parquet(location)
+        return commit
+
+    def commit(self, staged: Mapping[str, Commit]) -> None:
+        """Make staged versions of one or more tables current, all at the same moment."""
+        seal = uuid.uuid4().hex if len(staged) > 1 else None
+        for name, commit in staged.items():
+            text = json.dumps(asdict(replace(commit, seal=seal)), indent=1)
+            self._record(name, commit.version).create_text(text)
+        if seal:
+            self._path("_seals", seal).create_text(" ".join(staged))
+
+    def superseded_folders(self) -> list[str]:
+        """The locations of all versions that a later commit has replaced, for whoever clears up."""
+        return [
+            f"{self.root}/{name}/{folder}"
+            for name in self._path().names("[a-z]*")
+            if (commit := self.current(name))
+            for folder in self._path(name).names("v[0-9]*")
+            if folder < commit.folders[-1] and folder not in commit.folders
+        ]
+
+    def _due_for_combining(
+        self, name: str, levels: float = float("inf")
+    ) -> tuple[list[str], DataFrame | None]:
+        """The folders that the next write keeps, and the rows of those that it takes in.
+
+        Folders are combined as the digits of the version carry over in base ``FAN_IN``.
+        """
+        commit, carries = self.current(name), 0
+        if commit is None:
+            return [], None
+        while carries < levels and (commit.version + 1) % FAN_IN ** (carries + 1) == 0:
+            carries += 1
+        cut = max(len(commit.folders) - carries * (FAN_IN - 1), 0)
+        recent = replace(commit, folders=commit.folders[cut:])
+        return commit.folders[:cut], self.read(name, recent) if recent.folders else None
 
     def _scan(self, name: str, commit: Commit, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
-        return reader.parquet(*[f"{self.root}/{name}/{folder}" for folder in folders])
+        schema = StructType.fromJson(commit.schema)
+        locations = [f"{self.root}/{name}/{folder}" for folder in folders]
+        if commit.buckets:
+            return commit.buckets.read(self.spark, schema, *locations)
+        return self.spark.read.schema(schema).parquet(*locations)
 
-    def _required(self, name: str) -> Commit:
-        commit = self.current(name)
-        if commit is None:
-            raise MissingTable(f"{self.root} holds no complete table named {name}")
-        return commit
+    def _last_version(self, name: str) -> int:
+        latest = self._path(name, "commits").last_name("*.json")
+        return int(latest.removesuffix(".json")) if latest else 0
 
+    def _record(self, name: str, version: int) -> SharedPath:
+        return self._path(name, "commits", f"{version:010d}.json")
 
-def _next_version(previous: Commit | None) -> int:
-    return previous.version + 1 if previous else 1
+    def _path(self, *steps: str) -> SharedPath:
+        return SharedPath(self.spark, "/".join([self.root, *steps]))

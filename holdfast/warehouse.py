@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import hashlib
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
@@ -19,9 +20,11 @@ from holdfast.operators.joins import merge_join, salted_join
 from holdfast.operators.skew import HotKeys
 from holdfast.operators.totals import add_up
 from holdfast.params import DEFAULTS, EVERYONE, LABELS, Params, Segment
+from holdfast.session import materialise, shuffle_width
 from holdfast.sources import catalog
+from holdfast.sources.buckets import Buckets
 from holdfast.sources.extract import SOURCES, Extract
-from holdfast.sources.store import MissingTable, TableStore
+from holdfast.sources.store import Commit, MissingTable, TableStore
 
 Source: TypeAlias = "str | Warehouse"
 
@@ -36,6 +39,9 @@ class Warehouse:
     the target's location. ``partition_by`` maps a mart to the columns that split it into folders.
     By default none is split: with a customer's months side by side, the fact takes about a fifth of
     the space that it does in folders by month, which pay off only for single-month queries.
+
+    ``bucketed`` prepares tables for upserts: those that aren't split are stored in buckets of their
+    id, so that merging a delivery doesn't shuffle them.
     """
 
     def __init__(
@@ -46,6 +52,7 @@ class Warehouse:
         target: str | None = None,
         database: str | None = None,
         partition_by: Mapping[str, Sequence[str]] | None = None,
+        bucketed: bool = False,
     ) -> None:
         self.spark = spark
         self.extract = extract if isinstance(extract, Extract) else Extract.read(spark, extract)
@@ -53,11 +60,18 @@ class Warehouse:
         self.target = target
         self._database = database
         self._partition_by = partition_by or {}
+        self._bucketed = bucketed
 
     @classmethod
-    def of(cls, spark: SparkSession, source: Source) -> Warehouse:
-        """The given warehouse, or one with default parameters over the extract in a folder."""
-        return source if isinstance(source, Warehouse) else cls(spark, source)
+    def of(
+        cls,
+        spark: SparkSession,
+        source: Source,
+        params: Params = DEFAULTS,
+        target: str | None = None,
+    ) -> Warehouse:
+        """The given warehouse as it is, or one with these settings over the extract in a folder."""
+        return source if isinstance(source, Warehouse) else cls(spark, source, params, target)
 
     def changed(self, extract: Extract | None = None, params: Params | None = None) -> Warehouse:
         """A warehouse on the same target with another extract or other parameters."""
@@ -68,8 +82,25 @@ class Warehouse:
             self.target,
             self._database,
             self._partition_by,
+            self._bucketed,
         )
 
+    def of_members(self, segment: Segment) -> Warehouse:
+        """A warehouse of the segment's customers' spells; without a filter, of everyone's."""
+        if segment.is_everyone:
+            return self
+        members, activity = self.labels(segment), self.extract.activity
+        theirs = salted_join(activity, members, "customer_id", "left_semi", self.hot_customers)
+        return self.changed(self.extract.with_activity(theirs))
+
+    def of_owners(self, segment: Segment) -> Warehouse:
+        """A warehouse of all spells, anyone's, of the subscriptions that the segment owns."""
+        if segment.is_everyone:
+            return self
+        owned, activity = self.subscription_owners(segment), self.extract.activity
+        theirs = salted_join(activity, owned, *SUBSCRIPTION, "left_semi", self.hot_subscriptions)
+        return self.changed(self.extract.with_activity(theirs))
+
     # Storing and publishing
 
     @cached_property
@@ -79,6 +110,11 @@ class Warehouse:
         self.target = store.root
         return store
 
+    def dashboard_store(self, choice: str) -> TableStore:
+        """The tables that the dashboard serves for this snapshot and a filter choice."""
+        folder = f"{self.store.root}/dashboard/{self.params.snapshot_date}/{choice}"
+        return TableStore(self.spark, folder)
+
     @property
     def database(self) -> str:
         """The catalog database that holds the stored marts."""
@@ -101,11 +137,26 @@ class Warehouse:
         if missing := [name for name in names if not self.is_stored(name)]:
             raise MissingTable(f"not built for this extract and parameters: {', '.join(missing)}")
 
-    def write(self, name: str, rows: DataFrame | None = None) -> None:
-        """Replace a model's stored table by ``rows``, by default its freshly derived ones."""
-        rows = self.derive(name) if rows is None else rows
-        rows = catalog.described(rows, MODELS[name].description)
-        self.store.replace(name, rows, self.provenance(name), self._partition_by.get(name, ()))
+    def buckets_for(self, name: str) -> Buckets | None:
+        """The buckets that suit a table, if any do."""
+        key = MODELS[name].merge_key
+        is_split = name in self._partition_by
+        return Buckets(key, shuffle_width(self.spark)) if key and not is_split else None
+
+    def stage(self, name: str, rows: DataFrame, buckets: Buckets | None) -> Commit:
+        """Write a model's described rows as the next version of its table, not yet committed."""
+        rows = catalog.described(MODELS[name].conform(rows), MODELS[name].description)
+        folders = () if buckets else self._partition_by.get(name, ())
+        made_from = self.provenance(name)
+        return self.store.stage(name, rows, made_from, buckets=buckets, partition_by=folders)
+
+    def write(self, name: str) -> None:
+        """Replace a model's stored table by its freshly derived rows."""
+        rows, buckets = self.derive(name), self.buckets_for(name) if self._bucketed else None
+        # Rows that leave a shuffle on the bucket key lie in whole buckets already.
+        if buckets and name == "dim_subscription":
+            rows = buckets.align(rows)
+        self.store.commit({name: self.stage(name, rows, buckets)})
 
     def publish(self, name: str) -> DataFrame:
         """Make a model queryable by its bare name in this session, as a described view."""
@@ -139,7 +190,6 @@ class Warehouse:
 
     def derive(self, name: str) -> DataFrame:
         """Compute a model from its parents, whether or not it is stored itself."""
-        tolerance = self.params.gap_tolerance_days
         match name:
             case "stg_customers":
                 rows = staging.stage_customers(self.extract.customers)
@@ -150,7 +200,7 @@ class Warehouse:
             case "customer_periods":
                 rows = periods.name_customer_periods(self.periods)
             case "subscription_periods":
-                rows = periods.merge_subscription_spells(self.subscription_timelines, tolerance)
+                rows = periods.name_subscription_periods(self.subscription_periods)
             case "dim_customer":
                 rows = dimensions.describe_customers(self._staged_labels(), self.periods)
             case "dim_subscription":
@@ -202,6 +252,18 @@ class Warehouse:
         return periods.counted_timeline(self.spells, self.hot_subscriptions)
 
     @cached_property
+    def subscription_periods(self) -> DataFrame:
+        """Every subscription's periods as an interval frame."""
+        tolerance = self.params.gap_tolerance_days
+        return periods.merge_subscription_spells(self.subscription_timelines, tolerance)
+
+    def sharing_subscription_periods(self) -> Warehouse:
+        """A copy that has written the subscriptions' periods once, and builds on that table."""
+        shared, written = copy.copy(self), materialise(self.subscription_periods)
+        shared.subscription_periods = shared.subscription_timelines = written
+        return shared
+
+    @property
     def subscription_summaries(self) -> DataFrame:
         """One row per subscription with all that follows from its own spells."""
         return dimensions.summarise_subscriptions(
@@ -232,11 +294,23 @@ class Warehouse:
         described = dimensions.describe_customers(self.labels(segment), self.spells)
         return described.drop("first_period_end")
 
-    def subscription_lapses(self) -> DataFrame:
-        """The columns of ``dim_subscription`` that describe span, live days and lapses."""
+    def subscription_lapses(self, segment: Segment = EVERYONE) -> DataFrame:
+        """The columns of ``dim_subscription`` on span, live days and lapses, by owner's segment."""
         if self.is_stored("dim_subscription"):
-            return self.table("dim_subscription")
-        return self.subscription_summaries
+            return segment.select(self.table("dim_subscription"))
+        return self._owned_by(segment, self.subscription_summaries)
+
+    def subscription_owners(self, segment: Segment = EVERYONE) -> DataFrame:
+        """The subscriptions that the segment's customers own; without a filter, all of them."""
+        if self.is_stored("dim_subscription"):
+            return self.subscription_lapses(segment).select(*SUBSCRIPTION, *CUSTOMER)
+        return self._owned_by(segment, periods.subscription_owners(self.spells))
+
+    def monthly_flags(self, segment: Segment = EVERYONE) -> DataFrame:
+        """The stored fact as rows of labels, ``month`` and counts that can be added up."""
+        counts = [F.col(flag).cast("long").alias(name) for name, flag in fact.COUNTED_FLAGS.items()]
+        rows = segment.select(self.table("fct_customer_month"))
+        return rows.select(*LABELS, F.col("calendar_month").alias("month"), *counts)
 
     def holders(self) -> DataFrame:
         """Every pair of subscription and customer in the raw rows, malformed ones included."""
@@ -292,5 +366,11 @@ class Warehouse:
             labelled = salted_join(recent, labels, "customer_id", hot=self.hot_customers)
         return rollups.count_subscriptions_by_day(labelled, by, self.params)
 
+    def _owned_by(self, segment: Segment, subscriptions: DataFrame) -> DataFrame:
+        if segment.is_everyone:
+            return subscriptions
+        members = self.labels(segment)
+        return salted_join(subscriptions, members, "customer_id", "left_semi", self.hot_customers)
+
     def _staged_labels(self) -> DataFrame:
         return dimensions.label_customers(self.table("stg_customers"), self.table("stg_acq_orders"))

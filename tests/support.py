@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, redirect_stdout
 from datetime import date
 from pathlib import Path
@@ -83,6 +83,20 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def steps_to_first_exchange(plan: str, table: str) -> Iterator[str]:
+    """For each scan of a table, the operators from it up to the exchange that moves its rows."""
+    path: list[tuple[int, str]] = []
+    for line in plan.splitlines():
+        operator = line.lstrip(" :+-")
+        depth = len(line) - len(operator)
+        path = [step for step in path if step[0] < depth] + [(depth, operator)]
+        if operator.startswith("FileScan") and table in operator:
+            upwards = [text for _, text in reversed(path)]
+            moves = [i for i, text in enumerate(upwards) if text.startswith("Exchange")]
+            if moves:
+                yield "\n".join(upwards[: moves[0] + 1])
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The rows are equal in any order, floats up to their last few digits."""
     actual, expected = _in_order(actual), _in_order(expected)

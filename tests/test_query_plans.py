@@ -8,7 +8,7 @@ from holdfast import Warehouse
 from holdfast.models.specs import MODELS
 from holdfast.operators.skew import HotKeys
 from holdfast.reports import REPORTS
-from tests.support import hot_keys, plan_of
+from tests.support import hot_keys, plan_of, steps_to_first_exchange
 
 METRICS = [name for name, report in REPORTS.items() if ".metrics." in report.__module__]
 AUDITS = [name for name, report in REPORTS.items() if ".quality." in report.__module__]
@@ -24,20 +24,6 @@ def assert_scales(frame):
         assert "LocalTableScan" in broadcast.splitlines()[1]
 
 
-def steps_to_first_exchange(plan):
-    """For each scan of activity, the operators from it up to the exchange that moves its rows."""
-    path = []
-    for line in plan.splitlines():
-        operator = line.lstrip(" :+-")
-        depth = len(line) - len(operator)
-        path = [step for step in path if step[0] < depth] + [(depth, operator)]
-        if operator.startswith("FileScan") and "activity" in operator:
-            upwards = [text for _, text in reversed(path)]
-            moves = [i for i, text in enumerate(upwards) if text.startswith("Exchange")]
-            if moves:
-                yield "\n".join(upwards[: moves[0] + 1])
-
-
 @pytest.fixture
 def as_if_skewed(monkeypatch):
     """Plan as if every probe found a hot key, and list the probes."""
@@ -57,7 +43,7 @@ def test_rows_of_hot_keys_are_combined_or_salted_before_they_are_shuffled(
 ):
     spark_setting("spark.sql.maxMetadataStringLength", "1000")
     rows = Warehouse(spark, small).derive(name) if name in MODELS else REPORTS[name](spark, small)
-    for steps in steps_to_first_exchange(plan_of(rows)):
+    for steps in steps_to_first_exchange(plan_of(rows), "activity"):
         lacks_hot_rows = re.search("BroadcastHashJoin.*_hot_key_value.*LeftAnti", steps)
         assert lacks_hot_rows or "Aggregate" in steps or "_slice" in steps.splitlines()[-1]
 

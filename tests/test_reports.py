@@ -1,21 +1,27 @@
 """Every exact model and report against its plain SQL definition."""
 
+from datetime import date
+
 import pytest
 
 from holdfast import Segment, Warehouse
 from holdfast.definitions import definition
 from holdfast.metrics import cohorts, monthly, overview
+from holdfast.metrics.by_segment import CUSTOMER_REPORTS, SUBSCRIPTION_REPORTS, segment_reports
 from holdfast.reports import REPORTS
 from tests.odd_extract import odd_tables
 from tests.support import (
     assert_job_matches_sql,
     assert_matches_sql,
+    assert_same_rows,
     day,
     rows_of,
+    run_sql,
     spell,
     write_extract,
 )
 
+SEGMENT = Segment("North Kestria", "Skin Care")
 ESTIMATES = {
     "approx_active_users",
     "approx_period_quantiles",
@@ -26,7 +32,8 @@ ESTIMATES = {
     "winback_model",
     "customer_segments",
 }
-EXACT = sorted(set(REPORTS) - ESTIMATES)
+# The segment's reports are held to the eight definitions that they are made of, further down.
+EXACT = sorted(set(REPORTS) - ESTIMATES - {"segment_reports"})
 
 # Between them, these take every path by which a report reads stored marts.
 FROM_STORED_MARTS = [
@@ -94,6 +101,43 @@ def test_a_segment_counts_as_if_no_one_else_were_registered(spark, odd, built, t
         assert_matches_sql(report, definition(name), only_them)
 
 
+@pytest.fixture(scope="module")
+def narrowed(odd, tmp_path_factory):
+    """For each report on a segment, the odd extract with only the activity that it may see."""
+
+    def ids(column, model):
+        chosen = f"country = '{SEGMENT.country}' AND acq_taxonomy = '{SEGMENT.group}'"
+        statement = f"SELECT {column} FROM ({definition(model)}) WHERE {chosen}"
+        return {value for (value,) in run_sql(statement, odd)[1]}
+
+    def extract_with(position, wanted):
+        activity = [row for row in odd_tables()["activity"] if row[position] in wanted]
+        return write_extract(tmp_path_factory.mktemp("narrowed"), activity=activity)
+
+    members = extract_with(0, ids("customer_id", "dim_customer"))
+    owned = extract_with(1, ids("subscription_id", "dim_subscription"))
+    return dict.fromkeys(CUSTOMER_REPORTS, members) | dict.fromkeys(SUBSCRIPTION_REPORTS, owned)
+
+
+@pytest.mark.parametrize("report", CUSTOMER_REPORTS | SUBSCRIPTION_REPORTS)
+def test_a_segment_narrows_the_activity_that_a_report_sees(spark, odd, built, narrowed, report):
+    for source in (odd, built):
+        rows = report(spark, source, SEGMENT)
+        assert_matches_sql(rows, definition(report.__name__), narrowed[report])
+
+
+def test_segment_reports_list_every_cell_of_the_eight(spark, odd, narrowed):
+    expected = []
+    for report, key in (CUSTOMER_REPORTS | SUBSCRIPTION_REPORTS).items():
+        columns, rows = run_sql(definition(report.__name__), narrowed[report])
+        for cells in (dict(zip(columns, row)) for row in rows):
+            row_key = str(cells.pop(key, ""))
+            for measure, value in (cells or {"active": 1}).items():
+                pair = (None, value) if isinstance(value, date) else (value, None)
+                expected.append((report.__name__, row_key, measure, *pair))
+    assert_same_rows(rows_of(segment_reports(spark, odd)), expected)
+
+
 def test_all_is_no_filter_and_sql_in_a_value_is_just_text(spark, odd):
     unfiltered = monthly.monthly_metrics_filtered(spark, odd, "All", "All")
     assert_matches_sql(unfiltered, definition("monthly_metrics"), odd)

@@ -18,11 +18,12 @@ from holdfast.session import (
     small_frame,
 )
 from holdfast.sources import store as store_module
+from holdfast.sources.buckets import Buckets
 from holdfast.sources.catalog import ensure_database, register_table
 from holdfast.sources.extract import read_table, stream_table
 from holdfast.sources.files import SharedPath
 from holdfast.sources.store import TableStore
-from tests.support import rows_of
+from tests.support import Stopped, plan_of, rows_of, stop_after_commit
 
 
 @pytest.fixture
@@ -47,23 +48,51 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(spark, store
     assert rows_of(earlier) == [(0,), (1,)]
 
 
-def test_appends_accumulate_and_are_compacted(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
-    for start in (0, 1, 1):
+def test_appends_accumulate_and_old_ones_are_not_rewritten(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FAN_IN", 2)
+    folders = []
+    for start in (0, 1, 1, 1):
         store.append("t", spark.range(start, 2))
-    assert rows_of(store.read("t")) == [(0,), (1,), (1,), (1,)]
-    assert len(store.current("t").folders) == 1
+        folders.append(store.current("t").folders)
+    assert rows_of(store.read("t")) == [(0,), (1,), (1,), (1,), (1,)]
+    assert list(map(len, folders)) == [1, 1, 2, 2] and folders[3][0] == folders[1][0]
 
 
-def test_patches_replace_whole_keys_and_are_compacted(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
-    expected = {}
+def test_patches_replace_whole_keys_and_are_combined_in_tiers(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FAN_IN", 2)
+    expected, folders = {}, []
     for patch in [{1: "ab", 2: "c"}, {1: "d", 3: "ef"}, {3: "g"}, {2: "hi"}, {}, {1: "j"}]:
         rows = [(key, letter) for key, letters in patch.items() for letter in letters]
         store.patch("t", small_frame(spark, rows, "key int, letter string"), ["key"])
         expected |= patch
         assert rows_of(store.read("t")) == [(k, x) for k in sorted(expected) for x in expected[k]]
-        assert len(store.current("t").folders) <= 3
+        folders.append(len(store.current("t").folders))
+    assert folders == [1, 1, 2, 1, 2, 2]
+    assert rows_of(store.read("t", keep=lambda rows: rows.where("key = 1"))) == [(1, "j")]
+
+
+def test_tables_that_are_committed_together_change_together(spark, store):
+    def commit_both(size):
+        store.commit({name: store.stage(name, spark.range(size)) for name in "ab"})
+
+    commit_both(1)
+    with stop_after_commit("b", version=2), pytest.raises(Stopped):
+        commit_both(2)
+    assert [store.read(name).count() for name in "ab"] == [1, 1]
+    assert store.superseded_folders() == []
+    commit_both(3)
+    assert [store.read(name).count() for name in "ab"] == [3, 3]
+    superseded = store.superseded_folders()
+    assert len(superseded) == 4 and store.location("a") not in superseded
+
+
+def test_a_bucketed_table_is_plain_parquet_that_needs_no_shuffle(spark, store):
+    buckets = Buckets("id", 3)
+    store.replace("t", buckets.align(spark.range(50)), buckets=buckets)
+    assert rows_of(spark.read.parquet(store.location("t"))) == rows_of(spark.range(50))
+    counts = store.read("t").groupBy("id").count()
+    assert "Exchange" not in plan_of(counts) and counts.count() == 50
+    assert not spark.catalog.listTables(pattern="holdfast_buckets*")
 
 
 def test_reading_a_missing_table_says_so(store):
