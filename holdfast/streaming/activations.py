@@ -9,13 +9,11 @@ from holdfast.models.periods import CUSTOMER
 from holdfast.models.staging import stage_activity
 from holdfast.operators.joins import Lookup, merge_join
 from holdfast.operators.totals import union_all
-from holdfast.session import materialise
 from holdfast.sources.extract import read_table, stream_table
 from holdfast.sources.store import TableStore
 from holdfast.streaming.runner import CATCH_UP, Batch, Pacing, run_stream
 
 NEW_ACTIVATIONS = "new_activations"
-SIGHTINGS = "newcomer_sightings"
 
 
 def stream_new_activations(
@@ -24,25 +22,19 @@ def stream_new_activations(
     """Keep one row per newly registered customer, saying whether and when they activated.
 
     A spell can arrive before its registration by any length of time. A stream-to-stream join would
-    have to hold every row for that. Here the two streams are united, and the state is two dates for
-    each id that the extract doesn't know.
+    have to hold every row for that. Here the two streams are united, and Spark's state is two dates
+    for each id.
     """
     store = TableStore(spark, target)
     old_customers = read_table(spark, source, "customers")
 
     def apply(batch: Batch) -> None:
-        if not batch.is_new_to(SIGHTINGS):
-            return
-        arrived = Lookup(_earliest(batch.rows), "customer_id")
-        known = arrived.matching(old_customers)
-        newcomers = merge_join(arrived.rows, known, "customer_id", "left_anti")
-        earlier = arrived.matching(batch.stored(SIGHTINGS, like=newcomers))
-        sightings = materialise(_earliest(earlier.unionByName(newcomers)))
+        registered = Lookup(batch.rows.dropna(subset="first_seen_day"), "customer_id")
         if batch.is_new_to(NEW_ACTIVATIONS):
-            registered = sightings.where(F.col("first_seen_day").isNotNull())
-            rows = registered.withColumn("is_activated", F.col("first_spell_start").isNotNull())
+            known = registered.matching(old_customers)
+            newcomers = merge_join(registered.rows, known, "customer_id", "left_anti")
+            rows = newcomers.withColumn("is_activated", F.col("first_spell_start").isNotNull())
             store.patch(NEW_ACTIVATIONS, rows, CUSTOMER, batch.stamp)
-        store.patch(SIGHTINGS, sightings, CUSTOMER, batch.stamp)
 
     registrations = stream_table(spark, source, "customers_delta", pacing.files_per_batch)
     spells = stage_activity(stream_table(spark, source, "activity_delta", pacing.files_per_batch))
@@ -50,10 +42,6 @@ def stream_new_activations(
         registrations.select("customer_id", F.to_date("loaded_at").alias("first_seen_day")),
         spells.select("customer_id", F.col("from_date").alias("first_spell_start")),
     ]
-    run_stream(union_all(events), store, SIGHTINGS, apply, pacing)
-    return store.read(NEW_ACTIVATIONS)
-
-
-def _earliest(events: DataFrame) -> DataFrame:
-    dates = [F.min(name).alias(name) for name in ("first_seen_day", "first_spell_start")]
-    return events.groupBy("customer_id").agg(*dates)
+    earliest = [F.min(name).alias(name) for name in ("first_seen_day", "first_spell_start")]
+    sightings = union_all(events).groupBy("customer_id").agg(*earliest)
+    return run_stream(sightings, store, NEW_ACTIVATIONS, apply, pacing)

@@ -1,8 +1,4 @@
-"""Customer periods and monthly active customers, kept current from a stream of spells.
-
-Both keep their per-customer state in a stored table. A micro-batch looks up the customers that it
-mentions and writes back only their rows.
-"""
+"""Customer periods and monthly active customers, kept current from a stream of spells."""
 
 from __future__ import annotations
 
@@ -13,20 +9,18 @@ from holdfast.functions.dates import month_start
 from holdfast.models.periods import CUSTOMER, extend_customer_periods, in_months
 from holdfast.models.specs import MODELS
 from holdfast.models.staging import as_spells
-from holdfast.operators.coverage import coverage_masks, mask_runs
-from holdfast.operators.joins import merge_join
-from holdfast.operators.sweep import Span, count_open
+from holdfast.operators.intervals import cut_at
+from holdfast.operators.joins import Lookup, merge_join
 from holdfast.operators.totals import add_up
 from holdfast.params import DEFAULTS, LABELS, Params
 from holdfast.session import materialise
-from holdfast.sources.extract import stream_table
+from holdfast.sources.extract import Extract, stream_table
 from holdfast.sources.store import TableStore
-from holdfast.streaming.runner import CATCH_UP, Batch, Pacing, run_stream
+from holdfast.streaming.runner import CATCH_UP, Batch, Pacing, first_sightings, run_stream
 from holdfast.warehouse import Warehouse
 
 LIVE_PERIODS = "live_customer_periods"
 MONTHLY_ACTIVE = "live_monthly_active"
-COUNTED_MONTHS = "counted_customer_months"
 
 
 def stream_customer_periods(
@@ -36,7 +30,10 @@ def stream_customer_periods(
     pacing: Pacing = CATCH_UP,
     params: Params = DEFAULTS,
 ) -> DataFrame:
-    """Keep customers' periods equal to the batch merge of all spells seen, in whatever order."""
+    """Keep customers' periods equal to the batch merge of all spells seen, in whatever order.
+
+    A micro-batch looks up the customers that it mentions and writes back only their periods.
+    """
     store = TableStore(spark, target)
     tolerance = params.gap_tolerance_days
 
@@ -61,42 +58,28 @@ def stream_monthly_active(
 ) -> DataFrame:
     """Keep exact active customers per month, country and group, through the snapshot month.
 
-    A bit mask per customer remembers the months in which they have been counted, so a batch adds
-    only the months that it is the first to cover.
+    Spark's state remembers the months in which each customer has been counted. A batch adds those
+    that it is the first to cover, and labels only the customers behind them.
     """
-    store = TableStore(spark, target)
-    labels = Warehouse(spark, source, params).labels()
+    store, extract = TableStore(spark, target), Extract.read(spark, source)
     last_month = params.snapshot_month
 
     def apply(batch: Batch) -> None:
-        if not batch.is_new_to(COUNTED_MONTHS):
-            return
-        arrived = coverage_masks(in_months(as_spells(batch.rows)), CUSTOMER, last_month)
-        counted = batch.stored_for(COUNTED_MONTHS, "customer_id", like=arrived)
-        masks = materialise(_unite_masks(counted, arrived))
-        # Counts go first: after a stop in between, the old masks still yield the same new ones.
+        gained = materialise(batch.rows)
         if batch.is_new_to(MONTHLY_ACTIVE):
-            gained = _count_gained_months(masks, labels, last_month)
-            counts = [batch.stored(MONTHLY_ACTIVE, like=gained), gained]
-            store.replace(MONTHLY_ACTIVE, add_up(counts, ["month", *LABELS]), batch.stamp)
-        store.patch(COUNTED_MONTHS, masks.drop("gained"), CUSTOMER, batch.stamp)
-
-    stream = stream_table(spark, source, "activity", pacing.files_per_batch)
-    run_stream(stream, store, COUNTED_MONTHS, apply, pacing, last_month=last_month)
-    return store.read(MONTHLY_ACTIVE)
-
-
-def _unite_masks(counted: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Each block's united ``mask``, and the bits that it has ``gained``."""
-    both = counted.withColumn("old", F.col("mask")).unionByName(arrived.withColumn("old", F.lit(0)))
-    return both.groupBy(*CUSTOMER, "block").agg(
-        F.bit_or("mask").alias("mask"),
-        F.bit_or("mask").bitwiseXOR(F.bit_or("old")).alias("gained"),
-    )
-
-
-def _count_gained_months(masks: DataFrame, labels: DataFrame, last_month: int) -> DataFrame:
-    runs = mask_runs(masks.where(F.col("gained") != 0).withColumn("mask", F.col("gained")))
-    labelled = merge_join(runs, labels, "customer_id")
-    counts = count_open(labelled, LABELS, {"mau": Span.whole()}, last=last_month)
-    return counts.where(F.col("mau") > 0).select(month_start("step").alias("month"), *LABELS, "mau")
+            counts = count_customer_months(gained, extract)
+            both = [batch.stored(MONTHLY_ACTIVE, like=counts), counts]
+            store.replace(MONTHLY_ACTIVE, add_up(both, ["month", *LABELS]), batch.stamp)
+
+    spells = as_spells(stream_table(spark, source, "activity", pacing.files_per_batch))
+    each_month = F.explode(F.sequence("start", "end")).alias("month")
+    months = first_sightings(cut_at(in_months(spells), last_month).select(*CUSTOMER, each_month))
+    return run_stream(months, store, MONTHLY_ACTIVE, apply, pacing, last_month=last_month)
+
+
+def count_customer_months(months: DataFrame, extract: Extract) -> DataFrame:
+    """``mau`` per month and pair of labels, from distinct pairs of customer and month number."""
+    theirs = extract.narrowed(Lookup.of_keys(months, "customer_id").matching)
+    labelled = merge_join(months, Warehouse(months.sparkSession, theirs).labels(), "customer_id")
+    cells = labelled.groupBy(month_start("month").alias("month"), *LABELS)
+    return cells.agg(F.count("*").alias("mau"))

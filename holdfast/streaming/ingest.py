@@ -13,7 +13,7 @@ from holdfast.params import DEFAULTS, Params
 from holdfast.session import materialise
 from holdfast.sources.extract import read_table, stream_table
 from holdfast.sources.store import TableStore
-from holdfast.streaming.runner import CATCH_UP, Batch, Pacing, run_stream
+from holdfast.streaming.runner import CATCH_UP, Batch, Pacing, first_sightings, run_stream
 
 SPELL_COLUMNS = ("customer_id", "subscription_id", "from_date", "to_date")
 OUTCOME_TABLES = {
@@ -38,46 +38,38 @@ def stream_spell_ingest(
     extract = read_table(spark, source, "activity")
 
     def apply(batch: Batch) -> None:
-        rows = batch.rows.select(*SPELL_COLUMNS)
-        landed = union_all(batch.stored(table, like=rows) for table in OUTCOME_TABLES.values())
-        sorted_rows = materialise(sort_spells(rows, landed, extract))
+        sorted_rows = materialise(sort_spells(materialise(batch.rows), extract))
         for outcome, table in OUTCOME_TABLES.items():
             if batch.is_new_to(table):
                 chosen = sorted_rows.where(F.col("outcome") == outcome).drop("outcome")
                 store.append(table, chosen, batch.stamp)
 
     stream = stream_table(spark, source, "activity_delta", pacing.files_per_batch)
-    run_stream(stream, store, OUTCOME_TABLES["accepted"], apply, pacing)
+    spells = first_sightings(stream.select(*SPELL_COLUMNS))
+    run_stream(spells, store, OUTCOME_TABLES["accepted"], apply, pacing)
     return union_all(
         store.read(table).withColumn("outcome", F.lit(outcome))
         for outcome, table in OUTCOME_TABLES.items()
     )
 
 
-def sort_spells(arrived: DataFrame, landed: DataFrame, extract: DataFrame) -> DataFrame:
-    """The distinct arrived rows that haven't landed yet, each with its ``outcome``.
+def sort_spells(arrived: DataFrame, extract: DataFrame) -> DataFrame:
+    """Distinct arrived rows, each with its ``outcome``.
 
-    The two large tables are first narrowed to the subscriptions that have arrived. One aggregate
-    then drops repeats and finds where else a row occurs, with null dates counting as equal.
+    The extract's scan is limited to the dates that have arrived, and only its rows of the arrived
+    subscriptions are compared.
     """
-    subscriptions = Lookup.of_keys(arrived, "subscription_id")
-    places = {
-        "arrived": arrived,
-        "landed": subscriptions.matching(landed),
-        "in_extract": subscriptions.matching(extract),
-    }
+    first, last = arrived.where(is_well_formed()).agg(F.min("to_date"), F.max("to_date")).first()
+    in_range = extract.where(F.col("to_date").between(F.lit(first), F.lit(last)))
+    theirs = Lookup.of_keys(arrived, "subscription_id").matching(in_range)
+    known = theirs.distinct().withColumn("is_known", F.lit(True))
     outcome = (
         F.when(has_null_date() | is_reversed(), "rejected")
-        .when(F.col("in_extract"), "known")
+        .when(F.col("is_known"), "known")
         .otherwise("accepted")
     )
-    return (
-        union_all(rows.withColumn(place, F.lit(True)) for place, rows in places.items())
-        .groupBy(*SPELL_COLUMNS)
-        .agg(*[F.bool_or(F.col(place).isNotNull()).alias(place) for place in places])
-        .where(F.col("arrived") & ~F.col("landed"))
-        .select(*SPELL_COLUMNS, outcome.alias("outcome"))
-    )
+    compared = arrived.join(known.hint("merge"), list(SPELL_COLUMNS), "left")
+    return compared.select(*SPELL_COLUMNS, outcome.alias("outcome"))
 
 
 def stream_load_monitor(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import Lookup
+from holdfast.session import passing_scratch
+from holdfast.sources.files import SharedPath
 from holdfast.sources.store import TableStore
 
 
@@ -28,22 +31,43 @@ class Pacing:
 
 CATCH_UP = Pacing()
 
+# The number of the empty batch that creates a stream's tables before any file has arrived.
+NO_BATCH = -1
+
+
+class LostCheckpoint(RuntimeError):
+    """A stream's tables don't fit its checkpoint, so carrying on would lose or double rows."""
+
+    def __init__(self, table: str) -> None:
+        super().__init__(
+            f"{table} was written under a checkpoint that is gone or has been replaced; "
+            "restore that checkpoint or use a new target"
+        )
+
 
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch and the tables that it goes into.
 
     After a stop Spark replays the last unfinished batch under the same number. Every write records
-    the batch's ``stamp`` in the same commit as its rows, so a table can tell that it has the batch
-    already.
+    the batch's ``stamp``, its number and the stream's id, in the same commit as its rows. So a
+    table can tell that it has the batch already, or that it belongs to another stream.
+
+    The ``rows`` of a stream with an aggregate must be read exactly once, also in a replay, because
+    reading them is what advances Spark's state.
     """
 
     rows: DataFrame
-    stamp: dict[str, int]
+    stamp: dict[str, int | str]
     store: TableStore
 
     def is_new_to(self, table: str) -> bool:
-        return not self.store.holds(table, self.stamp)
+        commit = self.store.current(table)
+        written = commit.properties if commit else self.stamp | {"batch": NO_BATCH}
+        ahead = self.stamp["batch"] - written["batch"]
+        if written.get("stream") != self.stamp["stream"] or ahead not in (0, 1):
+            raise LostCheckpoint(table)
+        return commit is None or ahead == 1
 
     def stored(self, table: str, like: DataFrame) -> DataFrame:
         """The table so far; before its first write, an empty frame with the columns of ``like``."""
@@ -51,8 +75,20 @@ class Batch:
 
     def stored_for(self, table: str, key: str, like: DataFrame) -> DataFrame:
         """Like :meth:`stored`, but only the rows of the keys that this batch mentions."""
-        rows = self.stored(table, like)
-        return Lookup.of_keys(self.rows, key).matching(rows) if self.store.current(table) else rows
+        if self.store.current(table) is None:
+            return self.stored(table, like)
+        return self.store.read(table, keep=Lookup.of_keys(self.rows, key).matching)
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first brings it.
+
+    Unlike ``dropDuplicates``, an aggregate combines copies before the shuffle, so a row that comes
+    very often doesn't swamp a task. A batch has one timestamp, and keeps it when it is replayed.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
+    return stamped.groupBy(*stream.columns).agg(is_new).where("_is_new").drop("_is_new")
 
 
 def run_stream(
@@ -66,25 +102,34 @@ def run_stream(
     """Feed a stream to ``apply``, which must write ``table`` last, and return that table.
 
     ``settings`` are the parameters that the stored state depends on. A restart can't change them.
+    A batch's scratch space is released when the batch ends.
     """
-    commit = store.current(table)
-    if commit and any(commit.properties.get(name) != value for name, value in settings.items()):
-        raise ValueError(f"{table} was started with other parameters; use a new target")
+    checkpoint = f"{store.root}/{table}/checkpoint"
+
+    def stream_id() -> str | None:
+        record = SharedPath(store.spark, f"{checkpoint}/metadata")
+        return json.loads(record.read_text())["id"] if record.exists() else None
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        apply(Batch(rows, {"batch": number, **settings}, store))
+        with passing_scratch():
+            apply(Batch(rows, {"stream": stream_id(), "batch": number, **settings}, store))
+
+    if commit := store.current(table):
+        if any(commit.properties.get(name) != value for name, value in settings.items()):
+            raise ValueError(f"{table} was started with other parameters; use a new target")
+        if commit.properties.get("stream", "") != stream_id():
+            raise LostCheckpoint(table)
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode("update")
     if pacing.poll_interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=pacing.poll_interval)
-    query = writer.option("checkpointLocation", f"{store.root}/{table}/checkpoint").start()
+    query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if store.current(table) is None:
-        # No file has arrived yet. An empty batch creates the tables.
-        on_batch(store.spark.createDataFrame([], stream.schema), -1)
+        on_batch(store.spark.createDataFrame([], stream.schema), NO_BATCH)
     return store.read(table)

@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the order of arrival, the batches and the restarts."""
 
 import random
+import re
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -8,16 +10,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from holdfast import Params
+from holdfast import Extract, Params
 from holdfast.definitions import definition
 from holdfast.reports import STREAMS
 from holdfast.sources.store import TableStore
 from holdfast.streaming import activations, activity, ingest
-from holdfast.streaming.runner import Pacing
+from holdfast.streaming.runner import Batch, LostCheckpoint, Pacing
 from tests.odd_extract import odd_tables
 from tests.support import (
     assert_matches_sql,
+    plan_of,
     rows_of,
+    steps_to_first_exchange,
     stop_after_commit,
     stop_before_commit,
     write_rows,
@@ -63,8 +67,8 @@ def test_one_file_gives_the_batch_result_in_any_time_zone(spark, small, spark_se
         ("stream_spell_ingest", ingest.OUTCOME_TABLES["accepted"]),
         ("stream_load_monitor", ingest.DAILY_LOADS),
         ("stream_customer_periods", activity.LIVE_PERIODS),
-        ("stream_monthly_active", activity.COUNTED_MONTHS),
-        ("stream_new_activations", activations.SIGHTINGS),
+        ("stream_monthly_active", activity.MONTHLY_ACTIVE),
+        ("stream_new_activations", activations.NEW_ACTIVATIONS),
     ],
 )
 def test_stops_and_replays_lose_and_double_nothing(spark, tmp_path, name, stopped_table):
@@ -81,6 +85,39 @@ def test_stops_and_replays_lose_and_double_nothing(spark, tmp_path, name, stoppe
     deliver(tmp_path / "raw", STREAMED[name], range(FILES - 1, FILES))
     assert_matches_sql(run(), expected_sql(name), source)
 
+    without_checkpoint = tmp_path / "restored"
+    shutil.copytree(tmp_path / "target", without_checkpoint, ignore=lambda *_: ["checkpoint"])
+    with pytest.raises(LostCheckpoint, match=stopped_table):
+        STREAMS[name](spark, source, str(without_checkpoint))
+
+
+@pytest.mark.parametrize(("stream", "number"), [("other", 5), ("same", 4), ("same", 7)])
+def test_a_table_refuses_batches_of_another_stream_or_out_of_turn(spark, tmp_path, stream, number):
+    store, rows = TableStore(spark, str(tmp_path)), spark.range(1)
+    store.replace("t", rows, {"stream": "same", "batch": 5})
+    with pytest.raises(LostCheckpoint):
+        Batch(rows, {"stream": stream, "batch": number}, store).is_new_to("t")
+
+
+def test_a_batch_leaves_no_scratch_behind(spark, odd, tmp_path, monkeypatch):
+    def scratch_folder(spark, purpose):
+        named.append(tmp_path / f"scratch-{len(named)}")
+        return str(named[-1])
+
+    named = []
+    monkeypatch.setattr("holdfast.session.scratch_folder", scratch_folder)
+    assert rows_of(ingest.stream_load_monitor(spark, odd, str(tmp_path / "target")))
+    assert named and not any(map(Path.exists, named))
+
+
+def test_a_small_batch_shuffles_only_its_own_customers(spark, small, spark_setting):
+    spark_setting("spark.sql.maxMetadataStringLength", "1000")
+    months = spark.range(3).selectExpr("id AS customer_id", "650 AS month")
+    plan = plan_of(activity.count_customer_months(months, Extract.read(spark, small)))
+    for table in ("customers.parquet", "acq_orders.parquet"):
+        (steps,) = steps_to_first_exchange(plan, table)
+        assert re.search("BroadcastHashJoin.*LeftSemi", steps)
+
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_without_files_has_an_empty_table(spark, tmp_path, name):
