@@ -12,16 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.metrics import cohorts, monthly, overview
-from holdfast.operators.totals import union_all
-from holdfast.params import DEFAULTS, EVERYONE, Params, Segment
+from holdfast.operators.totals import add_up, union_all
+from holdfast.params import DEFAULTS, EVERYONE, LABELS, Params, Segment
 from holdfast.plans.build import ensure_built
-from holdfast.session import run_together, small_frame
-from holdfast.sources.store import TableStore
-from holdfast.warehouse import Warehouse
+from holdfast.session import materialise, passing_scratch, run_together, small_frame
+from holdfast.warehouse import Source, Warehouse
 
 PANEL_MARTS = ("dim_customer", "fct_customer_month", "cohort_retention", "active_users_daily")
 
 
+class _Totals(Warehouse):
+    """A warehouse whose two large tables have been summed by label for one segment, once each."""
+
+    def __init__(self, warehouse: Warehouse, segment: Segment) -> None:
+        super().__init__(warehouse.spark, warehouse.extract, warehouse.params, warehouse.target)
+        holdings = warehouse.holdings(segment).drop("customer_id")
+        self._holdings = materialise(add_up([holdings], [*LABELS, "subscription_id"]))
+        self._months = materialise(add_up([warehouse.monthly_flags(segment)], [*LABELS, "month"]))
+
+    def holdings(self, segment: Segment = EVERYONE) -> DataFrame:
+        return segment.select(self._holdings)
+
+    def monthly_flags(self, segment: Segment = EVERYONE) -> DataFrame:
+        return segment.select(self._months)
+
+
 class Dashboard:
     """The panels of one snapshot, segment and maximum tenure, stored below a warehouse's target."""
 
@@ -32,8 +47,7 @@ class Dashboard:
         choice = {**asdict(segment), "max_tenure": max_tenure}
         # Filter values can hold any character, so the folder is named by their digest.
         digest = hashlib.sha256(json.dumps(choice).encode()).hexdigest()[:16]
-        folder = f"{warehouse.store.root}/dashboard/{warehouse.params.snapshot_date}/{digest}"
-        self.store = TableStore(warehouse.spark, folder)
+        self.store = warehouse.dashboard_store(digest)
         self._made_from = choice | {mart: warehouse.provenance(mart) for mart in PANEL_MARTS}
 
     def panels(self) -> dict[str, Callable[[SparkSession, Warehouse], DataFrame]]:
@@ -63,32 +77,34 @@ class Dashboard:
     def refresh(self) -> DataFrame:
         """Compute the panels that are missing or stale from the stored marts; reuse the others."""
         self.warehouse.require_stored(*PANEL_MARTS)
-        spark = self.warehouse.spark
-        outcomes = run_together(spark, self._refresh_panel, self.panels())
+        spark, reports = self.warehouse.spark, self.panels()
+        due = [panel for panel in reports if not self.store.holds(panel, self._made_from)]
+
+        def refresh_panel(panel: str) -> tuple[str, str, int]:
+            if panel in due:
+                self.store.replace(panel, reports[panel](spark, totals), self._made_from)
+            return panel, "computed" if panel in due else "reused", self.read(panel).count()
+
+        with passing_scratch():
+            totals = _Totals(self.warehouse, self.segment) if due else None
+            outcomes = run_together(spark, refresh_panel, reports)
         return small_frame(spark, outcomes, "panel string, action string, row_count bigint")
 
     def read(self, panel: str) -> DataFrame:
         """A stored panel."""
         return self.store.read(panel)
 
-    def _refresh_panel(self, panel: str) -> tuple[str, str, int]:
-        is_current = self.store.holds(panel, self._made_from)
-        if not is_current:
-            rows = self.panels()[panel](self.warehouse.spark, self.warehouse)
-            self.store.replace(panel, rows, self._made_from)
-        return panel, "reused" if is_current else "computed", self.read(panel).count()
-
 
 def dashboard_refresh(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     params: Params = DEFAULTS,
     segment: Segment = EVERYONE,
     max_tenure: int = 12,
 ) -> DataFrame:
     """Refresh the dashboard, then refresh again to confirm that every panel is served as stored."""
-    warehouse = ensure_built(Warehouse(spark, source, params, target), PANEL_MARTS)
+    warehouse = ensure_built(Warehouse.of(spark, source, params, target), PANEL_MARTS)
     return union_all(
         Dashboard(warehouse, segment, max_tenure)
         .refresh()

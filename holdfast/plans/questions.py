@@ -8,6 +8,7 @@ question needn't restate it. :func:`describe_views` lists all that can be asked.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from holdfast.params import DEFAULTS, Params
 from holdfast.plans.build import ensure_built
 from holdfast.session import small_frame
 from holdfast.sources.catalog import description_of, publish_view
-from holdfast.warehouse import Warehouse
+from holdfast.warehouse import Source, Warehouse
 
 METRIC_VIEWS: dict[str, tuple[Callable[[SparkSession, Warehouse], DataFrame], str]] = {
     "metric_monthly": (
@@ -31,7 +32,7 @@ METRIC_VIEWS: dict[str, tuple[Callable[[SparkSession, Warehouse], DataFrame], st
         "Customers live on any day of the month, each counted once. Complete months only.",
     ),
     "metric_churn": (
-        monthly.monthly_churn,
+        partial(monthly.monthly_churn, skip_months=()),
         "Share of last month's active customers who are inactive. Counts customers, not revenue.",
     ),
     "metric_activation": (
@@ -52,7 +53,36 @@ METRIC_VIEWS: dict[str, tuple[Callable[[SparkSession, Warehouse], DataFrame], st
     ),
 }
 
-# Worked examples. Each answers with a subject and a value.
+# What a column means, in whichever metric view it occurs.
+METRIC_COLUMNS = {
+    "day": "The day observed.",
+    "month": "First day of a complete calendar month.",
+    "country": "The customers' market, exactly as the source spells it.",
+    "acq_taxonomy": "The customers' acquisition group; 'Unknown' if attribution is missing.",
+    "mau": "Registered customers who were live on at least one day of the month.",
+    "mau_survival": "Those of them whose first period reaches into the month.",
+    "new_customers": "Customers whose first spell starts in the month.",
+    "churned": "Customers who were active in the month before, but not in this one.",
+    "reactivated": "Customers who are active again after at least one inactive month.",
+    "active_prev": "Customers who were active in the month before.",
+    "retained": "Those of them who are active in this month too.",
+    "churn_rate": "1 - retained / active_prev. To pool months, divide the summed counts.",
+    "retention_rate": "retained / active_prev.",
+    "registered": "Registered customers, also those who never subscribed.",
+    "ever_active": "Those with at least one spell.",
+    "never_active": "Those without any.",
+    "activation_rate": "ever_active / registered.",
+    "cohort_quarter": "First day of the quarter in which the customers' first spell starts.",
+    "tenure": "Calendar months since the month of the first spell, from 0.",
+    "cohort_size": "Customers with a country whose cohort has reached the tenure.",
+    "never_churned": "Share of cohort_size whose first period reaches the tenure.",
+    "total": "Share of cohort_size that is active at the tenure, win-backs included.",
+    "dau": "Customers who were live on the day.",
+    "active_window": "Customers who were live in the active window that ends on the day.",
+    "live_subscriptions": "Subscriptions that were live on the day.",
+}
+
+# Worked examples.
 EXAMPLE_QUESTIONS = {
     "What was MAU in the latest complete month, by country?": """
         SELECT country AS subject, mau AS value
@@ -97,7 +127,12 @@ def publish_views(warehouse: Warehouse) -> None:
     for name in MODELS:
         warehouse.publish(name)
     for name, (report, description) in METRIC_VIEWS.items():
-        publish_view(name, report(warehouse.spark, warehouse), description)
+        rows = report(warehouse.spark, warehouse)
+        explained = [
+            F.col(column).alias(column, metadata={"comment": METRIC_COLUMNS[column]})
+            for column in rows.columns
+        ]
+        publish_view(name, rows.select(*explained), description)
 
 
 def describe_views(warehouse: Warehouse) -> DataFrame:
@@ -122,18 +157,24 @@ def ask(warehouse: Warehouse, sql: str, **values: object) -> DataFrame:
 
 def adhoc_mart_questions(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     params: Params = DEFAULTS,
     questions: Mapping[str, str] = EXAMPLE_QUESTIONS,
 ) -> DataFrame:
-    """Answer a set of SQL questions over the built marts, each row beside its ``question``."""
-    warehouse = ensure_built(Warehouse(spark, source, params, target))
+    """Answer a set of SQL questions over the built marts, whatever columns each returns.
+
+    Every row of an answer becomes one row of ``question`` and ``answer``, a JSON object. For one
+    answer with its own types, use :func:`ask`.
+    """
+    warehouse = ensure_built(Warehouse.of(spark, source, params, target))
     publish_views(warehouse)
-    return union_all(
-        _read_only(warehouse, sql, {}).select(F.lit(question).alias("question"), "*")
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("answer")
+    answers = [
+        _read_only(warehouse, sql, {}).select(F.lit(question).alias("question"), as_json)
         for question, sql in questions.items()
-    )
+    ]
+    return union_all([small_frame(spark, [], "question string, answer string"), *answers])
 
 
 def _read_only(warehouse: Warehouse, sql: str, values: Mapping[str, object]) -> DataFrame:

@@ -1,13 +1,25 @@
 """Stored dashboard panels and free-form questions."""
 
+import json
+
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from holdfast import Params, Segment
 from holdfast.definitions import definition, with_definitions
 from holdfast.plans import questions
 from holdfast.plans.dashboard import Dashboard, dashboard_refresh
-from tests.support import Stopped, assert_matches_sql, day, rows_of, stop_before_commit
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    plan_of,
+    rows_of,
+    run_sql,
+    stop_before_commit,
+)
 
 
 def test_panels_are_computed_once_and_hold_their_reports(spark, built, odd):
@@ -29,6 +41,19 @@ def test_another_filter_has_its_own_panels_and_only_missing_ones_are_computed(bu
     assert filtered.read("cohort_heatmap").columns[-1] == "m3"
 
 
+def test_a_refresh_scans_the_fact_and_the_raw_activity_once(built, monkeypatch, spark_setting):
+    def recording(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    spark_setting("spark.sql.maxMetadataStringLength", "1000")
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    Dashboard(built, max_tenure=2).refresh()
+    for table in ("/fct_customer_month/", "/activity.parquet"):
+        assert "".join(plans).count(table) == 1
+
+
 def test_marts_of_another_snapshot_are_not_served(built):
     with pytest.raises(LookupError, match="fct_customer_month"):
         Dashboard(built.changed(params=Params(day("09-16")))).refresh()
@@ -64,12 +89,28 @@ def test_a_question_cannot_change_anything(spark, built, statement):
 
 
 def test_example_questions_match_their_definition(spark, built, odd):
-    answers = questions.adhoc_mart_questions(spark, odd, built.target)
-    assert_matches_sql(answers.drop("question"), definition("example_answers"), odd)
-    assert {text for (text,) in rows_of(answers, "question")} == set(questions.EXAMPLE_QUESTIONS)
-
-
-def test_every_view_says_what_it_is_for(built):
-    purposes = dict(rows_of(questions.describe_views(built), "view", "purpose"))
-    assert {"fct_customer_month", *questions.METRIC_VIEWS} <= set(purposes)
-    assert all(purposes.values())
+    rows = rows_of(questions.adhoc_mart_questions(spark, odd, built.target))
+    answers = [json.loads(answer) for _, answer in rows]
+    expected = run_sql(definition("example_answers"), odd)[1]
+    assert_same_rows([(answer["subject"], answer["value"]) for answer in answers], expected)
+    assert {question for question, _ in rows} == set(questions.EXAMPLE_QUESTIONS)
+
+
+def test_questions_with_clashing_columns_are_answered_together(spark, built):
+    asked = {
+        "How many?": "SELECT count(*) AS answer FROM dim_customer WHERE customer_id = 112",
+        "Where?": "SELECT country AS answer, cohort_month AS question FROM dim_customer "
+        "WHERE customer_id = 112",
+        "Launch?": "SELECT month FROM metric_churn WHERE month = DATE '2019-02-01'",
+    }
+    assert rows_of(questions.adhoc_mart_questions(spark, built, questions=asked)) == [
+        ("How many?", '{"answer":1}'),
+        ("Launch?", '{"month":"2019-02-01"}'),
+        ("Where?", '{"answer":"Never active","question":null}'),
+    ]
+
+
+def test_every_view_and_column_says_what_it_means(built):
+    described = rows_of(questions.describe_views(built), "view", "purpose", "meaning")
+    assert {"fct_customer_month", *questions.METRIC_VIEWS} <= {view for view, _, _ in described}
+    assert all(purpose and meaning for _, purpose, meaning in described)
