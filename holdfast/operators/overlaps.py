@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import days_inclusive, week_number
 from holdfast.functions.windows import all_rows, rows_before, rows_so_far
+from holdfast.operators.joins import Lookup, salted_join
 from holdfast.session import materialise
 
 
@@ -41,32 +42,40 @@ def list_overlaps(periods: DataFrame, key: str) -> DataFrame:
     """Every pair of a key's periods that share a day: ``period_a``, ``period_b``, ``shared_days``.
 
     ``period_a`` is the lower ``period_index``. Periods that overlap nothing are dropped by a look
-    at their neighbours, so sound data leaves nothing to join. The rest meet only in the week in
-    which the later one starts, which keeps the candidates in proportion to the pairs returned and
-    spreads a busy key over the calendar.
+    at the neighbouring start days, so sound data leaves nothing to join. The rest meet only in
+    the week in which the later one starts. That keeps the candidates in proportion to the pairs
+    returned and spreads a busy key over the calendar; a busy week is salted as well.
     """
-    ordered = Window.partitionBy(key).orderBy("start", "end", "period_index")
-    ranked = periods.select(
-        key,
-        "period_index",
-        "start",
-        "end",
-        F.row_number().over(ordered).alias("position"),
-        (F.lead("start").over(ordered) <= F.col("end")).alias("reaches_next"),
-        (F.max("end").over(rows_before(ordered)) >= F.col("start")).alias("is_reached"),
-        F.least("end", F.max("start").over(all_rows(ordered))).alias("horizon"),
+    start, end = F.col("start"), F.col("end")
+    ordered = Window.partitionBy(key).orderBy("start")
+    days = periods.groupBy(key, start).agg(F.max(end).alias("end"), F.count("*").alias("starting"))
+    is_shared = F.col("starting") > 1
+    flagged = days.select(
+        F.struct(key, "start").alias("day"),
+        (is_shared | (F.lead(start).over(ordered) <= end)).alias("reaches_next"),
+        (is_shared | (F.max(end).over(rows_before(ordered)) >= start)).alias("is_reached"),
+        F.max(start).over(all_rows(ordered)).alias("last_start"),
     )
-    suspects = materialise(ranked.where("reaches_next OR is_reached"))
-    weeks = F.explode(F.sequence(week_number("start"), week_number("horizon")))
-    first = suspects.where("reaches_next").withColumn("week", weeks).alias("a")
-    second = suspects.where("is_reached").withColumn("week", week_number("start")).alias("b")
-    return (
-        first.join(second, [key, "week"])
-        .where((F.col("a.position") < F.col("b.position")) & (F.col("b.start") <= F.col("a.end")))
-        .select(
-            key,
-            F.least("a.period_index", "b.period_index").alias("period_a"),
-            F.greatest("a.period_index", "b.period_index").alias("period_b"),
-            days_inclusive("b.start", F.least("a.end", "b.end")).alias("shared_days"),
-        )
+    placed = periods.select(
+        F.struct(key, "start").alias("day"), F.struct(start, end, "period_index").alias("period")
+    )
+    busy_days = Lookup(flagged.where("reaches_next OR is_reached"), "day")
+    suspects = materialise(busy_days.join(placed, "inner"))
+
+    own_week = week_number("day.start")
+    weeks = F.explode(F.sequence(own_week, week_number(F.least("period.end", "last_start"))))
+    meeting = F.struct(f"day.{key}", "week").alias("meeting")
+    earlier = suspects.where("reaches_next").withColumn("week", weeks)
+    later = suspects.where("is_reached").withColumn("week", own_week)
+    a, b = F.col("a"), F.col("b")
+    pairs = salted_join(
+        earlier.select(meeting, F.col("period").alias("a")),
+        later.select(meeting, F.col("period").alias("b")),
+        "meeting",
+    )
+    return pairs.where((a < b) & (b.start <= a.end)).select(
+        f"meeting.{key}",
+        F.least(a.period_index, b.period_index).alias("period_a"),
+        F.greatest(a.period_index, b.period_index).alias("period_b"),
+        days_inclusive(b.start, F.least(a.end, b.end)).alias("shared_days"),
     )

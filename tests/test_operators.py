@@ -1,5 +1,6 @@
 """The interval, sweep, join and graph operators against brute force on random rows."""
 
+import math
 import random
 import statistics
 from collections import Counter, defaultdict
@@ -130,6 +131,19 @@ def test_overlaps_are_counted_and_listed_like_all_pairs(spark, intervals):
     assert rows_of(count_overlaps(periods, "key")) == expected
 
 
+def test_the_overlaps_of_one_busy_key_are_spread_over_tasks(spark, spark_setting):
+    spark_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    days, lengths = 700, 12
+    start = F.date_add(F.lit(date(2020, 1, 1)), (F.col("id") % days).cast("int"))
+    end = F.date_add(start, F.floor(F.col("id") / days).cast("int"))
+    periods = spark.range(days * lengths).select(F.lit(1), "id", start, end)
+    pairs = list_overlaps(periods.toDF("key", "period_index", "start", "end"), "key")
+    per_task = [n for (n,) in rows_of(pairs.groupBy(F.spark_partition_id()).count(), "count")]
+    reached_days = sum(min(n, days - 1 - first) for first in range(days) for n in range(lengths))
+    assert sum(per_task) == days * math.comb(lengths, 2) + reached_days * lengths
+    assert max(per_task) < 0.3 * sum(per_task)
+
+
 @pytest.fixture
 def skewed(spark):
     """Two hot keys, only one of which the lookup has, among light and null ones."""
