@@ -5,8 +5,8 @@ for clarity, not speed: they list days and months one by one where the Spark job
 mask. The tests hold the jobs to them.
 
 A file names the definitions that it builds on in a line ``-- uses: a, b``. There, ``next_a`` is
-definition ``a`` over the tables as they stand after the delivery. ``$snapshot`` is the snapshot
-date, or the next one inside such a definition.
+definition ``a`` over the tables as they stand after the delivery, and ``clean_a`` the same over
+the rows that a quarantine keeps. ``$snapshot`` is the snapshot date, or the next one in ``next_a``.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from holdfast.params import DEFAULTS, NEXT_SNAPSHOT
 from holdfast.sources.extract import SOURCES
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-_AFTER_DELIVERY = "next_"
+# For each prefix, the definitions that stand in for the raw tables, and the snapshot date.
+_OTHER_SOURCES = {"next": ("delivered", NEXT_SNAPSHOT), "clean": ("kept", DEFAULTS.snapshot_date)}
 
 
 def definition(name: str, snapshot_date: date = DEFAULTS.snapshot_date) -> str:
@@ -37,12 +38,14 @@ def with_definitions(statement: str, snapshot_date: date = DEFAULTS.snapshot_dat
 
 @cache
 def _text(name: str) -> str:
-    if not name.startswith(_AFTER_DELIVERY):
+    prefix, _, rest = name.partition("_")
+    if prefix not in _OTHER_SOURCES:
         (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
         return path.read_text()
-    uses = ", ".join(f"delivered_{table}" for table in SOURCES)
-    tables = ", ".join(f"{table} AS (FROM delivered_{table})" for table in SOURCES)
-    inner = definition(name.removeprefix(_AFTER_DELIVERY), NEXT_SNAPSHOT)
+    stand_in, snapshot_date = _OTHER_SOURCES[prefix]
+    uses = ", ".join(f"{stand_in}_{table}" for table in SOURCES)
+    tables = ", ".join(f"{table} AS (FROM {stand_in}_{table})" for table in SOURCES)
+    inner = definition(rest, snapshot_date)
     return f"-- uses: {uses}\nWITH {tables}\nSELECT * FROM (\n{inner})"
 
 
