@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 
 from holdfast.models.specs import MODELS
 from holdfast.params import ALL, EVERYONE, Params, Segment
-from holdfast.plans import audit, build, dashboard, questions, upsert
+from holdfast.plans import audit, build, dashboard, deliveries, quarantine, questions, upsert
 from holdfast.quality.checks import CHECKED_TABLES, run_checks
 from holdfast.reports import REPORTS, STREAMS, summary
-from holdfast.session import get_session
+from holdfast.session import get_session, scratch_folder
 from holdfast.sources.extract import Extract
-from holdfast.sources.store import MissingTable
+from holdfast.sources.store import MissingTable, TableStore
 from holdfast.streaming.runner import Pacing
 from holdfast.warehouse import Warehouse
 
@@ -30,8 +30,6 @@ Arguments = argparse.Namespace
 CHECKS_FAILED = 3
 NOT_BUILT = 4
 
-SHOWN_ROWS = 100
-
 # How a value is read from text, by the type of its default.
 _READERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
@@ -56,6 +54,14 @@ def _build(args: Arguments) -> bool:
     return report.failed
 
 
+def _quarantine(args: Arguments) -> bool:
+    """Set aside the source rows that break the checks, and build from the rest."""
+    nodes = quarantine.build_quarantined(get_session(), args.source, args.target, _params(args))
+    _emit(nodes, args)
+    log.info("the clean extract is in %s", quarantine.clean_extract(get_session(), args.target))
+    return not nodes.where("failed_checks > 0").isEmpty()
+
+
 def _check(args: Arguments) -> bool:
     """Run the declared data checks on a built warehouse."""
     report = run_checks(_warehouse(args), args.select)
@@ -81,6 +87,18 @@ def _upsert(args: Arguments) -> None:
     _emit(upsert.Upsert(before, delivery, args.next_snapshot_date).all_marts(), args)
 
 
+def _advance(args: Arguments) -> None:
+    """Merge the next of a chain of deliveries, which the target keeps track of."""
+    spark, delivery = get_session(), deliveries.Delivery(args.delivery)
+    deliveries.start_chain(spark, args.source, args.target, _params(args))
+    _emit(deliveries.apply_delivery(spark, delivery, args.next_snapshot_date, args.target), args)
+
+
+def _superseded(args: Arguments) -> None:
+    """List the folders of table versions that later ones have replaced."""
+    print(*TableStore(get_session(), args.target).superseded_folders(), sep="\n")
+
+
 def _stream(args: Arguments) -> None:
     """Keep a table current from arriving files."""
     job = STREAMS[args.name]
@@ -96,7 +114,7 @@ def _report(args: Arguments) -> None:
     options = {} if segment == EVERYONE else {"segment": segment}
     if options and "segment" not in defaults:
         raise SystemExit(f"{args.name} can't be filtered by country or group")
-    settable = {name: _READERS[type(v)] for name, v in defaults.items() if type(v) in _READERS}
+    settable = {name: read for name, value in defaults.items() if (read := _reader(value))}
     for name, text in args.set:
         if name not in settable:
             raise SystemExit(f"{args.name} has no option {name}; it has {sorted(settable)}")
@@ -105,6 +123,13 @@ def _report(args: Arguments) -> None:
     _emit(report(warehouse.spark, warehouse, **options), args)
 
 
+def _reader(default: object) -> Callable[[str], object] | None:
+    """How to read an option with this default. A list is written with commas, and may be empty."""
+    if isinstance(default, tuple) and default and (read := _reader(default[0])):
+        return lambda text: tuple(read(part) for part in text.split(",") if part)
+    return _READERS.get(type(default))
+
+
 def _ask(args: Arguments) -> None:
     """Answer a SQL query over the models and metric views, or without one describe them."""
     warehouse = _warehouse(args)
@@ -130,9 +155,10 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         options.add_argument("--source", required=True, help="folder of the raw tables")
         options.add_argument("--target", required=needs_target, help="folder of the stored tables")
-        options.add_argument("--output", help="new folder for the result, instead of showing it")
+        options.add_argument("--output", help="new folder for the result; default: scratch space")
+        options.add_argument("--preview", type=int, metavar="ROWS", help="also show so many rows")
         _add_params(options)
-        if run is not _stream:
+        if run not in (_stream, _quarantine, _advance):
             _add_warehouse(options)
         return options
 
@@ -141,6 +167,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--resume", action="store_true", help="keep marts that are complete")
     options.add_argument("--gate", type=build.Gate, choices=build.Gate, help="check while building")
 
+    command("quarantine", _quarantine)
+
     options = command("check", _check)
     options.add_argument(
         "--select", nargs="+", choices=CHECKED_TABLES, default=CHECKED_TABLES, metavar="TABLE"
@@ -153,9 +181,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--max-tenure", type=int, default=12)
     _add_segment(options)
 
-    options = command("upsert", _upsert)
-    options.add_argument("--delivery", required=True, help="folder of the _delta tables")
-    options.add_argument("--next-snapshot-date", type=date.fromisoformat, required=True)
+    for options in (command("upsert", _upsert), command("advance", _advance)):
+        options.add_argument("--delivery", required=True, help="folder of the _delta tables")
+        options.add_argument("--next-snapshot-date", type=date.fromisoformat, required=True)
 
     options = command("stream", _stream)
     options.add_argument("name", choices=STREAMS)
@@ -175,6 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_segment(options)
 
     command("ask", _ask, needs_target=False).add_argument("sql", nargs="?")
+    options = commands.add_parser("superseded", help=_superseded.__doc__)
+    options.add_argument("--target", required=True, help="folder of the stored tables")
+    options.set_defaults(run=_superseded)
     commands.add_parser("list", help=_list.__doc__).set_defaults(run=_list)
     return parser
 
@@ -197,6 +228,7 @@ def _add_warehouse(options: argparse.ArgumentParser) -> None:
     options.add_argument(
         "--fact-by-month", action="store_true", help="write the fact in one folder per month"
     )
+    options.add_argument("--bucketed", action="store_true", help="lay the marts out for upserts")
 
 
 def _add_segment(options: argparse.ArgumentParser) -> None:
@@ -214,11 +246,16 @@ def _warehouse(args: Arguments) -> Warehouse:
     for folder in args.applied:
         extract = extract.with_delivery(Extract.read_delivery(spark, folder))
     layout = {"fct_customer_month": ["calendar_month"]} if args.fact_by_month else None
-    return Warehouse(spark, extract, _params(args), args.target, args.database, layout)
+    place = args.target, args.database
+    return Warehouse(spark, extract, _params(args), *place, layout, args.bucketed)
 
 
 def _emit(result: DataFrame, args: Arguments) -> None:
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(SHOWN_ROWS, truncate=100)
+    """Write the whole result as Parquet, and say where it is."""
+    spark = result.sparkSession
+    folder = args.output or scratch_folder(spark, "result")
+    result.write.parquet(folder)
+    written = spark.read.schema(result.schema).parquet(folder)
+    if args.preview:
+        written.orderBy("_metadata.file_name", "_metadata.row_index").show(args.preview, False)
+    print(f"{written.count()} rows in {folder}")

@@ -14,7 +14,8 @@ def test_build_check_upsert_and_report(spark, odd, tmp_path, capsys):
     assert main(["dashboard", *place]) == NOT_BUILT
     assert main(["build", *place]) == 0
     assert main(["check", *place, "--select", "cohort_retention"]) == 0
-    assert main(["check", *place, "--select", "activity", "--rows"]) == CHECKS_FAILED
+    shown = ["--preview", "1000"]
+    assert main(["check", *place, "--select", "activity", "--rows", *shown]) == CHECKS_FAILED
     assert '"from_date":null' in capsys.readouterr().out
 
     assert main(["upsert", *place, "--delivery", odd, "--next-snapshot-date", "2024-09-16"]) == 0
@@ -28,8 +29,23 @@ def test_build_check_upsert_and_report(spark, odd, tmp_path, capsys):
     assert main(["catalog", *place, "--output", str(tmp_path / "catalog")]) == 0
     assert spark.read.parquet(str(tmp_path / "catalog")).count() == 49
     capsys.readouterr()
-    assert main(["ask", "SELECT max(day) FROM metric_daily", *place]) == 0
+    assert main(["ask", "SELECT max(day) FROM metric_daily", *place, *shown]) == 0
     assert "2024-09-16" in capsys.readouterr().out
+    assert main(["superseded", "--target", str(tmp_path / "marts")]) == 0
+    assert capsys.readouterr().out.count("/v0000000001-") == 5
+
+
+def test_a_long_result_is_delivered_whole(spark, odd, capsys):
+    assert main(["report", "active_users_daily_total", "--source", odd]) == 0
+    count, folder = capsys.readouterr().out.strip().split(" rows in ")
+    assert count == "594"
+    assert_matches_sql(spark.read.parquet(folder), definition("active_users_daily_total"), odd)
+
+
+def test_a_list_option_can_be_emptied(spark, odd, capsys):
+    options = ["--set", "skip_months", "", "--preview", "1000"]
+    assert main(["report", "monthly_churn", "--source", odd, *options]) == 0
+    assert "2019-02-01" in capsys.readouterr().out
 
 
 def test_a_report_takes_a_segment_only_if_it_can_use_one(spark, odd, tmp_path):
@@ -38,7 +54,7 @@ def test_a_report_takes_a_segment_only_if_it_can_use_one(spark, odd, tmp_path):
     assert main(["report", "monthly_metrics", *choice, "--output", output]) == 0
     assert_matches_sql(spark.read.parquet(output), definition("monthly_metrics_filtered"), odd)
     with pytest.raises(SystemExit, match="can't be filtered"):
-        main(["report", "lapse_stats", *choice])
+        main(["report", "source_profile", *choice])
 
 
 def test_report_options_are_read_by_the_type_of_their_default(spark, odd, tmp_path):
@@ -51,7 +67,8 @@ def test_report_options_are_read_by_the_type_of_their_default(spark, odd, tmp_pa
 
 
 def test_stream_command(spark, odd, tmp_path, capsys):
-    assert main(["stream", "stream_load_monitor", "--source", odd, "--target", str(tmp_path)]) == 0
+    place = ["--source", odd, "--target", str(tmp_path)]
+    assert main(["stream", "stream_load_monitor", *place, "--preview", "5"]) == 0
     assert "2024-08-17" in capsys.readouterr().out
 
 
