@@ -40,13 +40,13 @@ def profile_by_dimension(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def label_variants(spark: SparkSession, source: Source) -> DataFrame:
-    """Raw labels that differ from a commoner one only in case or outer spaces.
+    """Raw labels that differ from a commoner one only in case, outer spaces or Unicode form.
 
     The marts compare labels as stored, so each variant splits its ``customers`` off from the
     ``usual_value`` in every report.
     """
     values = profile_by_dimension(spark, source).dropna(subset="value")
-    alike = Window.partitionBy("dimension", F.lower(F.trim("value")))
+    alike = Window.partitionBy("dimension", F.collate(F.lower(F.trim("value")), "UNICODE"))
     usual = F.first("value").over(alike.orderBy(F.desc("customers"), "value"))
     variants = values.select("dimension", "value", usual.alias("usual_value"), "customers")
     return variants.where(F.col("value") != F.col("usual_value"))

@@ -6,6 +6,6 @@ SELECT
   own.customers
 FROM profile_by_dimension own
 JOIN profile_by_dimension other USING (dimension)
-WHERE lower(trim(own.value, ' ')) = lower(trim(other.value, ' '))
+WHERE nfc_normalize(lower(trim(own.value, ' '))) = nfc_normalize(lower(trim(other.value, ' ')))
 GROUP BY dimension, own.value, own.customers
 HAVING usual_value <> own.value
