@@ -5,8 +5,8 @@ The index is that of Li, Yu and Koudas, "LES3: Learning-based Exact Set Similari
 
 1. Documents with the same tokens become one *set*. A set with so many tokens of its own that no
    other can reach the threshold takes no further part.
-2. The sets are partitioned. Those that link to a common leader form a *family*, and a family is
-   dealt into *groups* of bounded size.
+2. The sets are partitioned. Sorting by min-hashes brings similar ones together, neighbours that
+   link form a *family*, and a family is dealt into *groups* of bounded size.
 3. The matrix stores the union of each group's tokens.
 4. Each set is a query. Its overlap with a group's union bounds its overlap with every member. The
    bound is taken for the groups that one of its rarest tokens leads to; no other can hold a link.
@@ -18,9 +18,12 @@ near copies. How well the sets are partitioned affects only the work, never the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -33,13 +36,13 @@ from holdfast.operators.components import connected_components
 from holdfast.operators.joins import Lookup, merge_join, salted_join
 from holdfast.operators.skew import HotKeys
 
-# A set's lowest tokens are a sample of it that similar sets mostly share.
-ANCHORS = 16
-# A leader with this many followers hints at a mass of near copies, whose rest gets another leader.
-LARGE_FAMILY = 256
+# The sets are sorted so many times, by so many min-hashes, and each meets so many before it.
+ORDERS, MIN_HASHES, NEIGHBOURS = 3, 8, 32
 # The sieve looks at this many times the share of tokens that a set must have to itself.
 SIEVE_MARGIN = 4 / 3
 
+Count = Column | int
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -63,15 +66,9 @@ class Similarity:
         shingles = (full if len(full) else window_hashes(few, len(few) or 1) for full, few in pairs)
         return [distinct(hashes.view(np.int64)) for hashes in shingles]
 
-    def reaches(self, overlap: Column, size: Column, other_size: Column) -> Column:
+    def reaches(self, overlap: Count, size: Count, other_size: Count) -> Column | bool:
         """Whether two sets with this many common tokens link."""
-        return 100 * overlap.cast("long") >= self.percent * (size + other_size - overlap)
-
-    def links(self, one: Column, other: Column) -> Column:
-        """Whether two arrays of tokens link."""
-        sizes = F.size(one).cast("long"), F.size(other).cast("long")
-        overlap = F.size(F.array_intersect(one, other)).cast("long")
-        return (100 + self.percent) * overlap >= self.percent * (sizes[0] + sizes[1])
+        return (100 + self.percent) * overlap >= self.percent * (size + other_size)
 
 
 def find_near_copies(
@@ -94,17 +91,18 @@ def find_near_copies(
     classes = checkpoint(classes.withColumn("first_id", F.col("row_key.doc_id")))
 
     sets = _sets_that_may_link(keyed.where(has_id), classes, similarity)
-    followers = _form_families(sets, similarity)
-    matrix = _token_group_matrix(sets, followers, similarity)
-    opened = _open_groups(_reachable_families(matrix, similarity), sets, matrix, similarity)
-
-    found = opened.select("first_id", F.get("partners", 0)["first_id"])
-    components = connected_components(followers.select("first_id", "leader_id").union(found))
-    verdicts = merge_join(classes, components.toDF("first_id", "component"), "first_id", "left")
-    results = {"component_id": (F.coalesce("component", "first_id"), F.col("row_key.doc_id"))}
+    matrix = _token_group_matrix(sets, _form_families(sets, similarity), similarity)
+    opened = _open_groups(_reachable_families(matrix, similarity), matrix, similarity)
+
+    bridges = checkpoint(opened.where("has_partner").select("home", "founder").distinct())
+    united = connected_components(bridges).toDF("founder", "component")
+    members = matrix.select("founder", F.explode("members.digest").alias("digest"))
+    members = salted_join(members, united, "founder", "left")
+    verdicts = merge_join(classes, members, "digest", "left")
+    component = F.coalesce("component.first_id", "founder.first_id", "first_id")
+    results = {"component_id": (component, F.col("row_key.doc_id"))}
     if count_links:
-        counts = _count_links(opened, sets, matrix, similarity)
-        verdicts = merge_join(verdicts, counts, "digest", "left")
+        verdicts = merge_join(verdicts, _count_links(opened, matrix, similarity), "digest", "left")
         results["n_links"] = (F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0))
 
     verdicts = verdicts.select("digest", *[own.alias(name) for name, (own, _) in results.items()])
@@ -168,57 +166,80 @@ def _sets_that_may_link(keyed: DataFrame, classes: DataFrame, similarity: Simila
     lone = checkpoint(_lone_sets(keyed, similarity))
     wanted = classes.join(lone.hint("merge"), ["owner", "size"], "left_anti").drop("owner")
     texts = Lookup(wanted, "row_key").join(keyed, "inner").drop("row_key")
-    sets = map_texts(
-        texts, lambda some: [list_array(similarity.token_sets(some))], "tokens array<long>"
-    )
-    return checkpoint(sets.distinct().withColumn("set_id", F.monotonically_increasing_id()))
 
+    def describe(some: list[bytes]) -> list[pa.ListArray]:
+        sets = similarity.token_sets(some)
+        return [list_array(sets), list_array([_min_hashes(tokens) for tokens in sets])]
 
-def _form_families(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that link to a leader, whose ``set_id`` names their ``family``."""
-    followers = latest = _follow_leaders(sets, similarity)
-    while not latest.groupBy("family").count().where(F.col("count") >= LARGE_FAMILY).isEmpty():
-        placed = latest.select(F.explode(F.array("set_id", "family")).alias("set_id")).distinct()
-        sets = checkpoint(merge_join(sets, placed, "set_id", "left_anti"))
-        latest = _follow_leaders(sets, similarity)
-        followers = followers.union(latest)
-    return followers
+    sets = map_texts(texts.distinct(), describe, "tokens array<long>, min_hashes array<long>")
+    return checkpoint(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
 
-def _follow_leaders(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each set with one other: the one that leads most of its anchors.
+def _min_hashes(tokens: np.ndarray) -> np.ndarray:
+    """The first token after each of some points on the circle of hashes."""
+    points = np.arange(ORDERS * MIN_HASHES, dtype=np.uint64) * (2**64 // (ORDERS * MIN_HASHES))
+    return tokens[np.searchsorted(tokens, points.view(np.int64)) % len(tokens)]
 
-    An anchor is led by the most typical set that has it, one with the commonest list of anchors.
-    """
-    anchored = sets.select("set_id", F.slice("tokens", 1, ANCHORS).alias("anchors"))
-    anchor = F.explode("anchors").alias("anchor")
-    claim = F.struct(F.count("*").alias("alike"), F.min("set_id").alias("family")).alias("claim")
-    claims = anchored.groupBy("anchors").agg(claim).select(anchor, "claim")
-    leaders = claims.groupBy("anchor").agg(F.max("claim")["family"].alias("family"))
-    votes = salted_join(anchored.select("set_id", anchor), leaders, "anchor")
-    for_others = votes.where(F.col("family") != F.col("set_id")).groupBy("set_id")
-    chosen = checkpoint(for_others.agg(F.mode("family", deterministic=True).alias("family")))
-
-    led = sets.select("set_id", "first_id", "tokens").toDF("family", "leader_id", "leader_tokens")
-    hot = HotKeys.probe(chosen, "family")
-    pairs = salted_join(merge_join(sets, chosen, "set_id"), led, "family", hot=hot)
-    linked = pairs.where(similarity.links(F.col("tokens"), F.col("leader_tokens")))
-    return checkpoint(linked.select("set_id", "first_id", "family", "leader_id"))
-
-
-def _token_group_matrix(sets: DataFrame, followers: DataFrame, similarity: Similarity) -> DataFrame:
+
+def _form_families(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``set_id`` that links to a neighbour, with its family's ``founder``, the first set."""
+    keys = [F.slice("min_hashes", 1 + order * MIN_HASHES, MIN_HASHES) for order in range(ORDERS)]
+    node = F.struct("first_id", "set_id").alias("node")
+    entries = sets.select(F.posexplode(F.array(*keys)).alias("order", "key"), node, "tokens")
+    # Ranges cut even a mass of sets with one key into even parts, and differently in each order.
+    order = ["order", "key", F.xxhash64("order", "node")]
+    in_order = entries.repartitionByRange(*order).sortWithinPartitions(*order)
+    schema = entries.select("node", F.col("node").alias("root")).schema
+    tied = in_order.mapInArrow(partial(_link_neighbours, similarity), schema)
+    links = checkpoint(tied.where(F.col("node") != F.col("root")))
+    return connected_components(links).select("node.set_id", F.col("component").alias("founder"))
+
+
+def _link_neighbours(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Tie each set of a sorted batch to the first one that links between neighbours lead to."""
+
+    def root(at: int) -> int:
+        while parents[at] != at:
+            parents[at] = parents[parents[at]]
+            at = parents[at]
+        return at
+
+    def links(one: np.ndarray, other: np.ndarray) -> bool:
+        overlap = np.count_nonzero(other[np.searchsorted(other[:-1], one)] == one)
+        return similarity.reaches(overlap, len(one), len(other))
+
+    for batch in batches:
+        sets = [tokens.values.to_numpy() for tokens in batch["tokens"]]
+        nodes = [tuple(node.values()) for node in batch["node"].to_pylist()]
+        keys, parents = batch["key"].to_pylist(), list(range(len(batch)))
+        for at, tokens in enumerate(sets):
+            for other in reversed(range(max(at - NEIGHBOURS, 0), at)):
+                if keys[other][0] != keys[at][0]:
+                    break
+                if root(other) != root(at) and links(tokens, sets[other]):
+                    first, second = sorted((root(other), root(at)), key=nodes.__getitem__)
+                    parents[second] = first
+        roots = batch["node"].take([root(at) for at in range(len(batch))])
+        yield pa.record_batch({"node": batch["node"], "root": roots})
+
+
+def _token_group_matrix(sets: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per ``group``: its token ``union``, its ``smallest`` size and its ``members``."""
-    placed = merge_join(sets, followers.select("set_id", "family"), "set_id", "left")
-    placed = placed.select("set_id", "size", F.coalesce("family", "set_id").alias("family"))
-    weighed = with_group_totals(placed, "family", "set_id", weight=(F.sum, F.col("size")))
+    founder = F.coalesce("founder", F.struct("first_id", "set_id")).alias("founder")
+    placed = merge_join(sets, families, "set_id", "left").select("set_id", "size", founder)
+    weight = F.sum, F.col("size")
+    weighed = with_group_totals(checkpoint(placed), "founder", "set_id", weight=weight)
     parts = F.ceil(F.col("weight") / similarity.group_tokens)
-    dealt = weighed.select(
-        "set_id", "family", parts.alias("parts"), F.pmod(F.xxhash64("set_id"), parts).alias("part")
-    )
-    member = F.struct("set_id", "first_id", "copies", "size", "tokens")
-    groups = merge_join(sets, dealt, "set_id").groupBy("family", "parts", "part")
+    part = F.pmod(F.xxhash64("set_id"), parts)
+    dealt = weighed.select("set_id", "founder", parts.alias("parts"), part.alias("part"))
+
+    member = F.struct("set_id", "digest", "copies", "size", "tokens")
+    groups = merge_join(sets, dealt, "set_id").groupBy("founder", "parts", "part")
     matrix = groups.agg(F.collect_list(member).alias("members")).select(
-        F.struct("family", "part").alias("group"),
+        F.struct(F.col("founder.set_id").alias("family"), "part").alias("group"),
+        "founder",
         "parts",
         F.array_distinct(F.flatten("members.tokens")).alias("union"),
         F.array_min("members.size").alias("smallest"),
@@ -234,16 +255,15 @@ def _reachable_families(matrix: DataFrame, similarity: Similarity) -> DataFrame:
     From there on, each must still have enough tokens for the overlap that a link needs. A common
     passage comes last in that order, so it leads nowhere unless it is most of both documents.
     """
-    cells = matrix.select("group.family", F.explode("union").alias("token"))
-    columns = cells.groupBy("token").agg(
-        F.count("*").alias("groups"), (F.min("family") != F.max("family")).alias("is_shared")
+    members = matrix.select("group.family", "parts", F.inline("members"))
+    tokens = members.select("set_id", "family", F.explode("tokens").alias("token"))
+    columns = tokens.groupBy("token").agg(
+        F.count("*").alias("holders"), (F.min("family") != F.max("family")).alias("is_shared")
     )
-    shared = checkpoint(columns.where("is_shared").select("token", "groups"))
+    shared = checkpoint(columns.where("is_shared").select("token", "holders"))
 
-    members = matrix.select("group.family", "parts", F.inline("members"))
-    tokens = members.select("set_id", F.explode("tokens").alias("token"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("groups", "token")))["token"].alias("shared")
-    ordered = salted_join(tokens, shared, "token").groupBy("set_id").agg(by_rarity)
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"].alias("shared")
+    ordered = salted_join(tokens.drop("family"), shared, "token").groupBy("set_id").agg(by_rarity)
     sized = merge_join(ordered, members.select("set_id", "family", "parts", "size"), "set_id")
     size, rest = F.col("size"), F.col("rest")
     needed = F.floor((similarity.percent * size + 99) / 100)
@@ -271,36 +291,37 @@ def _reachable_families(matrix: DataFrame, similarity: Similarity) -> DataFrame:
     return hits.select("set_id", "family", "parts").distinct()
 
 
-def _open_groups(
-    visits: DataFrame, sets: DataFrame, matrix: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _open_groups(visits: DataFrame, matrix: DataFrame, similarity: Similarity) -> DataFrame:
     """A query's ``partners`` in each group that qualifies, among the families that it visits."""
     parts = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     calls = checkpoint(parts.select("set_id", F.struct("family", "part").alias("group")))
+    queries = matrix.select(F.col("founder").alias("home"), F.inline("members"))
     hot = HotKeys.probe(calls, "group")
-    pairs = salted_join(salted_join(calls, sets, "set_id"), matrix, "group", hot=hot)
-
-    tokens = F.col("tokens")
-    bound = F.size(F.array_intersect("union", tokens))
-    qualifies = similarity.reaches(bound, F.col("size"), F.greatest(bound, "smallest"))
-    partners = F.filter("members", lambda member: similarity.links(member["tokens"], tokens))
-    return pairs.where(qualifies).select(
-        "set_id", "first_id", "copies", "size", partners.alias("partners")
-    )
+    pairs = salted_join(salted_join(calls, queries, "set_id"), matrix, "group", hot=hot)
 
+    def overlap(tokens: Column) -> Column:
+        return F.size(F.array_intersect(tokens, "tokens")).cast("long")
 
-def _count_links(
-    across: DataFrame, sets: DataFrame, matrix: DataFrame, similarity: Similarity
-) -> DataFrame:
+    def links(member: Column) -> Column:
+        return similarity.reaches(overlap(member["tokens"]), size, member["size"])
+
+    size, bound = F.col("size"), overlap(F.col("union"))
+    qualifying = pairs.where(similarity.reaches(bound, size, F.col("smallest")))
+    found = {"partners": F.filter("members", links), "has_partner": F.exists("members", links)}
+    opened = qualifying.withColumns(found)
+    return opened.select("digest", "copies", "size", "home", "founder", *found)
+
+
+def _count_links(across: DataFrame, matrix: DataFrame, similarity: Similarity) -> DataFrame:
     """For each set's ``digest``, the rows of other sets that it ``links`` to."""
     at_home = matrix.select(F.explode("members.set_id").alias("set_id"), "group.family", "parts")
-    rows = F.aggregate("partners.copies", -F.col("copies"), lambda total, more: total + more)
-    within = _open_groups(at_home, sets, matrix, similarity).select("set_id", rows.alias("links"))
+    others = F.filter("partners", lambda partner: partner["digest"] != F.col("digest"))
+    rows = F.aggregate(others["copies"], F.lit(0).cast("long"), lambda total, more: total + more)
+    within = _open_groups(at_home, matrix, similarity).select("digest", rows.alias("links"))
 
     # A link between families is sure to be found from its larger set, and is counted from there.
     pairs = across.withColumn("partner", F.explode("partners"))
-    once = pairs.where(F.struct("partner.size", "partner.set_id") < F.struct("size", "set_id"))
-    ends = F.array(F.struct("set_id", "partner.copies"), F.struct("partner.set_id", "copies"))
-    totals = within.union(once.select(F.inline(ends))).groupBy("set_id")
-    counts = totals.agg(F.sum("links").alias("links"))
-    return merge_join(counts, sets, "set_id").select("digest", "links")
+    once = pairs.where(F.struct("partner.size", "partner.digest") < F.struct("size", "digest"))
+    ends = F.array(F.struct("digest", "partner.copies"), F.struct("partner.digest", "copies"))
+    totals = within.union(once.select(F.inline(ends))).groupBy("digest")
+    return totals.agg(F.sum("links").alias("links"))
