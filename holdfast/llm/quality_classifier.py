@@ -106,8 +106,12 @@ class QualityModel:
     curve: IsotonicCurve
 
     def probabilities(self, statistics: np.ndarray) -> np.ndarray:
-        """The chance of label 1. It is rounded, so that equal texts tie in whichever batch."""
-        return self.curve(self.features(statistics) @ self.weights).round(9)
+        """The chance of label 1, and 0 for a text without words.
+
+        It is rounded, so that equal texts tie in whichever batch they are.
+        """
+        chances = self.curve(self.features(statistics) @ self.weights).round(9)
+        return chances * statistics.any(axis=1)
 
 
 def fit_quality_model(
@@ -121,7 +125,7 @@ def fit_quality_model(
     """Learn ``labels.quality`` (0 or 1) from :func:`document_statistics`.
 
     Labels that are null or have no document are ignored, and several for one id are averaged. With
-    one class only, every score is that class. With no label at all it is 1: nothing is rejected.
+    one class only, every text with words scores as that class; with no label at all, as 1.
     """
     known = labels.where(F.col("quality").isNotNull())
     targets = known.groupBy("doc_id").agg(F.avg("quality").alias("label"))

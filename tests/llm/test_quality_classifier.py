@@ -10,7 +10,14 @@ from holdfast.llm import quality_classifier as classifier
 from holdfast.llm.queries import quality_scores
 from holdfast.session import small_frame
 from tests.llm.conftest import write_corpus
-from tests.llm.corpora import as_docs, assert_columns_pass_through, odd_rows, prose, stored_rows
+from tests.llm.corpora import (
+    as_docs,
+    assert_columns_pass_through,
+    odd_rows,
+    prose,
+    stored_rows,
+    words_of,
+)
 from tests.support import assert_same_rows, rows_of
 
 
@@ -72,7 +79,8 @@ def test_summed_equations_give_the_ridge_solution_and_junk_is_dropped(spark, mon
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 1.0), ([(4, 0), (5, 0)], 0.0)])
-def test_without_two_classes_all_scores_are_alike(spark, labels, score):
+def test_without_two_classes_all_texts_with_words_score_alike(spark, labels, score):
     docs = as_docs(spark, odd_rows())
     scores = classifier.score_quality(classifier.document_statistics(docs), fit(docs, labels))
-    assert set(rows_of(scores, "score")) == {(score,)}
+    expected = [(doc_id, score if words_of(text) else 0.0) for doc_id, text, _ in odd_rows()]
+    assert_same_rows(rows_of(scores), expected)
