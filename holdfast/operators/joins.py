@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType
+from pyspark.sql.types import DateType, NumericType, StructType
 
 from holdfast.operators.skew import SLICES, HotKeys
 from holdfast.session import materialise
 
-# Lookups are a few fixed-width columns wide, so this many rows take about 100 MB as a hash table.
+# Lookups have columns of fixed width. This many rows of two take about 100 MB as a hash table.
 MAX_BROADCAST_ROWS = 2_000_000
 
 _SLICE = "_hot_key_slice"
@@ -57,13 +59,14 @@ class Lookup:
     """A narrow table with one row per key, computed once and measured before it is joined.
 
     While it is small, it is broadcast and the other side isn't shuffled at all. Beyond
-    ``MAX_BROADCAST_ROWS`` the join is a :func:`salted_join`.
+    ``MAX_BROADCAST_ROWS`` the join is a :func:`salted_join`. A row of more than two columns, or
+    with structs in it, counts as several.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
         self.key = key
         self.rows = materialise(rows)
-        self.size = self.rows.count()
+        self.size = self.rows.count() * math.ceil(_fields(rows.schema) / 2)
 
     @classmethod
     def of_keys(cls, rows: DataFrame, key: str) -> Lookup:
@@ -79,3 +82,8 @@ class Lookup:
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in this table."""
         return self.join(rows, "left_semi").select(*rows.columns)
+
+
+def _fields(schema: StructType) -> int:
+    nested = [field.dataType for field in schema if isinstance(field.dataType, StructType)]
+    return len(schema) + sum(map(_fields, nested))
