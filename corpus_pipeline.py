@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.llm import bpe, exact_dedup, jaccard_join, mixing, quality_classifier
 from holdfast.llm.corpus import checkpoint, in_fold, read_documents, read_labels
 from holdfast.llm.queries import QUALITY_HOLD_OUT
+from holdfast.session import passing_scratch, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +56,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, each reading the Parquet that the last wrote."""
+    """Apply the stages to a folder's documents, each reading the Parquet that the last wrote.
+
+    The results go to the shared scratch folder. A stage's own steps are released once it's written.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with passing_scratch():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
