@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,8 @@ from holdfast.llm.corpus import unused_name, whole_text
 # Working arrays take some tens of times the bytes of the texts that they describe.
 SLICE_BYTES = 2**20
 STRIPE_LENGTH = 4096
+# The most partial sums of a stripe that one task adds up.
+FAN_IN = 1024
 
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -68,30 +71,38 @@ def sum_vectors(
 ) -> np.ndarray:
     """The sum of the vectors that ``measure`` makes of each batch of rows.
 
-    Each partition adds up its own. The partitions' sums are cut into stripes, which other tasks add
-    up as they stream by, so one vector is collected however many partitions there are.
+    Each partition adds up its own. The partitions' sums are cut into stripes, which a tree of other
+    tasks adds up as they stream by, so one vector is collected however many partitions there are.
     """
-    schema = "start long, numbers binary"
+    schema = "sender long, start long, numbers binary"
 
-    def stripes(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def stripes(sums: dict[tuple[int, int], np.ndarray]) -> Iterator[pa.RecordBatch]:
         if sums:
+            senders, starts = map(list, zip(*sums, strict=True))
             numbers = [stripe.tobytes() for stripe in sums.values()]
-            yield pa.record_batch({"start": list(sums), "numbers": numbers})
+            yield pa.record_batch({"sender": senders, "start": starts, "numbers": numbers})
 
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(map(measure, batches), np.zeros(length))
         cut = {at: total[at : at + STRIPE_LENGTH] for at in range(0, length, STRIPE_LENGTH)}
-        return stripes({at: stripe for at, stripe in cut.items() if stripe.any()})
+        return stripes({(0, at): stripe for at, stripe in cut.items() if stripe.any()})
 
     def add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        sums: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            for at, numbers in zip(batch["start"].to_pylist(), batch["numbers"], strict=True):
-                sums[at] = sums.get(at, 0) + np.frombuffer(numbers.as_py())
+            for sender, at, numbers in zip(*batch.to_pydict().values(), strict=True):
+                sums[sender, at] = sums.get((sender, at), 0) + np.frombuffer(numbers)
         return stripes(sums)
 
-    partial = rows.mapInArrow(add_batches, schema).repartition("start")
+    def add_neighbours(sums: DataFrame) -> DataFrame:
+        together = sums.withColumn("sender", F.floor(F.col("sender") / FAN_IN))
+        return together.repartition("sender", "start").mapInArrow(add_stripes, schema)
+
+    own = rows.mapInArrow(add_batches, schema).withColumn("sender", F.spark_partition_id())
+    sums, reach = add_neighbours(own), FAN_IN
+    while reach < rows.rdd.getNumPartitions():
+        sums, reach = add_neighbours(sums), reach * FAN_IN
     result = np.zeros(length)
-    for at, numbers in partial.mapInArrow(add_stripes, schema).collect():
-        result[at : at + STRIPE_LENGTH] = np.frombuffer(numbers)
+    for _, at, numbers in sums.collect():
+        result[at : at + STRIPE_LENGTH] += np.frombuffer(numbers)
     return result

@@ -30,7 +30,8 @@ def test_slices_keep_every_row_whole_and_in_order(monkeypatch):
     assert sum(parts, []) == texts and len(parts) == 3
 
 
-def test_vectors_are_summed_over_partitions_and_stripes(spark):
+def test_vectors_are_summed_over_partitions_and_stripes(spark, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 2)
     length = 2 * batches.STRIPE_LENGTH + 5
     total = batches.sum_vectors(
         spark.range(3 * length, numPartitions=5),
