@@ -17,6 +17,8 @@ from holdfast.llm.corpus import unused_name, whole_text
 
 # Working arrays take some tens of times the bytes of the texts that they describe.
 SLICE_BYTES = 2**20
+# A batch of texts is held several times over outside the JVM's heap on its way to a task.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * SLICE_BYTES
 STRIPE_LENGTH = 4096
 # The most partial sums of a stripe that one task adds up.
 FAN_IN = 1024
@@ -38,8 +40,11 @@ def map_texts(
     """Replace ``text`` by the ``columns`` (as DDL) that ``describe`` makes of it.
 
     ``describe`` gets some texts as UTF-8 and returns one sequence per column. The other columns of
-    ``rows`` are carried along, except those that a new column replaces.
+    ``rows`` are carried along, except those that a new column replaces. A session that hasn't
+    chosen a size for Arrow batches gets ``BATCH_BYTES``.
     """
+    settings = rows.sparkSession.conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
     added = StructType.fromDDL(columns)
     types = [to_arrow_type(field.dataType) for field in added]
     given = rows.select("*", whole_text().cast("binary").alias(unused_name(rows, "utf8")))
