@@ -6,6 +6,7 @@ from hashlib import sha256
 
 import corpus_pipeline
 from holdfast.llm.corpus import read_documents
+from holdfast.llm.mixing import Mixture
 from tests.llm.corpora import assert_columns_pass_through, stored_rows
 from tests.llm.test_jaccard_join import by_all_pairs
 from tests.support import rows_of
@@ -28,7 +29,8 @@ def test_every_stage_takes_effect(spark, corpus, monkeypatch):
     assert sorted(text or "" for _, text, _ in unique) == sorted({t or "" for _, t, _ in good})
     firsts = [row for row, (at, _, first, _) in zip(unique, by_all_pairs(unique)) if at == first]
     assert Counter(apart) == Counter(firsts) and len(apart) < len(unique) < len(good)
-    assert set(mixed) < set(apart) and max(Counter(mixed).values()) > 1
+    # The one source that is too large is a single book, so here mixing only repeats documents.
+    assert set(mixed) == set(apart) and max(Counter(mixed).values()) == Mixture().max_epochs
     digests = [(at, sha256((text or "").encode()).hexdigest()) for at, text, _ in mixed]
     assert Counter(rows_of(encoded, "doc_id", "decoded_sha256")) == Counter(digests)
 
