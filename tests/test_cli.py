@@ -4,8 +4,9 @@ import pytest
 
 from holdfast.cli import CHECKS_FAILED, NOT_BUILT, main
 from holdfast.definitions import definition
+from holdfast.plans.quarantine import clean_extract
 from holdfast.reports import REPORTS, STREAMS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of, spell, write_extract
 
 
 def test_build_check_upsert_and_report(spark, odd, tmp_path, capsys):
@@ -35,6 +36,24 @@ def test_build_check_upsert_and_report(spark, odd, tmp_path, capsys):
     assert capsys.readouterr().out.count("/v0000000001-") == 5
 
 
+def test_a_clean_extract_advances_even_by_an_empty_delivery(spark, empty, tmp_path):
+    activity = [spell(1, 10, "08-01", "09-05"), spell(2, 20, "08-01", "08-02")]
+    raw = write_extract(tmp_path / "raw", customers=[(1, "Valdoria")], activity=activity)
+    target, output = str(tmp_path / "marts"), str(tmp_path / "snapshots")
+    assert main(["quarantine", "--source", raw, "--target", target]) == 0
+
+    place = ["--source", clean_extract(spark, target), "--target", target, "--output", output]
+    assert main(["advance", *place, "--delivery", empty, "--next-snapshot-date", "2024-09-16"]) == 0
+    latest = spark.read.parquet(output).where("snapshot_date = DATE '2024-09-16'")
+    assert rows_of(latest, "model", "row_count", "inserted", "updated") == [
+        ("active_users_daily", 625, 31, 0),
+        ("cohort_retention", 2, 1, 0),
+        ("dim_customer", 1, 0, 0),
+        ("dim_subscription", 1, 0, 1),
+        ("fct_customer_month", 2, 1, 0),
+    ]
+
+
 def test_a_long_result_is_delivered_whole(spark, odd, capsys):
     assert main(["report", "active_users_daily_total", "--source", odd]) == 0
     count, folder = capsys.readouterr().out.strip().split(" rows in ")
