@@ -7,7 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A group is worked on in up to 2**14 stripes, and only one row per stripe meets in one task.
+from holdfast.session import shuffle_width
+
+# A running total is taken in up to 2**14 stripes, and only one row per stripe meets in one task.
 STRIPE_BITS = 14
 
 
@@ -17,9 +19,10 @@ def with_group_totals(
     """Add aggregates over each row's group, as a window over the non-null ``key`` would.
 
     Each total is a function that can be applied to its own results (sum, min or max) and its
-    argument. The values of ``spread_by`` deal a group's rows into stripes.
+    argument. The values of ``spread_by`` deal a group's rows into one stripe for each task.
     """
-    striped = rows.withColumn("_stripe", F.shiftright(F.xxhash64(spread_by), 64 - STRIPE_BITS))
+    width = shuffle_width(rows.sparkSession)
+    striped = rows.withColumn("_stripe", F.pmod(F.xxhash64(spread_by), width))
     stripes = striped.groupBy(key, "_stripe").agg(
         *[combine(value).alias(name) for name, (combine, value) in totals.items()]
     )
