@@ -43,8 +43,7 @@ def map_texts(
     ``rows`` are carried along, except those that a new column replaces. A session that hasn't
     chosen a size for Arrow batches gets ``BATCH_BYTES``.
     """
-    settings = rows.sparkSession.conf
-    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+    _bound_batches(rows)
     added = StructType.fromDDL(columns)
     types = [to_arrow_type(field.dataType) for field in added]
     given = rows.select("*", whole_text().cast("binary").alias(unused_name(rows, "utf8")))
@@ -65,6 +64,26 @@ def map_texts(
     return sent.mapInArrow(run, schema).toDF(*given.columns[:-1], *added.names)
 
 
+def map_text_slices(
+    rows: DataFrame,
+    digest: Callable[[Iterator[list[bytes]]], Iterator[pa.RecordBatch]],
+    columns: str,
+) -> DataFrame:
+    """The rows, however many, that ``digest`` makes of a partition's texts, a slice at a time."""
+    _bound_batches(rows)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in slices(batch, "text"))
+        return digest(part["text"].to_pylist() for part in parts)
+
+    return rows.select(whole_text().cast("binary").alias("text")).mapInArrow(run, columns)
+
+
+def _bound_batches(rows: DataFrame) -> None:
+    settings = rows.sparkSession.conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+
+
 def list_array(parts: Sequence[np.ndarray]) -> pa.ListArray:
     """One Arrow list for each of at least one array, without a Python object per value."""
     offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)

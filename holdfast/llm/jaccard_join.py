@@ -24,13 +24,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from holdfast.llm.batches import list_array, map_texts
 from holdfast.llm.corpus import checkpoint, row_key, with_copies
 from holdfast.llm.groups import with_group_totals
+from holdfast.llm.own_tokens import OwnedTokens, count_own_tokens
 from holdfast.llm.words import Words, distinct, window_hashes
 from holdfast.operators.components import connected_components
 from holdfast.operators.joins import Lookup, merge_join, salted_join
@@ -137,34 +138,32 @@ def _owner(tokens: np.ndarray) -> int:
     return xxh3_64_intdigest(tokens) - 2**63
 
 
-def _lone_sets(keyed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``owner`` and ``size`` of sets that are proven to have too many tokens of their own.
+def _sieve(keyed: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``classes``, less those whose set is proven to have too many tokens of its own.
 
     Only tokens in the lower part of the hash range are counted. That can miss a lone set, which
-    then goes through the matrix like any other, but it never names a set that has a link.
+    then goes through the matrix like any other, but it never removes a set that has a link. Nothing
+    is proven of two sets that happen to have the same ``owner``.
     """
     share = min(SIEVE_MARGIN * (100 - similarity.percent) / 100, 1)
     highest = min(int(share * 2**64), 2**64 - 1) - 2**63
 
-    def describe(texts: list[bytes]) -> list:
+    def lower_tokens(texts: list[bytes]) -> list[OwnedTokens]:
         sets = similarity.token_sets(texts)
-        lower = list_array([tokens[tokens <= highest] for tokens in sets])
-        return [list(map(_owner, sets)), list(map(len, sets)), lower]
+        return [(_owner(tokens), tokens[tokens <= highest]) for tokens in sets]
 
-    sets = map_texts(keyed.select("text"), describe, "owner long, size long, tokens array<long>")
-    tokens = sets.select(F.explode("tokens").alias("token"), "owner", "size").groupBy("token")
-    owners = tokens.agg(
-        F.min("owner").alias("owner"), F.max("owner").alias("last"), F.max("size").alias("size")
-    )
-    own = owners.where(F.col("owner") == F.col("last")).groupBy("owner", "size").count()
-    rest = F.col("size") - F.col("count")
-    return own.where(~similarity.reaches(rest, F.col("size"), rest)).select("owner", "size")
+    all_tokens = classes.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
+    own = count_own_tokens(keyed, lower_tokens, int(share * all_tokens))
+    rest = F.col("size") - F.coalesce("own", F.lit(0))
+    has_namesake = F.count("*").over(Window.partitionBy("owner")) > 1
+    may_link = similarity.reaches(rest, F.col("size"), rest) | has_namesake
+    judged = merge_join(classes, own, "owner", "left").withColumn("may_link", may_link)
+    return checkpoint(judged.where("may_link").drop("owner", "own", "may_link"))
 
 
 def _sets_that_may_link(keyed: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
     """One row for each set that isn't proven lone, with a ``set_id`` and all of its ``tokens``."""
-    lone = checkpoint(_lone_sets(keyed, similarity))
-    wanted = classes.join(lone.hint("merge"), ["owner", "size"], "left_anti").drop("owner")
+    wanted = _sieve(keyed, classes, similarity)
     texts = Lookup(wanted, "row_key").join(keyed, "inner").drop("row_key")
 
     def describe(some: list[bytes]) -> list[pa.ListArray]:
