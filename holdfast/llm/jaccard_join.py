@@ -39,6 +39,8 @@ from holdfast.operators.skew import HotKeys
 
 # The sets are sorted so many times, by so many min-hashes, and each meets so many before it.
 ORDERS, MIN_HASHES, NEIGHBOURS = 3, 8, 32
+# In those sorts, a set weighs one row more for every so many tokens.
+TOKENS_PER_ROW = 512
 # The sieve looks at this many times the share of tokens that a set must have to itself.
 SIEVE_MARGIN = 4 / 3
 
@@ -182,18 +184,31 @@ def _min_hashes(tokens: np.ndarray) -> np.ndarray:
 
 def _form_families(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``set_id`` that links to a neighbour, with its family's ``founder``, the first set."""
-    keys = [F.slice("min_hashes", 1 + order * MIN_HASHES, MIN_HASHES) for order in range(ORDERS)]
-    node = F.struct("first_id", "set_id").alias("node")
-    entries = sets.select(F.posexplode(F.array(*keys)).alias("order", "key"), node, "tokens")
-    # Ranges cut even a mass of sets with one key into even parts, and differently in each order.
-    order = ["order", "key", F.xxhash64("order", "node")]
-    in_order = entries.repartitionByRange(*order).sortWithinPartitions(*order)
-    schema = entries.select("node", F.col("node").alias("root")).schema
+    in_order = _sort_by_min_hashes(sets)
+    schema = in_order.select("node", F.col("node").alias("root")).schema
     tied = in_order.mapInArrow(partial(_link_neighbours, similarity), schema)
     links = checkpoint(tied.where(F.col("node") != F.col("root")))
     return connected_components(links).select("node.set_id", F.col("component").alias("founder"))
 
 
+def _sort_by_min_hashes(sets: DataFrame) -> DataFrame:
+    """The sets once in each order, cut into ranges that hold about equally many tokens.
+
+    Spark evens out rows, which would leave the near copies of a very long text to one task. So a
+    long set has further rows, with null ``tokens``, that only give it its weight.
+    """
+    keys = [F.slice("min_hashes", 1 + order * MIN_HASHES, MIN_HASHES) for order in range(ORDERS)]
+    each_row = F.explode(F.sequence(F.lit(0), F.floor(F.col("size") / TOKENS_PER_ROW)))
+    entries = sets.withColumn("row", each_row).select(
+        F.posexplode(F.array(*keys)).alias("order", "key"),
+        F.struct("first_id", "set_id").alias("node"),
+        F.when(F.col("row") == 0, F.col("tokens")).alias("tokens"),
+    )
+    # Ranges cut even a mass of sets with one key into even parts, and differently in each order.
+    order = ["order", "key", F.xxhash64("order", "node")]
+    return entries.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _link_neighbours(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -209,7 +224,7 @@ def _link_neighbours(
         overlap = np.count_nonzero(other[np.searchsorted(other[:-1], one)] == one)
         return similarity.reaches(overlap, len(one), len(other))
 
-    for batch in batches:
+    for batch in filter(len, map(pa.RecordBatch.drop_null, batches)):
         sets = [tokens.values.to_numpy() for tokens in batch["tokens"]]
         nodes = [tuple(node.values()) for node in batch["node"].to_pylist()]
         keys, parents = batch["key"].to_pylist(), list(range(len(batch)))

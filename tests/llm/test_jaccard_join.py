@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.llm import jaccard_join
 from holdfast.llm.jaccard_join import Similarity, drop_near_copies, find_near_copies
@@ -94,6 +95,38 @@ def test_a_mass_of_drifting_copies_opens_few_groups(spark, monkeypatch):
     assert sum(opened) < 5 * len(rows)
 
 
+def test_near_copies_of_a_long_text_are_sorted_by_many_tasks(spark, spark_setting):
+    spark_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    is_long = F.col("id") < 100
+    size = F.when(is_long, 20_000).otherwise(100)
+    min_hash = F.when(is_long, 0).otherwise(F.xxhash64("id"))
+    sets = spark.range(3000).select(
+        F.col("id").alias("first_id"),
+        F.col("id").alias("set_id"),
+        size.alias("size"),
+        F.sequence(F.lit(1), size).alias("tokens"),
+        F.array_repeat(min_hash, jaccard_join.ORDERS * jaccard_join.MIN_HASHES).alias("min_hashes"),
+    )
+    tasks = jaccard_join._sort_by_min_hashes(sets).groupBy(F.spark_partition_id())
+    loads = [load for _, load in rows_of(tasks.agg(F.sum(F.array_size("tokens"))))]
+    assert sum(loads) == jaccard_join.ORDERS * (100 * 20_000 + 2900 * 100)
+    assert max(loads) < sum(loads) / 4
+
+
+def test_sets_whose_short_names_collide_keep_their_links(spark, monkeypatch):
+    def profile_alike(*arguments):
+        return profile(*arguments).withColumn("owner", F.lit(1).cast("long"))
+
+    def count_alike(docs, sets_of, all_tokens):
+        return count(docs, lambda texts: [(1, own) for _, own in sets_of(texts)], all_tokens)
+
+    profile, count = jaccard_join._profile, jaccard_join.count_own_tokens
+    monkeypatch.setattr(jaccard_join, "_profile", profile_alike)
+    monkeypatch.setattr(jaccard_join, "count_own_tokens", count_alike)
+    docs = as_docs(spark, [(1, prose(1, 99), ""), (2, prose(1, 96), ""), (3, prose(3, 99), "")])
+    assert rows_of(find_near_copies(docs), "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3)]
+
+
 def test_one_row_of_each_component_stays(spark):
     docs, rows = as_docs(spark, odd_rows()), odd_rows()
     kept = assert_columns_pass_through(drop_near_copies(docs), docs)
