@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.session import shuffle_width
+from holdfast.session import materialise, shuffle_width
 
 # No key is hot below this many rows. That is far below what strains a task, so the probe, which
 # sees about 20 rows of such a key, can't miss one that matters.
@@ -47,15 +47,7 @@ class HotKeys:
     @classmethod
     def probe_each(cls, rows: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
         """Find the hot values of several columns of the same type, in one scan."""
-        spark, seen = rows.sparkSession, F.col("count")
-        probed = rows.select(*keys).sample(PROBE_SHARE, seed=0)
-        values = probed.select(F.posexplode(F.array(*keys)).alias("column", "value"))
-        all_slices = len(keys) * SLICES_PER_TASK * shuffle_width(spark)
-        tasks = math.ceil(all_slices * PROBE_SHARE)
-        sizes = values.groupBy("column", "value").count().coalesce(tasks)
-        slices = F.ceil(seen * all_slices / sizes.agg(F.sum(seen)).scalar()).cast("int")
-        hot = sizes.where(seen > PROBE_SHARE * HOT_KEY_ROWS).withColumn("slices", slices)
-        found = hot.where(F.col("slices") > 1).toArrow()
+        spark, found = rows.sparkSession, _hot_values(rows, keys).toArrow()
         lists = {
             key: found.filter(pc.field("column") == column).select(["value", "slices"])
             for column, key in enumerate(keys)
@@ -65,6 +57,12 @@ class HotKeys:
             for key, listed in lists.items()
         }
 
+    @classmethod
+    def probe_to_table(cls, rows: DataFrame, key: str) -> HotKeys:
+        """Like :meth:`probe`, but the list is written to scratch space instead of collected."""
+        listed = materialise(_hot_values(rows, [key]).select("value", "slices"))
+        return cls(key, None if listed.isEmpty() else listed)
+
     @property
     def exist(self) -> bool:
         return self.listed is not None
@@ -86,3 +84,16 @@ class HotKeys:
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         is_listed = F.col(self.key).eqNullSafe(F.col(_VALUE))
         return rows.join(F.broadcast(self.listed.toDF(_VALUE, SLICES)), is_listed, how)
+
+
+def _hot_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each hot ``value`` with its ``slices``, and the position of its ``column`` in ``keys``."""
+    seen = F.col("count")
+    probed = rows.select(*keys).sample(PROBE_SHARE, seed=0)
+    values = probed.select(F.posexplode(F.array(*keys)).alias("column", "value"))
+    all_slices = len(keys) * SLICES_PER_TASK * shuffle_width(rows.sparkSession)
+    tasks = math.ceil(all_slices * PROBE_SHARE)
+    sizes = values.groupBy("column", "value").count().coalesce(tasks)
+    slices = F.ceil(seen * all_slices / sizes.agg(F.sum(seen)).scalar()).cast("int")
+    hot = sizes.where(seen > PROBE_SHARE * HOT_KEY_ROWS).withColumn("slices", slices)
+    return hot.where(F.col("slices") > 1)
