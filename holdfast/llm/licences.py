@@ -6,17 +6,18 @@ is a join on the term and a sum. Everything here is a DataFrame operation.
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import checkpoint, whole_text
 from holdfast.llm.licence_templates import LAST_RESORT, TEMPLATES
 from holdfast.operators.joins import merge_join, salted_join
-from holdfast.session import small_frame
+from holdfast.operators.skew import HotKeys
 
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
 # A line or paragraph belongs to a file's legal header if it holds one of these.
@@ -72,7 +73,8 @@ def scan_licences(
     matches = _best_matches(listed, templates, min_cosine)
     matched = checkpoint(merge_join(listed.drop("passages"), matches, "file", "left"))
 
-    placed = salted_join(matched, _nearest_licence_files(matched), "folder", "left")
+    crowded = HotKeys.probe_to_table(matched, "folder")
+    placed = salted_join(matched, _nearest_licence_files(matched), "folder", "left", crowded)
     own, inherited = F.col("own"), F.col("inherited")
     origin = F.when(own.isNotNull(), "own").when(inherited.isNotNull(), "inherited")
     verdict = F.coalesce(own, inherited)
@@ -115,6 +117,13 @@ def _term_frequencies(rows: DataFrame) -> DataFrame:
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 
+def _template_rows(spark: SparkSession, texts: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each pair of ``licence`` and ``passage`` with a ``template`` number, from one literal."""
+    pairs = F.from_json(F.lit(json.dumps(texts)), "array<array<string>>")
+    rows, pair = spark.range(1).select(F.posexplode(pairs).alias("template", "pair")), F.col("pair")
+    return rows.select("template", pair[0].alias("licence"), pair[1].alias("passage"))
+
+
 def _best_matches(
     listed: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine: float
 ) -> DataFrame:
@@ -122,9 +131,7 @@ def _best_matches(
     texts = [(name, text.lower()) for name, forms in templates.items() for text in (name, *forms)]
     if sum(len(text) for _, text in texts) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates may have {MAX_TEMPLATE_CHARACTERS} characters in all")
-    numbered = [(number, *text) for number, text in enumerate(texts)]
-    columns = "template int, licence string, passage string"
-    known = small_frame(listed.sparkSession, numbered, columns)
+    known = _template_rows(listed.sparkSession, texts)
 
     weight = F.col("frequency") * (1 + F.log((1 + len(texts)) / (1 + F.col("holders"))))
     holders = F.count("*").over(Window.partitionBy("term"))
@@ -172,5 +179,6 @@ def _nearest_licence_files(matched: DataFrame) -> DataFrame:
     depth = F.explode(F.sequence(F.lit(0), F.size(F.split("folder", "/")))).alias("depth")
     ancestor = F.call_function("substring_index", F.col("folder"), F.lit("/"), F.col("depth"))
     lineage = folders.select("folder", depth).withColumn("ancestor", ancestor)
-    granted = salted_join(lineage, grants, "ancestor")
+    crowded = HotKeys.probe_to_table(lineage, "ancestor")
+    granted = salted_join(lineage, grants, "ancestor", hot=crowded)
     return granted.groupBy("folder").agg(F.max_by("grant", "depth").alias("inherited"))

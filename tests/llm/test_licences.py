@@ -102,5 +102,25 @@ def test_a_licence_file_at_the_root_covers_all_and_no_step_runs_python(spark, mo
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(result) + str(plans))
 
 
+def test_a_crowded_folder_is_spread_and_no_row_passes_through_python(spark, monkeypatch):
+    files = spark.range(40_000).selectExpr(
+        "id AS doc_id",
+        "IF(id = 0, 'LICENSE', IF(id % 2 = 0, 'all/' || id, id || '/a')) AS path",
+        "IF(id = 0, 'House rules', 'x') AS text",
+    )
+    for transfer in ("toArrow", "toPandas", "rdd"):
+        monkeypatch.setattr(type(files), transfer, None)
+    monkeypatch.setattr(type(spark), "createDataFrame", None)
+    result = scan_licences(files, {"Own-1": ["house rules"]})
+    assert "_hot_key_slice" in plan_of(result)
+    counts = result.groupBy("licence", "origin").count().collect()
+    assert sorted(map(tuple, counts)) == [("Own-1", "inherited", 39_999), ("Own-1", "own", 1)]
+
+
+def test_without_templates_no_file_has_a_licence(spark):
+    result = scan_licences(as_files(spark, [("LICENSE", "House rules")]), {})
+    assert rows_of(result, "path", "licence") == [("LICENSE", None)]
+
+
 def test_no_files_give_no_rows(spark):
     assert rows_of(scan_licences(as_files(spark, []))) == []
