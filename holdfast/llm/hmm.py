@@ -5,6 +5,7 @@ Forward variables are rescaled at every step (Rabiner 1989), so no length makes
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -14,6 +15,8 @@ import numpy as np
 FIRST_PERSISTENCE = 0.9
 # Each symbol's split over the states is drawn toward the average split by this many sightings.
 SHRINKAGE = 1.0
+# A longer sequence has too few others to keep step with, so its own spans keep step instead.
+LOCKSTEP_SYMBOLS = 2**15
 
 
 class Lockstep:
@@ -58,8 +61,13 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, sequences: list[np.ndarray]) -> np.ndarray:
         """The exact probability of each non-empty sequence, over all paths of states."""
-        layout = Lockstep(sequences)
-        return layout.sum_by_sequence(np.log10(self._forward(layout)[1]))
+        is_long = np.array([len(sequence) > LOCKSTEP_SYMBOLS for sequence in sequences])
+        scores = np.empty(len(sequences))
+        scores[is_long] = [self._score_by_spans(sequences[at]) for at in np.flatnonzero(is_long)]
+        if not is_long.all():
+            layout = Lockstep([sequences[at] for at in np.flatnonzero(~is_long)])
+            scores[~is_long] = layout.sum_by_sequence(np.log10(self._forward(layout)[1]))
+        return scores
 
     def expected_counts(self, sequences: list[np.ndarray]) -> np.ndarray:
         """How often the sequences are expected to use each probability, as one vector."""
@@ -103,6 +111,28 @@ class HiddenMarkovModel:
             expected = now.dot(self.transitions)
         return filtered, scales
 
+    def _score_by_spans(self, sequence: np.ndarray) -> float:
+        """The same recursion over n symbols, in about sqrt(n) steps and as much memory.
+
+        A span doesn't know the state that it begins in, so it is run from each. That gives it a
+        matrix which carries forward variables across it, and these are applied in order.
+        """
+        span = math.isqrt(len(sequence))
+        carries = np.tile(np.eye(len(self.initial)), (math.ceil(len(sequence) / span), 1, 1))
+        score = 0.0
+        for step in range(span):
+            emitted = self.emissions.take(sequence[step::span], axis=0)
+            onward = (carries[: len(emitted)] * emitted[:, None]) @ self.transitions
+            scales = onward.sum(axis=(1, 2), keepdims=True)
+            carries[: len(emitted)] = onward / scales
+            score += np.log10(scales).sum()
+        expected = self.initial
+        for carry in carries:
+            expected = expected @ carry
+            score += np.log10(expected.sum())
+            expected /= expected.sum()
+        return score
+
 
 def _shares(values: np.ndarray, axis: int) -> np.ndarray:
     return values / values.sum(axis=axis, keepdims=True)

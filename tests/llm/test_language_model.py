@@ -1,6 +1,7 @@
 """The recursions against sums over all paths, and corpus scores against plain counting."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import pairwise, product
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.llm import hmm
 from holdfast.llm.corpus import in_fold
 from holdfast.llm.hmm import HiddenMarkovModel
 from holdfast.llm.language_model import Training, score_documents
@@ -62,6 +64,29 @@ def test_likelihoods_and_expected_counts_are_sums_over_all_paths():
     assert model.expected_counts(SEQUENCES) == pytest.approx(np.vstack([starts, moves, uses]).flat)
 
 
+@pytest.mark.parametrize("limit", [0, 4, 100])
+def test_scoring_span_by_span_equals_the_plain_recursion(monkeypatch, limit):
+    draw = np.random.default_rng(0)
+    sequences = [draw.integers(4, size=length) for length in (5003, 1, 2, 3, 4, 99, 100, 101)]
+    model = HiddenMarkovModel.random(MASSES, states=3, seed=1)
+    model = model.re_estimated(model.expected_counts(SEQUENCES), MASSES)
+    plain = model.log10_likelihoods(sequences)
+    monkeypatch.setattr(hmm, "LOCKSTEP_SYMBOLS", limit)
+    assert model.log10_likelihoods(sequences) == pytest.approx(plain, rel=1e-12)
+
+
+def test_a_huge_sequence_is_scored_whole_in_a_few_megabytes():
+    symbols = np.random.default_rng(0).integers(4, size=1_000_003, dtype=np.uint16)
+    shares, start = MASSES / MASSES.sum(), HiddenMarkovModel.random(MASSES, states=8, seed=0)
+    alike = HiddenMarkovModel(start.initial, start.transitions, np.tile(shares[:, None], 8))
+    tracemalloc.start()
+    (score,) = alike.log10_likelihoods([symbols])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert score == pytest.approx(np.log10(shares)[symbols].sum(), rel=1e-12)
+    assert peak < 4 * 2**20
+
+
 def test_training_raises_the_likelihood_and_keeps_a_distribution():
     draw = np.random.default_rng(0)
     sequences = [draw.choice([2 * (at % 2), 2 * (at % 2) + 1], 50) for at in range(200)]
