@@ -1,4 +1,4 @@
-"""Totals and running totals over groups that may be far too large for one task."""
+"""Joins, totals and running totals over groups that may be far too large for one task."""
 
 from __future__ import annotations
 
@@ -13,6 +13,25 @@ from holdfast.session import shuffle_width
 STRIPE_BITS = 14
 
 
+def striped_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a ``lookup`` with few rows per key, however many ``rows`` have.
+
+    The values of ``spread_by`` deal a key's rows into one stripe for each task, and every stripe
+    that isn't empty fetches the key's lookup rows. That needs no estimate of which keys are hot,
+    but reads ``rows`` twice, so they should be a written step.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"a striped join is inner or left, not {how}")
+    striped = _dealt(rows, spread_by)
+    fetched = striped.select(key, "_stripe").distinct().join(lookup.hint("merge"), key)
+    # Hashing the stripes would send several to one task and none to another.
+    width = shuffle_width(rows.sparkSession)
+    left, right = (side.repartitionById(width, "_stripe") for side in (striped, fetched))
+    return left.join(right.hint("merge"), [key, "_stripe"], how).drop("_stripe")
+
+
 def with_group_totals(
     rows: DataFrame, key: str, spread_by: str, **totals: tuple[Callable[..., Column], Column]
 ) -> DataFrame:
@@ -21,8 +40,7 @@ def with_group_totals(
     Each total is a function that can be applied to its own results (sum, min or max) and its
     argument. The values of ``spread_by`` deal a group's rows into one stripe for each task.
     """
-    width = shuffle_width(rows.sparkSession)
-    striped = rows.withColumn("_stripe", F.pmod(F.xxhash64(spread_by), width))
+    striped = _dealt(rows, spread_by)
     stripes = striped.groupBy(key, "_stripe").agg(
         *[combine(value).alias(name) for name, (combine, value) in totals.items()]
     )
@@ -54,3 +72,8 @@ def with_preceding_total(
     shifted = striped.join(shifts.hint("merge"), [key, "_stripe"])
     total = F.col("_shift") + before(amount, within)
     return shifted.withColumn(name, total).drop("_stripe", "_shift")
+
+
+def _dealt(rows: DataFrame, spread_by: str) -> DataFrame:
+    width = shuffle_width(rows.sparkSession)
+    return rows.withColumn("_stripe", F.pmod(F.xxhash64(spread_by), width).cast("int"))

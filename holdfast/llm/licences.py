@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import checkpoint, whole_text
+from holdfast.llm.groups import striped_join
 from holdfast.llm.licence_templates import LAST_RESORT, TEMPLATES
-from holdfast.operators.joins import merge_join, salted_join
-from holdfast.operators.skew import HotKeys
+from holdfast.operators.joins import merge_join
 
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
 # A line or paragraph belongs to a file's legal header if it holds one of these.
@@ -73,8 +73,7 @@ def scan_licences(
     matches = _best_matches(listed, templates, min_cosine)
     matched = checkpoint(merge_join(listed.drop("passages"), matches, "file", "left"))
 
-    crowded = HotKeys.probe_to_table(matched, "folder")
-    placed = salted_join(matched, _nearest_licence_files(matched), "folder", "left", crowded)
+    placed = striped_join(matched, _nearest_licence_files(matched), "folder", "file", "left")
     own, inherited = F.col("own"), F.col("inherited")
     origin = F.when(own.isNotNull(), "own").when(inherited.isNotNull(), "inherited")
     verdict = F.coalesce(own, inherited)
@@ -179,6 +178,5 @@ def _nearest_licence_files(matched: DataFrame) -> DataFrame:
     depth = F.explode(F.sequence(F.lit(0), F.size(F.split("folder", "/")))).alias("depth")
     ancestor = F.call_function("substring_index", F.col("folder"), F.lit("/"), F.col("depth"))
     lineage = folders.select("folder", depth).withColumn("ancestor", ancestor)
-    crowded = HotKeys.probe_to_table(lineage, "ancestor")
-    granted = salted_join(lineage, grants, "ancestor", hot=crowded)
+    granted = striped_join(lineage, grants, "ancestor", "folder")
     return granted.groupBy("folder").agg(F.max_by("grant", "depth").alias("inherited"))

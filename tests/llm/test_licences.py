@@ -112,7 +112,8 @@ def test_a_crowded_folder_is_spread_and_no_row_passes_through_python(spark, monk
         monkeypatch.setattr(type(files), transfer, None)
     monkeypatch.setattr(type(spark), "createDataFrame", None)
     result = scan_licences(files, {"Own-1": ["house rules"]})
-    assert "_hot_key_slice" in plan_of(result)
+    for key in ("folder", "ancestor"):
+        assert re.search(rf"\[{key}#\d+, _stripe#\d+\]", plan_of(result))
     counts = result.groupBy("licence", "origin").count().collect()
     assert sorted(map(tuple, counts)) == [("Own-1", "inherited", 39_999), ("Own-1", "own", 1)]
 
