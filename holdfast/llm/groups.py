@@ -24,7 +24,7 @@ def striped_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a striped join is inner or left, not {how}")
-    striped = _dealt(rows, spread_by)
+    striped = _dealt(rows, spread_by).withColumn("_stripe", F.col("_stripe").cast("int"))
     fetched = striped.select(key, "_stripe").distinct().join(lookup.hint("merge"), key)
     # Hashing the stripes would send several to one task and none to another.
     width = shuffle_width(rows.sparkSession)
@@ -76,4 +76,4 @@ def with_preceding_total(
 
 def _dealt(rows: DataFrame, spread_by: str) -> DataFrame:
     width = shuffle_width(rows.sparkSession)
-    return rows.withColumn("_stripe", F.pmod(F.xxhash64(spread_by), width).cast("int"))
+    return rows.withColumn("_stripe", F.pmod(F.xxhash64(spread_by), width))
