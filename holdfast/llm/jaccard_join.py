@@ -30,7 +30,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from holdfast.llm.batches import list_array, map_texts
 from holdfast.llm.corpus import checkpoint, row_key, with_copies
-from holdfast.llm.groups import with_group_totals
+from holdfast.llm.groups import striped_join, with_group_totals
 from holdfast.llm.own_tokens import OwnedTokens, count_own_tokens
 from holdfast.llm.words import Words, distinct, window_hashes
 from holdfast.operators.components import connected_components
@@ -88,7 +88,8 @@ def find_near_copies(
     keyed = docs.select(row_key(), "text")
     has_id = F.col("row_key.doc_id").isNotNull()
     takes_part = has_id & (F.col("size") > 0)
-    profiles = checkpoint(_profile(keyed, similarity))
+    profiles = _profile(keyed, similarity)
+    profiles = checkpoint(profiles.withColumn("row_number", F.monotonically_increasing_id()))
     classes = profiles.where(takes_part).groupBy("digest", "owner", "size")
     classes = classes.agg(F.min("row_key").alias("row_key"), F.count("*").alias("copies"))
     classes = checkpoint(classes.withColumn("first_id", F.col("row_key.doc_id")))
@@ -100,7 +101,7 @@ def find_near_copies(
     bridges = checkpoint(opened.where("has_partner").select("home", "founder").distinct())
     united = connected_components(bridges).toDF("founder", "component")
     members = matrix.select("founder", F.explode("members.digest").alias("digest"))
-    members = salted_join(members, united, "founder", "left")
+    members = striped_join(members, united, "founder", "digest", "left")
     verdicts = merge_join(classes, members, "digest", "left")
     component = F.coalesce("component.first_id", "founder.first_id", "first_id")
     results = {"component_id": (component, F.col("row_key.doc_id"))}
@@ -109,7 +110,7 @@ def find_near_copies(
         results["n_links"] = (F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0))
 
     verdicts = verdicts.select("digest", *[own.alias(name) for name, (own, _) in results.items()])
-    return salted_join(profiles, verdicts, "digest", "left").select(
+    return striped_join(profiles, verdicts, "digest", "row_number", "left").select(
         "row_key.doc_id",
         F.col("size").alias("n_shingles"),
         *[
