@@ -29,9 +29,12 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 class LineRules:
     """When a line is boilerplate, and when a document is rejected.
 
-    A line goes if more than ``max_documents`` of its host's documents have it and these are more
-    than ``max_host_share`` of them. A document fails by itself with fewer than ``min_words`` words,
-    or more than ``max_repeat_percent`` of them in repeated windows. It is depleted if fewer than
+    A line goes if more than ``max_documents`` of its host's documents have it, however large the
+    host is. One of at most ``short_line_words`` words can repeat by chance, so it must also be in
+    more than ``max_host_share`` of them, or in more than ``max_short_line_documents``.
+
+    A document fails by itself with fewer than ``min_words`` words, or more than
+    ``max_repeat_percent`` of them in repeated windows. It is depleted if fewer than
     ``min_words_left``, or than ``min_percent_left`` of its words, remain.
     """
 
@@ -41,6 +44,8 @@ class LineRules:
     max_repeat_percent: int = 30
     min_words_left: int = 10
     min_percent_left: int = 30
+    short_line_words: int = 2
+    max_short_line_documents: int = 100
 
 
 def judge_documents(
@@ -94,13 +99,16 @@ def strip_boilerplate(
 
 
 def _boilerplate(measured: DataFrame, rules: LineRules) -> DataFrame:
-    """Each ``line``, a hash of host and content, that is above both limits."""
-    hashes = F.array_distinct("lines.hash").alias("hashes")
-    texts = checkpoint(measured.select("host", "row_key.content", hashes).distinct())
+    """Each ``line``, a hash of host and content, that too many of the host's documents have."""
+    lines = F.array_distinct(F.transform("lines", lambda line: line.dropFields("number")))
+    texts = checkpoint(measured.select("host", "row_key.content", lines.alias("lines")).distinct())
     hosts = texts.groupBy("host").agg(F.count("*").alias("documents"))
-    counts = texts.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").count()
+    counts = texts.select("host", F.inline("lines")).groupBy("host", "hash", "words").count()
     frequent = checkpoint(counts.where(F.col("count") > rules.max_documents))
-    is_common = F.col("count") > rules.max_host_share * F.col("documents")
+    by_chance = F.least(
+        rules.max_host_share * F.col("documents"), F.lit(rules.max_short_line_documents)
+    )
+    is_common = (F.col("words") > rules.short_line_words) | (F.col("count") > by_chance)
     common = salted_join(frequent, hosts, "host").where(is_common)
     return common.select(F.xxhash64("host", "hash").alias("line"))
 

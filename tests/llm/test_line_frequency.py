@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from holdfast.llm.line_frequency import MEASURES, LineRules, judge_documents, strip_boilerplate
 from holdfast.llm.queries import line_verdicts
 from tests.llm.corpora import as_docs, assert_columns_pass_through, prose, words_of
@@ -56,6 +58,27 @@ def test_a_line_must_also_exceed_its_share_of_the_host(spark):
     assert rows_of(judged.where("size(removed_lines) > 0"), "doc_id") == [(at,) for at in range(5)]
 
 
+def test_a_large_host_spares_only_short_lines_in_few_documents(spark):
+    # Each shared line with its documents. All are below 0.5% of the host.
+    long_line = " ".join(prose("long", 60).split())
+    shared = {
+        long_line: range(20),
+        "All rights reserved": range(100, 104),
+        "Seen just three times": range(200, 203),
+        "Sign up": range(300, 401),
+        "the end": range(500, 600),
+    }
+    own = F.repeat(F.translate(F.format_string("%d ", "id"), "0123456789", "abcdefghij"), 5)
+    lines = [F.when(F.col("id").isin(*ids), line) for line, ids in shared.items()]
+    docs = spark.range(30_000).select("id", F.concat_ws("\n", own, *lines), F.lit("big"))
+    judged = judge_documents(docs.toDF("doc_id", "text", "source"))
+    cut = judged.where("size(removed_lines) > 0")
+    assert rows_of(cut, "doc_id", "removed_lines", "base_failed", "kept") == [
+        *[(at, [1], False, False) for at in shared[long_line]],
+        *[(at, [1], True, False) for at in (*shared["All rights reserved"], *shared["Sign up"])],
+    ]
+
+
 def test_stripped_documents_keep_their_other_lines_and_columns(spark):
     docs = as_docs(spark, HOSTED)
     assert Counter(assert_columns_pass_through(strip_boilerplate(docs), docs)) == Counter(
