@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 import operator
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -21,7 +23,7 @@ from holdfast.operators.joins import merge_join
 
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
 # A line or paragraph belongs to a file's legal header if it holds one of these.
-CUES = (
+LEGAL_WORDS = (
     "licen",
     "copyright",
     "rights reserved",
@@ -42,6 +44,10 @@ FILLERS = (
 ).split()
 # A line without letters or digits, such as a bare comment mark, ends a paragraph.
 PARAGRAPH_BREAK = r"\n[^\n\p{L}\p{N}]*\n"
+# A number goes on with its sentence, as in "v. 2.0".
+SENTENCE_BREAK = r"(?<=[.!?;])\s+(?![\s\d])"
+# So many words of a template in a row make a passage worth scoring, even without a legal word.
+CUE_WORDS = 3
 # The templates' terms are broadcast, and there are fewer of them than characters.
 MAX_TEMPLATE_CHARACTERS = 2_000_000
 
@@ -55,9 +61,16 @@ def scan_licences(
     is 'inherited' if instead the nearest folder at or above the file that has a recognised licence
     file decides; ``licence_path`` names that file. Otherwise these columns and ``cosine`` are null.
 
+    A passage is a line, paragraph or sentence that has a legal word or quotes a template: some of
+    its words in a row, or a whole short one such as an identifier.
+
     Of several matches the one that shares most weight with its template wins, then the greater
     licence name and path. A row without a path lies in no folder, so it inherits nothing.
     """
+    texts = [(name, text.lower()) for name, forms in templates.items() for text in (name, *forms)]
+    if sum(len(text) for _, text in texts) > MAX_TEMPLATE_CHARACTERS:
+        raise ValueError(f"the templates may have {MAX_TEMPLATE_CHARACTERS} characters in all")
+
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     is_licence_file = F.try_element_at(steps, F.lit(-1)).rlike(LICENCE_FILE).eqNullSafe(True)
     folders = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
@@ -67,10 +80,10 @@ def scan_licences(
         F.monotonically_increasing_id().alias("file"),
         F.array_join(folders, "/").alias("folder"),
         is_licence_file.alias("is_licence_file"),
-        _passages(F.lower(whole_text()), is_licence_file).alias("passages"),
+        _passages(F.lower(whole_text()), is_licence_file, _quotations(texts)).alias("passages"),
     )
     listed = checkpoint(listed)
-    matches = _best_matches(listed, templates, min_cosine)
+    matches = _best_matches(listed, texts, min_cosine)
     matched = checkpoint(merge_join(listed.drop("passages"), matches, "file", "left"))
 
     placed = striped_join(matched, _nearest_licence_files(matched), "folder", "file", "left")
@@ -87,17 +100,53 @@ def scan_licences(
     )
 
 
-def _passages(text: Column, is_licence_file: Column) -> Column:
-    """A text's cued lines, its cued paragraphs, and these together; a licence file is all cued."""
+def _quotations(texts: Sequence[tuple[str, str]]) -> str:
+    """A pattern that finds any ``CUE_WORDS`` successive words of a template, or a shorter one."""
+    edge = r"(?!(?<=\p{L})\p{L})"
+    gap = rf"{edge}(?:\.0\b|[^\p{{L}}\d]|(?:{'|'.join(FILLERS)}){edge})*+"
+    followers = defaultdict(set)
+    for _, text in texts:
+        found = re.findall(r"([^\W\d_]+|\d+(?:\.[1-9]\d*)?)(?:\.0\b)?", text)
+        words = [word for word in found if word not in FILLERS]
+        # A lone name may be a word of some language, as "mit" is, so it has to be cited.
+        words = ["under", *words] if len(words) == 1 else words
+        for at in range(max(len(words) - CUE_WORDS + 1, bool(words))):
+            first, *rest = words[at : at + CUE_WORDS]
+            followers[first, len(rest)].add(tuple(map(re.escape, rest)))
+
+    # Grouped by their first character, few alternatives are tried at each word of a text.
+    by_initial = defaultdict(list)
+    for (first, _), rests in followers.items():
+        choices = [f"(?:{'|'.join(sorted(set(place)))})" for place in zip(*rests, strict=True)]
+        by_initial[first[0]].append(gap.join([re.escape(first[1:]), *choices]))
+    runs = "|".join(f"{initial}(?:{'|'.join(ends)})" for initial, ends in by_initial.items())
+    return rf"(?<!\p{{L}})(?:{runs or '(?!)'}){edge}"
+
+
+def _passages(text: Column, is_licence_file: Column, quotations: str) -> Column:
+    """A text's cued lines and paragraphs, their sentences, and the paragraphs together.
+
+    A legal word or one of the ``quotations`` is a cue. All paragraphs of a licence file are cued.
+    """
+
+    def is_legal(passage: Column) -> Column:
+        return reduce(operator.or_, [passage.contains(word) for word in LEGAL_WORDS])
 
     def is_cued(passage: Column) -> Column:
-        return reduce(operator.or_, [passage.contains(cue) for cue in CUES])
+        return is_legal(passage) | passage.rlike(quotations)
+
+    def sentences_of(passages: Column) -> Column:
+        return F.flatten(F.transform(passages, lambda passage: F.split(passage, SENTENCE_BREAK)))
 
     def passages_of(whole: Column) -> Column:
         lines = F.filter(F.split(whole, "\n"), is_cued)
         paragraphs = F.split(whole, PARAGRAPH_BREAK)
         header = F.filter(paragraphs, lambda paragraph: is_licence_file | is_cued(paragraph))
-        return F.concat(lines, header, F.array(F.array_join(header, "\n")))
+        # Joined by themselves too, so that a chance quotation elsewhere can't dilute a notice.
+        legal = F.filter(paragraphs, lambda paragraph: is_licence_file | is_legal(paragraph))
+        together = F.array(F.array_join(header, "\n"), F.array_join(legal, "\n"))
+        sentences = F.concat(sentences_of(lines), F.filter(sentences_of(header), is_cued))
+        return F.concat(lines, header, together, sentences)
 
     # As the element of an array the text is lower-cased once, and only a cued one is split.
     cued = F.filter(F.array(text), lambda whole: is_licence_file | is_cued(whole))
@@ -124,12 +173,9 @@ def _template_rows(spark: SparkSession, texts: Sequence[tuple[str, str]]) -> Dat
 
 
 def _best_matches(
-    listed: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine: float
+    listed: DataFrame, texts: Sequence[tuple[str, str]], min_cosine: float
 ) -> DataFrame:
     """Each ``file`` that matches a template, with its ``own`` best match."""
-    texts = [(name, text.lower()) for name, forms in templates.items() for text in (name, *forms)]
-    if sum(len(text) for _, text in texts) > MAX_TEMPLATE_CHARACTERS:
-        raise ValueError(f"the templates may have {MAX_TEMPLATE_CHARACTERS} characters in all")
     known = _template_rows(listed.sparkSession, texts)
 
     weight = F.col("frequency") * (1 + F.log((1 + len(texts)) / (1 + F.col("holders"))))

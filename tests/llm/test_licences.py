@@ -64,6 +64,27 @@ def test_files_have_their_own_licence_or_that_of_the_nearest_licence_file(scanne
     assert verdicts == [(path, *verdict) for path, _, *verdict in TREE]
 
 
+def test_notices_beside_a_holder_or_without_a_legal_word_are_found(spark):
+    # The holders and their headers are made up for the test.
+    notices = {
+        "// Copyright (c) Example Corporation. Licensed under the MIT License.": "MIT",
+        "Copyright 2019 Acme Widgets Inc. Licensed under the Apache License, v. 2.0.": "Apache-2.0",
+        "Released under GPL-3.0": "GPL-3.0",
+        "# Distributed under the terms of the LGPL, version 2.1": "LGPL-2.1",
+        "Written by Acme Widgets in 2019. Released under ISC.": "ISC",
+        "Unauthorized copying is strictly prohibited.": "LicenseRef-Proprietary",
+        "Kommst du\nmit?": None,
+    }
+    found = scan_licences(as_files(spark, [(text, text) for text in notices]))
+    assert dict(rows_of(found, "path", "licence")) == notices
+
+
+def test_the_given_templates_bring_their_own_cues(spark):
+    tree = [("a", "Released under the house rules"), ("b", "Available under OWN-1.0")]
+    found = scan_licences(as_files(spark, tree), {"Own-1": ["house rules"]})
+    assert rows_of(found, "licence") == [("Own-1",), ("Own-1",)]
+
+
 def test_the_cosine_is_that_of_tf_idf_vectors(scanned):
     def terms(text):
         found = re.findall(r"([^\W\d_]+|\d+(?:\.[1-9]\d*)?)(?:\.0\b)?", text.lower())
