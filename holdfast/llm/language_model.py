@@ -2,14 +2,15 @@
 
 Tokens are the words, with A-Z lower-cased, and one end mark. The counts of all words are a table
 that grows with the corpus and is only ever joined. The states emit *symbols*: the most frequent
-words, the end mark, and one symbol for any other word, which is then picked by its count. So each
-word has its own probability, yet what tasks are sent has a fixed size.
+words, the end mark, and one symbol for any other word, which is then picked by its count and its
+*lean* toward the state. The leans are a joined table too. So every training word has its own
+probability in every state, yet what all tasks are sent has a fixed size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -19,11 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import list_array, map_texts, slices, sum_vectors
+from holdfast.llm.batches import list_array, map_texts, slices
 from holdfast.llm.corpus import checkpoint, whole_text
-from holdfast.llm.hmm import HiddenMarkovModel
+from holdfast.llm.hmm import SHRINKAGE, HiddenMarkovModel
 from holdfast.llm.words import Words
 from holdfast.operators.joins import merge_join, salted_join
+from holdfast.operators.skew import HotKeys
 
 # Added to the count of every known token, and the whole count of an unknown one.
 SMOOTHING = 0.1
@@ -34,6 +36,7 @@ class Training:
     """The size of the model, and the passes of Baum-Welch over all training texts.
 
     In training, though not in scoring, a long text counts as several sequences of ``span_tokens``.
+    The emissions of the ``frequent_words`` are sent to every task, and the others' are joined.
     """
 
     states: int = 8
@@ -83,6 +86,27 @@ class Vocabulary:
         return checkpoint(encoded.withColumn("row_number", F.monotonically_increasing_id()))
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A ``chain`` that emits symbols, and the ``leans`` of the words behind its last symbol.
+
+    A ``word``'s ``lean`` has a factor on its probability for each state. Without one, all are 1.
+    """
+
+    chain: HiddenMarkovModel
+    leans: DataFrame | None = None
+
+    def with_leans(self, encoded: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """The encoded texts, each with the ``leans`` of its other words."""
+        texts = encoded.select("row_number", "symbols", "other_words")
+        if self.leans is None:
+            none = F.lit(None).cast("array<struct<word: long, lean: array<float>>>")
+            return texts.withColumn("leans", none)
+        found = salted_join(_mentions(texts), self.leans, "word", hot=hot).repartition("row_number")
+        leans = F.collect_list(F.struct("word", "lean")).alias("leans")
+        return merge_join(texts, found.groupBy("row_number").agg(leans), "row_number", "left")
+
+
 def score_documents(
     docs: DataFrame, held_out: Column, training: Training = Training()
 ) -> DataFrame:
@@ -102,22 +126,29 @@ def score_documents(
 
 def train_model(
     encoded: DataFrame, vocabulary: Vocabulary, training: Training = Training()
-) -> HiddenMarkovModel:
+) -> LanguageModel:
     """Baum-Welch: in each pass, the partitions' expected counts are added up to the next model."""
-    model = HiddenMarkovModel.random(vocabulary.masses, training.states, training.seed)
+    states, masses = training.states, vocabulary.masses
+    model = LanguageModel(HiddenMarkovModel.random(masses, states, training.seed))
+    names = [f"state_{state}" for state in range(states)]
+    schema = "is_word boolean, key long, " + ", ".join(f"{name} double" for name in names)
+    hot = HotKeys.probe(_mentions(encoded), "word")
     for _ in range(training.passes):
-        measure = partial(_expected_counts, model, training.span_tokens)
-        counts = sum_vectors(encoded.select("symbols"), measure, model.size)
-        model = model.re_estimated(counts, vocabulary.masses)
+        measure = partial(_expected_counts, model.chain, training.span_tokens, names)
+        parts = model.with_leans(encoded, hot).mapInArrow(measure, schema).groupBy("is_word", "key")
+        sums = checkpoint(parts.agg(*[F.sum(name).alias(name) for name in names]))
+        of_chain = sums.where(~F.col("is_word")).toArrow()
+        counts = np.zeros((model.chain.size // states, states))
+        counts[of_chain["key"].to_numpy()] = np.column_stack(of_chain.select(names).columns)
+        leans = _leans(sums.where("is_word"), names, counts[-1])
+        model = LanguageModel(model.chain.re_estimated(counts, masses), leans)
     return model
 
 
-def score_encoded(
-    encoded: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel
-) -> DataFrame:
+def score_encoded(encoded: DataFrame, vocabulary: Vocabulary, model: LanguageModel) -> DataFrame:
     """Score rows of :meth:`Vocabulary.encode`, which may come from another corpus."""
-    by_symbol = encoded.select("row_number", "symbols").mapInArrow(
-        partial(_score_symbols, model, np.log10(vocabulary.masses / vocabulary.total)),
+    by_symbol = model.with_leans(encoded).mapInArrow(
+        partial(_score_symbols, model.chain, np.log10(vocabulary.masses / vocabulary.total)),
         "row_number long, n_tokens long, unigram double, markov double",
     )
     words = encoded.select("row_number", F.explode("other_words").alias("word"))
@@ -160,16 +191,61 @@ def _encode(frequent: pa.Array, texts: list[bytes]) -> list:
     ]
 
 
-def _sequences(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(symbols, np.uint16) for symbols in batch["symbols"].to_pylist()]
+def _mentions(encoded: DataFrame) -> DataFrame:
+    return encoded.select("row_number", F.explode(F.array_distinct("other_words")).alias("word"))
+
+
+def _leans(uses: DataFrame, names: list[str], together: np.ndarray) -> DataFrame:
+    """Each word's split over the states, relative to the mean split, from its expected ``uses``."""
+    usual = (together + SHRINKAGE) / (together + SHRINKAGE).sum()
+    count = sum(map(F.col, names))
+    splits = [
+        (F.col(name) + SHRINKAGE * share) / (count + SHRINKAGE)
+        for name, share in zip(names, usual.tolist(), strict=True)
+    ]
+    mass = count + SMOOTHING
+    means = uses.agg(*[F.sum(mass * split) / F.sum(mass) for split in splits]).first()
+    lean = F.array(*[split / F.lit(mean) for split, mean in zip(splits, means, strict=True)])
+    return uses.select(F.col("key").alias("word"), lean.cast("array<float>").alias("lean"))
+
+
+def _spelled_out(
+    model: HiddenMarkovModel, batch: pa.RecordBatch
+) -> tuple[HiddenMarkovModel, list[np.ndarray], np.ndarray]:
+    """The model with a further symbol for each other word of a batch, the texts, and the words."""
+    words, places = np.unique(batch["other_words"].flatten().to_numpy(), return_inverse=True)
+    known, leans = batch["leans"].flatten().flatten()
+    factors = leans.flatten().to_numpy().reshape(-1, len(model.initial))
+    added = np.tile(model.emissions[-1], (len(words), 1))
+    added[np.searchsorted(words, known.to_numpy())] = model.emissions[-1] * factors
+
+    texts = [np.frombuffer(symbols, np.uint16) for symbols in batch["symbols"].to_pylist()]
+    symbols = np.concatenate(texts, dtype=np.int32)
+    symbols[symbols == len(model.emissions) - 1] = len(model.emissions) + places
+    wider = replace(model, emissions=np.vstack([model.emissions, added]))
+    return wider, np.split(symbols, np.cumsum([len(text) for text in texts])[:-1]), words
+
+
+def _expected_counts(
+    model: HiddenMarkovModel, span: int, names: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Counts by state. The ``key`` is an other word, or numbers a row of the model's own counts."""
 
+    def as_rows(is_word: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        columns = [np.full(len(keys), is_word), keys, *counts.T]
+        return pa.record_batch(columns, names=["is_word", "key", *names])
 
-def _expected_counts(model: HiddenMarkovModel, span: int, batch: pa.RecordBatch) -> np.ndarray:
-    counts = np.zeros(model.size)
-    for texts in map(_sequences, slices(batch, "symbols")):
-        spans = [text[at : at + span] for text in texts for at in range(0, len(text), span)]
-        counts += model.expected_counts(spans)
-    return counts
+    total = np.zeros(model.size).reshape(-1, len(names))
+    for batch in batches:
+        for part in slices(batch, "symbols"):
+            wider, texts, words = _spelled_out(model, part)
+            spans = [text[at : at + span] for text in texts for at in range(0, len(text), span)]
+            own, uses = np.split(wider.expected_counts(spans).reshape(-1, len(names)), [len(total)])
+            total += own
+            total[-1] += uses.sum(axis=0)
+            yield as_rows(True, words, uses)
+    used = np.flatnonzero(total.any(axis=1))
+    yield as_rows(False, used, total[used])
 
 
 def _score_symbols(
@@ -179,10 +255,10 @@ def _score_symbols(
         # A slice takes as many steps as its longest text has tokens, so alike lengths go together.
         by_length = batch.take(pc.sort_indices(pc.binary_length(batch["symbols"])))
         for part in slices(by_length, "symbols"):
-            texts = _sequences(part)
+            wider, texts, _ = _spelled_out(model, part)
             scores = {
                 "n_tokens": [len(text) for text in texts],
-                "unigram": [log_shares[text].sum() for text in texts],
-                "markov": model.log10_likelihoods(texts),
+                "unigram": [log_shares.take(text, mode="clip").sum() for text in texts],
+                "markov": wider.log10_likelihoods(texts),
             }
             yield pa.record_batch({"row_number": part["row_number"], **scores})

@@ -113,6 +113,21 @@ def test_one_state_is_the_unigram_model_however_few_words_are_frequent(spark, co
     assert_same_rows(rows, [(*row, row[-1]) for row in by_counting(corpus_rows)])
 
 
+def test_words_beyond_the_frequent_ones_have_emissions_of_their_own(spark):
+    # Two made-up languages, each of one frequent word and five equally rare ones.
+    learnt = [f"{x} {x} {x} {x}{at % 5} " * 10 for x in "ab" for at in range(20)]
+    rare = [f"{x}{at}" for x in "ab" for at in range(5)]
+    asked = ["a a a a0 a a", "a a a b0 a a", "unseen", *rare]
+    docs = as_docs(spark, [(at, text, None) for at, text in enumerate(asked + learnt)])
+    training = Training(states=2, frequent_words=2)
+    scored = score_documents(docs, F.col("doc_id") < len(asked), training).where("held_out")
+    gains = [score - base for _, base, score in rows_of(scored, "doc_id", "base_score", "score")]
+    at_home, abroad, unseen, *alone = gains
+    assert at_home > abroad + 0.3
+    # The rare words only share out the probability that they have together.
+    assert np.mean(10 ** np.array(alone)) == pytest.approx(10**unseen)
+
+
 def test_with_nothing_to_learn_from_every_token_is_unknown(spark):
     scores = score_documents(as_docs(spark, odd_rows()), F.lit(True), Training(passes=1))
     assert set(rows_of(scores, "n_known", "train_tokens", "base_score")) == {(0, 0, 0.0)}
