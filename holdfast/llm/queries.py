@@ -74,8 +74,11 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Connect the documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
-    return find_near_copies(read_documents(spark, folder)).drop("row_key")
+    """Connect the documents whose five-word shingles have a Jaccard similarity of 0.75 or more.
+
+    ``n_links`` counts each document's direct links, which takes time in the square of a family.
+    """
+    return find_near_copies(read_documents(spark, folder), count_links=True).drop("row_key")
 
 
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,8 +59,8 @@ def borderline_rows(seed):
     return [(doc_id, " ".join(words), None) for doc_id, words in zip(ids, texts, strict=True)]
 
 
-def test_components_match_all_pairs(spark, corpus, corpus_rows):
-    expected = [row[:3] for row in by_all_pairs(corpus_rows)]
+def test_components_and_numbers_of_links_match_all_pairs(spark, corpus, corpus_rows):
+    expected = by_all_pairs(corpus_rows)
     assert_same_rows(rows_of(near_copy_components(spark, corpus)), expected)
 
 
