@@ -166,3 +166,11 @@ def test_scratch_space_is_shared_on_a_cluster():
     assert "/holdfast-x-" in scratch_folder(session_like("local[2]", {}), "x")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(session_like("yarn", {}), "x")
+
+
+def test_buckets_are_written_without_a_sort(spark, tmp_path):
+    session, buckets = spark.newSession(), Buckets("id", 4)
+    buckets.write(buckets.align(session.range(100)), str(tmp_path / "t"))
+    assert int(session.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > buckets.count
+    stored = buckets.read(session, session.range(1).schema, str(tmp_path / "t"))
+    assert stored.count() == 100 and rows_of(stored.where("id = 7")) == [(7,)]
