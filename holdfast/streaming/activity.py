@@ -9,18 +9,18 @@ from holdfast.functions.dates import month_start
 from holdfast.models.periods import CUSTOMER, extend_customer_periods, in_months
 from holdfast.models.specs import MODELS
 from holdfast.models.staging import as_spells
-from holdfast.operators.intervals import cut_at
+from holdfast.operators.coverage import coverage_masks, mask_runs
 from holdfast.operators.joins import Lookup, merge_join
-from holdfast.operators.totals import add_up
+from holdfast.operators.totals import add_up, union_all
 from holdfast.params import DEFAULTS, LABELS, Params
-from holdfast.session import materialise
 from holdfast.sources.extract import Extract, stream_table
 from holdfast.sources.store import TableStore
-from holdfast.streaming.runner import CATCH_UP, Batch, Pacing, first_sightings, run_stream
+from holdfast.streaming.runner import CATCH_UP, Batch, Pacing, run_stream
 from holdfast.warehouse import Warehouse
 
 LIVE_PERIODS = "live_customer_periods"
 MONTHLY_ACTIVE = "live_monthly_active"
+COUNTED_MONTHS = "live_counted_months"
 
 
 def stream_customer_periods(
@@ -58,28 +58,51 @@ def stream_monthly_active(
 ) -> DataFrame:
     """Keep exact active customers per month, country and group, through the snapshot month.
 
-    Spark's state remembers the months in which each customer has been counted. A batch adds those
-    that it is the first to cover, and labels only the customers behind them.
+    A second table remembers the months in which each customer has been counted, as bit masks. A
+    batch adds those that it is the first to cover, and labels only the customers behind them.
     """
     store, extract = TableStore(spark, target), Extract.read(spark, source)
     last_month = params.snapshot_month
 
     def apply(batch: Batch) -> None:
-        gained = materialise(batch.rows)
+        if batch.is_new_to(COUNTED_MONTHS):
+            grown = _grown_masks(batch, last_month)
+            store.patch(COUNTED_MONTHS, grown, [*CUSTOMER, "block"], batch.stamp)
         if batch.is_new_to(MONTHLY_ACTIVE):
+            is_own = F.col("batch") == batch.stamp["batch"]
+            grown = store.read(COUNTED_MONTHS, keep=lambda rows: rows.where(is_own))
+            gained = grown.select(*CUSTOMER, "block", "gained").toDF(*CUSTOMER, "month", "mask")
             counts = count_customer_months(gained, extract)
             both = [batch.stored(MONTHLY_ACTIVE, like=counts), counts]
             store.replace(MONTHLY_ACTIVE, add_up(both, ["month", *LABELS]), batch.stamp)
 
-    spells = as_spells(stream_table(spark, source, "activity", pacing.files_per_batch))
-    each_month = F.explode(F.sequence("start", "end")).alias("month")
-    months = first_sightings(cut_at(in_months(spells), last_month).select(*CUSTOMER, each_month))
-    return run_stream(months, store, MONTHLY_ACTIVE, apply, pacing, last_month=last_month)
+    stream = stream_table(spark, source, "activity", pacing.files_per_batch)
+    return run_stream(stream, store, MONTHLY_ACTIVE, apply, pacing, last_month=last_month)
 
 
 def count_customer_months(months: DataFrame, extract: Extract) -> DataFrame:
-    """``mau`` per month and pair of labels, from distinct pairs of customer and month number."""
+    """``mau`` per month and pair of labels, from distinct pairs of customer and month number.
+
+    With a column ``mask``, a row stands for ``month`` + i for each bit i that is set.
+    """
+    masks = months if "mask" in months.columns else months.withColumn("mask", F.lit(1))
     theirs = extract.narrowed(Lookup.of_keys(months, "customer_id").matching)
-    labelled = merge_join(months, Warehouse(months.sparkSession, theirs).labels(), "customer_id")
-    cells = labelled.groupBy(month_start("month").alias("month"), *LABELS)
-    return cells.agg(F.count("*").alias("mau"))
+    labelled = merge_join(masks, Warehouse(months.sparkSession, theirs).labels(), "customer_id")
+    runs = mask_runs(labelled.withColumnRenamed("month", "block")).groupBy(*LABELS, "start", "end")
+    each_month = runs.count().withColumn("month", F.explode(F.sequence("start", "end")))
+    cells = each_month.groupBy(month_start("month").alias("month"), *LABELS)
+    return cells.agg(F.sum("count").alias("mau"))
+
+
+def _grown_masks(batch: Batch, last_month: int) -> DataFrame:
+    """The masks that a batch adds to, with the bits ``gained``, which a replay reads back."""
+    covered = coverage_masks(in_months(as_spells(batch.rows)), CUSTOMER, last_month)
+    stored = batch.stored_for(COUNTED_MONTHS, "customer_id", like=covered).select(*covered.columns)
+    mask, known = F.bit_or("mask"), F.coalesce(F.bit_or("known"), F.lit(0))
+    return (
+        union_all([covered, stored.withColumn("known", F.col("mask"))])
+        .groupBy(*CUSTOMER, "block")
+        .agg(mask.alias("mask"), mask.bitwiseXOR(known).alias("gained"))
+        .where(F.col("gained") != 0)
+        .withColumn("batch", F.lit(batch.stamp["batch"]).cast("long"))
+    )

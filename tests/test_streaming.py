@@ -21,9 +21,11 @@ from tests.support import (
     assert_matches_sql,
     plan_of,
     rows_of,
+    spell,
     steps_to_first_exchange,
     stop_after_commit,
     stop_before_commit,
+    write_extract,
     write_rows,
 )
 
@@ -160,3 +162,12 @@ def test_a_restart_cannot_change_what_the_state_depends_on(spark, odd, tmp_path)
         activity.stream_customer_periods(
             spark, odd, str(tmp_path), params=Params(gap_tolerance_days=1)
         )
+
+
+def test_a_customers_months_are_remembered_in_one_row(spark, tmp_path):
+    spells = [spell(1, 10, "01-01", "03-20"), spell(1, 11, "06-01", "07-01")]
+    source = write_extract(tmp_path, customers=[(1, "A")], activity=spells)
+    store = TableStore(spark, str(tmp_path / "target"))
+    counts = rows_of(activity.stream_monthly_active(spark, source, store.root), "month", "mau")
+    assert [(month.month, mau) for month, mau in counts] == [(n, 1) for n in (1, 2, 3, 6, 7)]
+    assert store.read(activity.COUNTED_MONTHS).count() == 1
