@@ -244,3 +244,17 @@ def test_rows_with_only_null_values_are_still_told_apart(spark):
     new = small_frame(spark, [(2, None), (3, "a"), (4, None), (5, None)], "k int, v string")
     actions = [action for _, action in rows_of(compare_rows(old, new, ["k"]), "k", "action")]
     assert actions == ["delete", "unchanged", "update", "update", "insert"]
+
+
+def test_a_large_lookup_shuffles_few_rows_beyond_its_matches(spark, monkeypatch):
+    def recording(rows, *rest):
+        shuffled.append(rows.count())
+        return salted_join(rows, *rest)
+
+    shuffled, salted_join = [], joins.salted_join
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 500)
+    monkeypatch.setattr(joins, "salted_join", recording)
+    wanted = spark.range(-10_000, 10_000, 20)
+    matching = joins.Lookup(wanted, "id").matching(spark.range(-10_000, 10_000))
+    assert rows_of(matching) == rows_of(wanted)
+    assert shuffled[0] < 2 * wanted.count()
