@@ -10,13 +10,15 @@ from holdfast.session import fit_shuffle_width, materialise
 from holdfast.sources.files import SharedPath
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Texts grow far less than ids and dates do when they are read, so a task can take more of them.
+TEXT_BYTES_PER_PARTITION = 48 * 2**20
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus in a folder: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
     location = f"{folder}/documents.parquet"
     docs = spark.read.parquet(location)
-    fit_shuffle_width(spark, SharedPath(spark, location).size())
+    fit_shuffle_width(spark, SharedPath(spark, location).size(), TEXT_BYTES_PER_PARTITION)
     return docs
 
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,8 +23,14 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Tells a width that was fitted to an input, and may grow with the next, from one that a user set.
 FITTED_WIDTH = "spark.holdfast.fittedShuffleWidth"
-# About five million spells as Parquet, which one task sorts or aggregates in a few hundred MB.
-BYTES_PER_PARTITION = 48 * 2**20
+# About 650,000 spells as Parquet, which one task sorts and aggregates in a few hundred MB.
+BYTES_PER_PARTITION = 6 * 2**20
+# Ids and dates take some tens of times their compressed bytes in a sort or a hash table. Spark's
+# usual sizes for a task's share of files and of shuffled blocks would come to gigabytes.
+TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 12 * 2**20,
+}
 # Beyond this, tracking the shuffle's blocks costs more than letting tasks spill.
 MAX_SHUFFLE_WIDTH = 200_000
 
@@ -47,6 +54,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _passing_steps: ContextVar[list[SharedPath] | None] = ContextVar("passing_steps", default=None)
+# A build opens its tables side by side, and a small one must not undo the width of a large one.
+_fitting = Lock()
 
 
 def get_session(
@@ -64,18 +73,33 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(setting(SHUFFLE_WIDTH, None) or setting("spark.sql.shuffle.partitions"))
 
 
-def fit_shuffle_width(spark: SparkSession, input_bytes: int) -> None:
+def fit_shuffle_width(
+    spark: SparkSession, input_bytes: int, partition_bytes: int | None = None
+) -> None:
     """Widen shuffles so that a partition of the input fits a task, unless a width has been chosen.
 
     Adaptive execution merges the partitions again in stages that hold less data.
     """
-    needed = min(input_bytes // BYTES_PER_PARTITION, MAX_SHUFFLE_WIDTH)
-    is_chosen = spark.conf.get(SHUFFLE_WIDTH, None) != spark.conf.get(FITTED_WIDTH, None)
-    if not is_chosen and needed > shuffle_width(spark):
+    needed = min(input_bytes // (partition_bytes or BYTES_PER_PARTITION), MAX_SHUFFLE_WIDTH)
+    if not _is_width_chosen(spark) and needed > shuffle_width(spark):
         spark.conf.set(SHUFFLE_WIDTH, needed)
         spark.conf.set(FITTED_WIDTH, needed)
 
 
+def fit_tasks(spark: SparkSession, input_bytes: int) -> None:
+    """Give a larger table of narrow rows more tasks, not larger ones, unless a width is chosen."""
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    with _fitting:
+        fit_shuffle_width(spark, input_bytes)
+        if input_bytes > BYTES_PER_PARTITION and not _is_width_chosen(spark):
+            for name, most in TASK_BYTES.items():
+                spark.conf.set(name, min(as_bytes(spark.conf.get(name, str(most))), most))
+
+
+def _is_width_chosen(spark: SparkSession) -> bool:
+    return spark.conf.get(SHUFFLE_WIDTH, None) != spark.conf.get(FITTED_WIDTH, None)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh folder below the shared directory that ``spark.checkpoint.dir`` names.
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.operators.skew import HotKeys
 from holdfast.operators.totals import union_all
-from holdfast.session import fit_shuffle_width
+from holdfast.session import fit_tasks
 from holdfast.sources.files import SharedPath, fingerprint_files
 
 SOURCES = ("customers", "acq_orders", "activity")
@@ -33,11 +33,11 @@ SCHEMAS = _EXTRACT_SCHEMAS | {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema, and widen the session's shuffles to fit it."""
+    """Read one raw table with its declared schema, and fit the session's tasks to its size."""
     schema, location = StructType.fromDDL(SCHEMAS[name]), f"{folder}/{name}.parquet"
     # Partition folders would otherwise add columns of their own.
     rows = spark.read.schema(schema).parquet(location).select(*schema.names)
-    fit_shuffle_width(spark, SharedPath(spark, location).size())
+    fit_tasks(spark, SharedPath(spark, location).size())
     return rows
 
 
@@ -49,7 +49,7 @@ def stream_table(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     location = f"{folder}/{name}.parquet"
-    fit_shuffle_width(spark, SharedPath(spark, location).size())
+    fit_tasks(spark, SharedPath(spark, location).size())
     if not SharedPath(spark, location).is_folder():
         # File streams take a folder or a pattern. This pattern matches just the one file.
         location = f"{folder}/{{{name}}}.parquet"

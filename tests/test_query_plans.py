@@ -8,6 +8,7 @@ from holdfast import Warehouse
 from holdfast.models.specs import MODELS
 from holdfast.operators.skew import HotKeys
 from holdfast.reports import REPORTS
+from holdfast.sources.files import SharedPath
 from tests.support import hot_keys, plan_of, steps_to_first_exchange
 
 METRICS = [name for name, report in REPORTS.items() if ".metrics." in report.__module__]
@@ -107,3 +108,21 @@ def test_date_filters_and_column_choice_reach_the_scan(spark, small):
     plan = plan_of(REPORTS["active_window_asof"](spark, small), "formatted")
     assert "GreaterThanOrEqual(to_date,2024-07-16)" in plan
     assert "ReadSchema: struct<customer_id:bigint,from_date:date,to_date:date>" in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "subscription_periods",
+        "dim_subscription",
+        "fct_customer_month",
+        "reconcile_mau",
+        "subscription_count_mix",
+        "gap_tolerance_sweep",
+    ],
+)
+def test_every_shuffle_widens_with_a_large_extract(spark, small, monkeypatch, name):
+    monkeypatch.setattr(SharedPath, "size", lambda path: 600 * 2**20)
+    fresh = spark.newSession()
+    rows = Warehouse(fresh, small).derive(name) if name in MODELS else REPORTS[name](fresh, small)
+    assert set(re.findall(r"Exchange hashpartitioning.*, (\d+)\), ", plan_of(rows))) == {"100"}

@@ -174,3 +174,13 @@ def test_buckets_are_written_without_a_sort(spark, tmp_path):
     assert int(session.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > buckets.count
     stored = buckets.read(session, session.range(1).schema, str(tmp_path / "t"))
     assert stored.count() == 100 and rows_of(stored.where("id = 7")) == [(7,)]
+
+
+def test_a_large_table_gets_more_tasks_and_not_larger_ones(spark, small, monkeypatch):
+    monkeypatch.setattr(SharedPath, "size", lambda path: 600 * 2**20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    read_table(session, small, "activity")
+    assert shuffle_width(session) == 100
+    assert int(session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) == 12 * 2**20
+    assert int(session.conf.get("spark.sql.files.maxPartitionBytes")) == 2**20
