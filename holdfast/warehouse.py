@@ -20,10 +20,11 @@ from holdfast.operators.joins import merge_join, salted_join
 from holdfast.operators.skew import HotKeys
 from holdfast.operators.totals import add_up
 from holdfast.params import DEFAULTS, EVERYONE, LABELS, Params, Segment
-from holdfast.session import materialise, shuffle_width
+from holdfast.session import scratch_folder, shuffle_width
 from holdfast.sources import catalog
 from holdfast.sources.buckets import Buckets
 from holdfast.sources.extract import SOURCES, Extract
+from holdfast.sources.files import SharedPath
 from holdfast.sources.store import Commit, MissingTable, TableStore
 
 Source: TypeAlias = "str | Warehouse"
@@ -257,8 +258,15 @@ class Warehouse:
         return periods.merge_subscription_spells(self.subscription_timelines, tolerance)
 
     def sharing_subscription_periods(self) -> Warehouse:
-        """A copy that has written the subscriptions' periods once, and builds on that table."""
-        shared, written = copy.copy(self), materialise(self.subscription_periods)
+        """A copy that has written the subscriptions' periods once, and builds on that table.
+
+        The table lies in buckets, so summaries, joins and checks by subscription don't shuffle it.
+        """
+        rows, folder = self.subscription_periods, scratch_folder(self.spark, "step")
+        buckets = Buckets(*SUBSCRIPTION, shuffle_width(self.spark))
+        location = SharedPath(self.spark, folder).qualified()
+        buckets.write(rows, location)
+        shared, written = copy.copy(self), buckets.read(self.spark, rows.schema, location)
         shared.subscription_periods = shared.subscription_timelines = written
         return shared
 

@@ -1,7 +1,8 @@
 """Large tables stay where they are while they are judged and checked."""
 
-from holdfast import Extract
+from holdfast import Extract, Warehouse
 from holdfast.plans.quarantine import judge_rows
+from holdfast.quality.rules import Unique
 from tests.support import plan_of, steps_to_first_exchange
 
 
@@ -10,3 +11,10 @@ def test_spells_are_judged_without_a_shuffle(spark, small, spark_setting):
     plan = plan_of(judge_rows(Extract.read(spark, small), "activity"))
     assert "activity.parquet" in plan
     assert not list(steps_to_first_exchange(plan, "activity.parquet"))
+
+
+def test_shared_periods_are_summarised_and_checked_without_a_shuffle(spark, small):
+    shared = Warehouse(spark, small).sharing_subscription_periods()
+    unique = Unique("subscription_periods", ("subscription_id", "period_index"))
+    assert "Exchange" not in plan_of(shared.subscription_summaries)
+    assert "Exchange" not in plan_of(unique.failing_rows(shared.table))
