@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,11 +62,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
     Later steps read the written table, so they neither need those files nor miss an executor.
     """
-    settings = rows.sparkSession.conf
+    with releasing_shuffles(rows.sparkSession):
+        return materialise(rows)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each write in this block as soon as it ends."""
+    settings = spark.conf
     before = settings.get(RELEASE_SHUFFLES)
     settings.set(RELEASE_SHUFFLES, "true")
     try:
-        return materialise(rows)
+        yield
     finally:
         settings.set(RELEASE_SHUFFLES, before)
 

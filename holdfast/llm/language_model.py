@@ -3,8 +3,9 @@
 Tokens are the words, with A-Z lower-cased, and one end mark. The counts of all words are a table
 that grows with the corpus and is only ever joined. The states emit *symbols*: the most frequent
 words, the end mark, and one symbol for any other word, which is then picked by its count and its
-*lean* toward the state. The leans are a joined table too. So every training word has its own
-probability in every state, yet what all tasks are sent has a fixed size.
+*lean* toward the state. The leans follow from each word's expected uses, which shards of the
+vocabulary add up and hand back to the blocks of texts that have the word. So every training word
+has its own probability in every state, yet what all tasks are sent has a fixed size.
 """
 
 from __future__ import annotations
@@ -23,13 +24,15 @@ from pyspark.sql import functions as F
 from holdfast.llm.batches import list_array, map_texts, slices
 from holdfast.llm.corpus import checkpoint, whole_text
 from holdfast.llm.hmm import SHRINKAGE, HiddenMarkovModel
-from holdfast.llm.words import Words
+from holdfast.llm.word_blocks import Layout, Parcels, to_total, unpack
+from holdfast.llm.words import Words, distinct
 from holdfast.operators.joins import merge_join, salted_join
-from holdfast.operators.skew import HotKeys
 
 # Added to the count of every known token, and the whole count of an unknown one.
 SMOOTHING = 0.1
 
+_WORKING_COLUMNS = ("row_number", "block", "wave", "symbols", "other_words")
+
 
 @dataclass(frozen=True)
 class Training:
@@ -63,6 +66,7 @@ class Vocabulary:
     masses: np.ndarray
     tokens: int
     total: float
+    layout: Layout
 
     @classmethod
     def count(cls, docs: DataFrame, frequent_words: int) -> Vocabulary:
@@ -77,34 +81,39 @@ class Vocabulary:
         others = words - seen.sum() + SMOOTHING * (kinds - len(top))
         total = words + ends + SMOOTHING * (kinds + bool(ends) + 1)
         masses = np.append(seen, [ends, others]) + SMOOTHING
-        return cls(counts, top["word"].combine_chunks(), masses, words + ends, total)
+        layout = Layout.fitting(words + ends, ends)
+        return cls(counts, top["word"].combine_chunks(), masses, words + ends, total, layout)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` by its ``symbols`` and the ``other_words`` behind the last symbol."""
         columns = "symbols binary, other_words array<long>"
         encoded = map_texts(rows, partial(_encode, self.frequent), columns)
-        return checkpoint(encoded.withColumn("row_number", F.monotonically_increasing_id()))
+        numbered = encoded.withColumn("row_number", F.monotonically_increasing_id())
+        return checkpoint(self.layout.place(numbered))
+
+
+@dataclass(frozen=True)
+class Leans:
+    """A word's split over the states, drawn toward the ``usual`` one, relative to the ``mean``."""
+
+    usual: np.ndarray
+    mean: np.ndarray
+
+    def of(self, uses: np.ndarray) -> np.ndarray:
+        """A factor on each word's probability for each state. Without ``uses``, all are 1."""
+        return np.where(uses.any(axis=1, keepdims=True), _splits(uses, self.usual) / self.mean, 1)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A ``chain`` that emits symbols, and the ``leans`` of the words behind its last symbol.
 
-    A ``word``'s ``lean`` has a factor on its probability for each state. Without one, all are 1.
+    ``uses`` has one parcel for each shard, with its words' expected uses by state.
     """
 
     chain: HiddenMarkovModel
-    leans: DataFrame | None = None
-
-    def with_leans(self, encoded: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        """The encoded texts, each with the ``leans`` of its other words."""
-        texts = encoded.select("row_number", "symbols", "other_words")
-        if self.leans is None:
-            none = F.lit(None).cast("array<struct<word: long, lean: array<float>>>")
-            return texts.withColumn("leans", none)
-        found = salted_join(_mentions(texts), self.leans, "word", hot=hot).repartition("row_number")
-        leans = F.collect_list(F.struct("word", "lean")).alias("leans")
-        return merge_join(texts, found.groupBy("row_number").agg(leans), "row_number", "left")
+    leans: Leans | None
+    uses: DataFrame
 
 
 def score_documents(
@@ -127,30 +136,34 @@ def score_documents(
 def train_model(
     encoded: DataFrame, vocabulary: Vocabulary, training: Training = Training()
 ) -> LanguageModel:
-    """Baum-Welch: in each pass, the partitions' expected counts are added up to the next model."""
-    states, masses = training.states, vocabulary.masses
-    model = LanguageModel(HiddenMarkovModel.random(masses, states, training.seed))
-    names = [f"state_{state}" for state in range(states)]
-    schema = "is_word boolean, key long, " + ", ".join(f"{name} double" for name in names)
-    hot = HotKeys.probe(_mentions(encoded), "word")
-    for _ in range(training.passes):
-        measure = partial(_expected_counts, model.chain, training.span_tokens, names)
-        parts = model.with_leans(encoded, hot).mapInArrow(measure, schema).groupBy("is_word", "key")
-        sums = checkpoint(parts.agg(*[F.sum(name).alias(name) for name in names]))
-        of_chain = sums.where(~F.col("is_word")).toArrow()
-        counts = np.zeros((model.chain.size // states, states))
-        counts[of_chain["key"].to_numpy()] = np.column_stack(of_chain.select(names).columns)
-        leans = _leans(sums.where("is_word"), names, counts[-1])
-        model = LanguageModel(model.chain.re_estimated(counts, masses), leans)
-    return model
+    """Baum-Welch: in each pass, the blocks' expected counts are added up to the next model."""
+    states, masses, layout = training.states, vocabulary.masses, vocabulary.layout
+    chain, leans = HiddenMarkovModel.random(masses, states, training.seed), None
+    texts, sums = encoded.select(*_WORKING_COLUMNS), Parcels(encoded.sparkSession)
+    nothing = sums.read()
+    for passes_left in reversed(range(training.passes)):
+        measure = partial(_expected_counts, chain, leans, training.span_tokens, layout)
+        uses = layout.exchange("block", texts, sums, measure)
+        counts = uses.take_total(chain.size).reshape(-1, states)
+        usual = (counts[-1] + SHRINKAGE) / (counts[-1] + SHRINKAGE).sum()
+        add_up = partial(_add_uses, usual, layout, passes_left == 0)
+        sums = layout.exchange("shard", nothing, uses, add_up)
+        weighted = sums.take_total(states)
+        leans = Leans(usual, weighted / weighted.sum()) if weighted.any() else None
+        chain = chain.re_estimated(counts, masses)
+    return LanguageModel(chain, leans, sums.read())
 
 
 def score_encoded(encoded: DataFrame, vocabulary: Vocabulary, model: LanguageModel) -> DataFrame:
     """Score rows of :meth:`Vocabulary.encode`, which may come from another corpus."""
-    by_symbol = model.with_leans(encoded).mapInArrow(
-        partial(_score_symbols, model.chain, np.log10(vocabulary.masses / vocabulary.total)),
-        "row_number long, n_tokens long, unigram double, markov double",
-    )
+    layout, texts = vocabulary.layout, encoded.select(*_WORKING_COLUMNS)
+    ask, answer = partial(_ask, layout), partial(_answer, layout, len(model.chain.initial))
+    asked = layout.exchange("block", texts.drop("symbols"), Parcels(encoded.sparkSession), ask)
+    answers = layout.exchange("shard", model.uses, asked, answer)
+    log_shares = np.log10(vocabulary.masses / vocabulary.total)
+    score = partial(_score_symbols, model.chain, model.leans, log_shares)
+    columns = "row_number long, n_tokens long, unigram double, markov double"
+    by_symbol = layout.exchange("block", texts, answers, score, columns).read().drop("wave")
     words = encoded.select("row_number", F.explode("other_words").alias("word"))
     known = salted_join(words, vocabulary.counts, "word").groupBy("row_number")
     gain = F.sum(F.log10(1 + F.col("count") / SMOOTHING))
@@ -163,7 +176,7 @@ def score_encoded(encoded: DataFrame, vocabulary: Vocabulary, model: LanguageMod
     picks += F.coalesce("gain", F.lit(0.0))
     unknown = F.col("others") - F.coalesce("known", F.lit(0)) + int(not vocabulary.tokens)
     return rows.select(
-        *encoded.drop("symbols", "other_words", "row_number").columns,
+        *encoded.drop(*_WORKING_COLUMNS).columns,
         "n_tokens",
         (F.col("n_tokens") - unknown).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
@@ -191,74 +204,95 @@ def _encode(frequent: pa.Array, texts: list[bytes]) -> list:
     ]
 
 
-def _mentions(encoded: DataFrame) -> DataFrame:
-    return encoded.select("row_number", F.explode(F.array_distinct("other_words")).alias("word"))
+def _splits(uses: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    return (uses + SHRINKAGE * usual) / (uses.sum(axis=1, keepdims=True, dtype=float) + SHRINKAGE)
 
 
-def _leans(uses: DataFrame, names: list[str], together: np.ndarray) -> DataFrame:
-    """Each word's split over the states, relative to the mean split, from its expected ``uses``."""
-    usual = (together + SHRINKAGE) / (together + SHRINKAGE).sum()
-    count = sum(map(F.col, names))
-    splits = [
-        (F.col(name) + SHRINKAGE * share) / (count + SHRINKAGE)
-        for name, share in zip(names, usual.tolist(), strict=True)
-    ]
-    mass = count + SMOOTHING
-    means = uses.agg(*[F.sum(mass * split) / F.sum(mass) for split in splits]).first()
-    lean = F.array(*[split / F.lit(mean) for split, mean in zip(splits, means, strict=True)])
-    return uses.select(F.col("key").alias("word"), lean.cast("array<float>").alias("lean"))
+def _other_words(texts: pa.Table) -> np.ndarray:
+    return distinct(pc.list_flatten(texts["other_words"]).to_numpy())
 
 
 def _spelled_out(
-    model: HiddenMarkovModel, batch: pa.RecordBatch
-) -> tuple[HiddenMarkovModel, list[np.ndarray], np.ndarray]:
-    """The model with a further symbol for each other word of a batch, the texts, and the words."""
-    words, places = np.unique(batch["other_words"].flatten().to_numpy(), return_inverse=True)
-    known, leans = batch["leans"].flatten().flatten()
-    factors = leans.flatten().to_numpy().reshape(-1, len(model.initial))
-    added = np.tile(model.emissions[-1], (len(words), 1))
-    added[np.searchsorted(words, known.to_numpy())] = model.emissions[-1] * factors
-
-    texts = [np.frombuffer(symbols, np.uint16) for symbols in batch["symbols"].to_pylist()]
-    symbols = np.concatenate(texts, dtype=np.int32)
-    symbols[symbols == len(model.emissions) - 1] = len(model.emissions) + places
-    wider = replace(model, emissions=np.vstack([model.emissions, added]))
-    return wider, np.split(symbols, np.cumsum([len(text) for text in texts])[:-1]), words
+    model: HiddenMarkovModel,
+    leans: Leans | None,
+    texts: pa.Table,
+    words: np.ndarray,
+    answers: pa.Table,
+) -> Iterator[tuple[HiddenMarkovModel, list[np.ndarray], np.ndarray]]:
+    """A block slice by slice, with a further symbol for each other word of the slice.
+
+    Yields the model that emits them, the texts, and the words' places among the block's ``words``.
+    """
+    _, uses = unpack(answers, len(model.initial))
+    for batch in texts.combine_chunks().to_batches():
+        for part in slices(batch, "symbols"):
+            own, places = np.unique(part["other_words"].flatten().to_numpy(), return_inverse=True)
+            among = np.searchsorted(words, own)
+            factors = leans.of(uses[among]) if leans else np.ones((len(own), 1))
+            emissions = np.vstack([model.emissions, model.emissions[-1] * factors])
 
+            short = [np.frombuffer(symbols, np.uint16) for symbols in part["symbols"].to_pylist()]
+            symbols = np.concatenate(short, dtype=np.int32)
+            symbols[symbols == len(model.emissions) - 1] = len(model.emissions) + places
+            spelled = np.split(symbols, np.cumsum([len(text) for text in short])[:-1])
+            yield replace(model, emissions=emissions), spelled, among
 
-def _expected_counts(
-    model: HiddenMarkovModel, span: int, names: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Counts by state. The ``key`` is an other word, or numbers a row of the model's own counts."""
 
-    def as_rows(is_word: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        columns = [np.full(len(keys), is_word), keys, *counts.T]
-        return pa.record_batch(columns, names=["is_word", "key", *names])
-
-    total = np.zeros(model.size).reshape(-1, len(names))
-    for batch in batches:
-        for part in slices(batch, "symbols"):
-            wider, texts, words = _spelled_out(model, part)
-            spans = [text[at : at + span] for text in texts for at in range(0, len(text), span)]
-            own, uses = np.split(wider.expected_counts(spans).reshape(-1, len(names)), [len(total)])
-            total += own
-            total[-1] += uses.sum(axis=0)
-            yield as_rows(True, words, uses)
-    used = np.flatnonzero(total.any(axis=1))
-    yield as_rows(False, used, total[used])
+def _expected_counts(
+    model: HiddenMarkovModel,
+    leans: Leans | None,
+    span: int,
+    layout: Layout,
+    block: pa.Table,
+    answers: pa.Table,
+) -> list[dict]:
+    """A block's counts by state: the model's own, and its other words' for their shards."""
+    words, states = _other_words(block), len(model.initial)
+    total, by_word = np.zeros(model.size).reshape(-1, states), np.zeros((len(words), states))
+    for wider, texts, among in _spelled_out(model, leans, block, words, answers):
+        spans = [text[at : at + span] for text in texts for at in range(0, len(text), span)]
+        own, uses = np.split(wider.expected_counts(spans).reshape(-1, states), [len(total)])
+        total += own
+        total[-1] += uses.sum(axis=0)
+        by_word[among] += uses
+    return [to_total(total), *layout.to_shards(block["block"][0].as_py(), words, by_word)]
+
+
+def _add_uses(
+    usual: np.ndarray, layout: Layout, is_last: bool, _: pa.Table, parcels: pa.Table
+) -> list[dict]:
+    """A shard's uses by word, sent back to the blocks or, after the last pass, kept together."""
+    sent, parts = unpack(parcels, len(usual))
+    words, places = np.unique(sent, return_inverse=True)
+    uses = np.column_stack([np.bincount(places, part) for part in parts.T]).astype(np.float32)
+    masses = uses.sum(axis=1, keepdims=True, dtype=float) + SMOOTHING
+    weighted = to_total((masses * _splits(uses, usual)).sum(axis=0))
+    if is_last:
+        return [weighted, layout.for_shard(parcels["shard"][0].as_py(), words, uses)]
+    return [weighted, *layout.answers(parcels, words, uses)]
+
+
+def _ask(layout: Layout, block: pa.Table, _: pa.Table) -> list[dict]:
+    return layout.to_shards(block["block"][0].as_py(), _other_words(block), np.empty(0))
+
+
+def _answer(layout: Layout, states: int, shard: pa.Table, asked: pa.Table) -> list[dict]:
+    return layout.answers(asked, *unpack(shard, states))
 
 
 def _score_symbols(
-    model: HiddenMarkovModel, log_shares: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        # A slice takes as many steps as its longest text has tokens, so alike lengths go together.
-        by_length = batch.take(pc.sort_indices(pc.binary_length(batch["symbols"])))
-        for part in slices(by_length, "symbols"):
-            wider, texts, _ = _spelled_out(model, part)
-            scores = {
-                "n_tokens": [len(text) for text in texts],
-                "unigram": [log_shares.take(text, mode="clip").sum() for text in texts],
-                "markov": wider.log10_likelihoods(texts),
-            }
-            yield pa.record_batch({"row_number": part["row_number"], **scores})
+    model: HiddenMarkovModel,
+    leans: Leans | None,
+    log_shares: np.ndarray,
+    block: pa.Table,
+    answers: pa.Table,
+) -> list[dict]:
+    # A slice takes as many steps as its longest text has tokens, so alike lengths go together.
+    by_length = block.take(pc.sort_indices(pc.binary_length(block["symbols"])))
+    scores = [
+        {"n_tokens": len(text), "unigram": log_shares.take(text, mode="clip").sum(), "markov": own}
+        for wider, texts, _ in _spelled_out(model, leans, by_length, _other_words(block), answers)
+        for text, own in zip(texts, wider.log10_likelihoods(texts), strict=True)
+    ]
+    rows = by_length.select(["row_number", "wave"]).to_pylist()
+    return [row | score for row, score in zip(rows, scores, strict=True)]

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.llm import hmm
+from holdfast.llm import hmm, word_blocks
 from holdfast.llm.corpus import in_fold
 from holdfast.llm.hmm import HiddenMarkovModel
 from holdfast.llm.language_model import Training, score_documents
@@ -135,3 +135,22 @@ def test_with_nothing_to_learn_from_every_token_is_unknown(spark):
 
 def test_an_empty_corpus_has_no_scores(spark, empty_corpus):
     assert rows_of(language_model_scores(spark, empty_corpus)) == []
+
+
+def test_blocks_and_waves_change_no_score_and_leave_only_the_model(spark, tmp_path, monkeypatch):
+    def scratch_folder(spark, purpose):
+        folders.append(tmp_path / f"scratch-{len(folders)}")
+        return str(folders[-1])
+
+    # Made-up texts with words that all, some or no other texts have.
+    texts = [(at, f"a b{at % 3} c{at % 7} d{at} a " * 4, None) for at in range(40)]
+    docs, training = as_docs(spark, texts), Training(states=3, frequent_words=2, passes=2)
+    at_once = rows_of(score_documents(docs, F.col("doc_id") < 5, training), "doc_id", "score")
+    folders = []
+    monkeypatch.setattr(word_blocks, "BLOCK_TOKENS", 128)
+    monkeypatch.setattr(word_blocks, "WAVES", 3)
+    monkeypatch.setattr(word_blocks, "scratch_folder", scratch_folder)
+    in_waves = rows_of(score_documents(docs, F.col("doc_id") < 5, training), "doc_id", "score")
+    assert dict(in_waves) == pytest.approx(dict(at_once), rel=1e-7)
+    # The last pass's uses and the scores.
+    assert sum(any(folder.rglob("*.parquet")) for folder in folders) == 2
