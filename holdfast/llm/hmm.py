@@ -17,6 +17,7 @@ FIRST_PERSISTENCE = 0.9
 SHRINKAGE = 1.0
 # A longer sequence has too few others to keep step with, so its own spans keep step instead.
 LOCKSTEP_SYMBOLS = 2**15
+CACHED_ROWS = 2**11
 
 
 class Lockstep:
@@ -71,22 +72,29 @@ class HiddenMarkovModel:
 
     def expected_counts(self, sequences: list[np.ndarray]) -> np.ndarray:
         """How often the sequences are expected to use each probability, as one vector."""
-        layout = Lockstep(sequences)
+        counts = np.zeros(self.size)
+        self.add_expected_counts(sequences, counts.reshape(-1, len(self.initial)))
+        return counts
+
+    def add_expected_counts(self, sequences: list[np.ndarray], counts: np.ndarray) -> None:
+        """Add the same to ``counts`` by state, at a cost that no unused symbol adds to."""
+        layout, states = Lockstep(sequences), len(self.initial)
+        starts, moves, uses = np.split(counts, [1, 1 + states])
         posterior, scales = self._forward(layout)
-        emitted = self.emissions.take(layout.symbols, axis=0)
-        emitted /= scales[:, None]
-        moves = np.zeros_like(self.transitions)
-        onward = emitted[:0]
+        onward, reverse = posterior[:0], self.transitions.T.copy()
+        moved = np.zeros_like(self.transitions)
         for step in reversed(layout.steps):
-            going_on = slice(step.start, step.start + len(onward))
-            moves += posterior[going_on].T @ onward
-            backward = onward @ self.transitions.T
-            posterior[going_on] *= backward
-            emitted[going_on] *= backward
-            onward = emitted[step]
-        uses = [np.bincount(layout.symbols, share, len(self.emissions)) for share in posterior.T]
-        starts = posterior[layout.steps[0]].sum(axis=0)
-        return np.vstack([starts, moves * self.transitions, np.transpose(uses)]).ravel()
+            emitted = self.emissions.take(layout.symbols[step], axis=0)
+            emitted *= _spread(1 / scales[step], states)
+            going_on = posterior[step][: len(onward)]
+            moved += going_on.T.dot(onward)
+            backward = onward.dot(reverse)
+            going_on *= backward
+            emitted[: len(onward)] *= backward
+            onward = emitted
+        starts += posterior[layout.steps[0]].sum(axis=0)
+        moves += moved * self.transitions
+        add_rows(uses, layout.symbols, posterior)
 
     def re_estimated(self, counts: np.ndarray, masses: np.ndarray) -> HiddenMarkovModel:
         """The model that explains summed counts best, with each symbol keeping its mass."""
@@ -107,7 +115,7 @@ class HiddenMarkovModel:
         for step in layout.steps:
             now = filtered[step]
             now *= expected[: len(now)]
-            now /= np.dot(now, ones, out=scales[step])[:, None]
+            now *= _spread(1 / np.dot(now, ones, out=scales[step]), len(ones))
             expected = now.dot(self.transitions)
         return filtered, scales
 
@@ -134,5 +142,25 @@ class HiddenMarkovModel:
         return score
 
 
+def add_rows(totals: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to that of the contiguous ``totals`` at its place. Places may repeat."""
+    width = totals.shape[1]
+    columns = np.tile(np.arange(width), min(len(rows), CACHED_ROWS))
+    for part in cached_parts(len(rows)):
+        cells = np.repeat(places[part] * width, width)
+        cells += columns[: len(cells)]
+        np.add.at(totals.reshape(-1), cells, rows[part].astype(totals.dtype, copy=False).ravel())
+
+
+def cached_parts(rows: int) -> list[slice]:
+    """Parts of a table of numbers that are small enough to stay in the processor's cache."""
+    return [slice(at, at + CACHED_ROWS) for at in range(0, rows, CACHED_ROWS)]
+
+
+def _spread(values: np.ndarray, width: int) -> np.ndarray:
+    """Each value as a row of its copies; quicker than broadcasting over such short rows."""
+    return values.repeat(width).reshape(-1, width)
+
+
 def _shares(values: np.ndarray, axis: int) -> np.ndarray:
     return values / values.sum(axis=axis, keepdims=True)

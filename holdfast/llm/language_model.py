@@ -1,7 +1,7 @@
 """Scoring texts with a hidden Markov language model that is trained on the corpus itself.
 
 Tokens are the words, with A-Z lower-cased, and one end mark. The counts of all words are a table
-that grows with the corpus and is only ever joined. The states emit *symbols*: the most frequent
+that grows with the corpus and is never collected. The states emit *symbols*: the most frequent
 words, the end mark, and one symbol for any other word, which is then picked by its count and its
 *lean* toward the state. The leans follow from each word's expected uses, which shards of the
 vocabulary add up and hand back to the blocks of texts that have the word. So every training word
@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +21,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import list_array, map_texts, slices
+from holdfast.llm.batches import map_texts, slices
 from holdfast.llm.corpus import checkpoint, whole_text
-from holdfast.llm.hmm import SHRINKAGE, HiddenMarkovModel
-from holdfast.llm.word_blocks import Layout, Parcels, to_total, unpack
-from holdfast.llm.words import Words, distinct
-from holdfast.operators.joins import merge_join, salted_join
+from holdfast.llm.hmm import SHRINKAGE, HiddenMarkovModel, add_rows, cached_parts
+from holdfast.llm.word_blocks import Layout, Parcels, look_up, to_total, unpack
+from holdfast.llm.words import Words, distinct, numbered
+from holdfast.operators.joins import merge_join
+from holdfast.operators.totals import union_all
 
 # Added to the count of every known token, and the whole count of an unknown one.
 SMOOTHING = 0.1
 
 _WORKING_COLUMNS = ("row_number", "block", "wave", "symbols", "other_words")
+# Parcels hold 32-bit floats, so a count travels exactly as two digits to this base.
+_COUNT_BASE = 2**24
 
 
 @dataclass(frozen=True)
@@ -86,10 +89,10 @@ class Vocabulary:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` by its ``symbols`` and the ``other_words`` behind the last symbol."""
-        columns = "symbols binary, other_words array<long>"
+        columns = "symbols binary, other_words binary"
         encoded = map_texts(rows, partial(_encode, self.frequent), columns)
-        numbered = encoded.withColumn("row_number", F.monotonically_increasing_id())
-        return checkpoint(self.layout.place(numbered))
+        encoded = encoded.withColumn("row_number", F.monotonically_increasing_id())
+        return checkpoint(self.layout.place(encoded))
 
 
 @dataclass(frozen=True)
@@ -101,7 +104,12 @@ class Leans:
 
     def of(self, uses: np.ndarray) -> np.ndarray:
         """A factor on each word's probability for each state. Without ``uses``, all are 1."""
-        return np.where(uses.any(axis=1, keepdims=True), _splits(uses, self.usual) / self.mean, 1)
+        factors = uses.astype(float)
+        counts = _row_sums(factors)
+        factors += SHRINKAGE * self.usual
+        factors /= (counts + SHRINKAGE)[:, None].dot(self.mean[None])
+        factors[counts == 0] = 1
+        return factors
 
 
 @dataclass(frozen=True)
@@ -159,29 +167,19 @@ def score_encoded(encoded: DataFrame, vocabulary: Vocabulary, model: LanguageMod
     layout, texts = vocabulary.layout, encoded.select(*_WORKING_COLUMNS)
     ask, answer = partial(_ask, layout), partial(_answer, layout, len(model.chain.initial))
     asked = layout.exchange("block", texts.drop("symbols"), Parcels(encoded.sparkSession), ask)
-    answers = layout.exchange("shard", model.uses, asked, answer)
-    log_shares = np.log10(vocabulary.masses / vocabulary.total)
-    score = partial(_score_symbols, model.chain, model.leans, log_shares)
-    columns = "row_number long, n_tokens long, unigram double, markov double"
-    by_symbol = layout.exchange("block", texts, answers, score, columns).read().drop("wave")
-    words = encoded.select("row_number", F.explode("other_words").alias("word"))
-    known = salted_join(words, vocabulary.counts, "word").groupBy("row_number")
-    gain = F.sum(F.log10(1 + F.col("count") / SMOOTHING))
-    by_word = known.agg(F.count("*").alias("known"), gain.alias("gain"))
-
-    rows = encoded.withColumn("others", F.size("other_words")).drop("symbols", "other_words")
-    rows = merge_join(merge_join(rows, by_symbol, "row_number"), by_word, "row_number", "left")
-    # Each other word is first picked as an unknown one; a known one then gains by its count.
-    picks = F.col("others") * float(np.log10(SMOOTHING / vocabulary.masses[-1]))
-    picks += F.coalesce("gain", F.lit(0.0))
-    unknown = F.col("others") - F.coalesce("known", F.lit(0)) + int(not vocabulary.tokens)
-    return rows.select(
+    learnt = union_all([model.uses, layout.place_words(vocabulary.counts)])
+    answers = layout.exchange("shard", learnt, asked, answer)
+    score = partial(_score_symbols, model.chain, model.leans, vocabulary.masses, vocabulary.total)
+    columns = "row_number long, n_tokens long, unknown long, base_score double, score double"
+    scores = layout.exchange("block", texts, answers, score, columns).read().drop("wave")
+    unknown = F.col("unknown") + int(not vocabulary.tokens)
+    return merge_join(encoded, scores, "row_number").select(
         *encoded.drop(*_WORKING_COLUMNS).columns,
         "n_tokens",
         (F.col("n_tokens") - unknown).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("unigram") + picks).alias("base_score"),
-        (F.col("markov") + picks).alias("score"),
+        "base_score",
+        "score",
     )
 
 
@@ -200,42 +198,53 @@ def _encode(frequent: pa.Array, texts: list[bytes]) -> list:
     spans = [slice(*ends) for ends in pairwise(words.offsets.tolist())]
     return [
         [symbols[span].tobytes() + mark for span in spans],
-        list_array([hashes[span][symbols[span] == other] for span in spans]),
+        [hashes[span][symbols[span] == other].tobytes() for span in spans],
     ]
 
 
-def _splits(uses: np.ndarray, usual: np.ndarray) -> np.ndarray:
-    return (uses + SHRINKAGE * usual) / (uses.sum(axis=1, keepdims=True, dtype=float) + SHRINKAGE)
+def _row_sums(uses: np.ndarray) -> np.ndarray:
+    return uses.dot(np.ones(uses.shape[1]))
+
+
+def _weighted_splits(uses: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """The sum of the words' splits over the states, each weighted by its smoothed count."""
+    uses = uses.astype(float)
+    counts = _row_sums(uses)
+    weights = (counts + SMOOTHING) / (counts + SHRINKAGE)
+    return weights.dot(uses) + weights.sum() * SHRINKAGE * usual
 
 
 def _other_words(texts: pa.Table) -> np.ndarray:
-    return distinct(pc.list_flatten(texts["other_words"]).to_numpy())
+    return np.frombuffer(b"".join(texts["other_words"].to_pylist()), np.int64)
 
 
 def _spelled_out(
-    model: HiddenMarkovModel,
-    leans: Leans | None,
-    texts: pa.Table,
-    words: np.ndarray,
-    answers: pa.Table,
-) -> Iterator[tuple[HiddenMarkovModel, list[np.ndarray], np.ndarray]]:
-    """A block slice by slice, with a further symbol for each other word of the slice.
+    model: HiddenMarkovModel, leans: Leans | None, block: pa.Table, uses: np.ndarray
+) -> tuple[HiddenMarkovModel, np.ndarray, Iterator[list[np.ndarray]]]:
+    """A block with a further symbol for each of its other words.
 
-    Yields the model that emits them, the texts, and the words' places among the block's ``words``.
+    Returns the model that emits them, these words in ascending order, and the texts slice by slice.
     """
-    _, uses = unpack(answers, len(model.initial))
-    for batch in texts.combine_chunks().to_batches():
-        for part in slices(batch, "symbols"):
-            own, places = np.unique(part["other_words"].flatten().to_numpy(), return_inverse=True)
-            among = np.searchsorted(words, own)
-            factors = leans.of(uses[among]) if leans else np.ones((len(own), 1))
-            emissions = np.vstack([model.emissions, model.emissions[-1] * factors])
-
-            short = [np.frombuffer(symbols, np.uint16) for symbols in part["symbols"].to_pylist()]
-            symbols = np.concatenate(short, dtype=np.int32)
-            symbols[symbols == len(model.emissions) - 1] = len(model.emissions) + places
-            spelled = np.split(symbols, np.cumsum([len(text) for text in short])[:-1])
-            yield replace(model, emissions=emissions), spelled, among
+    words, places = numbered(_other_words(block))
+    shared, states = model.emissions.shape
+    emissions = np.empty((shared + len(words), states))
+    emissions[:shared], further = model.emissions, emissions[shared:]
+    for part in cached_parts(len(words)):
+        further[part] = model.emissions[-1] * (leans.of(uses[part]) if leans else 1)
+
+    def texts() -> Iterator[list[np.ndarray]]:
+        done = 0
+        for batch in block.select(["symbols"]).combine_chunks().to_batches():
+            for part in slices(batch, "symbols"):
+                short = part["symbols"].to_pylist()
+                symbols = np.frombuffer(b"".join(short), np.uint16).astype(np.int32)
+                others = np.flatnonzero(symbols == shared - 1)
+                symbols[others] = shared + places[done : done + len(others)]
+                done += len(others)
+                bounds = accumulate((len(text) // 2 for text in short), initial=0)
+                yield [symbols[start:stop] for start, stop in pairwise(bounds)]
+
+    return replace(model, emissions=emissions), words, texts()
 
 
 def _expected_counts(
@@ -247,14 +256,14 @@ def _expected_counts(
     answers: pa.Table,
 ) -> list[dict]:
     """A block's counts by state: the model's own, and its other words' for their shards."""
-    words, states = _other_words(block), len(model.initial)
-    total, by_word = np.zeros(model.size).reshape(-1, states), np.zeros((len(words), states))
-    for wider, texts, among in _spelled_out(model, leans, block, words, answers):
+    _, uses = unpack(answers, len(model.initial))
+    wider, words, parts = _spelled_out(model, leans, block, uses)
+    counts = np.zeros(wider.size).reshape(-1, len(model.initial))
+    for texts in parts:
         spans = [text[at : at + span] for text in texts for at in range(0, len(text), span)]
-        own, uses = np.split(wider.expected_counts(spans).reshape(-1, states), [len(total)])
-        total += own
-        total[-1] += uses.sum(axis=0)
-        by_word[among] += uses
+        wider.add_expected_counts(spans, counts)
+    total, by_word = np.split(counts, [len(counts) - len(words)])
+    total[-1] += np.ones(len(words)).dot(by_word)
     return [to_total(total), *layout.to_shards(block["block"][0].as_py(), words, by_word)]
 
 
@@ -263,35 +272,55 @@ def _add_uses(
 ) -> list[dict]:
     """A shard's uses by word, sent back to the blocks or, after the last pass, kept together."""
     sent, parts = unpack(parcels, len(usual))
-    words, places = np.unique(sent, return_inverse=True)
-    uses = np.column_stack([np.bincount(places, part) for part in parts.T]).astype(np.float32)
-    masses = uses.sum(axis=1, keepdims=True, dtype=float) + SMOOTHING
-    weighted = to_total((masses * _splits(uses, usual)).sum(axis=0))
+    words, places = numbered(sent)
+    uses = np.zeros((len(words), len(usual)))
+    add_rows(uses, places, parts)
+    uses = uses.astype(np.float32)
+    weighted = to_total(sum(_weighted_splits(uses[at], usual) for at in cached_parts(len(uses))))
     if is_last:
         return [weighted, layout.for_shard(parcels["shard"][0].as_py(), words, uses)]
-    return [weighted, *layout.answers(parcels, words, uses)]
+    return [weighted, *layout.answers(parcels, places, uses)]
 
 
 def _ask(layout: Layout, block: pa.Table, _: pa.Table) -> list[dict]:
-    return layout.to_shards(block["block"][0].as_py(), _other_words(block), np.empty(0))
+    return layout.to_shards(block["block"][0].as_py(), distinct(_other_words(block)), np.empty(0))
 
 
 def _answer(layout: Layout, states: int, shard: pa.Table, asked: pa.Table) -> list[dict]:
-    return layout.answers(asked, *unpack(shard, states))
+    """Each word's uses by state, from the shard's parcel, and its count, from the other rows."""
+    words, places = numbered(unpack(asked, states)[0])
+    uses = look_up(words, *unpack(shard.filter(pc.is_null(shard["word"])), states))
+    counted = shard.select(["word", "count"]).drop_null().sort_by("word")
+    digits = np.column_stack(np.divmod(counted["count"].to_numpy(), _COUNT_BASE))
+    counts = look_up(words, counted["word"].to_numpy(), digits)
+    return layout.answers(asked, places, np.hstack([uses, counts], dtype=np.float32))
 
 
 def _score_symbols(
     model: HiddenMarkovModel,
     leans: Leans | None,
-    log_shares: np.ndarray,
+    masses: np.ndarray,
+    total: float,
     block: pa.Table,
     answers: pa.Table,
 ) -> list[dict]:
     # A slice takes as many steps as its longest text has tokens, so alike lengths go together.
     by_length = block.take(pc.sort_indices(pc.binary_length(block["symbols"])))
+    uses, digits = np.hsplit(unpack(answers, len(model.initial) + 2)[1], [-2])
+    wider, _, parts = _spelled_out(model, leans, by_length, uses)
+    # The last symbol's probability is shared out to the other words by their counts.
+    counts, before = digits.dot([_COUNT_BASE, 1.0]), (len(masses), 0)
+    picks = np.pad(np.log10((counts + SMOOTHING) / masses[-1]), before)
+    log_shares = np.pad(np.log10(masses / total), (0, len(counts)), mode="edge") + picks
+    is_unknown = np.pad(counts == 0, before)
     scores = [
-        {"n_tokens": len(text), "unigram": log_shares.take(text, mode="clip").sum(), "markov": own}
-        for wider, texts, _ in _spelled_out(model, leans, by_length, _other_words(block), answers)
+        {
+            "n_tokens": len(text),
+            "unknown": np.count_nonzero(is_unknown.take(text)),
+            "base_score": log_shares.take(text).sum(),
+            "score": own + picks.take(text).sum(),
+        }
+        for texts in parts
         for text, own in zip(texts, wider.log10_likelihoods(texts), strict=True)
     ]
     rows = by_length.select(["row_number", "wave"]).to_pylist()

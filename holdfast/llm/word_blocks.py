@@ -13,6 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,6 +30,12 @@ WAVES = 5
 PARCEL = "block long, shard long, words binary, numbers binary"
 # The wave of vectors that are only to be added up.
 _TO_TOTAL = -1
+# Packed hashes and fractions neither repeat nor compress, and nothing filters on them.
+_AS_IS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -50,6 +57,11 @@ class Layout:
         block = F.shiftright("row_number", self.block_bits)
         return texts.withColumns({"block": block, "wave": (block % self.waves).cast("int")})
 
+    def place_words(self, rows: DataFrame) -> DataFrame:
+        """Add the ``shard`` and ``wave`` to which :meth:`to_shards` sends each ``word``."""
+        shard = F.shiftright((F.shiftright("word", 32) + 2**31) * self.shards, 32)
+        return rows.withColumns({"shard": shard, "wave": (shard % self.waves).cast("int")})
+
     def to_shards(self, block: int, words: np.ndarray, numbers: np.ndarray) -> list[dict]:
         """Parcels of a block's ascending ``words``, each with its row of ``numbers``."""
         homes = ((words >> 32) + 2**31) * self.shards >> 32
@@ -63,15 +75,13 @@ class Layout:
         packed = {"words": words.tobytes(), "numbers": numbers.astype(np.float32).tobytes()}
         return {"shard": shard, "wave": shard % self.waves, **packed}
 
-    def answers(self, asked: pa.Table, words: np.ndarray, numbers: np.ndarray) -> list[dict]:
-        """For each parcel, the ``numbers`` of its words; zeros for any not among the ``words``."""
-        found = []
-        for parcel in asked.select(["block", "shard", "words"]).to_pylist():
-            wanted = np.frombuffer(parcel.pop("words"), np.int64)
-            places = np.searchsorted(words, wanted)
-            is_known = places < np.searchsorted(words, wanted, side="right")
-            theirs = np.zeros((len(wanted), numbers.shape[1]), np.float32)
-            theirs[is_known] = numbers[places[is_known]]
+    def answers(self, asked: pa.Table, places: np.ndarray, numbers: np.ndarray) -> list[dict]:
+        """For each parcel, the ``numbers`` at the ``places`` of its words, as they are unpacked."""
+        found, done = [], 0
+        for parcel in _opened(asked):
+            own = places[done : done + len(parcel.pop("words")) // 8]
+            done += len(own)
+            theirs = numbers.take(own, axis=0).astype(np.float32, copy=False)
             wave = parcel["block"] % self.waves
             found.append(parcel | {"numbers": theirs.tobytes(), "wave": wave})
         return found
@@ -108,7 +118,7 @@ class Parcels:
 
     def add(self, rows: DataFrame) -> None:
         with releasing_shuffles(self._spark):
-            rows.write.parquet(self._folder, mode="append", partitionBy="wave")
+            rows.write.options(**_AS_IS).parquet(self._folder, mode="append", partitionBy="wave")
 
     def read(self) -> DataFrame:
         if not SharedPath(self._spark, self._folder).exists():
@@ -137,6 +147,24 @@ def to_total(vector: np.ndarray) -> dict:
 
 def unpack(parcels: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The words and rows of numbers in parcels. Answers come in the order of the block's words."""
-    ordered = parcels.sort_by([("shard", "ascending"), ("block", "ascending")])
-    words, numbers = (b"".join(ordered[at].drop_null().to_pylist()) for at in ("words", "numbers"))
+    opened = _opened(parcels)
+    words, numbers = (b"".join(parcel[at] for parcel in opened) for at in ("words", "numbers"))
     return np.frombuffer(words, np.int64), np.frombuffer(numbers, np.float32).reshape(-1, width)
+
+
+def look_up(wanted: np.ndarray, words: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The ``numbers`` of each wanted word; zeros for any not among the ascending ``words``."""
+    places = np.searchsorted(words, wanted)
+    places[np.append(words, 0)[places] != wanted] = len(words)
+    return np.pad(numbers, ((0, 1), (0, 0))).take(places, axis=0)
+
+
+def _opened(parcels: pa.Table) -> list[dict]:
+    """Parcels in the order of their shards and blocks, without a copy of their packed arrays."""
+    keys = parcels.select(["shard", "block"])
+    opened = keys.to_pylist()
+    for name in ("words", "numbers"):
+        for parcel, packed in zip(opened, parcels[name], strict=True):
+            parcel[name] = packed.as_buffer() if packed.is_valid else b""
+    order = pc.sort_indices(keys, [("shard", "ascending"), ("block", "ascending")])
+    return [opened[at] for at in order.to_pylist()]

@@ -57,6 +57,28 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[is_new]
 
 
+def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different signed hashes in ascending order, and each hash's place among them.
+
+    Positions ride in the hashes' low bits through a plain sort, which is several times quicker than
+    ``argsort``. Hashes that differ only in those bits are put in order afterwards.
+    """
+    low = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~low
+    order |= np.arange(len(hashes))
+    order.sort()
+    order &= low
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order.take(mended), ordered.take(mended)
+    is_new = np.ones(len(ordered), dtype=bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    places = np.empty_like(order)
+    places[order] = np.cumsum(is_new) - 1
+    return ordered.compress(is_new), places
+
+
 class Words:
     """The words of some texts: their ``hashes``, and the ``offsets`` where each text's begin."""
 

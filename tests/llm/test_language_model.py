@@ -4,6 +4,7 @@ import math
 import tracemalloc
 import zlib
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
@@ -13,10 +14,17 @@ from pyspark.sql import functions as F
 from holdfast.llm import hmm, word_blocks
 from holdfast.llm.corpus import in_fold
 from holdfast.llm.hmm import HiddenMarkovModel
-from holdfast.llm.language_model import Training, score_documents
+from holdfast.llm.language_model import (
+    Training,
+    Vocabulary,
+    score_documents,
+    score_encoded,
+    train_model,
+)
 from holdfast.llm.queries import language_model_scores
+from holdfast.llm.words import numbered
 from tests.llm.corpora import as_docs, odd_rows, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 MASSES = np.array([5.0, 3.0, 1.0, 1.0])
 SEQUENCES = [np.array(symbols) for symbols in ([2], [0, 1, 3, 0, 2], [1, 1], [3, 0, 0, 0, 1])]
@@ -154,3 +162,32 @@ def test_blocks_and_waves_change_no_score_and_leave_only_the_model(spark, tmp_pa
     assert dict(in_waves) == pytest.approx(dict(at_once), rel=1e-7)
     # The last pass's uses and the scores.
     assert sum(any(folder.rglob("*.parquet")) for folder in folders) == 2
+
+
+def test_counts_of_any_size_reach_the_scores_without_a_row_per_word(spark):
+    docs = as_docs(spark, [(1, "a b c", None)]).select("doc_id", "text")
+    counted, huge = Vocabulary.count(docs, frequent_words=2), 2**30 + 33
+    vocabulary = replace(counted, counts=counted.counts.withColumn("count", F.lit(huge)))
+    encoded = vocabulary.encode(docs)
+    model = train_model(encoded, vocabulary, Training(passes=1))
+    scores = score_encoded(encoded, vocabulary, model)
+    assert "Generate" not in plan_of(scores)
+    expected = 3 * math.log10((huge + 0.1) / counted.total) + math.log10(1.1 / counted.total)
+    assert rows_of(scores, "n_known", "base_score") == [(4, pytest.approx(expected, rel=1e-13))]
+
+
+def test_counting_holds_one_table_of_states_by_symbol():
+    sequences = list(np.random.default_rng(0).integers(4, size=(500, 200)))
+    model = HiddenMarkovModel.random(MASSES, states=8, seed=0)
+    tracemalloc.start()
+    counts = model.expected_counts(sequences).reshape(-1, 8)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counts[-4:].sum(axis=1) == pytest.approx(np.bincount(np.concatenate(sequences)))
+    assert peak < 2 * np.empty((500 * 200, 8)).nbytes
+
+
+@pytest.mark.parametrize("hashes", [[], [0], [3, 2, -1, 3, 0, -2, 2**63 - 1, -(2**63), 1, 2]])
+def test_hashes_are_numbered_in_order_however_close_they_are(hashes):
+    words, places = numbered(np.array(hashes, dtype=np.int64))
+    assert words.tolist() == sorted(set(hashes)) and words[places].tolist() == hashes
