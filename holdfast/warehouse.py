@@ -261,14 +261,20 @@ class Warehouse:
         """A copy that has written the subscriptions' periods once, and builds on that table.
 
         The table lies in buckets, so summaries, joins and checks by subscription don't shuffle it.
+        All copies read the same table, so checks that follow a build don't merge the spells again.
         """
+        written = self._written_subscription_periods
+        shared = copy.copy(self)
+        shared.subscription_periods = shared.subscription_timelines = written
+        return shared
+
+    @cached_property
+    def _written_subscription_periods(self) -> DataFrame:
         rows, folder = self.subscription_periods, scratch_folder(self.spark, "step")
         buckets = Buckets(*SUBSCRIPTION, shuffle_width(self.spark))
         location = SharedPath(self.spark, folder).qualified()
         buckets.write(rows, location)
-        shared, written = copy.copy(self), buckets.read(self.spark, rows.schema, location)
-        shared.subscription_periods = shared.subscription_timelines = written
-        return shared
+        return buckets.read(self.spark, rows.schema, location)
 
     @property
     def subscription_summaries(self) -> DataFrame:

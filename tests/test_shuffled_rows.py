@@ -18,3 +18,10 @@ def test_shared_periods_are_summarised_and_checked_without_a_shuffle(spark, smal
     unique = Unique("subscription_periods", ("subscription_id", "period_index"))
     assert "Exchange" not in plan_of(shared.subscription_summaries)
     assert "Exchange" not in plan_of(unique.failing_rows(shared.table))
+
+
+def test_a_build_and_its_checks_share_one_table_of_periods(spark, small):
+    warehouse = Warehouse(spark, small)
+    for_build = warehouse.sharing_subscription_periods().subscription_periods.inputFiles()
+    for_checks = warehouse.sharing_subscription_periods().subscription_periods.inputFiles()
+    assert for_build and sorted(for_checks) == sorted(for_build)
