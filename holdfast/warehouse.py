@@ -370,7 +370,7 @@ class Warehouse:
         """Live subscriptions for each ``day`` of the daily mart, under their owners' labels."""
         is_recent = F.col("end") >= self.params.daily_start_date
         if self.is_stored("dim_subscription"):
-            timelines = self.subscription_timelines
+            timelines = self._recent_subscription_timelines()
             labels = segment.select(self.table("dim_subscription").select(*SUBSCRIPTION, *LABELS))
             labelled = merge_join(timelines.where(is_recent), labels, "subscription_id")
         else:
@@ -379,6 +379,14 @@ class Warehouse:
             labelled = salted_join(recent, labels, "customer_id", hot=self.hot_customers)
         return rollups.count_subscriptions_by_day(labelled, by, self.params)
 
+    def _recent_subscription_timelines(self) -> DataFrame:
+        """The shared periods, or else timelines of just the spells that reach the daily mart."""
+        if self.subscription_timelines is self.subscription_periods:
+            return self.subscription_periods
+        floor = self.params.daily_start_date - timedelta(days=self.params.gap_tolerance_days)
+        in_reach = self.spells.where(F.col("end") >= floor)
+        return timeline(in_reach, SUBSCRIPTION, self.hot_subscriptions)
+
     def _owned_by(self, segment: Segment, subscriptions: DataFrame) -> DataFrame:
         if segment.is_everyone:
             return subscriptions
